@@ -1,18 +1,14 @@
 """Tables of a relational database, read and written over JDBC by many tasks at once."""
 
-import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tapewright.sources.datasets import Shape, write_counted
-
-logger = logging.getLogger(__name__)
+from tapewright.sources.datasets import no_rows
 
 
 @dataclass(frozen=True)
@@ -65,26 +61,22 @@ class Database:
         `column_types` overrides the database's default types, as in 'ticker VARCHAR(10)'.
         """
         required = StructType([StructField(item.name, item.dataType, False) for item in schema])
-        empty = spark.createDataFrame(to_arrow_schema(required).empty_table(), required)
-        writer = empty.write.format("jdbc").options(**self._options(), dbtable=table)
+        writer = self._writer(no_rows(spark, required), table)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.save(mode="overwrite")
 
-    def append(self, table: str, rows: DataFrame) -> Shape:
+    def append(self, table: str, rows: DataFrame) -> None:
         """Insert `rows` in bulk; each task commits its share as one transaction."""
-        options = {
-            **self._options(),
-            "dbtable": table,
-            "batchsize": self.batch_size,
-            "numPartitions": self.connections,
-        }
-        return write_counted(
-            rows, table, lambda writer: writer.save(format="jdbc", mode="append", **options)
+        self._writer(rows, table).save(
+            mode="append", batchsize=self.batch_size, numPartitions=self.connections
         )
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(), fetchsize=self.batch_size)
 
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(**self._options(), dbtable=table)
+
     def _options(self) -> dict[str, str]:
         return {**self.properties, "url": self.url, "preferTimestampNTZ": "true"}

@@ -8,6 +8,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from tapewright.sources.files import FileSystem
 
@@ -23,8 +25,14 @@ class Shape(NamedTuple):
     columns: int
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
+    fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(to_arrow_schema(fields).empty_table(), fields).where("false")
+
+
 def write_counted(rows: DataFrame, target: str, save: Callable[[DataFrameWriter], None]) -> Shape:
-    """Run `save` on the writer of `rows`, and report the shape without a second pass."""
+    """Let `save` write `rows` to files or a table, and report the shape without a second pass."""
     seen = Observation()
     save(rows.observe(seen, F.expr("count(*) AS rows")).write)
     shape = Shape(seen.get["rows"], len(rows.columns))

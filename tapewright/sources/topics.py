@@ -39,11 +39,10 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> int:
         """Send the column `message` without keys, at least once; returns the number delivered."""
         options = {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return write_counted(
-            messages.selectExpr("encode(message, 'UTF-8') AS value"),
-            self.name,
-            lambda writer: writer.save(format="kafka", mode="append", **options),
-        ).rows
+        values = messages.selectExpr("encode(message, 'UTF-8') AS value")
+        values.write.save(format="kafka", mode="append", **options)
+        # The write fails unless the brokers have acknowledged every message.
+        return values.count()
 
     def _source_options(self) -> dict[str, str]:
         return {

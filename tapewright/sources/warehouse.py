@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tapewright.scratch import run_folder
-from tapewright.sources.datasets import Shape, write_counted
+from tapewright.sources.datasets import Shape, no_rows, write_counted
 from tapewright.sources.files import FileSystem
 
 SESSION_CATALOG = "spark_catalog"
@@ -76,7 +76,8 @@ class Warehouse:
         folder = _literal(self._folder(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
-        self.spark.table(name).where("false").write.insertInto(name, overwrite=True)
+        # Dropping a table that has its own folder leaves the files behind.
+        no_rows(self.spark, self.spark.table(name).schema).write.insertInto(name, overwrite=True)
 
     def append(self, table: str, rows: DataFrame) -> Shape:
         """Add `rows`, matched by column name, under the table's declared types."""
