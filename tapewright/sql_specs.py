@@ -1,29 +1,34 @@
 """Loads the `.sql` files that state, in plain DuckDB SQL, what the queries return.
 
-Each file lies beside the code that it describes and holds one SELECT. A first line such as
+Each file lies beside the code that it describes and holds one SELECT. A line such as
 `-- uses: clean_daily_bars` makes other files available to it as common table expressions.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE_FOLDER = Path(__file__).parent
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+
+
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    """All statements of the package, and of `more_folders`, by name."""
+    folders = (_PACKAGE_FOLDER, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
 
 def load_sql(name: str, *more_folders: Path) -> str:
     """The statement in `<name>.sql`, made self-contained."""
-    folders = (_PACKAGE_FOLDER, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    files = sql_files(*more_folders)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
-        first_line = text.partition("\n")[0]
-        if first_line.startswith(_USES):
-            for used in first_line.removeprefix(_USES).split(","):
-                include(used.strip())
-        parts.setdefault(part, text)
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                include(used)
+        parts.setdefault(part, _USES.sub("", text).strip())
 
     include(name)
-    expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    expressions = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in parts.items())
     return f"WITH {expressions}\nSELECT * FROM {name}"
