@@ -7,9 +7,14 @@ spelling first. Whatever is unreadable or too large becomes null; nothing raises
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGITS = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_EXPONENT = r"[eE][+-]?\d+"
+
 _INTEGER = r"\A[+-]?\d+\z"
-_PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
-_ANY_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+_PLAIN_WHOLE = r"\A[+-]?\d++\.?0*\z"
+_PLAIN_DECIMAL = rf"\A{_DIGITS}\z"
+_SCIENTIFIC = rf"\A{_DIGITS}{_EXPONENT}\z"
+_ANY_DECIMAL = rf"\A{_DIGITS}(?:{_EXPONENT})?\z"
 
 _INFINITY = float("inf")
 _DOUBLE_DIGITS = 17
@@ -22,16 +27,16 @@ def finite(value: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Decimal text, with or without an exponent, as a finite double."""
-    return F.when(text.rlike(_ANY_DECIMAL), finite(text.cast("double")))
+    return F.when(text.rlike(_ANY_DECIMAL), finite(text.try_cast("double")))
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """Decimal text as `decimal_type`, rounded half away from zero."""
     value = text.try_cast(decimal_type)
     # Rounding '1e-999999999' digit by digit would stall a task, so such values are settled first.
-    negligible = F.abs(text.cast("double")) < 1e-40
+    negligible = F.abs(text.try_cast("double")) < 1e-40
     return F.when(text.rlike(_PLAIN_DECIMAL), value).when(
-        text.rlike(_ANY_DECIMAL), F.when(negligible, F.lit(0).cast(decimal_type)).otherwise(value)
+        text.rlike(_SCIENTIFIC), F.when(negligible, F.lit(0).cast(decimal_type)).otherwise(value)
     )
 
 
@@ -42,9 +47,10 @@ def to_integer(text: Column, integer_type: str = "bigint") -> Column:
 
 def to_whole(text: Column, integer_type: str = "bigint") -> Column:
     """Like `to_integer`, but also takes other spellings of a whole number: '100.0', '1e2'."""
-    value = to_decimal(text, "decimal(38,18)")
-    return F.when(text.rlike(_INTEGER), text.try_cast(integer_type)).when(
-        value == F.floor(value), value.try_cast(integer_type)
+    value = text.try_cast("double")
+    plain = F.substring_index(text, ".", 1).try_cast(integer_type)
+    return F.when(text.rlike(_PLAIN_WHOLE), plain).when(
+        text.rlike(_SCIENTIFIC) & (value % 1 == 0), value.try_cast(integer_type)
     )
 
 

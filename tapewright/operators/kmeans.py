@@ -113,20 +113,23 @@ def _starting_centres(points: DataFrame, clusters: int, seed_points: int) -> np.
     ones are not overlooked (Bachem, Lucic and Krause, 'Scalable k-Means Clustering via Lightweight
     Coresets', 2018). Hashes stand in for random draws.
     """
-    first = points.first()
-    if first is None:
+    # Single precision hides the order in which the tasks' sums were added.
+    axes = sorted(
+        points.selectExpr("posexplode(point) AS (axis, value)")
+        .groupBy("axis")
+        .agg(F.expr("float(avg(value))"), F.expr("float(var_pop(value))"))
+        .collect()
+    )
+    if not axes:
         return np.empty((0, 0))
-    axes = range(len(first.point))
-    overall = points.agg(
-        F.expr(f"array({', '.join(f'float(avg(point[{axis}]))' for axis in axes)}) AS mean"),
-        F.expr(f"float({' + '.join(f'var_pop(point[{axis}])' for axis in axes)}) AS variance"),
-    ).first()
-    distance = " + ".join(f"pow(point[{axis}] - ({overall.mean[axis]!r}D), 2)" for axis in axes)
+    distance = " + ".join(f"pow(point[{axis}] - ({mean!r}D), 2)" for axis, mean, _ in axes)
+    spread = sum(variance for _, _, variance in axes) or 1.0
+    uniform = "(pmod(xxhash64(point), 1L << 52) + 1) / (1L << 52)"
     drawn = (
         points.groupBy("point")
         .count()
-        .withColumn("mass", F.expr(f"count * (1 + ({distance}) / {overall.variance or 1.0!r}D)"))
-        .withColumn("priority", F.expr("mass / ((pmod(xxhash64(point), 1L << 52) + 1) / (1L << 52))"))
+        .withColumn("mass", F.expr(f"count * (1 + ({distance}) / {spread!r}D)"))
+        .withColumn("priority", F.expr(f"mass / ({uniform})"))
         .orderBy(F.desc("priority"), "point")
         .limit(seed_points + 1)
         .collect()

@@ -1,0 +1,16 @@
+"""Joining small lookup tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure `lookup`, and mark it for broadcast if it fits; a larger one is joined by shuffle.
+
+    Spark cannot tell the size of a database table in advance, and would first shuffle the large
+    side on a key that has only a handful of values.
+    """
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup

@@ -28,14 +28,13 @@ def with_position(
     slices = ordered_slices(rows, order).withColumn(_SERIAL, F.monotonically_increasing_id())
     # One row per partition of the sort, however many rows were sorted.
     extents = slices.groupBy(SLICE).agg(F.min(_SERIAL), F.count("*")).collect()
-    shifts, seen = [], 0
+    shifts, seen = ["0L"] * (1 + max((row[SLICE] for row in extents), default=0)), 0
     for number, first_serial, size in sorted(extents):
-        shifts.append(f"{number}, {seen - first_serial}L")
+        shifts[number] = f"{seen - first_serial}L"
         seen += size
-    shift = f"map({', '.join(shifts)})[{SLICE}]" if shifts else "0"
     return slices.select(
         *rows.columns,
-        F.expr(f"{_SERIAL} + {shift}").alias(position),
+        F.expr(f"{_SERIAL} + array({', '.join(shifts)})[{SLICE}]").alias(position),
         F.lit(seen).cast("bigint").alias(total),
     )
 

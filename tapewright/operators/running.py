@@ -1,6 +1,8 @@
 """Running figures over a key's history that is too long for one task."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +54,8 @@ def with_bounded_sum(
 ) -> DataFrame:
     """Add the level `before` each row of a sum that starts at 0 and is held within ±`limit`.
 
+    Each value of the text column `key` has a sum of its own, of the whole numbers in `step`.
+
     Such a level depends on the whole path, but any stretch of steps acts on it as 'add their sum,
     then clip to a floor and a ceiling'. A first pass finds those three numbers for each slice of
     the sorted rows; chaining them gives every slice its opening level for the second pass.
@@ -62,18 +66,17 @@ def with_bounded_sum(
         return max(-limit, min(limit, level))
 
     def summarise_last_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_row, current = None, object()
-        for batch in batches:
-            for name, size in zip(batch[key].to_pylist(), batch[step].to_pylist()):
-                if name != current:
-                    current, total, floor, ceiling = name, 0, -limit, limit
-                total, floor, ceiling = total + size, clip(floor + size), clip(ceiling + size)
-            last_row = batch.select([SLICE, key]).slice(len(batch) - 1)
-        if last_row is not None:
-            yield last_row.append_column("effect", pa.array([[total, floor, ceiling]]))
-
-    summary_schema = slices.selectExpr(SLICE, key, "array(nullif(0L, 1L)) AS effect").schema
-    summaries = slices.select(SLICE, key, step).mapInArrow(summarise_last_key, summary_schema)
+        for number, steps in slice_rows(batches, [key, step]):
+            for name, own_steps in groupby(steps, itemgetter(0)):
+                total, floor, ceiling = 0, -limit, limit
+                for size in filter(None, map(itemgetter(1), own_steps)):
+                    total, floor, ceiling = total + size, clip(floor + size), clip(ceiling + size)
+            effect = [total, floor, ceiling]
+            yield pa.record_batch({"number": [number], "name": [name], "effect": [effect]})
+
+    summaries = slices.select(SLICE, key, step).mapInArrow(
+        summarise_last_key, "number bigint, name string, effect array<bigint>"
+    )
     openings, carried = {}, (None, 0)
     # One row per partition of the sort, however many rows were sorted.
     for number, name, (total, floor, ceiling) in sorted(summaries.collect()):
@@ -87,7 +90,7 @@ def with_bounded_sum(
             if level is None:
                 current, level = openings[batch[SLICE][0].as_py()]
             levels = []
-            for name, size in zip(batch[key].to_pylist(), batch[step].to_pylist()):
+            for name, size in _tuples(batch, [key, step]):
                 if name != current:
                     current, level = name, 0
                 levels.append(level)
@@ -96,3 +99,15 @@ def with_bounded_sum(
 
     schema = slices.withColumn(before, F.lit(None).cast("bigint")).schema
     return slices.mapInArrow(replay, schema).drop(SLICE)
+
+
+def slice_rows(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
+) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Inside a task over `ordered_slices`: the slice's number and its rows, which have no nulls."""
+    for number, parts in groupby(batches, lambda batch: batch[SLICE][0].as_py()):
+        yield number, (row for batch in parts for row in _tuples(batch, columns))
+
+
+def _tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))

@@ -95,7 +95,7 @@ def predict_direction(bars: DataFrame, cut_off: date, model_path: str) -> DataFr
     features = materialise(model_features(bars))
     model = fit_direction_model(features, cut_off)
     if model is not None:
-        model.save(model_path)
+        model.write().overwrite().save(model_path)
     scored = score(features.where(F.col("date") >= cut_off), model)
     logger.info("Direction model from %s on: %s", cut_off, evaluate(scored))
     return scored

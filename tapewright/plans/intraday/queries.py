@@ -13,9 +13,6 @@ from tapewright.sources.database import Database
 from tapewright.sources.datasets import store_tallied, write_dataset
 from tapewright.sources.tables import read_raw_table, read_table
 
-# A session setting: the JDBC URL of a database that all executors can reach.
-DATABASE_URL_SETTING = "spark.tapewright.database.url"
-
 
 def series_payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per bar of every fetch, at all hours."""
@@ -40,9 +37,7 @@ def intraday_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars after a trip through a database table; an embedded one unless one is set."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database(url) if url else Database.embedded()
-    bars = _stored(spark, data_dir)
+    bars, database = _stored(spark, data_dir), Database.of_session(spark)
     return load_database_table(bars, database, "intraday_bars", cut_off=datetime(2025, 6, 1))
 
 

@@ -31,6 +31,8 @@ def clean_bars(stored: DataFrame) -> DataFrame:
         current_bars(stored)
         .where("least(open, high, low, close) > 0 AND volume >= 0")
         .withColumn("date", F.to_date("datetime"))
+        # A join would add this to one side only, and the sides could then not share a shuffle.
+        .where("ticker IS NOT NULL AND date IS NOT NULL")
         .drop("inserted_at")
     )
 

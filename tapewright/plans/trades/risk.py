@@ -103,15 +103,23 @@ def rolling_var_backtest(trades: DataFrame, history: int = 100, percent: int = 9
 
     A sound model is breached on about (100 - percent)% of the days.
     """
-    in_order = Window.partitionBy("portfolio_id").orderBy("business_date")
-    preceding = F.sort_array(F.collect_list("day_pnl").over(in_order.rowsBetween(-history, -1)))
-    var = F.when(
-        F.row_number().over(in_order) > history, F.get(preceding, history * (100 - percent) // 100)
-    )
+    book = Window.partitionBy("portfolio_id")
+    in_order = book.orderBy("business_date")
+    # Each day's past is sorted as ranks, which is many times faster than sorting decimals.
+    past_ranks = f"sort_array(slice(ranks, earlier - {history} + 1, {history}))"
+    position = history * (100 - percent) // 100
+    var = f"if(earlier >= {history}, ascending[{past_ranks}[{position}]], NULL)"
     var_name = f"var_{percent}"
     return (
         _dated_book_days(trades)
-        .withColumns({"cumulative_pnl": F.sum("day_pnl").over(in_order), var_name: var})
+        .withColumn("rank", F.row_number().over(book.orderBy("day_pnl")) - 1)
+        .groupBy("portfolio_id")
+        .agg(F.expr("sort_array(collect_list(struct(business_date, day_pnl, rank))) AS days"))
+        .selectExpr("*", "days.rank AS ranks", "sort_array(days.day_pnl) AS ascending")
+        .selectExpr("*", "posexplode(days) AS (earlier, day)")
+        .selectExpr("portfolio_id", "day.business_date", "day.day_pnl", f"{var} AS var")
+        .withColumns({"cumulative_pnl": F.sum("day_pnl").over(in_order), var_name: F.col("var")})
+        .drop("var")
         .withColumn("breach", F.col("day_pnl") < F.col(var_name))
         .withColumn("breaches_so_far", F.count_if("breach").over(in_order))
     )

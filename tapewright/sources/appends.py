@@ -18,7 +18,9 @@ _STAGING = "_appends"
 _FINISHED = "_SUCCESS"
 
 
-def write_attempt(rows: DataFrame, folder: str, options: Mapping[str, object] | None = None) -> None:
+def write_attempt(
+    rows: DataFrame, folder: str, options: Mapping[str, object] | None = None
+) -> None:
     """Write `rows` to a new subfolder of `folder`, which counts only once it is complete."""
     (
         rows.write.options(**(options or {}))
@@ -27,10 +29,10 @@ def write_attempt(rows: DataFrame, folder: str, options: Mapping[str, object] |
     )
 
 
-def finished_attempts(spark: SparkSession, parent: str, pattern: str = "*") -> dict[str, str]:
-    """For each folder of `parent` that matches `pattern` and has one, its complete attempt."""
-    markers = FileSystem(spark, parent).find(parent, f"{pattern}/*/{_FINISHED}")
-    return {marker.split("/")[-3]: marker.removesuffix(f"/{_FINISHED}") for marker in markers}
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder of `folder` that was written in full, if there is one."""
+    markers = FileSystem(spark, folder).find(folder, f"*/{_FINISHED}")
+    return markers[0].removesuffix(f"/{_FINISHED}") if markers else None
 
 
 def append_once(
@@ -43,8 +45,9 @@ def append_once(
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", append_id):
         raise ValueError(f"An append id holds letters, digits, '-' and '_'; got {append_id!r}.")
     spark = rows.sparkSession
-    if not finished_attempts(spark, f"{path}/{_STAGING}", append_id):
-        write_attempt(rows, f"{path}/{_STAGING}/{append_id}", options)
+    staging = f"{path}/{_STAGING}/{append_id}"
+    if not finished_attempt(spark, staging):
+        write_attempt(rows, staging, options)
     finish_appends(spark, path)
     return spark.read.schema(rows.schema).parquet(path, pathGlobFilter=f"{append_id}.part-*")
 
@@ -52,6 +55,8 @@ def append_once(
 def finish_appends(spark: SparkSession, path: str) -> None:
     """Move in the remaining files of every append that was written in full."""
     files = FileSystem(spark, path)
-    for append_id, attempt in finished_attempts(spark, f"{path}/{_STAGING}").items():
-        for file in files.find(attempt, "part-*"):
-            files.move(file, f"{path}/{append_id}.{file.rpartition('/')[2]}")
+    waiting = files.find(f"{path}/{_STAGING}", "*/*/part-*")
+    for append_id in sorted({file.split("/")[-3] for file in waiting}):
+        if attempt := finished_attempt(spark, f"{path}/{_STAGING}/{append_id}"):
+            for file in files.find(attempt, "part-*"):
+                files.move(file, f"{path}/{append_id}.{file.rpartition('/')[2]}")

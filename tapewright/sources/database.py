@@ -1,6 +1,5 @@
 """Tables of a relational database, read and written over JDBC by many tasks at once."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tapewright.sources.datasets import no_rows
 
+# The prefix of the session settings `url` (a JDBC URL), `user` and `password`.
+SETTINGS = "spark.tapewright.database"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -25,11 +27,21 @@ class Database:
     batch_size: int = 10_000
 
     @classmethod
-    def embedded(cls) -> "Database":
-        """A new in-memory Derby database. Only this JVM sees it, so it suits local mode alone."""
-        url = f"jdbc:derby:memory:tapewright_{uuid.uuid4().hex};create=true"
+    def embedded(cls, name: str = "tapewright") -> "Database":
+        """An in-memory Derby database. Only this JVM sees it, so it suits local mode alone."""
+        url = f"jdbc:derby:memory:{name};create=true"
         return cls(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name; in local mode, else an embedded one."""
+        if url := spark.conf.get(f"{SETTINGS}.url", None):
+            login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
+            return cls(url, {key: value for key, value in login.items() if value is not None})
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SETTINGS}.url to a database that all executors can reach.")
+        return cls.embedded()
+
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """Read `table`, in parallel ranges of the number or date column `split_on` if given.
 

@@ -1,51 +1,21 @@
-"""Halting a stock whose price moves too far from its reference price.
+"""Halting stocks as their trades arrive.
 
-Trades count in order of arrival. A stock's first trade sets its reference. A trade far enough from
-the reference starts a halt, during which further trades are blocked, and the first trade after the
-halt sets a new reference.
-
-Only a few trades ever change a stock's state. Each step therefore finds the next such trade of
-every stock by a join and an aggregation, which spread a busy stock over many tasks, where a
-stateful function would get all its trades in one. A batch takes two steps per halt of its most
-often halted stock. Batches must come in order of arrival.
+A stateful function would get all trades of a busy stock in one task, so each stock's phase is kept
+in a table instead, and every batch is walked in slices. Batches must come in order of arrival.
 """
 
-from dataclasses import dataclass
-from datetime import timedelta
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewright.functions.numbers import exact_price
 from tapewright.operators.latest import latest_per_key
 from tapewright.plans.feeds.frames import stock_trades
+from tapewright.plans.feeds.halts import BreakerRule, follow_phases, halts_among
 from tapewright.scratch import materialise
 from tapewright.streaming.live_table import LiveTable
 
 
-@dataclass(frozen=True)
-class BreakerRule:
-    """Halt for `pause` when the price is `move` of the reference, or more, away from it."""
-
-    move: Decimal = Decimal("0.05")
-    pause: timedelta = timedelta(minutes=5)
-
-    def is_broken(self, price: Column, reference: Column) -> Column:
-        exact = exact_price(reference)
-        return F.coalesce(
-            F.abs(exact_price(price) - exact) >= exact * F.lit(self.move),
-            F.abs(price - reference) >= reference * float(self.move),
-        )
-
-
 def phase_table(folder: str) -> LiveTable:
-    """Each stock's present phase, told by the trade that began it.
-
-    In a halt, `reference_price` is the reference that was broken. While the stock is trading it is
-    null, and `price` is the reference.
-    """
+    """Each stock's present phase: its reference price, or the halt that it is in."""
     schema = """
         symbol string, since timestamp_ntz, msg_id bigint, price double, reference_price double,
         blocked_trades bigint"""
@@ -67,65 +37,9 @@ def keep_halts(
     halts, phases = halt_table(folder), phase_table(folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        passed = follow_phases(batch, phases.read(batch.sparkSession, batch_id), rule)
+        passed = materialise(follow_phases(batch, phases.read(batch.sparkSession, batch_id), rule))
         halts.merge(halts_among(passed), batch_id)
         phases.merge(latest_per_key(passed, ["symbol"], ["since", "msg_id"]), batch_id)
 
     trades = stock_trades(messages).select("symbol", "received_at", "msg_id", "price")
     return halts.follow(trades, every, write_batch)
-
-
-def follow_phases(trades: DataFrame, present: DataFrame, rule: BreakerRule) -> DataFrame:
-    """Every phase that the stocks in `trades` pass through, starting from their `present` ones."""
-    trades = materialise(trades.selectExpr("symbol", "struct(received_at, msg_id, price) AS trade"))
-    first_trades = trades.groupBy("symbol").agg(F.min("trade").alias("next"))
-    newcomers = _begun_by_next(first_trades.join(present, "symbol", "left_anti"), F.lit(None))
-    open_phases = newcomers.unionByName(present.join(first_trades, "symbol", "left_semi"))
-    passed = None
-    while True:
-        step = materialise(_run_to_their_ends(open_phases, trades, rule))
-        passed = step if passed is None else passed.unionByName(step)
-        ended = step.where("next IS NOT NULL")
-        if ended.isEmpty():
-            return passed.drop("next")
-        open_phases = _begun_by_next(ended, F.expr("if(reference_price IS NULL, price, NULL)"))
-
-
-def halts_among(phases: DataFrame) -> DataFrame:
-    return phases.where("reference_price IS NOT NULL").selectExpr(
-        "msg_id",
-        "symbol",
-        "since AS halted_at",
-        "price",
-        "reference_price",
-        "if(price > reference_price, 'up', 'down') AS direction",
-        "blocked_trades",
-    )
-
-
-def _begun_by_next(rows: DataFrame, broken_reference: Column) -> DataFrame:
-    return rows.select(
-        "symbol",
-        F.expr("next.received_at AS since"),
-        "next.msg_id",
-        "next.price",
-        broken_reference.cast("double").alias("reference_price"),
-        F.expr("0L AS blocked_trades"),
-    )
-
-
-def _run_to_their_ends(phases: DataFrame, trades: DataFrame, rule: BreakerRule) -> DataFrame:
-    """Count each phase's blocked trades, and add the `next` trade that ends it, if there is one."""
-    halted = F.isnotnull("reference_price")
-    blocked = halted & (F.col("trade.received_at") < F.col("since") + F.lit(rule.pause))
-    ends = F.when(halted, ~blocked).otherwise(rule.is_broken(F.col("trade.price"), F.col("price")))
-    return (
-        trades.join(phases, "symbol")
-        .where("trade > struct(since AS received_at, msg_id, price)")
-        .select(*phases.columns, blocked.alias("blocked"), F.when(ends, F.col("trade")).alias("end"))
-        .unionByName(phases, allowMissingColumns=True)
-        .groupBy(*phases.columns)
-        .agg(F.expr("count_if(blocked) AS newly_blocked"), F.expr("min(end) AS next"))
-        .withColumn("blocked_trades", F.expr("blocked_trades + newly_blocked"))
-        .drop("newly_blocked")
-    )

@@ -7,11 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# State that may revise rows of any age outgrows the heap, so it is kept on disk.
-_STATE_SETTINGS = {
-    _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+from tapewright.session import runs_on_one_machine
+
+_STREAM_SETTINGS = {
+    # State that may revise rows of any age outgrows the heap, so it is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job holds rows back for a watermark, so a batch without input has nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -23,7 +29,7 @@ def start(
     Without `every` it works off what has landed so far, and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_state_settings(spark):
+    with _stream_settings(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -50,11 +56,15 @@ def run(*queries: StreamingQuery, seconds: float | None = None) -> None:
 
 
 @contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts; those already chosen are respected."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STREAM_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Streams do not merge small partitions, and each partition has a state store to commit.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
