@@ -76,10 +76,15 @@ def plain_text(value: Column) -> Column:
     """The shortest text that reads back as the same double: no exponent, at least one decimal."""
     size = F.abs(value)
     printed_plainly = (size == 0) | ((size >= 1e-3) & (size < 1e7))
-    spellings = F.transform(
-        F.sequence(F.lit(0), F.lit(_DOUBLE_DIGITS - 1)),
-        lambda decimals: F.printf(F.format_string("%%.%de", decimals), size),
-    )
+
+    def neighbours(decimals: Column) -> Column:
+        """Java rounds digits that it has rounded before, so the cut-off spelling may be nearer."""
+        rounded = F.printf(F.format_string("%%.%de", decimals), size)
+        surplus = F.format_string(r"(?<=\.\d{%d})\d*", decimals)
+        return F.array(rounded, F.regexp_replace(F.format_string("%.17e", size), surplus, ""))
+
+    lengths = F.sequence(F.lit(0), F.lit(_DOUBLE_DIGITS - 1))
+    spellings = F.flatten(F.transform(lengths, neighbours))
     faithful = F.filter(spellings, lambda spelling: spelling.cast("double") == size)
     unsigned = F.get(F.transform(faithful, _without_exponent), 0)
     sign = F.when(value < 0, "-").otherwise("")

@@ -42,7 +42,8 @@ def extract_company(
     spark: SparkSession, input_folder: str, output_folder: str, company_code: str
 ) -> Shape:
     """Replace `output_folder` by one company's rows of `input_folder`."""
-    return write_dataset(of_company(read_balances(spark, input_folder), company_code), output_folder)
+    rows = of_company(read_balances(spark, input_folder), company_code)
+    return write_dataset(rows, output_folder)
 
 
 def write_by_company(spark: SparkSession, input_folder: str, output_folder: str) -> Shape:

@@ -50,14 +50,16 @@ def warehouse_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed warehouse table, newly created and loaded with the balances."""
     warehouse = Warehouse.temporary(spark, "warehouse")
     refused_path = f"{run_folder(spark, 'balances')}/refused"
-    load_warehouse_table(read_table(spark, data_dir, "balances"), warehouse, "balances", refused_path)
+    rows = read_table(spark, data_dir, "balances")
+    load_warehouse_table(rows, warehouse, "balances", refused_path)
     return warehouse.read("balances")
 
 
 def dataset_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files of the balances, the transactions and the stored bars."""
     inventories = (
-        file_inventory(spark, table_path(data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        file_inventory(spark, table_path(data_dir, name)).withColumn("table_name", F.lit(name))
         for name in ("balances", "bank_transactions", "stored_bars")
     )
-    return reduce(lambda first, second: first.unionByName(second), inventories)
+    stacked = reduce(lambda first, second: first.unionByName(second), inventories)
+    return stacked.selectExpr("table_name", "* EXCEPT (table_name)")

@@ -20,10 +20,11 @@ def abnormal_returns(
     `estimation_days` just before the window. Events without all of those days are left out.
     """
     days = _with_market_model(with_market_return(returns), reach, estimation_days)
+    following_days = f"sequence(event_date, event_date + {MAX_DAYS_TO_TRADING})"
     candidates = (
         events.select("symbol", "event_date", "event_type")
         .distinct()
-        .selectExpr("*", f"explode(sequence(event_date, event_date + {MAX_DAYS_TO_TRADING})) AS date")
+        .selectExpr("*", f"explode({following_days}) AS date")
     )
     so_far = Window.partitionBy("symbol", "date", "event_date", "event_type").orderBy("event_day")
     return (

@@ -77,7 +77,8 @@ def _parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     The likelihood is steepest where alpha, beta or what they leave of 1 is small.
     """
-    persistence = np.minimum(1 - (1 - MAX_PERSISTENCE) ** points[..., 0] ** 2, MAX_PERSISTENCE - 1e-12)
+    decay = (1 - MAX_PERSISTENCE) ** points[..., 0] ** 2
+    persistence = np.minimum(1 - decay, MAX_PERSISTENCE - 1e-12)
     odds = points[..., 1] ** 3
     alpha = persistence * odds / (odds + (1 - points[..., 1]) ** 3)
     return alpha, np.maximum(persistence - alpha, 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.numbers import price_ticks
 from tapewright.functions.symbols import exchange_of
+from tapewright.operators.latest import latest_per_key
 from tapewright.operators.ranking import with_group_position
 from tapewright.plans.daily.history import in_date_order
 
@@ -19,8 +20,9 @@ def buy_and_hold_nav(bars: DataFrame, stake: int = 1_000) -> DataFrame:
     order = in_date_order()
     ticks = price_ticks(F.col("close"))
     so_far = Window.partitionBy("exchange").orderBy("date")
+    value = ticks / F.first(ticks).over(order) * stake
     return (
-        bars.withColumn("value", (ticks / F.first(ticks).over(order) * stake).cast("decimal(37,16)"))
+        bars.withColumn("value", value.cast("decimal(37,16)"))
         .withColumn("value_before", F.lag("value").over(order))
         .groupBy(exchange_of(F.col("symbol")).alias("exchange"), "date")
         .agg(
@@ -28,7 +30,8 @@ def buy_and_hold_nav(bars: DataFrame, stake: int = 1_000) -> DataFrame:
             F.expr("count_if(value_before IS NULL) AS bought"),
             F.expr("sum(value - coalesce(value_before, 0)) AS change"),
         )
-        .withColumns({"holdings": F.sum("bought").over(so_far), "nav": F.sum("change").over(so_far)})
+        .withColumn("holdings", F.sum("bought").over(so_far))
+        .withColumn("nav", F.sum("change").over(so_far))
         .selectExpr(
             "exchange",
             "date",
@@ -40,6 +43,32 @@ def buy_and_hold_nav(bars: DataFrame, stake: int = 1_000) -> DataFrame:
     )
 
 
+def mark_holdings(bars: DataFrame, quotes: DataFrame, stake: int = 1_000) -> DataFrame:
+    """Each holding of `buy_and_hold_nav`, valued between two daily loads at its latest quote.
+
+    `quotes` are those of `delayed_quotes`. Without one from the day of the last bar or later,
+    `quoted_at` is null and the `mark` is the last close.
+    """
+    holdings = bars.groupBy("symbol").agg(
+        F.expr(f"{stake} / double(min_by(close, date)) AS shares"),
+        F.expr("double(max_by(close, date)) AS last_close"),
+        F.expr("max(date) AS last_date"),
+    )
+    recency = ["timestamp", "response_id", "position"]
+    priced = quotes.where("close > 0 AND datetime IS NOT NULL").selectExpr(
+        "code", "close AS quoted", "datetime AS quoted_at", *recency
+    )
+    is_fresh = F.expr("code = symbol AND date(quoted_at) >= last_date")
+    return (
+        holdings.join(latest_per_key(priced, ["code"], recency), is_fresh, "left")
+        .selectExpr(
+            "symbol", "shares", "last_close", "coalesce(quoted, last_close) AS mark", "quoted_at"
+        )
+        .withColumn("value", F.expr("shares * mark"))
+        .withColumn("pnl_since_close", F.expr("shares * (mark - last_close)"))
+    )
+
+
 def momentum_quintiles(bars: DataFrame, formation_months: int = 3) -> DataFrame:
     """Each month's mean return of five equal groups of symbols, from past losers to past winners.
 

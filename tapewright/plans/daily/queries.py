@@ -13,9 +13,10 @@ from tapewright.plans.daily import (
     history,
     indicators,
     portfolios,
+    splits,
 )
 from tapewright.plans.responses.bars import daily_bars
-from tapewright.plans.responses.queries import DAILY_RANGE
+from tapewright.plans.responses.queries import DAILY_RANGE, delayed_quotes_load
 from tapewright.scratch import run_folder
 from tapewright.sources.datasets import store, store_tallied
 from tapewright.sources.tables import read_raw_table, read_table
@@ -39,6 +40,11 @@ def daily_bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.resample(_bars(spark, data_dir))
 
 
+def daily_split_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and volumes, restated for the splits that the prices suggest."""
+    return splits.adjust_for_splits(_bars(spark, data_dir))
+
+
 def daily_trend_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, support, resistance and breakouts."""
     return indicators.trend_levels(_bars(spark, data_dir))
@@ -74,6 +80,11 @@ def portfolio_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.buy_and_hold_nav(_bars(spark, data_dir))
 
 
+def portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buy-and-hold position, valued at its latest delayed quote."""
+    return portfolios.mark_holdings(_bars(spark, data_dir), delayed_quotes_load(spark, data_dir))
+
+
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of five groups of symbols, sorted by momentum."""
     return portfolios.momentum_quintiles(_bars(spark, data_dir))

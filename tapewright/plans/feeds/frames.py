@@ -136,19 +136,18 @@ def unify_feeds(messages: DataFrame, tally: Observation | None = None) -> DataFr
     known = (field for fields in FEED_FIELDS.values() for field in fields)
     fields = list(dict.fromkeys((SYMBOL, EVENT_TIME, *known)))
     others = F.array_except(F.json_object_keys("payload"), _renamed_keys())
-    all_values = F.array(parse_json(F.col("payload"), "map<string, string>"))
-    other_values = F.transform(
-        all_values, lambda found: F.map_from_arrays("others", F.transform("others", lambda k: found[k]))
-    )
+    all_values = F.when(F.size("others") > 0, parse_json(F.col("payload"), "map<string, string>"))
+    other_values = "map_from_arrays(others, transform(others, name -> all_values[name]))"
     return (
         decode_frames(messages, fields, tally)
         .withColumn("others", F.sort_array(others))
+        .withColumn("all_values", once_per_row(all_values))
         .select(
             "msg_id",
             "endpoint",
             *(_if_in_feed(field).alias(field.column) for field in fields),
             F.array_join("others", ",").alias("other_fields"),
-            F.when(F.size("others") > 0, other_values[0]).alias("other_values"),
+            F.expr(other_values).alias("other_values"),
         )
     )
 

@@ -21,12 +21,13 @@ def latency_profile(
     and are at most `rank_error` of the frames off.
     """
     arrived_ms = F.unix_millis(to_instant(F.col("received_at")))
+    period = period_start(F.col("received_at"), period_minutes)
     quantiles = F.percentile_approx("latency", [0.5, 0.95, 0.99], round(1 / rank_error))
     return (
         decode_frames(messages, [EVENT_TIME])
         .where("timestamp_ms IS NOT NULL")
         .withColumn("latency", F.try_subtract(arrived_ms, "timestamp_ms"))
-        .groupBy("endpoint", period_start(F.col("received_at"), period_minutes).alias("period_start"))
+        .groupBy("endpoint", period.alias("period_start"))
         .agg(
             F.expr("count(*) AS message_count"),
             F.expr(f"count_if(latency >= {slow_ms}) AS slow_count"),

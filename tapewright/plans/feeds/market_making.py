@@ -40,11 +40,12 @@ def replay(trades: DataFrame, quotes: DataFrame, maker: MarketMaker) -> DataFram
                  ELSE 0 END AS offered""",
     )
     limit = maker.inventory_limit
+    fill_price = F.expr("CASE sign(fill) WHEN 1 THEN bid_price WHEN -1 THEN ask_price END")
     return (
         with_bounded_sum(offered, "symbol", ["timestamp_ms", "msg_id"], "offered", limit, "held")
         .withColumn("inventory", F.expr(f"greatest({-limit}, least({limit}, held + offered))"))
         .withColumn("fill", F.expr("inventory - held"))
-        .withColumn("fill_price", F.expr("CASE sign(fill) WHEN 1 THEN bid_price WHEN -1 THEN ask_price END"))
+        .withColumn("fill_price", fill_price)
         .drop("held")
     )
 

@@ -33,6 +33,31 @@ def match_trades_to_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def trade_flow(matched: DataFrame, period_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """Who was in a hurry, and what that cost, per symbol and period of `match_trades_to_quotes`.
+
+    `imbalance` runs from -1, only sellers started trades, to 1. The effective spread is twice the
+    distance of the price from the middle of the quote, weighted by volume.
+    """
+    period = floor_to(F.col("timestamp_ms"), period_ms)
+    middle = F.expr("bid_price / 2 + ask_price / 2")
+    return (
+        matched.withColumn("bps", 20_000 * F.abs(F.col("price") / middle - 1))
+        .groupBy("symbol", from_epoch_millis(period).alias("period_start"))
+        .agg(
+            F.expr("count(*) AS trade_count"),
+            F.expr("sum(if(side = 'buy', volume, 0)) AS buy_volume"),
+            F.expr("sum(if(side = 'sell', volume, 0)) AS sell_volume"),
+            F.expr("sum(volume * bps) / sum(volume) FILTER (WHERE bps IS NOT NULL) AS bps"),
+        )
+        .selectExpr(
+            "* EXCEPT (bps)",
+            "try_divide(buy_volume - sell_volume, buy_volume + sell_volume) AS imbalance",
+            "bps AS effective_spread_bps",
+        )
+    )
+
+
 def spread_profile(
     quotes: DataFrame, period_ms: int = 5 * MINUTE_MS, max_life_ms: int = MINUTE_MS
 ) -> DataFrame:
@@ -57,7 +82,8 @@ def spread_profile(
             }
         )
         .withColumn("next", F.lead("since").over(in_period))
-        .withColumn("life", F.expr(f"least(next, since + {max_life_ms}, period + {period_ms}) - since"))
+        .withColumn("until", F.expr(f"least(next, since + {max_life_ms}, period + {period_ms})"))
+        .withColumn("life", F.expr("until - since"))
         .groupBy("symbol", "period")
         .agg(
             F.expr("count(*) AS quote_count"),

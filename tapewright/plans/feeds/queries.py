@@ -46,6 +46,14 @@ def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return microstructure.match_trades_to_quotes(trades, frames.stock_quotes(messages))
 
 
+def trade_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's buying against selling volume, and its effective spread, per five minutes."""
+    messages = _messages(spark, data_dir)
+    trades = frames.stock_trades(messages).drop("msg_id", "received_at")
+    matched = microstructure.match_trades_to_quotes(trades, frames.stock_quotes(messages))
+    return microstructure.trade_flow(matched)
+
+
 def quote_spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's time-weighted spread in five-minute periods."""
     return microstructure.spread_profile(frames.stock_quotes(_messages(spark, data_dir)))
@@ -67,8 +75,13 @@ def forex_triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crypto_usd_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin's value in US dollars."""
-    values = cross_rates.coin_values(_messages(spark, data_dir), "USD")
-    return values.withColumnRenamed("value", "usd_value")
+    pairs = cross_rates.latest_coin_pairs(_messages(spark, data_dir))
+    return cross_rates.coin_values(pairs, "USD").withColumnRenamed("value", "usd_value")
+
+
+def crypto_cross_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair of coins trades from what their dollar values imply."""
+    return cross_rates.cross_rate_gaps(cross_rates.latest_coin_pairs(_messages(spark, data_dir)))
 
 
 def _store_feed(spark: SparkSession, data_dir: str, endpoint: str, zone: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made queries over `series_payloads` and `stored_bars`."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,6 +91,11 @@ def trailing_stop_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.trailing_stop_trips(_bars(spark, data_dir))
 
 
+def entry_exit_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's best hours to be invested before June 2025, and how they did afterwards."""
+    return strategies.best_holding_times(_bars(spark, data_dir), cut_off=date(2025, 6, 1))
+
+
 def intraday_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-bar volume forecasts for each ticker's last three days."""
     return volume_models.forecast_volumes(_bars(spark, data_dir), run_folder(spark, "forecast"))

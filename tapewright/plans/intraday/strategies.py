@@ -1,12 +1,18 @@
 """Day-trading patterns and their backtests, on the bars of `clean_bars`. Days are independent."""
 
-from datetime import time
+from datetime import date, time
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.functions.times import MARKET_OPEN, clock, time_of_day
+from tapewright.functions.times import MARKET_OPEN, clock, minute_of_day_text, time_of_day
+from tapewright.plans.intraday.stored import on_grid
+
+_BAR = """
+    struct<datetime: timestamp_ntz, close: decimal(10,4), breaks_out: boolean, is_last: boolean>"""
+_TRIP = f"struct<entry: {_BAR}, exit: {_BAR}, stopped: boolean>"
+_DAY_STATE = f"struct<entry: {_BAR}, peak: decimal(10,4), trips: array<{_TRIP}>>"
 
 
 def opening_range_breakouts(bars: DataFrame, range_end: time = time(10, 0)) -> DataFrame:
@@ -46,11 +52,6 @@ def opening_range_breakouts(bars: DataFrame, range_end: time = time(10, 0)) -> D
     )
 
 
-_BAR = "struct<datetime: timestamp_ntz, close: decimal(10,4), breaks_out: boolean, is_last: boolean>"
-_TRIP = f"struct<entry: {_BAR}, exit: {_BAR}, stopped: boolean>"
-_DAY_STATE = f"struct<entry: {_BAR}, peak: decimal(10,4), trips: array<{_TRIP}>>"
-
-
 def trailing_stop_trips(bars: DataFrame, stop_ratio: Decimal = Decimal("0.99")) -> DataFrame:
     """The round trips of a breakout strategy with a trailing stop, without costs.
 
@@ -99,3 +100,43 @@ def trailing_stop_trips(bars: DataFrame, stop_ratio: Decimal = Decimal("0.99"))
             "if(stopped, 'stop', 'day_end') AS exit_reason",
         )
     )
+
+
+def best_holding_times(bars: DataFrame, cut_off: date) -> DataFrame:
+    """The run of quarter hours in which each ticker gained most on the days before `cut_off`.
+
+    Returns are sums of the quarter hours' mean log returns. `test_return` is that of the same run
+    on the later days, and shows whether the pattern lasted. The best run that ends on a bar starts
+    where the day's curve was lowest before it, so no pairs of bars are tried.
+    """
+    is_training = F.col("date") < cut_off
+    log_return = F.expr("ln(double(close) / double(open))")
+
+    def mean_gain(days: Column) -> Column:
+        """In billionths, so that sums are exact and equal runs tie."""
+        return F.round(F.avg(F.when(days, log_return)) * 1e9)
+
+    in_order = Window.partitionBy("ticker").orderBy("slot")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    halves = ("train", "test")
+    gains = {half: F.expr(f"sum(coalesce({half}, 0))") for half in halves}
+    run = """min(struct(entry.train_before - train_after AS loss, slot, entry.slot AS entry_slot,
+                        test_after - entry.test_before AS test_gain)) AS best"""
+    return (
+        bars.where(on_grid(F.col("datetime")))
+        .groupBy("ticker", minute_of_day_text(F.col("datetime")).alias("slot"))
+        .agg(mean_gain(is_training).alias("train"), mean_gain(~is_training).alias("test"))
+        .withColumns({f"{half}_after": gains[half].over(in_order) for half in halves})
+        .withColumns({f"{half}_before": F.zeroifnull(gains[half].over(earlier)) for half in halves})
+        .withColumn("entry", F.min(F.struct("train_before", "slot", "test_before")).over(in_order))
+        .groupBy("ticker")
+        .agg(F.expr(run), *(F.expr(f"count({half}) > 0 AS has_{half}") for half in halves))
+        .where("has_train")
+        .selectExpr(
+            "ticker",
+            "best.entry_slot AS entry_bar",
+            "best.slot AS exit_bar",
+            "-best.loss / 1e9 AS train_return",
+            "if(has_test, best.test_gain / 1e9, NULL) AS test_return",
+        )
+    )

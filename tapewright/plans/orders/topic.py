@@ -14,7 +14,8 @@ _OFFSETS_PER_CHUNK = 8_192
 
 def store_decoded(records: DataFrame, path: str) -> Sorting:
     """Write the topic's events, and set undecodable records aside with their place and text."""
-    decoded = decode_records(records).withColumn("message", F.expr("if(undecodable, message, NULL)"))
+    text_if_undecodable = F.expr("if(undecodable, message, NULL)")
+    decoded = decode_records(records).withColumn("message", text_if_undecodable)
     accepted, rejected, rejected_count = store_with_rejects(decoded, path, F.col("undecodable"))
     return Sorting(
         accepted.select(*PLACE, "appended_at", *EVENT_COLUMNS),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewright.plans.responses import bars, quotes
+from tapewright.plans.responses import bars, health, quotes
 from tapewright.scratch import run_folder
 from tapewright.sources.tables import read_raw_table
 
@@ -34,5 +34,11 @@ def quote_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.exchange_day_summary(delayed_quotes_load(spark, data_dir))
 
 
+def landed_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many answers of each endpoint and day were unreadable or empty."""
+    payloads = read_raw_table(spark, data_dir, "series_payloads")
+    return health.fetch_report(_responses(spark, data_dir), payloads)
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, data_dir, "market_responses")

@@ -38,9 +38,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at `path`, under the declared schema of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,15 +58,19 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_as(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream that takes each landed file once, oldest first."""
+    """Like `read_as`, but as a stream that takes each landed file once, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
     if FileSystem(spark, path).is_file(path):
         # A file stream refuses a plain file, but takes a pattern that matches only that file.
-        path = table_path(escape_glob(str(data_dir)), f"{{{name}}}")
+        folder, slash, file = escape_glob(path).rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_as(spark, table_path(data_dir, name), name)
