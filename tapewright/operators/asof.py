@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.operators.joins import salted_join
 from tapewright.operators.running import with_running
 
 
@@ -18,7 +19,7 @@ def asof_join(
 
     `time` is a whole number. Both sides are first reduced to one row per key and instant, and a
     key's instants are searched in chunks of `chunk_size`, so no window holds more rows than that,
-    however busy the key. Both inputs are read more than once.
+    however busy the key. Both inputs are read more than once, and should be stored.
     """
     details = [name for name in right.columns if name not in keys and name != time]
     offers = right.select(*keys, time, F.struct(time, *details).alias(match))
@@ -30,4 +31,4 @@ def asof_join(
     )
     chunk = F.expr(f"{time} div {chunk_size}")
     in_force = with_running(instants, keys, [time], chunk, F.max, {match: F.col(match)})
-    return left.join(in_force, [*keys, time], "left")
+    return salted_join(left, in_force, [*keys, time], "left")

@@ -19,7 +19,7 @@ _CANCELLATION = 1e-5
 
 
 def top_correlated(
-    series: DataFrame, peers: int, min_common_dates: int, block_size: int = 1_024
+    series: DataFrame, peers: int, min_common_dates: int, block_size: int = 512
 ) -> DataFrame:
     """For each of the packed `series`, the `peers` others with the highest Pearson correlation.
 

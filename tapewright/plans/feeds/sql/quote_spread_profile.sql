@@ -7,7 +7,10 @@ WITH lives AS (
     FROM stock_quotes
 ), pieces AS (
     SELECT *, least(until, period + 300000) - greatest(since, period) AS life
-    FROM (SELECT *, unnest(range(since // 300000 * 300000, until, 300000)) AS period FROM lives)
+    FROM (
+        SELECT *, unnest(range(floor(since / 300000)::BIGINT * 300000, until, 300000)) AS period
+        FROM lives
+    )
 )
 SELECT symbol, epoch_ms(period) AS period_start, sum(life)::BIGINT AS covered_ms,
        count(*) FILTER (since >= period) AS quote_count,

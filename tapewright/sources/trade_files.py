@@ -1,41 +1,59 @@
 """The CSV files in which trades arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The headings of a trade file.
 HEADINGS = ("TradeID", "PortfolioId", "businessDate", "PnL")
 
-_CSV_OPTIONS = {
-    "header": True,
-    # Check the header of every file, and not just that of the first.
-    "enforceSchema": False,
-    "multiLine": True,
-    "escape": '"',
-    # With a detected line end, the parser would rewrite line breaks inside quoted fields.
-    "lineSep": "\n",
-}
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
+# Without `enforceSchema`, the header of every file is checked and not just that of the first.
+_BY_LINES = {"header": True, "enforceSchema": False, "escape": '"'}
+# With a detected line end, the parser would rewrite line breaks inside quoted fields.
+_AS_A_WHOLE = {**_BY_LINES, "multiLine": True, "lineSep": "\n"}
 
 
 class MissingHeadingError(ValueError):
     """A trade file lacks a column that the job needs."""
 
 
-def read_trade_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_trade_files(
+    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The four fields of all files in `folder`, still text, in the layout of `trade_rows`.
 
     Files may have a byte-order mark, CRLF or LF line ends and further columns, but they must all
-    have the same header. Quoted fields can hold line breaks, so each file is read by one task.
+    have the same header. Only one task can read a file whose quoted fields hold line breaks, so
+    large files are first searched for those, and split among many tasks if they have none.
     """
-    files = spark.read.options(**_CSV_OPTIONS).csv(folder)
-    found = {name.removesuffix("\r"): name for name in files.columns}
-    missing = [heading for heading in HEADINGS if heading not in found]
-    if missing:
+    whole = spark.read.options(**_AS_A_WHOLE).csv(folder)
+    headings = [name.removesuffix("\r") for name in whole.columns]
+    if missing := [heading for heading in HEADINGS if heading not in headings]:
         raise MissingHeadingError(f"Trade files in {folder} lack the headings {missing}.")
-    columns = []
-    for heading in HEADINGS:
-        value = F.col(f"`{found[heading]}`")
-        if found[heading].endswith("\r"):
-            value = F.regexp_replace(value, r"\r\z", "")
-        columns.append(value.alias(heading.lower()))
-    return files.select(*columns)
+    splittable = _splittable_files(spark, folder, large_file_bytes)
+    if not splittable:
+        return _four_fields(whole)
+    is_splittable = F.col("_metadata.file_path").isin(splittable)
+    split = spark.read.options(**_BY_LINES).csv(folder, whole.toDF(*headings).schema)
+    return _four_fields(whole.where(~is_splittable)).union(_four_fields(split.where(is_splittable)))
+
+
+def _splittable_files(spark: SparkSession, folder: str, large_file_bytes: int) -> list[str]:
+    """The large files in which every line closes the quotes that it opens."""
+    files = (
+        spark.read.text(folder)
+        .where(F.col("_metadata.file_size") > large_file_bytes)
+        .groupBy("_metadata.file_path")
+        .agg(F.every(F.regexp_count("value", F.lit('"')) % 2 == 0).alias("balanced"))
+    )
+    return [path for path, balanced in files.collect() if balanced]
+
+
+def _four_fields(rows: DataFrame) -> DataFrame:
+    def field(heading: str) -> Column:
+        if heading in rows.columns:
+            return F.col(heading)
+        return F.regexp_replace(F.col(f"`{heading}\r`"), r"\r\z", "")
+
+    return rows.select(*(field(heading).alias(heading.lower()) for heading in HEADINGS))

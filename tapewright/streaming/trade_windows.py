@@ -8,13 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.functions.times import from_epoch_millis, from_instant, to_instant
 from tapewright.plans.feeds.frames import stock_trades
+from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable
 from tapewright.streaming.running import append_to
 
 LATE_TRADES = "late_trades"
 MAX_LATENESS = timedelta(minutes=10)
 
-_VWAP = "sum(price * volume) / sum(volume)"
+# One absurd frame must not stop a stream: a total that overflows is null, and weights are doubles.
+_VOLUME = "try_sum(volume)"
+_WEIGHT = "sum(double(volume))"
+_VWAP = f"sum(price * volume) / {_WEIGHT}"
 
 
 def minute_bars(
@@ -33,6 +37,7 @@ def minute_bars(
         _timed(stock_trades(messages))
         .where(~_is_late(max_lateness))
         .select("symbol", "event_time", "price", "volume")
+        .transform(without_nearby_copies)
         .withWatermark("event_time", memory)
     )
     # This branch has no rows, but Spark follows the slower of two watermarks. It keeps one frame
@@ -51,7 +56,7 @@ def minute_bars(
             F.expr("max(price) AS high"),
             F.expr("min(price) AS low"),
             F.expr("max(struct(unix_micros(event_time), price)).price AS close"),
-            F.expr("sum(volume) AS volume"),
+            F.expr(f"{_VOLUME} AS volume"),
             F.expr("count(*) AS trade_count"),
             F.expr(f"{_VWAP} AS vwap"),
         )
@@ -76,10 +81,10 @@ def sliding_features(
         .groupBy("symbol", F.window("event_time", length, slide))
         .agg(
             F.expr("count(*) AS trade_count"),
-            F.expr("sum(volume) AS volume"),
+            F.expr(f"{_VOLUME} AS volume"),
             F.expr(f"{_VWAP} AS vwap"),
             F.expr(f"(max(price) - min(price)) / ({_VWAP}) AS price_range"),
-            F.expr("sum(if(dark_pool, volume, 0)) / sum(volume) AS dark_share"),
+            F.expr(f"sum(if(dark_pool, volume, 0D)) / {_WEIGHT} AS dark_share"),
             F.expr("max(volume) AS max_trade"),
         )
         .transform(_window_as, "period_start")

@@ -11,7 +11,7 @@ from tapewright.plans.balances import datasets, month_end, warehouse_load
 from tapewright.sources.warehouse import Warehouse
 from tests.support.rows import physical_plan, table, tuples
 
-CODES = ["007", "7", "a/b=c", " A ", "a", "A", "%2F", "é", "\U0001f600", "～", "", None]
+CODES = ["007", "7", "a/b=c", " A ", "a", "A", "%2F", "é", "\U0001f600", "\uff5e", "", None]
 
 
 def balance(company, month=1, amount=1.0, account="1", name="Operating") -> tuple:

@@ -15,7 +15,7 @@ from tests.support.rows import table, tuples
 RUN_TIME = datetime(2025, 7, 1, 5, tzinfo=UTC)
 PEOPLE = [
     (30, "René Oak", "rene@example.org", datetime(2025, 3, 9, 2, 30, 0, 7), 12345678.5),
-    (-4, "René Oak", "", None, math.nan),
+    (-4, "Rene\u0301 Oak", "", None, math.nan),
     (12, None, None, datetime(2025, 1, 1), 100.0),
 ]
 

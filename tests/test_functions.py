@@ -28,7 +28,7 @@ def nulls(*inputs) -> dict:
 
 def test_doubles_are_finite_decimal_text(check):
     readable = {"1.5": 1.5, "-.5": -0.5, "+2.": 2.0, "1E3": 1000.0}
-    unreadable = nulls("", "NA", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "١", "1\n")
+    unreadable = nulls("", "NA", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,5", "\u0661", "1\n")
     check(numbers.to_double, readable | unreadable)
 
 

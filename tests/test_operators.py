@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tapewright.operators import asof, latest, lookup, merge, paths, quantiles, ranking, running
+from tapewright.operators import asof, joins, latest, merge, paths, quantiles, ranking, running
 from tests.support.rows import physical_plan, table, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -149,5 +149,15 @@ def test_estimates_become_actual_amounts_again(spark):
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10**6, True), (10, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(skewed, configure, max_bytes, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = skewed.join(lookup.broadcast_if_small(skewed, max_bytes), "number")
+    joined = skewed.join(joins.broadcast_if_small(skewed, max_bytes), "number")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, skewed, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    names = table(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("a", "z")])
+    found = joins.salted_join(skewed, names, ["key"], how, hot_key_rows=30)
+    assert tuples(found) == tuples(skewed.join(names, "key", how))
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3

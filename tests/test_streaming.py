@@ -13,6 +13,7 @@ from tapewright.plans.orders import book, events
 from tapewright.plans.trades import cleaning, pnl
 from tapewright.sources.tables import read_as, stream_as
 from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sessions, trade_windows
+from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable
 from tapewright.streaming.running import run
 from tests.support.comparison import assert_same_rows
@@ -134,6 +135,20 @@ def test_features_take_in_trades_however_late(spark, folder):
     assert [row[2:] for row in found] == [(2, 4, 25, 0.8, 0.75, 3)] * 5 + [(1, 1, 1, 0, 0, 1)] * 5
 
 
+def test_an_absurd_volume_does_not_stop_a_stream(spark, folder):
+    landing = Landing(spark, folder, "feed_messages")
+    landing.add([trade(1, 0, 2, 2**63 - 1), trade(2, 1, 4, 2**63 - 1)])
+    run(*trade_windows.keep_minute_bars(landing.stream(), folder))
+    bars = trade_windows.minute_bar_table(folder).read(spark)
+    assert tuples(bars, "volume", "vwap") == [(None, 3)]
+
+
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    rows = table(spark, "name string, value double", [("a", None), (None, 1.0), ("a", 1.0)] * 900)
+    thinned = tuples(without_nearby_copies(rows))
+    assert set(thinned) == set(tuples(rows)) and len(thinned) == 3 * rows.rdd.getNumPartitions()
+
+
 def test_halts_do_not_depend_on_batches_or_on_a_stop_between_the_two_tables(spark, folder):
     landing, rows = Landing(spark, folder, "feed_messages"), wandering_trades(300, 0.02, 6)
     landing.add(rows[:90])

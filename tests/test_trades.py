@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.support.rows import FIRST_DAY, money, table, tuples
 CLEAN = "trade_id string, portfolio_id bigint, business_date date, pnl decimal(35,2)"
 RUN_TIME = datetime(2025, 7, 1, 5)
 TRADE_FILE = (
-    "﻿TradeID,PortfolioId,businessDate,PnL\r\n"
+    "\ufeffTradeID,PortfolioId,businessDate,PnL\r\n"
     '"a,""b""\r\nc", 007 ,3/11/2023 8:20, -1.005 \r\n'
     ' t\\1 ,x,31/2/2024,"1,204.50"\r\n'
     ",,,\r\n"
@@ -79,6 +80,16 @@ def test_columns_are_found_by_their_headings(spark, tmp_path):
     assert tuples(read_trade_files(spark, str(tmp_path))) == [("3", "4", "2", "1")]
 
 
+def test_large_files_are_split_unless_their_fields_hold_line_breaks(spark, landed, configure):
+    header, _, rest = TRADE_FILE.partition("\r\n")
+    Path(landed, "plain.csv").write_bytes(f"{header}\r\n{rest[rest.index(' t') :] * 300}".encode())
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    whole, split = (read_trade_files(spark, landed, limit) for limit in (10**9, 10))
+    assert whole.rdd.getNumPartitions() == 2 and split.rdd.getNumPartitions() > 8
+    assert tuples(cleaning.to_bronze(split)) == tuples(cleaning.to_bronze(whole))
+    assert split.count() == 904
+
+
 def test_a_missing_heading_is_named(spark, tmp_path):
     (tmp_path / "trades.csv").write_text("TradeID,PortfolioId,businessDate\n1,2,3\n")
     with pytest.raises(MissingHeadingError, match="PnL"):
@@ -150,6 +161,6 @@ def test_tail_contributions_add_up_to_the_firm_figures(spark):
 
 
 def test_worst_losses_break_ties_by_code_point(spark):
-    rows = [(name, 1, date(2024, 1, 2), -5) for name in ("b", "\U0001f600", "～", "B", None)]
+    rows = [(name, 1, date(2024, 1, 2), -5) for name in ("b", "\U0001f600", "\uff5e", "B", None)]
     found = pnl.worst_losses(table(spark, CLEAN, rows), count=3)
-    assert tuples(found, "loss_rank", "trade_id") == [(1, "B"), (2, "b"), (3, "～")]
+    assert tuples(found, "loss_rank", "trade_id") == [(1, "B"), (2, "b"), (3, "\uff5e")]
