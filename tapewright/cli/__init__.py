@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 
 from tapewright.cli import batch_jobs, stream_jobs, tools
 from tapewright.session import build_session
+from tapewright.sources.files import require_apart
+from tapewright.sources.tables import SCHEMAS, table_path
+
+# The names of the arguments that are paths.
+_READ_PATHS = ("source", "stored", "dataset", "location")
+_REPLACED_PATHS = ("output", "refused")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,4 +29,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapewright").setLevel(logging.INFO)
-    options.run(spark or build_session(f"tapewright {options.command}"), options)
+    spark = spark or build_session(f"tapewright {options.command}")
+    _protect_inputs(spark, vars(options))
+    options.run(spark, options)
+
+
+def _protect_inputs(spark: SparkSession, given: dict[str, str]) -> None:
+    inputs = [given[name] for name in _READ_PATHS if given.get(name)]
+    if "data_dir" in given:
+        inputs += [table_path(given["data_dir"], table) for table in SCHEMAS]
+    for name in _REPLACED_PATHS:
+        if given.get(name):
+            require_apart(spark, given[name], *inputs)

@@ -97,30 +97,30 @@ def verify_audit(spark: SparkSession, options: Namespace) -> None:
 
 @commands.taking(
     source("series_payloads"),
-    argument("table", "Parquet folder of the stored bars"),
+    argument("stored", "Parquet folder of the stored bars"),
     argument("refused", "Parquet folder to replace by the bars that the table refuses"),
     RUN_TIME,
 )
 def append_new_days(spark: SparkSession, options: Namespace) -> None:
     """Append the market-hours bars of the days that each ticker does not have yet."""
     payloads = read_as(spark, options.source, "series_payloads")
-    loading.load_new_days(payloads, options.table, options.refused, run_time(options))
+    loading.load_new_days(payloads, options.stored, options.refused, run_time(options))
 
 
-@commands.taking(source("series_payloads"), argument("table", "the stored bars"), OUTPUT, RUN_TIME)
+@commands.taking(source("series_payloads"), argument("stored", "the stored bars"), OUTPUT, RUN_TIME)
 def merge_intraday_bars(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the stored bars with all fetched bars and revisions merged in."""
     entries = series_entries(read_as(spark, options.source, "series_payloads"))
-    stored = read_as(spark, options.table, "stored_bars")
+    stored = read_as(spark, options.stored, "stored_bars")
     merged = loading.merge_bars(entries, stored, run_time(options))
     store_tallied(merged, options.output, "action", ACTIONS)
 
 
-@commands.taking(source("market_responses"), argument("table", "the daily history"), OUTPUT)
+@commands.taking(source("market_responses"), argument("stored", "the daily history"), OUTPUT)
 def merge_daily_bars(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the daily history with all fetched bars and corrections merged in."""
     fetched = bars.daily_bars(read_as(spark, options.source, "market_responses"))
-    merged = merge_fetched(read_as(spark, options.table, "daily_bars"), fetched)
+    merged = merge_fetched(read_as(spark, options.stored, "daily_bars"), fetched)
     store_tallied(merged, options.output, "action", ACTIONS)
 
 

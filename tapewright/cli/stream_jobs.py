@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewright.cli.arguments import Argument, Commands, argument
 from tapewright.sources.tables import read_as, stream_as
 from tapewright.sources.topics import KafkaTopic
+from tapewright.sources.trade_files import stream_trade_files
 from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sessions, trade_windows
 from tapewright.streaming.running import run
 
@@ -90,10 +91,16 @@ def track_order_imbalance(spark: SparkSession, options: Namespace) -> None:
     run(query, seconds=options.seconds)
 
 
-@commands.taking(*_stream_of("trade_rows"))
+@commands.taking(
+    *_stream_of("trade_rows"),
+    argument("--csv", "the files are trade CSV files", action="store_true"),
+)
 def track_book_pnl(spark: SparkSession, options: Namespace) -> None:
     """Keep each book's daily profit and loss."""
-    rows = stream_as(spark, options.source, "trade_rows", options.files_per_batch)
+    if options.csv:
+        rows = stream_trade_files(spark, options.source, options.files_per_batch)
+    else:
+        rows = stream_as(spark, options.source, "trade_rows", options.files_per_batch)
     run(book_pnl.keep_book_pnl(rows, options.folder, options.every), seconds=options.seconds)
 
 

@@ -16,10 +16,11 @@ _PEER_SCHEMA = "name string, peer string, correlation double, common_dates bigin
 _SCORE_DECIMALS = 9
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
+_SMALLEST_BLOCK = 256
 
 
 def top_correlated(
-    series: DataFrame, peers: int, min_common_dates: int, block_size: int = 512
+    series: DataFrame, peers: int, min_common_dates: int, block_size: int = 1_024
 ) -> DataFrame:
     """For each of the packed `series`, the `peers` others with the highest Pearson correlation.
 
@@ -27,13 +28,14 @@ def top_correlated(
     series is constant on them. Returns (name, peer_rank, peer, correlation, common_dates).
 
     An exact answer has to score every pair, but pairs never become rows. The series are hashed
-    into blocks of about `block_size`; a task scores two blocks by matrix products and passes on
-    only each series' best few.
+    into blocks of up to about `block_size`; a task scores two blocks by matrix products and passes
+    on only each series' best few.
     """
     series = materialise(series)
-    blocks = max(1, math.ceil(series.count() / block_size))
+    count, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
+    to_keep_cores_busy = min(math.isqrt(4 * cores), count // _SMALLEST_BLOCK)
+    blocks = max(1, math.ceil(count / block_size), to_keep_cores_busy)
     tiles = blocks * (blocks + 1) // 2
-    cores = series.sparkSession.sparkContext.defaultParallelism
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, peers, min_common_dates)

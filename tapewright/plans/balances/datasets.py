@@ -14,6 +14,7 @@ from tapewright.sources.datasets import (
     write_dataset,
     write_partitioned,
 )
+from tapewright.sources.files import require_apart
 from tapewright.sources.tables import SCHEMAS
 
 SORT_COLUMNS = ("company_code", "as_of_date")
@@ -42,6 +43,7 @@ def extract_company(
     spark: SparkSession, input_folder: str, output_folder: str, company_code: str
 ) -> Shape:
     """Replace `output_folder` by one company's rows of `input_folder`."""
+    require_apart(spark, output_folder, input_folder)
     rows = of_company(read_balances(spark, input_folder), company_code)
     return write_dataset(rows, output_folder)
 
@@ -51,11 +53,13 @@ def write_by_company(spark: SparkSession, input_folder: str, output_folder: str)
 
     An empty code shares the folder of null, and is read back as null.
     """
+    require_apart(spark, output_folder, input_folder)
     return write_partitioned(read_balances(spark, input_folder), output_folder, "company_code")
 
 
 def write_sorted(spark: SparkSession, input_folder: str, output_folder: str) -> Shape:
     """Write all balances in order of company and date, nulls last, across the files."""
+    require_apart(spark, output_folder, input_folder)
     # A row's place in the input lets the rows of one busy company and date spread over many files.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     order = [*map(F.asc_nulls_last, SORT_COLUMNS), "origin"]

@@ -1,4 +1,4 @@
--- uses: trades_bronze_ingest
+-- uses: bronze_trades
 SELECT trade_id, portfolio_id, pnl,
        business_date AS date_text,
        list_filter(readings, lambda reading: reading IS NOT NULL)[1] AS business_time,
@@ -16,5 +16,5 @@ FROM (
                try_strptime(regexp_extract(business_date, '^\d+-\d+-\d{4} \d+:\d\d:\d\d$'),
                             '%d-%m-%Y %H:%M:%S')
            ] AS readings
-    FROM trades_bronze_ingest
+    FROM bronze_trades
 )

@@ -10,6 +10,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an `output` that holds an input: Spark would empty it before reading a row."""
+    replaced = FileSystem(spark, output).qualified(output).rstrip("/") + "/"
+    for path in inputs:
+        if f"{FileSystem(spark, path).qualified(path)}/".startswith(replaced):
+            raise ValueError(f"Replacing {output} would destroy the input {path}.")
+
+
 class FileSystem:
     """The Hadoop file system that holds `path`: HDFS, an object store or a mounted disk."""
 
@@ -23,6 +31,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def absolute(self, path: str) -> str:
         """The path from the file system's root, without scheme and host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()

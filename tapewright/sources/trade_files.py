@@ -39,6 +39,17 @@ def read_trade_files(
     return _four_fields(whole.where(~is_splittable)).union(_four_fields(split.where(is_splittable)))
 
 
+def stream_trade_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\r\n"
+) -> DataFrame:
+    """The files that land in `folder`, each once. They must have exactly the four headings."""
+    names = (",".join(HEADINGS) + line_end.removesuffix("\n")).split(",")
+    reader = spark.readStream.schema(", ".join(f"`{name}` string" for name in names))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _four_fields(reader.options(**_AS_A_WHOLE).csv(folder))
+
+
 def _splittable_files(spark: SparkSession, folder: str, large_file_bytes: int) -> list[str]:
     """The large files in which every line closes the quotes that it opens."""
     files = (

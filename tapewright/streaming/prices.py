@@ -73,10 +73,14 @@ def keep_last_prices(prices: DataFrame, folder: str, every: str | None = None) -
 
 
 def keep_price_samples(
-    prices: DataFrame, folder: str, interval: str = "1 second", every: str | None = None
+    prices: DataFrame,
+    folder: str,
+    interval: str = "1 second",
+    every: str | None = None,
+    max_disorder: str = "1 hour",
 ) -> StreamingQuery:
     """Grow `sample_table` from a stream of `subscribed_prices`; the open interval is in it too."""
-    return sample_table(folder).follow(price_samples(prices, interval), every)
+    return sample_table(folder).follow(price_samples(prices, interval, max_disorder), every)
 
 
 def _to_cents(text: Column) -> Column:

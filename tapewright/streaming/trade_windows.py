@@ -14,6 +14,7 @@ from tapewright.streaming.running import append_to
 
 LATE_TRADES = "late_trades"
 MAX_LATENESS = timedelta(minutes=10)
+MAX_DISORDER = timedelta(hours=1)
 
 # One absurd frame must not stop a stream: a total that overflows is null, and weights are doubles.
 _VOLUME = "try_sum(volume)"
@@ -24,7 +25,7 @@ _VWAP = f"sum(price * volume) / {_WEIGHT}"
 def minute_bars(
     messages: DataFrame,
     max_lateness: timedelta = MAX_LATENESS,
-    max_disorder: timedelta = timedelta(hours=1),
+    max_disorder: timedelta = MAX_DISORDER,
 ) -> DataFrame:
     """One-minute bars of the trades that arrived in time, with repeated trades counted once.
 
@@ -106,12 +107,16 @@ def feature_table(folder: str) -> LiveTable:
 
 
 def keep_minute_bars(
-    messages: DataFrame, folder: str, every: str | None = None
+    messages: DataFrame,
+    folder: str,
+    every: str | None = None,
+    max_lateness: timedelta = MAX_LATENESS,
+    max_disorder: timedelta = MAX_DISORDER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep `minute_bar_table` current, and add late trades to the table `LATE_TRADES`."""
     return (
-        minute_bar_table(folder).follow(minute_bars(messages), every),
-        append_to(late_trades(messages), folder, LATE_TRADES, every),
+        minute_bar_table(folder).follow(minute_bars(messages, max_lateness, max_disorder), every),
+        append_to(late_trades(messages, max_lateness), folder, LATE_TRADES, every),
     )
 
 

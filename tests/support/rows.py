@@ -52,7 +52,7 @@ def money(value: object) -> Decimal | None:
 def daily_history(closes: dict[str, Iterable[float | None]]) -> list[tuple]:
     """Rows of `daily_bars` on consecutive days; a close of None leaves its day out."""
     bars = [
-        (symbol, FIRST_DAY + timedelta(days=day), *[money(round(close, 4))] * 4, 100 + day * 37 % 91)
+        (symbol, FIRST_DAY + timedelta(day), *[money(round(close, 4))] * 4, 100 + day * 37 % 91)
         for symbol, series in closes.items()
         for day, close in enumerate(series)
         if close is not None

@@ -87,6 +87,17 @@ def test_reconciliation_fails_once_a_table_was_exported_twice(spark, command, da
         command("reconcile-export payments {out}/export {out}/differences")
 
 
+def test_an_output_must_not_hold_an_input(spark, command, folder):
+    command("generate balances 5 {out}/balances.parquet")
+    for line in (
+        "sort-balances {out}/balances.parquet {out}/./balances.parquet/",
+        "query balances_date_scan {out} --output {out}",
+    ):
+        with pytest.raises(ValueError, match="would destroy"):
+            command(line)
+    assert spark.read.parquet(f"{folder}/balances.parquet").count() == 5
+
+
 def test_every_query_is_listed_with_its_purpose(command, capsys):
     command("list-queries")
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

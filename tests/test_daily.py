@@ -81,7 +81,8 @@ def test_a_walk_forward_choice_ignores_its_own_quarter(spark):
     generator = np.random.default_rng(3)
     past = generator.uniform(5, 9, 91).tolist()
     futures = {name: past + generator.uniform(5, 9, 60).tolist() for name in "AB"}
-    first, second = tuples(backtests.walk_forward(clean(spark, **futures), [(1, 2), (2, 5), (3, 9)]))
+    grid = [(1, 2), (2, 5), (3, 9)]
+    first, second = tuples(backtests.walk_forward(clean(spark, **futures), grid))
     assert first[1] == date(2024, 4, 1)
     assert first[1:5] == second[1:5] and first[5] != second[5]
 
@@ -101,8 +102,12 @@ def test_a_snapshot_ignores_quotes_older_than_the_last_bar(spark):
         code string, close double, datetime timestamp_ntz, timestamp bigint, response_id bigint,
         position int"""
     quotes = [("A", 30.0, datetime(2024, 1, 2), 2, 1, 0), ("B", 9.0, datetime(2024, 1, 1), 1, 1, 1)]
-    found = portfolios.mark_holdings(clean(spark, A=[10, 20], B=[4, 8]), table(spark, schema, quotes))
-    assert tuples(found, "symbol", "value", "pnl_since_close") == [("A", 3000, 1000), ("B", 2000, 0)]
+    bars = clean(spark, A=[10, 20], B=[4, 8])
+    found = portfolios.mark_holdings(bars, table(spark, schema, quotes))
+    assert tuples(found, "symbol", "value", "pnl_since_close") == [
+        ("A", 3000, 1000),
+        ("B", 2000, 0),
+    ]
 
 
 @pytest.mark.usefixtures("many_slices")

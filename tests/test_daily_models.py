@@ -90,7 +90,8 @@ def test_factors_are_the_leading_eigenvectors_of_standardised_returns(spark):
     returns = with_odd_symbols(random_returns(14, 130))
     usable = returns.drop(["S02", "S03"]).T
     matrix = ((usable - usable.mean()) / usable.std()).fillna(0).T
-    assert_leading_eigenvectors(tuples(comovement.return_factors(as_rows(spark, returns))), matrix, 3)
+    found = comovement.return_factors(as_rows(spark, returns))
+    assert_leading_eigenvectors(tuples(found), matrix, 3)
 
 
 @pytest.mark.parametrize(("symbols", "factors"), [(2, 2), (30, 3)])

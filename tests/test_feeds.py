@@ -5,7 +5,14 @@ from datetime import timedelta
 
 import pytest
 
-from tapewright.plans.feeds import cross_rates, frames, halts, latency, market_making, microstructure
+from tapewright.plans.feeds import (
+    cross_rates,
+    frames,
+    halts,
+    latency,
+    market_making,
+    microstructure,
+)
 from tapewright.streaming.circuit_breaker import phase_table
 from tests.support.rows import NOON, NOON_MS, frame, table, tuples
 from tests.support.ticks import expected_halts, trade, wandering_trades
@@ -85,7 +92,8 @@ def test_a_quote_counts_on_both_sides_of_a_border_for_a_minute_at_most(spark):
 
 
 def test_arbitrage_needs_three_rates_of_the_same_minute(spark):
-    rates = [("EURUSD", 0, 9), ("EURUSD", 1, 2), ("GBPUSD", 2, 4), ("EURGBP", 3, 1), ("EURGBP", 60, 5)]
+    rates = [("EURUSD", 0, 9), ("EURUSD", 1, 2), ("GBPUSD", 2, 4), ("EURGBP", 3, 1)]
+    rates.append(("EURGBP", 60, 5))
     recorded = (
         frame(number, "forex", second, s=pair, b=rate, a=rate)
         for number, (pair, second, rate) in enumerate(rates)

@@ -126,7 +126,8 @@ def test_records_keep_their_places_among_other_items(check):
 
 
 def test_symbols_are_qualified_once(spark):
-    rows = table(spark, "s string, e string", [("a", None), ("b", ""), ("c", "LSE"), ("d.x.Y", "Z")])
+    asked = [("a", None), ("b", ""), ("c", "LSE"), ("d.x.Y", "Z")]
+    rows = table(spark, "s string, e string", asked)
     qualified = symbols.qualify_symbol(F.col("s"), F.col("e"))
     assert tuples(rows.select(qualified, symbols.exchange_of(F.col("s")))) == [
         ("a.US", ""),

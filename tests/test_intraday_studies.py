@@ -25,8 +25,10 @@ def day_of_closes(*closes, ticker: str = "A", day: int = 2) -> list[tuple]:
 
 
 def test_a_correction_to_zero_removes_the_bar(spark):
-    later = NOON + timedelta(days=1)
-    corrections = [stored_bar("A", quarter(0), 0, inserted_at=later), stored_bar("A", quarter(1), 7)]
+    corrections = [
+        stored_bar("A", quarter(0), 0, inserted_at=NOON + timedelta(days=1)),
+        stored_bar("A", quarter(1), 7),
+    ]
     found = clean(spark, day_of_closes(5, 6) + corrections)
     assert tuples(found, "datetime", "close") == [(quarter(1), 7)]
 
@@ -103,7 +105,8 @@ def test_volume_models_solve_the_ridge_regression(spark, folder):
     train, targets = inputs[:45], y[1:, 1:].ravel()
     weights = np.linalg.solve(train.T @ train + np.diag([0, 1, 1]), train.T @ targets[:45])
 
-    found = volume_models.forecast_volumes(clean(spark, rows + day_of_closes(1, ticker="B")), folder)
+    bars = clean(spark, rows + day_of_closes(1, ticker="B"))
+    found = volume_models.forecast_volumes(bars, folder)
     assert [row[-1] for row in tuples(found)] == pytest.approx(inputs[45:] @ weights)
     (model,) = tuples(spark.read.parquet(f"{folder}/coefficients"), "a", "b", "c")
     (errors,) = tuples(spark.read.parquet(f"{folder}/test_errors"), "mean_absolute_error")
@@ -147,10 +150,8 @@ def test_clusters_find_a_few_remote_points_on_any_partitioning(spark):
     points = np.random.default_rng(2).standard_normal((400, 3))
     points[:3] += 200
     rows = table(spark, "id int, point array<double>", enumerate(points.tolist()))
-    first, second = (
-        tuples(fit_kmeans(rows.repartition(tasks), "point", 3, seed_points=60).members.drop("point"))
-        for tasks in (1, 5)
-    )
+    fits = (fit_kmeans(rows.repartition(tasks), "point", 3, seed_points=60) for tasks in (1, 5))
+    first, second = (tuples(fit.members.drop("point")) for fit in fits)
     _, own, reported = zip(*first)
     assert [row[:2] for row in first] == [row[:2] for row in second]
     assert_good_clustering(points, np.array(own), reported, 3)

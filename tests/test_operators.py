@@ -45,7 +45,8 @@ def test_positions_of_no_rows(skewed):
 def test_group_positions_continue_across_slices(skewed):
     found = ranking.with_group_position(skewed, ["key"], ["number"], "position", "total")
     groups = by_key(skewed_rows()).values()
-    assert tuples(found) == [(*row, at, len(rows)) for rows in groups for at, row in enumerate(rows)]
+    expected = [(*row, at, len(rows)) for rows in groups for at, row in enumerate(rows)]
+    assert tuples(found) == expected
 
 
 def test_a_hot_key_is_spread_over_slices(skewed):
@@ -143,7 +144,8 @@ def test_estimates_become_actual_amounts_again(spark):
     amounts = [(None, Decimal("123456789012345678.91")), ("small", Decimal("0.29"))]
     rows = table(spark, "key string, amount decimal(35,2)", amounts)
     estimates = rows.selectExpr("key", "double(amount) AS median")
-    assert tuples(quantiles.restore_amounts(estimates, "median", rows, "amount", ["key"])) == amounts
+    restored = quantiles.restore_amounts(estimates, "median", rows, "amount", ["key"])
+    assert tuples(restored) == amounts
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10**6, True), (10, False)])

@@ -18,15 +18,13 @@ def records(spark, *messages):
 
 
 def test_a_field_against_its_rule_is_null(spark):
-    found = events.decoded_events(
-        records(
-            spark,
-            order_message("A", 0, "100", price="1.5", attribution=2**31, stock=" a "),
-            order_message("A", 0, 1.5, price=3, timestamp="2025-06-30 12:00:00", Stock="B", stock=7),
-            "{}",
-        )
+    messages = (
+        order_message("A", 0, "100", price="1.5", attribution=2**31, stock=" a "),
+        order_message("A", 0, 1.5, price=3, timestamp="2025-06-30 12:00:00", Stock="B", stock=7),
+        "{}",
     )
-    assert tuples(found, "topic_offset", "timestamp", "stock", "shares", "price", "attribution") == [
+    columns = ("topic_offset", "timestamp", "stock", "shares", "price", "attribution")
+    assert tuples(events.decoded_events(records(spark, *messages)), *columns) == [
         (0, NOON, " a ", None, None, None),
         (1, None, "7", None, 3, 7),
         (2, None, None, None, None, None),
@@ -42,7 +40,8 @@ def test_undecodable_records_are_set_aside_with_their_place(spark, folder):
 
 def test_the_lookup_is_matched_exactly_and_without_a_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    decoded = events.decoded_events(records(spark, *(order_message(x, 0) for x in ("A", "A ", "a"))))
+    messages = (order_message(message_type, 0) for message_type in ("A", "A ", "a"))
+    decoded = events.decoded_events(records(spark, *messages))
     found = events.enrich(decoded, table(spark, "message_types", [("A", "adds"), ("D", "deletes")]))
     assert [row[-1] for row in tuples(found)] == ["adds", None, None]
     assert "hashpartitioning" not in physical_plan(found)
@@ -95,7 +94,8 @@ def test_the_book_follows_event_time_and_counts_repeats_once(spark):
         for event in history
     )
     found = book.resting_orders(events.distinct_events(records(spark, *messages)))
-    assert tuples(found, "order_reference_number", "open_shares") == [("replaced", 40), ("reused", 7)]
+    open_shares = dict(tuples(found, "order_reference_number", "open_shares"))
+    assert open_shares == {"replaced": 40, "reused": 7} and found.count() == 2
 
 
 def test_depth_counts_from_the_best_price_of_each_side(spark):

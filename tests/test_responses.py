@@ -68,8 +68,9 @@ def test_quotes_take_the_zone_that_is_asked_for(spark):
 def test_the_day_summary_uses_each_codes_last_quote(spark):
     moves = [("B.X", 1, 9), ("B.X", 2, 3), ("A.X", 1, -3), ("C.X", 1, "NA"), ("D", 1, None)]
     records = [{"code": code, "timestamp": time, "change_p": move} for code, time, move in moves]
-    found = quotes.exchange_day_summary(quotes.delayed_quotes(responses(spark, "real-time", records)))
-    assert tuples(found.drop("date")) == [("", 1, 0, 0, 0, None, None), ("X", 3, 1, 1, 0, "A.X", -3)]
+    delayed = quotes.delayed_quotes(responses(spark, "real-time", records))
+    found = quotes.exchange_day_summary(delayed).drop("date")
+    assert tuples(found) == [("", 1, 0, 0, 0, None, None), ("X", 3, 1, 1, 0, "A.X", -3)]
 
 
 def test_fetched_bars_that_do_not_fit_leave_the_history_alone(spark):

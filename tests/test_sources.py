@@ -27,7 +27,7 @@ def test_an_append_that_stopped_halfway_is_finished_by_its_retry(spark, folder):
 
 
 def test_an_append_that_failed_while_writing_adds_nothing(spark, folder):
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), id) id")
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         appends.append_once(failing, folder, "only")
     appends.append_once(spark.range(100), folder, "only")
@@ -44,8 +44,8 @@ def test_the_inventory_names_files_below_their_folder(spark, tmp_path):
     rows = table(spark, "part string, value int", [("x/y", 1), ("x/y", 2), ("é +", 3)])
     datasets.write_partitioned(rows, str(path), "part")
     files = sorted(path.rglob("*.parquet"))
-    found = tuples(datasets.file_inventory(spark, str(path)), "file_name", "size_bytes", "row_count")
-    assert found == [
+    found = datasets.file_inventory(spark, str(path))
+    assert tuples(found, "file_name", "size_bytes", "row_count") == [
         (str(file.relative_to(path)), file.stat().st_size, count)
         for file, count in zip(files, (2, 1), strict=True)
     ]

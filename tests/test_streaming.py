@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tapewright.plans.orders import book, events
 from tapewright.plans.trades import cleaning, pnl
 from tapewright.sources.tables import read_as, stream_as
+from tapewright.sources.trade_files import stream_trade_files
 from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sessions, trade_windows
 from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable
@@ -45,7 +46,8 @@ class Landing:
 
 def run_with_a_stop(start, merges: int = 2) -> None:
     """Stop a job when it has written a batch but not yet recorded that, then run it again."""
-    with stop_at_call(LiveTable, "merge", merges, after=True), pytest.raises(StreamingQueryException):
+    stop = stop_at_call(LiveTable, "merge", merges, after=True)
+    with stop, pytest.raises(StreamingQueryException):
         run(start())
     run(start())
 
@@ -104,6 +106,13 @@ def test_last_prices_outlive_silence_and_restarts(spark, coin_frames, folder):
     ]
 
 
+def test_frames_that_land_too_far_out_of_order_are_reported(spark, folder, caplog):
+    landing = Landing(spark, folder, "feed_messages")
+    landing.add(*([frame(1, "crypto", second, s="A", p=1)] for second in (9_000, 9_001, 0)))
+    run(prices.keep_price_samples(prices.subscribed_prices(landing.stream(), ["A"]), folder))
+    assert "Batch 2 left out 1 rows" in caplog.text
+
+
 def test_a_run_length_stops_a_live_query(coin_frames, folder):
     live = prices.subscribed_prices(coin_frames.stream(), ["A"])
     query = prices.keep_last_prices(live, folder, every="1 hour")
@@ -206,3 +215,14 @@ def test_book_pnl_counts_each_file_once(spark, folder):
     run_with_a_stop(lambda: book_pnl.keep_book_pnl(landing.stream(), folder))
     expected = pnl.book_days(cleaning.clean_trades(landing.table()))
     assert_same(book_pnl.book_pnl_table(folder).read(spark), expected)
+
+
+def test_book_pnl_follows_landed_csv_files(spark, tmp_path):
+    landed, folder = tmp_path / "landed", str(tmp_path)
+    landed.mkdir()
+    for name in ("first.csv", "second.csv"):
+        text = 'TradeID,PortfolioId,businessDate,PnL\r\n"T\r\n1",7,1/2/2024,-1.5\r\n'
+        (landed / name).write_bytes(text.encode("utf-8-sig"))
+        run(book_pnl.keep_book_pnl(stream_trade_files(spark, str(landed)), folder))
+    found = book_pnl.book_pnl_table(folder).read(spark)
+    assert tuples(found, "portfolio_id", "row_count", "total_pnl") == [(7, 2, -3)]

@@ -106,8 +106,8 @@ def test_a_later_file_with_other_headings_fails_the_job(spark, landed, tmp_path)
 def test_bronze_and_gold_match_their_sql(spark, data_dir):
     rows = read_table(spark, data_dir, "trade_rows")
     for result, name in (
-        (cleaning.to_bronze(rows), "trades_bronze_ingest"),
-        (risk.headline_var(cleaning.clean_trades(rows)), "trades_medallion_var"),
+        (cleaning.to_bronze(rows), "bronze_trades"),
+        (risk.headline_var(cleaning.clean_trades(rows)), "headline_var"),
     ):
         assert_same_rows(result.toArrow(), run_sql(load_sql(name), data_dir))
 
@@ -138,7 +138,8 @@ def test_approximate_var_is_within_its_rank_error(spark, count):
     found = tuples(risk.approximate_var(table(spark, CLEAN, rows)))
     for confidence, trade_count, estimate in found:
         assert trade_count == count
-        assert abs(totals.index(estimate) - math.floor((1 - confidence) * count)) <= count / 1000 + 1
+        position = math.floor((1 - confidence) * count)
+        assert abs(totals.index(estimate) - position) <= count / 1000 + 1
     estimates = [estimate for _, _, estimate in found]
     assert estimates == sorted(estimates, reverse=True)
 
