@@ -1,5 +1,7 @@
 """Daily series as one row per name, the form in which NumPy steps take them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,16 @@ def on_calendar(series: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarra
     return values, present
 
 
+def in_portions(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Packed series in groups of similar length that fill about `cells` when side by side."""
+    for batch in batches:
+        lengths = batch["values"].value_lengths().to_numpy()
+        waiting = np.argsort(-lengths, kind="stable")
+        while len(waiting):
+            portion, waiting = np.split(waiting, [max(1, cells // lengths[waiting[0]])])
+            yield batch.take(portion)
+
+
 def side_by_side(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Series as the rows of a matrix, padded with zeros at the end, and a mask of real values."""
     lengths = series.value_lengths().to_numpy()

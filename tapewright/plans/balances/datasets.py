@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tapewright.functions.times import time_literal
-from tapewright.sources.datasets import (
-    Shape,
-    rows_before_files,
-    sorted_across_files,
-    write_dataset,
-    write_partitioned,
-)
+from tapewright.sources.datasets import Shape, rows_before_files, write_dataset, write_partitioned
 from tapewright.sources.files import require_apart
 from tapewright.sources.tables import SCHEMAS
 
@@ -60,11 +54,18 @@ def write_by_company(spark: SparkSession, input_folder: str, output_folder: str)
 def write_sorted(spark: SparkSession, input_folder: str, output_folder: str) -> Shape:
     """Write all balances in order of company and date, nulls last, across the files."""
     require_apart(spark, output_folder, input_folder)
+    order = list(map(F.asc_nulls_last, SORT_COLUMNS))
     # A row's place in the input lets the rows of one busy company and date spread over many files.
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    order = [*map(F.asc_nulls_last, SORT_COLUMNS), "origin"]
-    rows = read_balances(spark, input_folder).withColumn("origin", origin)
-    return write_dataset(sorted_across_files(rows, order).drop("origin"), output_folder)
+    # It plays no part in the sort, which is much faster if it can leave ties as they come.
+    origin = F.expr("hash(_metadata.file_name, _metadata.row_index div 16)")
+    rows = (
+        read_balances(spark, input_folder)
+        .withColumn("origin", origin)
+        .repartitionByRange(*order, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*order)
+    )
+    return write_dataset(rows, output_folder)
 
 
 def sorted_layout(spark: SparkSession, path: str) -> DataFrame:

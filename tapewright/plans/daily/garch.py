@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.operators.series import pack_series, side_by_side
+from tapewright.operators.series import in_portions, pack_series, side_by_side
 from tapewright.plans.daily.history import KEY, with_returns
 
 MAX_PERSISTENCE = 0.999
 
 _FIGURES = ("alpha", "beta", "log_likelihood", "next_volatility")
-_SYMBOLS_AT_ONCE = 64
+_RETURNS_AT_ONCE = 32_000
 _GRID_POINTS = 21
 _STARTS = 4
 _CLIMBS = 14
@@ -28,14 +28,12 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     """The most likely alpha and beta of each symbol, and its volatility for the next day."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
-                part = batch.slice(start, _SYMBOLS_AT_ONCE)
-                returns, present = side_by_side(part["values"])
-                yield pa.record_batch(
-                    [part["name"], present.sum(axis=1), *_maximise(returns**2, present)],
-                    names=["symbol", "return_count", *_FIGURES],
-                )
+        for part in in_portions(batches, _RETURNS_AT_ONCE):
+            returns, present = side_by_side(part["values"])
+            yield pa.record_batch(
+                [part["name"], present.sum(axis=1), *_maximise(returns**2, present)],
+                names=["symbol", "return_count", *_FIGURES],
+            )
 
     returns = with_returns(bars).where("growth IS NOT NULL").withColumn("r", F.ln("growth"))
     series = pack_series(returns, *KEY, "r").where(

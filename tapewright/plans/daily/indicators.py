@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.operators.series import pack_series, side_by_side
+from tapewright.operators.series import in_portions, pack_series, side_by_side
 from tapewright.plans.daily.history import KEY, in_date_order, with_returns
 
 TRADING_DAYS_PER_YEAR = 252
 
-_SYMBOLS_AT_ONCE = 512
+_CLOSES_AT_ONCE = 250_000
 
 
 def with_trailing_sums(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -121,17 +121,15 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     names = [f"ema_{fast}", f"ema_{slow}", "macd", "signal"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
-                part = batch.slice(start, _SYMBOLS_AT_ONCE)
-                closes, present = side_by_side(part["values"])
-                quick, steady = _smooth(closes, fast), _smooth(closes, slow)
-                lines = (quick, steady, quick - steady, _smooth(quick - steady, signal))
-                symbols = part["name"].take(present.nonzero()[0])
-                dates = part["days"].flatten().cast(pa.date32())
-                yield pa.record_batch(
-                    [symbols, dates, *(line[present] for line in lines)], names=[*KEY, *names]
-                )
+        for part in in_portions(batches, _CLOSES_AT_ONCE):
+            closes, present = side_by_side(part["values"])
+            quick, steady = _smooth(closes, fast), _smooth(closes, slow)
+            lines = (quick, steady, quick - steady, _smooth(quick - steady, signal))
+            symbols = part["name"].take(present.nonzero()[0])
+            dates = part["days"].flatten().cast(pa.date32())
+            yield pa.record_batch(
+                [symbols, dates, *(line[present] for line in lines)], names=[*KEY, *names]
+            )
 
     schema = "symbol string, date date, " + ", ".join(f"{name} double" for name in names)
     return pack_series(bars, *KEY, "close").mapInArrow(compute, schema)

@@ -30,7 +30,7 @@ def to_silver(bronze: DataFrame, processed_at: datetime) -> DataFrame:
         "trade_id",
         "portfolio_id",
         F.expr("string(business_time) AS business_ts"),
-        F.expr("string(date(business_time)) AS business_date"),
+        F.expr("substring_index(string(business_time), ' ', 1) AS business_date"),
         F.expr("double(pnl) AS pnl"),
         second_text(time_literal(processed_at)).alias("processed_at"),
     )
