@@ -16,7 +16,7 @@ _PEER_SCHEMA = "name string, peer string, correlation double, common_dates bigin
 _SCORE_DECIMALS = 9
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
-_SMALLEST_BLOCK = 256
+_TILES_PER_TASK = 16
 
 
 def top_correlated(
@@ -33,8 +33,8 @@ def top_correlated(
     """
     series = materialise(series)
     count, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
-    to_keep_cores_busy = min(math.isqrt(4 * cores), count // _SMALLEST_BLOCK)
-    blocks = max(1, math.ceil(count / block_size), to_keep_cores_busy)
+    to_keep_cores_busy = math.isqrt(4 * cores)
+    blocks = max(math.ceil(count / block_size), to_keep_cores_busy)
     tiles = blocks * (blocks + 1) // 2
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
@@ -44,8 +44,9 @@ def top_correlated(
         series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
         .selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .repartition(min(tiles, max(4 * cores, tiles // 16)), "low", "high")
-        .groupBy("low", "high")
+        .withColumn("tile", F.expr("int(high * (high + 1) div 2 + low)"))
+        .repartitionById(max(cores, tiles // _TILES_PER_TASK), "tile")
+        .groupBy("tile")
         .applyInArrow(best_in_tile, _PEER_SCHEMA)
     )
     best = top_per_key(candidates, ["name"], [F.desc("score"), "peer"], peers, "peer_rank")
