@@ -2,16 +2,23 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.catalogue import QUERIES
 from tapewright.cli.arguments import OUTPUT, WAREHOUSE, Commands, argument, open_warehouse
 from tapewright.sources import synthetic
+from tapewright.sources.database import Database
 from tapewright.sources.datasets import file_inventory, write_dataset
+from tapewright.views import register_views
 
 commands = Commands()
 
 _ROWS = argument("--rows", "rows to show", type=int, default=10)
+_DATA_DIR = argument("data_dir", "folder that holds the input tables as <table>.parquet")
+_RESULT = (
+    argument("--output", "Parquet folder to replace by the result (default: show the first rows)"),
+    _ROWS,
+)
 _GENERATORS = {
     "balances": synthetic.balances,
     "bank_transactions": synthetic.bank_transactions,
@@ -29,17 +36,26 @@ def list_queries(spark: SparkSession, options: Namespace) -> None:
 
 @commands.taking(
     argument("name", "see list-queries", choices=QUERIES, metavar="name"),
-    argument("data_dir", "folder that holds the input tables as <table>.parquet"),
-    argument("--output", "Parquet folder to replace by the result (default: show the first rows)"),
-    _ROWS,
+    _DATA_DIR,
+    *_RESULT,
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
-    result = QUERIES[options.name](spark, options.data_dir)
-    if options.output:
-        write_dataset(result, options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(QUERIES[options.name](spark, options.data_dir), options)
+
+
+@commands.taking(
+    argument("statement", "Spark SQL over the input tables and their decoded views"),
+    _DATA_DIR,
+    argument("--from-database", "database tables to make views of as well", nargs="+", default=()),
+    *_RESULT,
+)
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a statement of your own, which may join files, the order topic and a database."""
+    register_views(spark, options.data_dir)
+    for table in options.from_database:
+        Database.of_session(spark).read(spark, table).createOrReplaceTempView(table.split(".")[-1])
+    _deliver(spark.sql(options.statement), options)
 
 
 @commands.taking(*WAREHOUSE, _ROWS)
@@ -67,3 +83,10 @@ def show_files(spark: SparkSession, options: Namespace) -> None:
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Write a table of invented rows."""
     write_dataset(_GENERATORS[options.table](spark, options.rows, options.seed), options.output)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        write_dataset(result, options.output)
+    else:
+        result.show(options.rows, truncate=False)

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
-from fractions import Fraction
 from itertools import batched
 from typing import NamedTuple
 
@@ -30,14 +29,26 @@ from tapewright.scratch import materialise
 
 # Prices are compared as decimals of this many places, so that binary noise halts nothing.
 _DECIMALS = 8
+_TICK = Decimal(10) ** -_DECIMALS
 _ROWS_PER_BATCH = 10_000
 _PHASE_SCHEMA = """
     symbol string, since bigint, msg_id bigint, price double, level double,
     reference_price double, blocked_trades bigint"""
 
 
+@dataclass(frozen=True)
+class BreakerRule:
+    """Halt for `pause` when the price is `move` of the reference, or more, away from it."""
+
+    move: Decimal = Decimal("0.05")
+    pause: timedelta = timedelta(minutes=5)
+
+
 class _Phase(NamedTuple):
-    """A stretch of trading or a halt, told by the trade that began it. Times are microseconds."""
+    """A stretch of trading or a halt inside a task, told by the trade that began it.
+
+    `since` is in epoch microseconds, `level` is the rounded price, and 0 stands for no reference.
+    """
 
     symbol: str
     since: int
@@ -51,25 +62,17 @@ class _Phase(NamedTuple):
     def halted(self) -> bool:
         return self.reference_price > 0
 
-    def after(self, trades: int) -> "_Phase":
-        return self._replace(blocked_trades=self.blocked_trades + trades * self.halted)
-
-
-@dataclass(frozen=True)
-class BreakerRule:
-    """Halt for `pause` when the price is `move` of the reference, or more, away from it."""
-
-    move: Decimal = Decimal("0.05")
-    pause: timedelta = timedelta(minutes=5)
-
-    def limits(self, phase: _Phase) -> tuple[float, float, float]:
+    def limits(self, rule: BreakerRule) -> tuple[float, float, float]:
         """(floor, ceiling, deadline): a trade that reaches one of them ends the phase."""
-        if phase.halted:
-            return -math.inf, math.inf, phase.since + self.pause // timedelta(microseconds=1)
-        unit = 10**_DECIMALS
-        reference = round(Fraction(repr(phase.level)) * unit)
-        reach = math.ceil(reference * Fraction(self.move))
-        return (reference - reach) / unit, float(Decimal(reference + reach) / unit), math.inf
+        if self.halted:
+            return -math.inf, math.inf, self.since + rule.pause // timedelta(microseconds=1)
+        reference = Decimal(repr(self.level))
+        reach = math.ceil(reference * rule.move / _TICK) * _TICK
+        return float(reference - reach), float(reference + reach), math.inf
+
+    def after(self, trades: int) -> "_Phase":
+        """The phase once `trades` more have come without ending it."""
+        return self._replace(blocked_trades=self.blocked_trades + trades) if self.halted else self
 
 
 def follow_phases(trades: DataFrame, present: DataFrame, rule: BreakerRule) -> DataFrame:
@@ -94,6 +97,7 @@ def follow_phases(trades: DataFrame, present: DataFrame, rule: BreakerRule) -> D
     )
     slices = ordered_slices(rows, ["symbol", "is_trade", "since", "msg_id"])
     phases = _walk_slices(slices, _opening_phases(slices, rule), rule)
+    # A phase that spans several slices comes from each, with the trades that it has blocked so far.
     return (
         phases.groupBy("symbol", "since", "msg_id", "price", "reference_price")
         .agg(F.expr("max(blocked_trades) AS blocked_trades"))
@@ -148,25 +152,26 @@ def _chain(
 ) -> tuple[dict[int, _Phase | None], list[int]]:
     """The openings that follow from the known `closings`, and the slices to walk next."""
     openings, due = {}, []
-    symbol = None
+    symbol, known, phase = None, True, None
     for outline in outlines:
         if outline.first_symbol != symbol:
             known, phase = True, None
         if known:
             openings[outline.number] = phase
         symbol = outline.last_symbol
+        one_stock = outline.first_symbol == symbol
         if outline.number in closings:
             known, phase = True, closings[outline.number]
-        elif known and phase and phase.symbol == symbol and _outlasts(phase, outline, rule):
+        elif known and phase and one_stock and _outlasts(phase, outline, rule):
             phase = phase.after(outline.trades)
-        elif known or outline.first_symbol != symbol:
+        elif known or not one_stock:
             due.append(outline.number)
             known = False
     return openings, due
 
 
 def _outlasts(phase: _Phase, outline: Row, rule: BreakerRule) -> bool:
-    floor, ceiling, deadline = rule.limits(phase)
+    floor, ceiling, deadline = phase.limits(rule)
     return floor < outline.low and outline.high < ceiling and outline.until < deadline
 
 
@@ -192,7 +197,7 @@ def _phases(phase: _Phase | None, trades: Iterable[tuple], rule: BreakerRule) ->
     """Walk sorted trades, each of which has the layout of the phase that it could begin."""
     trades = iter(trades)
     phase = phase or _Phase(*next(trades))
-    (floor, ceiling, deadline), passed = rule.limits(phase), 0
+    (floor, ceiling, deadline), passed = phase.limits(rule), 0
     for trade in map(_Phase._make, trades):
         same_stock = trade.symbol == phase.symbol
         if same_stock and floor < trade.level < ceiling and trade.since < deadline:
@@ -201,5 +206,5 @@ def _phases(phase: _Phase | None, trades: Iterable[tuple], rule: BreakerRule) ->
         yield phase.after(passed)
         starts_halt = same_stock and not phase.halted
         phase = trade._replace(reference_price=phase.price) if starts_halt else trade
-        (floor, ceiling, deadline), passed = rule.limits(phase), 0
+        (floor, ceiling, deadline), passed = phase.limits(rule), 0
     yield phase.after(passed)

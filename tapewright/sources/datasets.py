@@ -35,7 +35,12 @@ def write_counted(rows: DataFrame, target: str, save: Callable[[DataFrameWriter]
     """Let `save` write `rows` to files or a table, and report the shape without a second pass."""
     seen = Observation()
     save(rows.observe(seen, F.expr("count(*) AS rows")).write)
-    shape = Shape(seen.get["rows"], len(rows.columns))
+    return report_shape(seen.get["rows"], rows, target)
+
+
+def report_shape(count: int, rows: DataFrame, target: str) -> Shape:
+    """Log that `count` of `rows` were written to `target`."""
+    shape = Shape(count, len(rows.columns))
     logger.info("Wrote %d rows of %d columns to %s", *shape, target)
     return shape
 

@@ -1,9 +1,9 @@
 """A schema of catalog tables that jobs replace, read and list."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.scratch import run_folder
-from tapewright.sources.datasets import Shape, no_rows, write_counted
+from tapewright.sources.datasets import Shape, no_rows, report_shape, write_counted
 from tapewright.sources.files import FileSystem
 
 SESSION_CATALOG = "spark_catalog"
@@ -17,7 +17,7 @@ class Warehouse:
     """The tables of one schema, which is created at `location` if it does not exist.
 
     In Spark's own catalog each table is a Parquet folder named after it. Any other catalog
-    manages its own files and format, and replaces a table in one atomic step.
+    manages its own files and format, and is asked for the row count after a write.
     """
 
     def __init__(
@@ -59,13 +59,12 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> Shape:
         """Make `rows` the whole table, whatever it or a stopped run held before."""
-
-        def save(writer: DataFrameWriter) -> None:
-            if self._location:
-                writer = writer.format("parquet").option("path", self._folder(table))
-            writer.saveAsTable(self._name(table), mode="overwrite")
-
-        return write_counted(rows, self._name(table), save)
+        name = self._name(table)
+        if not self._location:
+            rows.writeTo(name).createOrReplace()
+            return report_shape(self.read(table).count(), rows, name)
+        options = {"format": "parquet", "mode": "overwrite", "path": self._folder(table)}
+        return write_counted(rows, name, lambda writer: writer.saveAsTable(name, **options))
 
     def create(self, table: str, columns: str) -> None:
         """Create or replace an empty table with the DDL column list `columns`."""
@@ -83,6 +82,10 @@ class Warehouse:
         """Add `rows`, matched by column name, under the table's declared types."""
         arranged = rows.select(*self.read(table).columns)
         name = self._name(table)
+        if not self._location:
+            before = self.read(table).count()
+            arranged.writeTo(name).append()
+            return report_shape(self.read(table).count() - before, arranged, name)
         return write_counted(arranged, name, lambda writer: writer.insertInto(name))
 
     def _adopt_stored_tables(self) -> None:

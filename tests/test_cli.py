@@ -1,5 +1,6 @@
 """The commands, run as a scheduler would run them."""
 
+import shlex
 import uuid
 from pathlib import Path
 
@@ -8,7 +9,8 @@ import pytest
 from tapewright.catalogue import QUERIES
 from tapewright.cli import main
 from tapewright.sources.database import Database
-from tests.support.rows import fill_payments_table
+from tapewright.streaming import prices
+from tests.support.rows import fill_payments_table, frame, table, tuples
 
 
 @pytest.fixture
@@ -22,7 +24,7 @@ def command(spark, data, folder):
     warehouse = f"--schema cli_{uuid.uuid4().hex} --location {{out}}/warehouse"
 
     def run(line: str) -> None:
-        words = line.replace("{warehouse}", warehouse).split()
+        words = shlex.split(line.replace("{warehouse}", warehouse))
         paths = (f"{data}/{word[1:]}.parquet" if word[0] == "@" else word for word in words)
         main([word.format(out=folder, data=data) for word in paths], spark)
 
@@ -45,6 +47,10 @@ def command(spark, data, folder):
         "sort-balances @balances {out}/result",
         "query balances_date_scan {data} --output {out}/result",
         "generate pii_records 20 {out}/result",
+        "load-warehouse @balances items {out}/refused --schema cli_items --location {out}/result",
+        "track-features @feed_messages {out}/result",
+        "track-halts @feed_messages {out}/result",
+        "track-order-imbalance @order_messages {out}/result",
         "track-minute-bars @feed_messages {out}/result",
         "track-sessions @feed_messages {out}/result",
         "ingest-orders @order_messages {out}/result @message_types",
@@ -87,6 +93,34 @@ def test_reconciliation_fails_once_a_table_was_exported_twice(spark, command, da
         command("reconcile-export payments {out}/export {out}/differences")
 
 
+def test_price_commands_take_their_symbols_and_interval(spark, command, folder):
+    frames = [frame(second, "us", second, s=name, p=second) for second in range(4) for name in "AB"]
+    table(spark, "feed_messages", frames).write.parquet(f"{folder}/frames")
+    command("sample-prices {out}/frames {out} --endpoint us --symbols A --interval '2 seconds'")
+    command("track-last-prices {out}/frames {out} --endpoint us --symbols B")
+    assert tuples(prices.sample_table(folder).read(spark), "price") == [(1,), (3,)]
+    assert tuples(prices.last_price_table(folder).read(spark), "symbol", "price") == [("B", 3)]
+
+
+def test_invented_events_can_be_published(spark, command, folder, capsys):
+    command("generate order_events 30 {out}/events")
+    command("publish-orders {out}/events {out}/topic")
+    command("show-files {out}/events")
+    assert spark.read.json(f"{folder}/topic").count() == 30
+    assert "part-00000" in capsys.readouterr().out
+
+
+def test_sql_joins_files_with_a_database_table(spark, command, data, folder):
+    command("publish-bars @stored_bars published")
+    statement = """
+        SELECT (SELECT count(*) FROM published SEMI JOIN stored_bars USING (ticker, datetime)) bars,
+               count(*) > 0 AS has_events
+        FROM order_events JOIN message_types USING (message_type)"""
+    command(f"sql '{statement}' {{data}} --from-database published --output {{out}}/result")
+    bars = spark.read.parquet(f"{data}/stored_bars.parquet").count()
+    assert tuples(spark.read.parquet(f"{folder}/result")) == [(bars, True)]
+
+
 def test_an_output_must_not_hold_an_input(spark, command, folder):
     command("generate balances 5 {out}/balances.parquet")
     for line in (

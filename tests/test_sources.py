@@ -70,6 +70,19 @@ def test_a_new_catalog_finds_the_tables_in_its_location(spark, folder):
     assert tuples(after.read("items")) == [(0,), (1,)]
 
 
+def test_tables_can_live_in_another_catalog(spark, configure):
+    database = Database.embedded("catalog")
+    plugin = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    configure("spark.sql.catalog.other", plugin)
+    for key, value in {"url": database.url, **database.properties}.items():
+        configure(f"spark.sql.catalog.other.{key}", value)
+    warehouse = Warehouse(spark, "APP", catalog="other")
+    assert warehouse.replace("items", spark.range(5)) == (5, 1)
+    warehouse.create("items", "code INT")
+    assert warehouse.append("items", table(spark, "code int", [(7,)])) == (1, 1)
+    assert warehouse.tables() == ["items"] and tuples(warehouse.read("items")) == [(7,)]
+
+
 def test_a_database_table_is_read_in_ranges_with_filters_pushed_down(spark):
     database, rows = Database.embedded("ranges"), spark.range(50)
     database.create(spark, "items", rows.schema)
