@@ -90,7 +90,7 @@ def with_bounded_sum(
             if level is None:
                 current, level = openings[batch[SLICE][0].as_py()]
             levels = []
-            for name, size in _tuples(batch, [key, step]):
+            for name, size in batch_rows(batch, [key, step]):
                 if name != current:
                     current, level = name, 0
                 levels.append(level)
@@ -106,8 +106,9 @@ def slice_rows(
 ) -> Iterator[tuple[int, Iterator[tuple]]]:
     """Inside a task over `ordered_slices`: the slice's number and its rows, which have no nulls."""
     for number, parts in groupby(batches, lambda batch: batch[SLICE][0].as_py()):
-        yield number, (row for batch in parts for row in _tuples(batch, columns))
+        yield number, (row for batch in parts for row in batch_rows(batch, columns))
 
 
-def _tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+def batch_rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    """Some columns of a batch, which have no nulls, as a tuple per row."""
     return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))

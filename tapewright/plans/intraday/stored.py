@@ -1,4 +1,8 @@
-"""What the stored table of 15-minute bars holds, and what it lacks."""
+"""What the stored table of 15-minute bars holds, and what it lacks.
+
+Repeats and corrections are reduced to one bar per ticker and time before anything else. The studies
+then work a trading day at a time, so a busy ticker is spread over as many tasks as it has days.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

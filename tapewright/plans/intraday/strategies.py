@@ -1,18 +1,26 @@
 """Day-trading patterns and their backtests, on the bars of `clean_bars`. Days are independent."""
 
+from collections.abc import Iterator
 from datetime import date, time
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewright.functions.numbers import price_ticks
 from tapewright.functions.times import MARKET_OPEN, clock, minute_of_day_text, time_of_day
+from tapewright.operators.running import batch_rows
 from tapewright.plans.intraday.stored import on_grid
 
-_BAR = """
-    struct<datetime: timestamp_ntz, close: decimal(10,4), breaks_out: boolean, is_last: boolean>"""
-_TRIP = f"struct<entry: {_BAR}, exit: {_BAR}, stopped: boolean>"
-_DAY_STATE = f"struct<entry: {_BAR}, peak: decimal(10,4), trips: array<{_TRIP}>>"
+_TRIP = {
+    "ticker": "string",
+    "entry_time": "timestamp_ntz",
+    "entry_ticks": "bigint",
+    "exit_time": "timestamp_ntz",
+    "exit_ticks": "bigint",
+    "stopped": "boolean",
+}
 
 
 def opening_range_breakouts(bars: DataFrame, range_end: time = time(10, 0)) -> DataFrame:
@@ -57,46 +65,47 @@ def trailing_stop_trips(bars: DataFrame, stop_ratio: Decimal = Decimal("0.99"))
 
     It buys a close above the previous bar's high, and sells once a close has fallen to
     `stop_ratio` of the best close since, or at the day's last bar. Whether a bar may buy depends on
-    the trips before it, so each day's bars are folded in time order.
+    the trips before it, so a task walks through its sorted bars. Every day ends without a position,
+    so the walk needs no more memory than the open trip.
     """
-
-    def state(entry: Column, peak: Column, trips: Column) -> Column:
-        return F.struct(entry, peak, trips).cast(_DAY_STATE)
-
-    nothing = F.lit(None)
-
-    def advance(day: Column, bar: Column) -> Column:
-        entry, trips, close = day["entry"], day["trips"], bar["close"]
-        peak = F.greatest(day["peak"], close)
-        stopped = close <= peak * F.lit(stop_ratio)
-        finished = F.array_append(trips, F.struct(entry, bar, stopped).cast(_TRIP))
-        buys = bar["breaks_out"] & ~bar["is_last"]
-        return (
-            F.when(entry.isNull(), F.when(buys, state(bar, close, trips)).otherwise(day))
-            .when(stopped | bar["is_last"], state(nothing, nothing, finished))
-            .otherwise(state(entry, peak, trips))
-        )
+    kept, whole = stop_ratio.as_integer_ratio()
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry = None
+        for batch in batches:
+            trips = []
+            for ticker, moment, close, breaks_out, is_last in batch_rows(batch, batch.schema.names):
+                if entry is None:
+                    if breaks_out and not is_last:
+                        entry, peak = (moment, close), close
+                    continue
+                peak = max(peak, close)
+                stopped = close * whole <= peak * kept
+                if stopped or is_last:
+                    trips.append((ticker, *entry, moment, close, stopped))
+                    entry = None
+            if trips:
+                yield pa.record_batch(list(map(pa.array, zip(*trips))), names=list(_TRIP))
 
     in_day = Window.partitionBy("ticker", "date").orderBy("datetime")
-    day_bars = F.sort_array(F.collect_list(F.struct("datetime", "close", "breaks_out", "is_last")))
-    day_trips = F.aggregate("bars", state(nothing, nothing, F.array()), advance)["trips"]
     return (
         bars.withColumns(
             {
-                "breaks_out": F.col("close") > F.lag("high").over(in_day),
+                "ticks": price_ticks(F.col("close")),
+                "breaks_out": (F.col("close") > F.lag("high").over(in_day)).eqNullSafe(True),
                 "is_last": F.lead("datetime").over(in_day).isNull(),
             }
         )
-        .groupBy("ticker", "date")
-        .agg(day_bars.alias("bars"))
-        .select("ticker", F.inline(day_trips))
+        .sortWithinPartitions("ticker", "date", "datetime")
+        .select("ticker", "datetime", "ticks", "breaks_out", "is_last")
+        .mapInArrow(walk, ", ".join(map(" ".join, _TRIP.items())))
         .selectExpr(
             "ticker",
-            "entry.datetime AS entry_time",
-            "exit.datetime AS exit_time",
-            "entry.close AS entry_price",
-            "exit.close AS exit_price",
-            "exit.close - entry.close AS pnl",
+            "entry_time",
+            "exit_time",
+            "CAST(entry_ticks * 0.0001 AS decimal(10,4)) AS entry_price",
+            "CAST(exit_ticks * 0.0001 AS decimal(10,4)) AS exit_price",
+            "CAST((exit_ticks - entry_ticks) * 0.0001 AS decimal(11,4)) AS pnl",
             "if(stopped, 'stop', 'day_end') AS exit_reason",
         )
     )

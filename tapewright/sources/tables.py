@@ -54,8 +54,7 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     that would leave half the cores idle is spread over all of them; a larger one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return _over_all_cores(rows, splits=rows.rdd.getNumPartitions())
 
 
 def stream_as(
@@ -74,3 +73,14 @@ def stream_as(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_as(spark, table_path(data_dir, name), name)
+
+
+def stream_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_raw_table`, for a stream that works off the files that have landed so far."""
+    splits = read_table(spark, data_dir, name).rdd.getNumPartitions()
+    return _over_all_cores(stream_table(spark, data_dir, name), splits)
+
+
+def _over_all_cores(rows: DataFrame, splits: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * splits <= cores else rows

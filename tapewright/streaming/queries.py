@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.scratch import run_folder
-from tapewright.sources.tables import read_table, stream_table
+from tapewright.sources.tables import read_table, stream_raw_table, stream_table
 from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sessions, trade_windows
 from tapewright.streaming.running import run
 
@@ -47,14 +47,14 @@ def stream_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of activity, and the silences between them."""
     folder = run_folder(spark, "stream")
-    run(sessions.keep_sessions(_frames(spark, data_dir), folder))
+    run(sessions.keep_sessions(stream_table(spark, data_dir, "feed_messages"), folder))
     return sessions.session_table(folder).read(spark)
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order event once, with its effect on the book."""
     folder = run_folder(spark, "stream")
-    records = stream_table(spark, data_dir, "order_messages")
+    records = stream_raw_table(spark, data_dir, "order_messages")
     run(orders.ingest_events(records, read_table(spark, data_dir, "message_types"), folder))
     return orders.ingested_events(spark, folder)
 
@@ -62,19 +62,19 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying against selling pressure per stock in five-minute periods."""
     folder = run_folder(spark, "stream")
-    run(orders.keep_imbalance(stream_table(spark, data_dir, "order_messages"), folder))
+    run(orders.keep_imbalance(stream_raw_table(spark, data_dir, "order_messages"), folder))
     return orders.imbalance_table(folder).read(spark)
 
 
 def stream_portfolio_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's profit and loss per business date."""
     folder = run_folder(spark, "stream")
-    run(book_pnl.keep_book_pnl(stream_table(spark, data_dir, "trade_rows"), folder))
+    run(book_pnl.keep_book_pnl(stream_raw_table(spark, data_dir, "trade_rows"), folder))
     return book_pnl.book_pnl_table(folder).read(spark)
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "feed_messages")
+    return stream_raw_table(spark, data_dir, "feed_messages")
 
 
 def _dollar_prices(spark: SparkSession, data_dir: str) -> DataFrame:

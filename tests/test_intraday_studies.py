@@ -72,7 +72,9 @@ def test_only_a_close_strictly_outside_the_opening_range_breaks_out(spark):
     ]
 
 
-def test_the_stop_trails_the_best_close_and_is_compared_exactly(spark):
+@pytest.mark.parametrize("rows_per_batch", ["2", "10000"])
+def test_the_stop_trails_the_best_close_and_is_compared_exactly(spark, configure, rows_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     rows = day_of_closes(90, 91, 100, "99.0001", 99, 101, 102) + day_of_closes(1, 2, day=3)
     found = strategies.trailing_stop_trips(clean(spark, rows))
     assert tuples(found, "entry_time", "exit_time", "pnl", "exit_reason") == [
