@@ -1,28 +1,42 @@
 """Declared schemas for JSON payloads whose fields cannot be trusted.
 
-A payload is parsed once, with every field in a loose wire type, and each field is then converted
-by its own rule. A bad value therefore becomes null without harming its neighbours.
+A record is parsed with each field in the type that it usually has. Only if that fails is it parsed
+again, with loose types that take any value, and repaired field by field. A bad value thus becomes
+null without harming its neighbours, and clean records do not pay for that care.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewright.functions.numbers import to_double, to_whole
+from tapewright.functions.numbers import finite, to_double, to_whole
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
+
+Conversion = Callable[[Column], Column]
+
+
+def _unchanged(value: Column) -> Column:
+    return value
 
 
 class Kind(NamedTuple):
-    """How a value is parsed and then converted.
+    """How a value is read.
 
-    The wire type 'string' gives 12.5 and "12.5" alike; 'variant' keeps them apart.
+    `repair` turns a value of `loose_type` into one of `usual_type`, and `convert` turns that into
+    the column. The loose type 'string' gives 12.5 and "12.5" alike; 'variant' keeps them apart.
     """
 
-    wire_type: str
-    convert: Callable[[Column], Column]
+    usual_type: str
+    convert: Conversion = _unchanged
+    loose_type: str = "string"
+    repair: Conversion = _unchanged
 
 
 class Field(NamedTuple):
@@ -32,68 +46,83 @@ class Field(NamedTuple):
     column: str
     kind: Kind
 
-    def read(self, record: Column) -> Column:
-        """This field's converted value in a parsed record."""
-        return self.kind.convert(record[self.key])
-
 
 def _flag(value: Column) -> Column:
-    spelling = F.to_json(value)
-    return F.when(spelling.isin("true", "false"), value.cast("boolean"))
+    return F.when(F.to_json(value).isin("true", "false"), value.cast("boolean"))
 
 
 def _codes(value: Column) -> Column:
-    texts = value.try_cast("array<string>")
-    codes = F.transform(texts, lambda text: to_whole(text, "int"))
-    return F.get(F.filter(F.array(codes), lambda found: F.forall(found, F.isnotnull)), 0)
+    return F.transform(value.try_cast("array<string>"), lambda text: to_whole(text, "int"))
 
 
-TEXT = Kind("string", lambda value: value)
-NUMBER = Kind("string", to_double)
-WHOLE = Kind("string", to_whole)
-UNQUOTED_NUMBER = Kind("variant", lambda value: to_double(F.to_json(value)))
-UNQUOTED_INT = Kind("variant", lambda value: to_whole(F.to_json(value), "int"))
-FLAG = Kind("variant", _flag)
-CODES = Kind("variant", _codes)
+def _if_complete(items: Column) -> Column:
+    """Nulls are sorted first."""
+    return F.when((F.size(items) == 0) | F.get(F.sort_array(items), 0).isNotNull(), items)
 
 
-def wire_schema(fields: Iterable[Field]) -> str:
+TEXT = Kind("string")
+NUMBER = Kind("double", finite, repair=to_double)
+WHOLE = Kind("bigint", repair=to_whole)
+# These two read the same values as the two above, and are cheaper where quotes are common.
+NUMBER_TEXT = Kind("string", to_double)
+WHOLE_TEXT = Kind("string", to_whole)
+UNQUOTED_NUMBER = Kind("double", finite, "variant", lambda value: to_double(F.to_json(value)))
+UNQUOTED_INT = Kind("int", _unchanged, "variant", lambda value: to_whole(F.to_json(value), "int"))
+FLAG = Kind("boolean", _unchanged, "variant", _flag)
+CODES = Kind("array<int>", _if_complete, "variant", _codes)
+
+
+def record_type(fields: Iterable[Field], loose: bool = False) -> str:
     """The struct type into which a record with these fields is parsed."""
-    members = (f"`{field.key}`: {field.kind.wire_type}" for field in fields)
+    types = {key: kind.loose_type if loose else kind.usual_type for key, _, kind in fields}
+    members = (f"`{key}`: {data_type}" for key, data_type in types.items())
     return f"struct<{', '.join(members)}>"
 
 
 def typed_columns(record: Column, fields: Iterable[Field]) -> list[Column]:
     """One named, converted column per field of a parsed record."""
-    return [field.read(record).alias(field.column) for field in fields]
+    return [kind.convert(record[key]).alias(column) for key, column, kind in fields]
 
 
 def parse_json(text: Column, data_type: str) -> Column:
     """`text` as `data_type`; null unless it is exactly one well-formed JSON value of that type.
 
-    `from_json` stops after the first value and ignores what follows. Parsing `[text,null]` makes
-    it read to the end, so that glued or trailing text is noticed.
+    `from_json` ignores what follows the first value, and hides a mistyped field as a null. Inside
+    an envelope that it has to read to the end, both are noticed.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON
-    )
-    intact = F.filter(F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1).isNull())
-    return F.get(F.get(intact, 0), 0)
 
+    def content(envelope: Column) -> Column:
+        items, intact = envelope["items"], envelope["closed"] & envelope["trouble"].isNull()
+        return F.when(intact & (F.size(items) == 1), F.get(items, 0))
+
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    schema = f"items array<{data_type}>, closed boolean, trouble string"
+    return _using(F.from_json(wrapped, schema, _OPTIONS), content)
 
-def parse_records(text: Column, record_type: str) -> Column:
+
+def parse_record(text: Column, fields: Sequence[Field]) -> Column:
+    """A JSON object as a struct of `record_type`; null for any other text."""
+
+    def repaired(loose: Column) -> Column:
+        members = (kind.repair(loose[key]).alias(key) for key, _, kind in fields)
+        return F.when(loose.isNotNull(), F.struct(*members))
+
+    careful = _using(parse_json(text, record_type(fields, loose=True)), repaired)
+    return F.coalesce(parse_json(text, record_type(fields)), careful)
+
+
+def parse_records(text: Column, item_type: str) -> Column:
     """A JSON list of records, or one record, as an array; null for any other text.
 
-    List items that are no objects become nulls and keep their places.
+    List items that are no objects become nulls and keep their places. Most long lists hold some bad
+    value, so `item_type` should have only text fields.
     """
-    clean_list = parse_json(text, f"array<{record_type}>")
+    clean_list = parse_json(text, f"array<{item_type}>")
     item_by_item = F.transform(
-        parse_json(text, "array<variant>"), lambda item: parse_json(F.to_json(item), record_type)
-    )
-    lone = F.filter(F.array(parse_json(text, record_type)), F.isnotnull)
-    return F.when(text.rlike(r"\A\s*\["), F.coalesce(clean_list, item_by_item)).otherwise(
-        F.get(F.transform(lone, lambda record: F.array(record)), 0)
+        parse_json(text, "array<variant>"), lambda item: parse_json(F.to_json(item), item_type)
     )
+    lone = _using(parse_json(text, item_type), lambda item: F.when(item.isNotNull(), F.array(item)))
+    return F.when(text.rlike(r"\A\s*\["), F.coalesce(clean_list, item_by_item)).otherwise(lone)
 
 
 def once_per_row(value: Column) -> Column:
@@ -103,3 +132,8 @@ def once_per_row(value: Column) -> Column:
     parse a payload once per condition. It does not look through a generator.
     """
     return F.explode(F.array(value))
+
+
+def _using(value: Column, use: Conversion) -> Column:
+    """`use(value)`, with `value` computed once however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -5,6 +5,7 @@ All but the `store_` functions work on streams as well.
 
 import logging
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from tapewright.functions.payloads import (
     CODES,
     FLAG,
     NUMBER,
+    NUMBER_TEXT,
     TEXT,
     WHOLE,
     Field,
     once_per_row,
     parse_json,
+    parse_record,
     typed_columns,
-    wire_schema,
 )
 from tapewright.functions.times import UTC, from_epoch_millis, second_text
 from tapewright.sources.datasets import store
@@ -33,18 +35,18 @@ EVENT_TIME = Field("t", "timestamp_ms", WHOLE)
 FEED_FIELDS = {
     "crypto": (
         SYMBOL,
-        Field("p", "price", NUMBER),
-        Field("q", "quantity", NUMBER),
-        Field("dc", "daily_change_pct", NUMBER),
-        Field("dd", "daily_diff", NUMBER),
+        Field("p", "price", NUMBER_TEXT),
+        Field("q", "quantity", NUMBER_TEXT),
+        Field("dc", "daily_change_pct", NUMBER_TEXT),
+        Field("dd", "daily_diff", NUMBER_TEXT),
         EVENT_TIME,
     ),
     "forex": (
         SYMBOL,
         Field("a", "ask", NUMBER),
         Field("b", "bid", NUMBER),
-        Field("dc", "daily_change_pct", NUMBER),
-        Field("dd", "daily_diff", NUMBER),
+        Field("dc", "daily_change_pct", NUMBER_TEXT),
+        Field("dd", "daily_diff", NUMBER_TEXT),
         EVENT_TIME,
     ),
     "us": (
@@ -75,7 +77,7 @@ def decode_frames(
 
     `tally` receives the number of the other, `unreadable` messages.
     """
-    frame = parse_json(F.col("payload"), wire_schema(fields))
+    frame = parse_record(F.col("payload"), fields)
     parsed = messages.select("*", once_per_row(frame).alias("frame"))
     if tally is not None:
         parsed = parsed.observe(tally, F.expr("count_if(frame IS NULL) AS unreadable"))
@@ -133,8 +135,10 @@ def unify_feeds(messages: DataFrame, tally: Observation | None = None) -> DataFr
     `other_fields` names the fields that a frame's feed does not rename, and `other_values` keeps
     their values as text, so that a field which a feed adds is neither lost nor overlooked.
     """
-    known = (field for fields in FEED_FIELDS.values() for field in fields)
-    fields = list(dict.fromkeys((SYMBOL, EVENT_TIME, *known)))
+    by_key = {}
+    for field in chain((SYMBOL, EVENT_TIME), *FEED_FIELDS.values()):
+        by_key.setdefault(field.key, field)
+    fields = list(by_key.values())
     others = F.array_except(F.json_object_keys("payload"), _renamed_keys())
     all_values = F.when(F.size("others") > 0, parse_json(F.col("payload"), "map<string, string>"))
     other_values = "map_from_arrays(others, transform(others, name -> all_values[name]))"
@@ -174,13 +178,17 @@ def _store_and_warn(rows: DataFrame, tally: Observation, path: str) -> DataFrame
 def _if_in_feed(field: Field) -> Column:
     if field in OTHER_FEED_FIELDS:
         return F.col(field.column)
-    feeds = [endpoint for endpoint, fields in FEED_FIELDS.items() if field in fields]
+    feeds = [endpoint for endpoint, fields in FEED_FIELDS.items() if field.key in _keys(fields)]
     return F.when(F.col("endpoint").isin(feeds), F.col(field.column))
 
 
 def _renamed_keys() -> Column:
     per_feed = (
-        F.when(F.col("endpoint") == endpoint, F.lit([field.key for field in fields]))
+        F.when(F.col("endpoint") == endpoint, F.lit(_keys(fields)))
         for endpoint, fields in FEED_FIELDS.items()
     )
-    return F.coalesce(*per_feed, F.lit([field.key for field in OTHER_FEED_FIELDS]))
+    return F.coalesce(*per_feed, F.lit(_keys(OTHER_FEED_FIELDS)))
+
+
+def _keys(fields: Sequence[Field]) -> list[str]:
+    return [field.key for field in fields]

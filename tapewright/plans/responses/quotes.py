@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.functions.payloads import NUMBER, TEXT, Field
+from tapewright.functions.payloads import NUMBER_TEXT, TEXT, Field
 from tapewright.functions.symbols import exchange_of
 from tapewright.functions.times import NEW_YORK, from_epoch_seconds, zoned_text
 from tapewright.operators.latest import latest_per_key
@@ -13,9 +13,9 @@ from tapewright.plans.responses.records import PRICE_FIELDS, response_records
 QUOTE_FIELDS = (
     Field("code", "code", TEXT),
     *PRICE_FIELDS,
-    Field("previousClose", "previous_close", NUMBER),
-    Field("change", "change", NUMBER),
-    Field("change_p", "change_p", NUMBER),
+    Field("previousClose", "previous_close", NUMBER_TEXT),
+    Field("change", "change", NUMBER_TEXT),
+    Field("change_p", "change_p", NUMBER_TEXT),
 )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapewright.functions.payloads import (
-    NUMBER,
-    WHOLE,
+    NUMBER_TEXT,
+    WHOLE_TEXT,
     Field,
     parse_records,
+    record_type,
     typed_columns,
-    wire_schema,
 )
 from tapewright.functions.symbols import DEFAULT_EXCHANGE, qualify_symbol
 from tapewright.scratch import materialise
@@ -21,12 +21,12 @@ logger = logging.getLogger(__name__)
 
 # The fields that all kinds of record share. The timestamp is in epoch seconds.
 PRICE_FIELDS = (
-    Field("timestamp", "timestamp", WHOLE),
-    Field("open", "open", NUMBER),
-    Field("high", "high", NUMBER),
-    Field("low", "low", NUMBER),
-    Field("close", "close", NUMBER),
-    Field("volume", "volume", WHOLE),
+    Field("timestamp", "timestamp", WHOLE_TEXT),
+    Field("open", "open", NUMBER_TEXT),
+    Field("high", "high", NUMBER_TEXT),
+    Field("low", "low", NUMBER_TEXT),
+    Field("close", "close", NUMBER_TEXT),
+    Field("volume", "volume", WHOLE_TEXT),
 )
 
 
@@ -49,7 +49,7 @@ def response_records(
             "response_id",
             "fetched_at",
             symbol.alias("symbol"),
-            parse_records(F.col("body"), wire_schema(fields)).alias("records"),
+            parse_records(F.col("body"), record_type(fields)).alias("records"),
         )
         .observe(seen, F.expr("count_if(records IS NULL) AS unreadable"))
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")

@@ -115,6 +115,32 @@ def test_only_one_well_formed_object_is_a_payload(check):
     check(lambda x: payloads.parse_json(x, "struct<a: string>")["a"], readable | damaged)
 
 
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_clean_and_repaired_records_are_read_alike(spark, configure, partial_results):
+    configure("spark.sql.json.enablePartialResults", partial_results)
+    kinds = (payloads.NUMBER, payloads.WHOLE, payloads.UNQUOTED_INT, payloads.FLAG, payloads.CODES)
+    fields = list(map(payloads.Field, "abcdez", "abcdez", (*kinds, payloads.FLAG)))
+    readings = {
+        "7": (7, 7, 7, None, None),
+        "7.0": (7, 7, 7, None, None),
+        '"7"': (7, 7, None, None, None),
+        "4294967296": (2**32, 2**32, None, None, None),
+        "0.1": (0.1, None, None, None, None),
+        "false": (None, None, None, False, None),
+        "[2, 1]": (None, None, None, None, [2, 1]),
+    } | dict.fromkeys(["1e999", '"NaN"', '""', "null", "{}", "[1, null]"], (None,) * 5)
+    expected = {
+        "{" + "".join(f'"{key}": {value}, ' for key in "abcde") + f'"z": {neighbour}}}': reading
+        for value, reading in readings.items()
+        for neighbour in ("null", '"bad"')
+    }
+    columns = (
+        payloads.typed_columns(payloads.parse_record(F.col("x"), [field, fields[-1]]), [field])[0]
+        for field in fields[:-1]
+    )
+    assert evaluate(spark, F.struct(*columns), "string", expected) == expected
+
+
 def test_records_keep_their_places_among_other_items(check):
     readable = {
         '{"a": 1}': ["1"],
