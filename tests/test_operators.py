@@ -78,7 +78,8 @@ def test_bounded_sums_follow_the_whole_path(skewed, limit):
     assert tuples(found) == expected
 
 
-def test_asof_join_finds_the_latest_row_however_old(spark):
+@pytest.mark.parametrize("max_chunk_rows", [2, 1_000])
+def test_asof_join_finds_the_latest_row_however_old(spark, max_chunk_rows):
     left = [(key, number // 3 - 50) for key, number, _ in skewed_rows()] + [("alone", 5)]
     right = [(key, number * 5 % 90 - 20, step) for key, number, step in skewed_rows(40, seed=1)]
     found = asof.asof_join(
@@ -88,6 +89,7 @@ def test_asof_join_finds_the_latest_row_however_old(spark):
         "time",
         "found",
         chunk_size=7,
+        max_chunk_rows=max_chunk_rows,
     )
 
     def latest_offer(key: str, time: int) -> tuple:
