@@ -8,11 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.functions.numbers import floor_to
 from tapewright.functions.times import to_instant
+from tapewright.operators.latest import latest_per_key
+from tapewright.scratch import materialise
 from tapewright.streaming.live_table import LiveTable
 
 MAX_SILENCE = timedelta(seconds=120)
 
 _SOURCE = ["endpoint", "routing_key"]
+_SCHEMA = """
+    endpoint string, routing_key string, session_start timestamp_ntz, session_end timestamp_ntz,
+    message_count bigint, silence_before_ms bigint"""
 
 
 def activity_spans(messages: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
@@ -36,46 +41,63 @@ def activity_spans(messages: DataFrame, max_silence: timedelta = MAX_SILENCE) ->
 
 
 def merge_spans(spans: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
-    """Join spans that overlap, or are at most `max_silence` apart, into sessions."""
-    in_order = Window.partitionBy(*_SOURCE).orderBy("session_start", "session_end")
+    """Join spans that overlap, or are at most `max_silence` apart, into sessions.
+
+    If a symbol's first span is a stored session, it keeps its `silence_before_ms`.
+    """
+    in_order = Window.partitionBy(*_SOURCE).orderBy("session_start", F.desc("silence_before_ms"))
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_session = F.col("silence") > F.lit(max_silence)
+    silence_ms = "bigint(CAST(max(break) AS decimal(19,6)) * 1000)"
     return (
         spans.withColumn("silence", F.col("session_start") - active_until)
         .withColumn("break", F.when(starts_session, F.col("silence")))
+        .withColumn("known_ms", F.expr("if(silence IS NULL, silence_before_ms, NULL)"))
         .withColumn("session", F.count("break").over(in_order))
         .groupBy(*_SOURCE, "session")
         .agg(
             F.expr("min(session_start) AS session_start"),
             F.expr("max(session_end) AS session_end"),
             F.expr("sum(message_count) AS message_count"),
-            F.expr("bigint(CAST(max(break) AS decimal(19,6)) * 1000) AS silence_before_ms"),
+            F.expr(f"coalesce({silence_ms}, max(known_ms)) AS silence_before_ms"),
         )
         .drop("session")
     )
 
 
 def session_table(folder: str) -> LiveTable:
-    schema = """
-        endpoint string, routing_key string, session_start timestamp_ntz,
-        session_end timestamp_ntz, message_count bigint, silence_before_ms bigint"""
-    return LiveTable(folder, "sessions", _SOURCE, schema)
+    """All sessions. One that has become part of another is withdrawn."""
+    keys = [*_SOURCE, "session_start"]
+    return LiveTable(folder, "sessions", keys, _SCHEMA, withdrawn="message_count = 0")
+
+
+def last_session_table(folder: str) -> LiveTable:
+    """Each symbol's last session; its end tells since when the symbol has been silent."""
+    return LiveTable(folder, "last_sessions", _SOURCE, _SCHEMA)
 
 
 def keep_sessions(
     messages: DataFrame, folder: str, max_silence: timedelta = MAX_SILENCE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `session_table` current, open sessions included.
+    """Keep `session_table` and `last_session_table` current, open sessions included.
 
-    A batch restates the sessions of the symbols in it, so frames may land in any order: one that
-    falls into an old silence joins the sessions on either side.
+    Frames may land in any order: one that falls into an old silence joins the sessions on either
+    side. Only then is the history read; otherwise a batch needs just the last sessions.
     """
-    table = session_table(folder)
+    history, last = session_table(folder), last_session_table(folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(batch, max_silence)
-        earlier = table.read(batch.sparkSession, batch_id).join(spans, _SOURCE, "left_semi")
-        combined = spans.unionByName(earlier.select(*spans.columns))
-        table.merge(merge_spans(combined, max_silence), batch_id)
-
-    return table.follow(messages.select(*_SOURCE, "received_at"), every, write_batch)
+        spark = batch.sparkSession
+        spans = materialise(activity_spans(batch, max_silence))
+        arrivals = spans.groupBy(*_SOURCE).agg(F.min("session_start").alias("earliest"))
+        touched = last.read(spark, batch_id).join(arrivals, _SOURCE)
+        reopened = touched.where("earliest >= session_start").drop("earliest")
+        reaching_back = touched.where("earliest < session_start")
+        if not reaching_back.isEmpty():
+            older = history.read(spark, batch_id).join(reaching_back, _SOURCE, "left_semi")
+            reopened = reopened.unionByName(older)
+        merged = merge_spans(reopened.unionByName(spans, allowMissingColumns=True), max_silence)
+        history.merge(merged.unionByName(reopened.withColumn("message_count", F.lit(0))), batch_id)
+        last.merge(latest_per_key(merged, _SOURCE, ["session_start"]), batch_id)
+
+    return history.follow(messages.select(*_SOURCE, "received_at"), every, write_batch)

@@ -29,7 +29,7 @@ def minute_bars(
 ) -> DataFrame:
     """One-minute bars of the trades that arrived in time, with repeated trades counted once.
 
-    Lateness is judged for each trade by its own two times, so the bars do not depend on how a
+    Lateness follows from each trade's own two times, so the bars do not depend on how a
     stream is cut into batches. Frames land in order of arrival, give or take `max_disorder`, and a
     stream forgets the minutes that no such frame can reach any more.
     """

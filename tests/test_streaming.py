@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from tapewright.plans.orders import book, events
 from tapewright.plans.trades import cleaning, pnl
-from tapewright.sources.tables import read_as, stream_as
+from tapewright.sources.tables import read_as, stream_as, table_path
 from tapewright.sources.trade_files import stream_trade_files
+from tapewright.sql_specs import load_sql
 from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sessions, trade_windows
 from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable
 from tapewright.streaming.running import run
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.faults import stop_at_call
 from tests.support.rows import NOON_MS, arrow_table, frame, order_message, table, topic_rows, tuples
 from tests.support.ticks import expected_halts, trade, wandering_trades
@@ -28,7 +29,7 @@ class Landing:
 
     def __init__(self, spark, folder: str, name: str):
         self._spark, self._name, self._numbers = spark, name, count(1)
-        self._path = Path(folder, "landed")
+        self._path = Path(table_path(folder, name))
         self._path.mkdir()
 
     def add(self, *files: list[tuple]) -> None:
@@ -177,6 +178,18 @@ def test_a_late_frame_joins_the_sessions_around_it(spark, folder):
     assert [row[4:] for row in found] == [(3, None), (2, 120_001)]
 
 
+def test_sessions_do_not_depend_on_how_frames_land(spark, folder):
+    generator = random.Random(4)
+    seconds = sorted(30 * generator.randrange(120) for _ in range(90))
+    rows = [frame(0, "us", second, s=generator.choice("ABC")) for second in seconds]
+    stragglers = [rows.pop(place) for place in range(60, -1, -6)]
+    landing = Landing(spark, folder, "feed_messages")
+    landing.add(rows[:20], rows[19:45], stragglers, rows[45:])
+    run_with_a_stop(lambda: sessions.keep_sessions(landing.stream(), folder), merges=5)
+    found = sessions.session_table(folder).read(spark).toArrow()
+    assert_same_rows(found, run_sql(load_sql("stream_feed_sessions"), folder))
+
+
 @pytest.fixture
 def order_records(spark, folder) -> Landing:
     generator = random.Random(0)
