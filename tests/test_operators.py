@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,20 +126,38 @@ def test_upsert_replaces_values_even_by_nulls(spark):
     ]
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 6, 1_000])
-def test_shortest_chains_do_not_depend_on_where_they_are_finished(spark, max_links_per_task):
-    pairs = ["bR2", "aR4", "cb2", "ca8", "dc2", "ed2", "xy2"]
-    links = [(node, via, float(factor)) for node, via, factor in pairs]
+def routes_by_breadth_first_search(links: list[tuple], root: str) -> list[tuple]:
+    routes, frontier = {root: (0, None, 1.0)}, {root}
+    while frontier:
+        steps = sorted(link for link in links if link[1] in frontier and link[0] not in routes)
+        for node, via, factor in steps:
+            routes.setdefault(node, (routes[via][0] + 1, via, factor * routes[via][2]))
+        frontier = {node for node, _, _ in steps}
+    return sorted((node, *route) for node, route in routes.items())
+
+
+def random_pairs(seed: int) -> list[list[int]]:
+    generator = random.Random(seed)
+    return [[0, 1]] + [generator.sample(range(50), 2) for _ in range(60)]
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        pytest.param(random_pairs(1), id="sparse"),
+        pytest.param(random_pairs(2), id="sparse again"),
+        pytest.param([*pairwise(range(900)), (899, 300)], id="long chain into an even ring"),
+        pytest.param([(0, 1), (1, 2), (2, 0), (5, 6), (6, 7), (7, 5)], id="ring out of reach"),
+        pytest.param([(1, 2)], id="root without links"),
+    ],
+)
+def test_shortest_chains_match_a_breadth_first_search(spark, pairs):
+    generator = random.Random(0)
+    distinct = sorted({tuple(sorted(pair)) for pair in pairs})
+    links = [(str(one), str(other), generator.choice([0.5, 2.0])) for one, other in distinct]
     links += [(via, node, 1 / factor) for node, via, factor in links]
     graph = table(spark, "node string, via string, factor double", links)
-    assert tuples(paths.shortest_chains(graph, "R", max_links_per_task)) == [
-        ("R", 0, None, 1),
-        ("a", 1, "R", 4),
-        ("b", 1, "R", 2),
-        ("c", 2, "a", 32),
-        ("d", 3, "c", 64),
-        ("e", 4, "d", 128),
-    ]
+    assert tuples(paths.shortest_chains(graph, "0")) == routes_by_breadth_first_search(links, "0")
 
 
 def test_estimates_become_actual_amounts_again(spark):
