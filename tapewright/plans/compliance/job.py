@@ -25,10 +25,12 @@ _AMOUNT = "transaction_amount"
 
 
 def extract(warehouse: Warehouse, records: DataFrame) -> Shape:
+    """Store the personal records as they are."""
     return warehouse.replace(PII_TABLE, records)
 
 
 def mask(warehouse: Warehouse) -> Shape:
+    """Store a copy that analysts may read, with hashes for names and e-mail addresses."""
     return warehouse.replace(MASKED_TABLE, mask_pii(warehouse.read(PII_TABLE)))
 
 
@@ -38,6 +40,7 @@ def audit(
     user_id: str | None = None,
     include_checksums: bool = True,
 ) -> Shape:
+    """Store one log entry per masked record, against which the table can be checked later."""
     log = audit_log(warehouse.read(MASKED_TABLE), run_time, "mask_pii", user_id, include_checksums)
     return warehouse.replace(AUDIT_TABLE, log)
 

@@ -91,11 +91,14 @@ def evaluate(scored: DataFrame) -> Evaluation:
 
 
 def predict_direction(bars: DataFrame, cut_off: date, model_path: str) -> DataFrame:
-    """Train on the time before `cut_off`, store the model, and score the days from then on."""
+    """Train on the time before `cut_off`, store the model, and score the days from then on.
+
+    `model_path` must be new: an earlier model is never replaced.
+    """
     features = materialise(model_features(bars))
     model = fit_direction_model(features, cut_off)
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     scored = score(features.where(F.col("date") >= cut_off), model)
     logger.info("Direction model from %s on: %s", cut_off, evaluate(scored))
     return scored

@@ -18,14 +18,17 @@ GOLD = "gold_layer"
 
 
 def build_bronze(warehouse: Warehouse, input_folder: str) -> Shape:
+    """Store every row of the trade files, renamed and with its numbers typed."""
     return warehouse.replace(BRONZE, to_bronze(read_trade_files(warehouse.spark, input_folder)))
 
 
 def build_silver(warehouse: Warehouse, processed_at: datetime) -> Shape:
+    """Store the bronze rows with their five forms of date made one."""
     return warehouse.replace(SILVER, to_silver(warehouse.read(BRONZE), processed_at))
 
 
 def build_gold(warehouse: Warehouse) -> Shape:
+    """Store the Value-at-Risk of the silver rows per trade, per date and per book."""
     silver = warehouse.read(SILVER)
     # Sums of doubles depend on the order of the rows; sums of cents do not.
     in_cents = silver.withColumn("pnl", silver["pnl"].cast("decimal(36,2)"))

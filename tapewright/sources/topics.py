@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import NEW_YORK, from_instant
-from tapewright.sources.datasets import write_counted
+from tapewright.sources.datasets import report_shape, write_counted
 
 
 def topic_records(kafka_rows: DataFrame, zone: str = NEW_YORK) -> DataFrame:
@@ -42,7 +42,7 @@ class KafkaTopic:
         values = messages.selectExpr("encode(message, 'UTF-8') AS value")
         values.write.save(format="kafka", mode="append", **options)
         # The write fails unless the brokers have acknowledged every message.
-        return values.count()
+        return report_shape(values.count(), values, self.name).rows
 
     def _source_options(self) -> dict[str, str]:
         return {
