@@ -45,10 +45,12 @@ def extract_company(
 def write_by_company(spark: SparkSession, input_folder: str, output_folder: str) -> Shape:
     """Write all balances gzip-compressed, with one folder per company.
 
-    An empty code shares the folder of null, and is read back as null.
+    An empty code shares the folder of null, and is read back as null. A large company is written
+    by many tasks, week by week.
     """
     require_apart(spark, output_folder, input_folder)
-    return write_partitioned(read_balances(spark, input_folder), output_folder, "company_code")
+    rows, week = read_balances(spark, input_folder), F.trunc(F.to_date("as_of_date"), "week")
+    return write_partitioned(rows, output_folder, "company_code", spread_by=week)
 
 
 def write_sorted(spark: SparkSession, input_folder: str, output_folder: str) -> Shape:

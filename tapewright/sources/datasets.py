@@ -69,13 +69,16 @@ def store_tallied(
     return stored, seen.get
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, compression: str = "gzip") -> Shape:
+def write_partitioned(
+    rows: DataFrame, path: str, column: str, spread_by: Column, compression: str = "gzip"
+) -> Shape:
     """Replace the data set at `path`, with one folder per value of `column`.
 
-    Rebalancing gives a rare value one file, and splits a dominant value among many tasks.
+    The rows of a folder are dealt to tasks by `spread_by`, which should have some dozens of values:
+    a small folder gets no more files than that, and Spark splits a share that is still too large.
     """
     return write_counted(
-        rows.hint("rebalance", column),
+        rows.withColumn("_share", spread_by).hint("rebalance", column, "_share").drop("_share"),
         path,
         lambda writer: writer.parquet(path, "overwrite", column, compression),
     )

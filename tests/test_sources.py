@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewright import scratch
 from tapewright.sources import appends, datasets, synthetic, tables, topics
@@ -42,7 +43,7 @@ def test_an_append_id_cannot_leave_its_folder(spark, folder):
 def test_the_inventory_names_files_below_their_folder(spark, tmp_path):
     path = tmp_path / "a b+c"
     rows = table(spark, "part string, value int", [("x/y", 1), ("x/y", 2), ("é +", 3)])
-    datasets.write_partitioned(rows, str(path), "part")
+    datasets.write_partitioned(rows, str(path), "part", spread_by=F.col("value") > 0)
     files = sorted(path.rglob("*.parquet"))
     found = datasets.file_inventory(spark, str(path))
     assert tuples(found, "file_name", "size_bytes", "row_count") == [
