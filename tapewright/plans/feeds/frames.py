@@ -135,6 +135,7 @@ def unify_feeds(messages: DataFrame, tally: Observation | None = None) -> DataFr
     `other_fields` names the fields that a frame's feed does not rename, and `other_values` keeps
     their values as text, so that a field which a feed adds is neither lost nor overlooked.
     """
+    # Feeds that share a key read it by the same rule, so the first declaration serves them all.
     by_key = {}
     for field in chain((SYMBOL, EVENT_TIME), *FEED_FIELDS.values()):
         by_key.setdefault(field.key, field)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.times import time_literal
 
+# The values that are drawn from. Companies, currencies, products and message types have the codes
+# that the input tables use; ledgers, stocks and people are invented.
 COMPANIES = ("Company_A", "Company_B", "Company_C", "Company_D")
 LEDGERS = ("Operating", "Payroll", "Reserve", "Settlement")
 CURRENCIES = ("EUR", "GBP", "USD")

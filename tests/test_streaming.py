@@ -1,4 +1,4 @@
-"""Streams against their batch answers, across batches, stops and restarts."""
+"""Streams across batches, stops and restarts. The damaged messages are made up for these tests."""
 
 import os
 import random
