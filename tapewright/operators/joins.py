@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.scratch import materialise
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 HOT_KEY_ROWS = 20_000
 
-_MAX_HOT_KEYS = 1_000
-_MAX_PIECES = 10_000
-
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure `lookup`, and mark it for broadcast if it fits; a larger one is joined by shuffle.
@@ -31,17 +30,25 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that deals the rows of each hot key out to many tasks.
 
-    A sketch of fixed size finds the keys with more than `hot_key_rows`, and only their lookup rows
-    are copied. `rows` must be stored: they are read twice, and a task that is run again has to
-    deal them in the same order.
+    Every key with more than `hot_key_rows` is cut into pieces of about that size, and its lookup
+    rows are copied once per piece. `rows` must be stored: they are read twice, and a task that is
+    run again has to deal them in the same order.
     """
     key = F.xxhash64(*keys)
-    sketch = rows.select(F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS)))
-    hot = {item: count for item, count in sketch.first()[0] if count > hot_key_rows}
-    if not hot:
+    counts = rows.groupBy(key.alias("_key")).agg(
+        F.ceil(F.count("*") / hot_key_rows).alias("_pieces")
+    )
+    hot = materialise(counts.where("_pieces > 1"))
+    if hot.isEmpty():
         return rows.join(lookup, list(keys), how)
-    most = min(max(hot.values()) * 4 // hot_key_rows, _MAX_PIECES)
-    pieces = F.when(key.isin(*hot), most).otherwise(1)
-    dealt = rows.withColumn("_salt", F.monotonically_increasing_id() % pieces)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    hot = broadcast_if_small(hot)
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
+
+    numbered = rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    dealt = salted(numbered, F.pmod("_salt", pieces))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -39,3 +39,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialise`, but as Parquet: later passes read only the columns that they use."""
+    path = f"{run_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
