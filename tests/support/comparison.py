@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tapewright.sources.tables import SCHEMAS, table_path
-
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-9
 
@@ -16,11 +14,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of `statement` over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
