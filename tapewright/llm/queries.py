@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewright.llm import lines, packing, quality, sharding
+from tapewright.llm import jaccard, lines, packing, quality, sharding, substrings
 from tapewright.llm.tables import ids_and_texts, read_corpus_table, text_or_empty
 from tapewright.scratch import run_folder
 
@@ -69,3 +69,18 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.drop_repeated_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 20 words, and a digest of the others."""
+    cleaned = substrings.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 90 percent alike in their three-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    groups = jaccard.similar_groups(documents, shingle_words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
