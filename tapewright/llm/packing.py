@@ -84,7 +84,7 @@ def cut_into_pieces(
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 4 << 20):
+            for part in slices(batch["text"]):
                 yield pa.record_batch(list(zip(*cut(batch[part]))), _ARROW_PIECES)
 
     return _examples(documents, prompt_column).mapInArrow(cut_batches, _PIECES)

@@ -5,7 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewright.llm import jaccard, lines, packing, quality, sharding, substrings
+from tapewright.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    lines,
+    packing,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+)
 from tapewright.llm.tables import ids_and_texts, read_corpus_table, text_or_empty
 from tapewright.scratch import run_folder
 
@@ -19,6 +30,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template, adverts and comments."""
+    return extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains items of the benchmark, and which."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(documents, leaks)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and whether the current policy keeps it."""
     path = f"{run_folder(spark, 'quality')}/ledger"
@@ -37,6 +60,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked `held_out`."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language.fit_languages(documents.where(~held_out))
+    return language.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -63,6 +96,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from 0 (harmless) over 1 (toxic) to 2 (very toxic)."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    flags = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    examples = toxicity.grades_from_flags(toxicity.sample_examples(documents, flags))
+    return toxicity.score_severity(documents, toxicity.fit_severity(examples))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     documents = ids_and_texts(read_corpus_table(spark, data_dir, "documents"))

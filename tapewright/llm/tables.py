@@ -17,7 +17,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The column as text that is never null. Bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def parts_for(documents: DataFrame, part_bytes: int, row_bytes: int = 64) -> int:

@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import GOLDEN, bounds_of, expand, mix, runs
+from tapewright.llm.tables import text_or_empty
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -134,14 +135,14 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, start + count)
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that `function` computes from slices of `text`. Other columns stay in the JVM."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     # Without this mark, a filter on the result is pushed down and calls the function again.
-    return F.arrow_udf(by_slices, result_type).asNondeterministic()(text.cast("string"))
+    return F.arrow_udf(by_slices, result_type).asNondeterministic()(text_or_empty())
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
