@@ -1,70 +1,125 @@
 """The CSV files in which trades arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapewright.operators.joins import broadcast_if_small
+from tapewright.operators.running import with_running
+from tapewright.scratch import materialise
+
 # The headings of a trade file.
 HEADINGS = ("TradeID", "PortfolioId", "businessDate", "PnL")
 
-LARGE_FILE_BYTES = 64 * 1024 * 1024
-
-# Without `enforceSchema`, the header of every file is checked and not just that of the first.
-_BY_LINES = {"header": True, "enforceSchema": False, "escape": '"'}
-# With a detected line end, the parser would rewrite line breaks inside quoted fields.
-_AS_A_WHOLE = {**_BY_LINES, "multiLine": True, "lineSep": "\n"}
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
 class MissingHeadingError(ValueError):
     """A trade file lacks a column that the job needs."""
 
 
-def read_trade_files(
-    spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def read_trade_files(spark: SparkSession, folder: str) -> DataFrame:
     """The four fields of all files in `folder`, still text, in the layout of `trade_rows`.
 
-    Files may have a byte-order mark, CRLF or LF line ends and further columns, but they must all
-    have the same header. Only one task can read a file whose quoted fields hold line breaks, so
-    large files are first searched for those, and split among many tasks if they have none.
+    Files may have a byte-order mark and further columns, but they must all have the same header. A
+    record ends at an LF or CRLF outside quotes, and a blank line is no record.
+
+    Files of any size are read in splits. A first pass counts each split's quotes, which tells
+    whether it begins inside a field; only splits with a line break in a field are then shuffled.
     """
-    whole = spark.read.options(**_AS_A_WHOLE).csv(folder)
-    headings = [name.removesuffix("\r") for name in whole.columns]
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "value",
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    first = lines.where("split = 0").first()
+    header = first.value.removesuffix("\r") if first else ""
+    headings = next(csv.reader([header]))
     if missing := [heading for heading in HEADINGS if heading not in headings]:
         raise MissingHeadingError(f"Trade files in {folder} lack the headings {missing}.")
-    splittable = _splittable_files(spark, folder, large_file_bytes)
-    if not splittable:
-        return _four_fields(whole)
-    is_splittable = F.col("_metadata.file_path").isin(splittable)
-    split = spark.read.options(**_BY_LINES).csv(folder, whole.toDF(*headings).schema)
-    return _four_fields(whole.where(~is_splittable)).union(_four_fields(split.where(is_splittable)))
+
+    splits = _describe_splits(lines, header)
+    other_header, unclosed, any_continued = splits.selectExpr(
+        "any(split = 0 AND NOT has_header)", "any(unclosed)", "any(continued)"
+    ).first()
+    if other_header:
+        raise MissingHeadingError(f"Not all trade files in {folder} have the header {header}.")
+    if unclosed:
+        raise ValueError(f"A trade file in {folder} ends inside a quoted field.")
+
+    known = broadcast_if_small(splits.select("file", "split", "first_serial", "continued"))
+    body = lines.join(known, ["file", "split"]).where("split > 0 OR serial > first_serial")
+    records = body.where("NOT continued").select("value")
+    if any_continued:
+        records = records.union(_join_continued(materialise(body.where("continued"))))
+
+    columns = ", ".join(f"field{place} string" for place in range(len(headings)))
+    parsed = F.from_csv(_without_cr(F.col("value")), columns, {"escape": '"'})
+    fields = (F.col(f"field{headings.index(name)}").alias(name.lower()) for name in HEADINGS)
+    filled = records.where(~F.col("value").isin("", "\r"))
+    return filled.select(F.inline(F.array(parsed))).select(*fields)
 
 
 def stream_trade_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\r\n"
 ) -> DataFrame:
-    """The files that land in `folder`, each once. They must have exactly the four headings."""
+    """The files that land in `folder`, each once and by one task.
+
+    They must have exactly the four headings. As in `read_trade_files`, a blank line is no record.
+    """
     names = (",".join(HEADINGS) + line_end.removesuffix("\n")).split(",")
     reader = spark.readStream.schema(", ".join(f"`{name}` string" for name in names))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _four_fields(reader.options(**_AS_A_WHOLE).csv(folder))
+    # With a detected line end, the parser would rewrite line breaks inside quoted fields.
+    rows = reader.csv(
+        folder, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep="\n"
+    ).toDF(*(heading.lower() for heading in HEADINGS))
+    is_blank = F.col("tradeid").eqNullSafe("\r") & F.coalesce(*rows.columns[1:]).isNull()
+    return rows.where(~is_blank).withColumn("pnl", _without_cr(F.col("pnl")))
+
+
+def _describe_splits(lines: DataFrame, header: str) -> DataFrame:
+    """A row per split: whether any of its records is `continued` over several lines, and so on."""
+    in_file = Window.partitionBy("file")
+    flips_before = F.sum("flips").over(in_file.orderBy("split")) - F.col("flips")
+    header_serial = F.min(F.when(F.col("value").isin(header, f"{header}\r"), F.col("serial")))
+    return materialise(
+        lines.groupBy("file", "split")
+        .agg(
+            F.sum(_flips_quoting()).alias("flips"),
+            F.min("serial").alias("first_serial"),
+            header_serial.eqNullSafe(F.min("serial")).alias("has_header"),
+        )
+        .withColumn("continued", (F.col("flips") > 0) | (flips_before % 2 == 1))
+        .withColumn("unclosed", F.sum("flips").over(in_file) % 2 == 1)
+    )
 
 
-def _splittable_files(spark: SparkSession, folder: str, large_file_bytes: int) -> list[str]:
-    """The large files in which every line closes the quotes that it opens."""
-    files = (
-        spark.read.text(folder)
-        .where(F.col("_metadata.file_size") > large_file_bytes)
-        .groupBy("_metadata.file_path")
-        .agg(F.every(F.regexp_count("value", F.lit('"')) % 2 == 0).alias("balanced"))
+def _join_continued(lines: DataFrame) -> DataFrame:
+    """Give each line to the last line before it that began outside quotes, even across splits."""
+    split, place = F.col("split"), F.struct("split", "serial")
+    counted = with_running(
+        lines, ["file"], ["serial"], split, F.sum, {"flips": _flips_quoting()}, False
+    )
+    begins = F.when(F.coalesce("flips", F.lit(0)) % 2 == 0, place)
+    in_order = F.sort_array(F.collect_list(F.struct(place, "value")))["value"]
+    records = (
+        with_running(counted, ["file"], ["serial"], split, F.max, {"record": begins})
+        .groupBy("file", "record")
+        .agg(F.array_join(in_order, "\n").alias("value"))
     )
-    return [path for path, balanced in files.collect() if balanced]
+    is_stray = F.regexp_replace("value", _QUOTED_FIELD, "").contains("\n")
+    stray = F.raise_error("A trade file has a quote inside an unquoted field.")
+    return records.select(F.when(is_stray, stray).otherwise(F.col("value")))
+
 
+def _flips_quoting() -> Column:
+    """1 for a line with an odd number of quotes, else 0."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
 
-def _four_fields(rows: DataFrame) -> DataFrame:
-    def field(heading: str) -> Column:
-        if heading in rows.columns:
-            return F.col(heading)
-        return F.regexp_replace(F.col(f"`{heading}\r`"), r"\r\z", "")
 
-    return rows.select(*(field(heading).alias(heading.lower()) for heading in HEADINGS))
+def _without_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -80,14 +80,27 @@ def test_columns_are_found_by_their_headings(spark, tmp_path):
     assert tuples(read_trade_files(spark, str(tmp_path))) == [("3", "4", "2", "1")]
 
 
-def test_large_files_are_split_unless_their_fields_hold_line_breaks(spark, landed, configure):
-    header, _, rest = TRADE_FILE.partition("\r\n")
-    Path(landed, "plain.csv").write_bytes(f"{header}\r\n{rest[rest.index(' t') :] * 300}".encode())
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    whole, split = (read_trade_files(spark, landed, limit) for limit in (10**9, 10))
-    assert whole.rdd.getNumPartitions() == 2 and split.rdd.getNumPartitions() > 8
-    assert tuples(cleaning.to_bronze(split)) == tuples(cleaning.to_bronze(whole))
-    assert split.count() == 904
+@pytest.mark.parametrize(("split_bytes", "least_tasks"), [(10**8, 1), (301, 20)])
+def test_records_do_not_depend_on_how_files_are_split(
+    spark, landed, configure, split_bytes, least_tasks
+):
+    long_field = "x\r\n" * 400
+    block = f'a\rb,1,d,2\r\n\r\n"{long_field}",2,"d\n\ne",3\n\n' + "plain,3,d,4\r\n" * 90
+    header = TRADE_FILE.partition("\r\n")[0]
+    Path(landed, "trades.csv").write_bytes(f"{header}\r\n{block * 3}last,4,d,5".encode())
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    found = read_trade_files(spark, landed)
+    records = [("a\rb", "1", "d", "2"), (long_field, "2", "d\n\ne", "3")]
+    records += [("plain", "3", "d", "4")] * 90
+    assert tuples(found) == sorted([*records * 3, ("last", "4", "d", "5")])
+    assert found.rdd.getNumPartitions() >= least_tasks
+
+
+@pytest.mark.parametrize("body", ['a",1,d,2\nb,1,d,2\n', 'a",1,d,2\nb",1,d,2\n'])
+def test_stray_quotes_fail_the_job_instead_of_swallowing_rows(spark, tmp_path, body):
+    (tmp_path / "trades.csv").write_text(f"TradeID,PortfolioId,businessDate,PnL\n{body}")
+    with pytest.raises(Exception, match="quoted field"):
+        read_trade_files(spark, str(tmp_path)).collect()
 
 
 def test_a_missing_heading_is_named(spark, tmp_path):
