@@ -5,6 +5,7 @@ again, with loose types that take any value, and repaired field by field. A bad
 null without harming its neighbours, and clean records do not pay for that care.
 """
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+# How the parser may start to spell a number that it has read for a text field.
+_RESPELLED = r'\A(?:-?[0-9]+\.[0-9]|0\z|"-?Infinity)'
+
 Conversion = Callable[[Column], Column]
 
 
@@ -88,27 +93,54 @@ def parse_json(text: Column, data_type: str) -> Column:
     """`text` as `data_type`; null unless it is exactly one well-formed JSON value of that type.
 
     `from_json` ignores what follows the first value, and hides a mistyped field as a null. Inside
-    an envelope that it has to read to the end, both are noticed.
+    an envelope that it has to read to the end, both are noticed. A text that closes the envelope's
+    list itself loses the null that follows it there, or else leaves the envelope with other keys.
     """
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+    may_pose = text.contains("null") & text.rlike(r"null\s*\]")
+    seal = F.xxhash64(text).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"items":['), text, F.lit('],"'), seal, F.lit('":0}')))
+    is_alone = F.when(may_pose, keys == F.array(F.lit("items"), seal)).otherwise(True)
 
     def content(envelope: Column) -> Column:
         items, intact = envelope["items"], envelope["closed"] & envelope["trouble"].isNull()
-        return F.when(intact & (F.size(items) == 1), F.get(items, 0))
+        is_followed = (F.size(items) == 2) & F.get(items, 1).isNull()
+        return F.when(intact & is_followed & is_alone, F.get(items, 0))
 
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     schema = f"items array<{data_type}>, closed boolean, trouble string"
     return _using(F.from_json(wrapped, schema, _OPTIONS), content)
 
 
 def parse_record(text: Column, fields: Sequence[Field]) -> Column:
-    """A JSON object as a struct of `record_type`; null for any other text."""
-
-    def repaired(loose: Column) -> Column:
-        members = (kind.repair(loose[key]).alias(key) for key, _, kind in fields)
-        return F.when(loose.isNotNull(), F.struct(*members))
+    """A JSON object as a struct of `record_type`; null for any other text.
 
-    careful = _using(parse_json(text, record_type(fields, loose=True)), repaired)
-    return F.coalesce(parse_json(text, record_type(fields)), careful)
+    A number in a `TEXT` field keeps its spelling.
+    """
+    text_keys = [key for key, _, kind in fields if kind == TEXT]
+    spelled = text
+    if text_keys:
+        names = "|".join(map(re.escape, text_keys))
+        spelled = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+
+    def if_as_written(record: Column) -> Column:
+        respelled = F.lit(False)
+        for key in text_keys:
+            respelled |= record[key].rlike(_RESPELLED)
+        return F.when(respelled, None).otherwise(record)
+
+    def loose_value(texts: Column, field: Field) -> Column:
+        """A variant refuses some well-formed values, so each is parsed apart from the others."""
+        if field.kind.loose_type == "string":
+            return texts[field.key]
+        return F.from_json(text, record_type([field], loose=True), _OPTIONS)[field.key]
+
+    def repaired(texts: Column) -> Column:
+        members = (field.kind.repair(loose_value(texts, field)).alias(field.key) for field in fields)
+        return F.when(texts.isNotNull(), F.struct(*members))
+
+    all_text = record_type(field._replace(kind=TEXT) for field in fields)
+    careful = _using(parse_json(spelled, all_text), repaired)
+    return F.coalesce(_using(parse_json(text, record_type(fields)), if_as_written), careful)
 
 
 def parse_records(text: Column, item_type: str) -> Column:

@@ -107,3 +107,22 @@ def test_depth_counts_from_the_best_price_of_each_side(spark):
         ("S", 1, 1, 1, 1, 1),
         ("S", 2, 2, 2, 4, 5),
     ]
+
+
+def test_rare_json_keeps_its_spelling_and_cannot_pose_as_an_object(spark):
+    messages = [
+        '{"stock": 1.50, "shares": 1}',
+        '{"stock":1e3,"shares":"2"}',
+        '{"stock":"A","shares":"x","price":{"a":1,"a":2},"attribution":3}',
+        '{"stock":"1.50","codes":[null],"shares":4}',
+        '{"stock":"A"}],"x":[1',
+        '{"stock":"A"},null],"x":[1',
+        '{"stock":"A"},null],"closed":true}',
+    ]
+    found = events.decoded_events(table(spark, "order_messages", topic_rows(messages)))
+    assert tuples(found, "topic_offset", "stock", "shares", "price", "attribution") == [
+        (0, "1.50", 1, None, None),
+        (1, "1e3", None, None, None),
+        (2, "A", None, None, 3),
+        (3, "1.50", 4, None, None),
+    ]
