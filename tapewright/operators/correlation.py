@@ -1,6 +1,7 @@
 """Each series' most correlated peers, exactly."""
 
 import math
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,14 @@ _PEER_SCHEMA = "name string, peer string, correlation double, common_dates bigin
 _SCORE_DECIMALS = 9
 # A variance below this share of the mean square has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
-_TILES_PER_TASK = 16
 
 
 def top_correlated(
-    series: DataFrame, peers: int, min_common_dates: int, block_size: int = 1_024
+    series: DataFrame,
+    peers: int,
+    min_common_dates: int,
+    block_size: int = 32_768,
+    matrix_size: int = 1_024,
 ) -> DataFrame:
     """For each of the packed `series`, the `peers` others with the highest Pearson correlation.
 
@@ -28,8 +32,8 @@ def top_correlated(
     series is constant on them. Returns (name, peer_rank, peer, correlation, common_dates).
 
     An exact answer has to score every pair, but pairs never become rows. The series are hashed
-    into blocks of up to about `block_size`; a task scores two blocks by matrix products and passes
-    on only each series' best few.
+    into blocks of up to about `block_size`; a task scores two blocks, by products of matrices of
+    `matrix_size` series, and passes on only each series' best few.
     """
     series = materialise(series)
     count, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
@@ -38,14 +42,14 @@ def top_correlated(
     tiles = blocks * (blocks + 1) // 2
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile, peers, min_common_dates)
+        return _best_in_tile(tile, peers, min_common_dates, matrix_size)
 
     candidates = (
         series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
         .selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .withColumn("tile", F.expr("int(high * (high + 1) div 2 + low)"))
-        .repartitionById(max(cores, tiles // _TILES_PER_TASK), "tile")
+        .repartitionById(max(cores, tiles // 2), "tile")
         .groupBy("tile")
         .applyInArrow(best_in_tile, _PEER_SCHEMA)
     )
@@ -53,22 +57,27 @@ def top_correlated(
     return best.select("name", "peer_rank", "peer", "correlation", "common_dates")
 
 
-def _best_in_tile(tile: pa.Table, peers: int, min_common_dates: int) -> pa.Table:
+def _best_in_tile(tile: pa.Table, peers: int, min_common_dates: int, matrix_size: int) -> pa.Table:
     (series,) = tile.sort_by("name").combine_chunks().to_batches()
-    values, present = on_calendar(series, np.unique(series["days"].flatten()))
-    block = series["block"].to_numpy()
-    left = np.flatnonzero(block == series["low"][0].as_py())
-    right = np.flatnonzero(block == series["high"][0].as_py())
-    correlation, common = _correlations(
-        values[left], present[left], values[right], present[right], min_common_dates
+    calendar, block = np.unique(series["days"].flatten()), series["block"].to_numpy()
+    low, high = series["low"][0].as_py(), series["high"][0].as_py()
+    lows, highs = (
+        np.array_split(members, len(members) // matrix_size + 1)
+        for members in (np.flatnonzero(block == low), np.flatnonzero(block == high))
     )
-    sides = [(left, right, correlation, common), (right, left, correlation.T, common.T)]
-    if np.array_equal(left, right):
-        # Take each pair from one triangle, so that both of its directions agree to the last bit.
-        mirrored = np.where(np.tri(len(left), dtype=bool), correlation, correlation.T)
-        np.fill_diagonal(mirrored, np.nan)
-        sides = [(left, right, mirrored, common)]
-    return pa.concat_tables(_best_per_row(series["name"], *side, peers) for side in sides)
+    best = []
+    pairs = combinations_with_replacement(lows, 2) if low == high else product(lows, highs)
+    for left, right in pairs:
+        x, y = (on_calendar(series.take(members), calendar) for members in (left, right))
+        correlation, common = _correlations(*x, *y, min_common_dates)
+        sides = [(left, right, correlation, common), (right, left, correlation.T, common.T)]
+        if left is right:
+            # Take each pair from one triangle, so that its two directions agree to the last bit.
+            mirrored = np.where(np.tri(len(left), dtype=bool), correlation, correlation.T)
+            np.fill_diagonal(mirrored, np.nan)
+            sides = [(left, right, mirrored, common)]
+        best += [_best_per_row(series["name"], *side, peers) for side in sides]
+    return pa.concat_tables(best)
 
 
 def _correlations(

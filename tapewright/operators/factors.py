@@ -1,6 +1,5 @@
 """The leading principal components of very many daily series."""
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,26 +10,21 @@ from pyspark.sql import functions as F
 from tapewright.operators.series import on_calendar
 from tapewright.scratch import materialise
 
-logger = logging.getLogger(__name__)
-
-# The most numbers, 8 MB of them, in the basis that is sent to the tasks and summed over them.
-MAX_BASIS_SIZE = 1 << 20
+BLOCK_WIDTH = 96
 
+_KEPT_BLOCKS = 4
 _TOLERANCE = 1e-5
-_MAX_PASSES = 200
 # Eigenvalues below this share of the greatest are rounding noise.
 _NOISE = 1e-10
 
 
-def leading_factors(
-    series: DataFrame, factors: int, max_basis_size: int = MAX_BASIS_SIZE
-) -> DataFrame:
+def leading_factors(series: DataFrame, factors: int, block_width: int = BLOCK_WIDTH) -> DataFrame:
     """(name, factor, loading, explained_share) for the packed `series`, the rows of a matrix X.
 
     A factor's loadings are a unit eigenvector of X X' with a non-negative sum. That matrix grows
     with the square of the series, so the work is done on X'X, which has the same eigenvalues and
-    a row per date. It is only ever multiplied by a basis of bounded size: for up to a thousand
-    dates a complete one, which takes one pass, and beyond that by subspace iteration.
+    a row per date. Each pass over the series multiplies it by `block_width` vectors, and passes
+    go on until every factor's residual is negligible.
     """
     series = materialise(series)
     # One row per calendar date.
@@ -41,7 +35,7 @@ def leading_factors(
         .collect()
     )
     calendar, day_sums, day_squares = np.array(days).reshape(-1, 3).T
-    strengths, directions = _eigenpairs(series, calendar, factors, max_basis_size)
+    strengths, directions = _eigenpairs(series, calendar, factors, max(block_width, factors))
     weights = directions * np.where(day_sums @ directions < 0, -1, 1) / np.sqrt(strengths)
     shares = strengths / day_squares.sum()
 
@@ -63,26 +57,29 @@ def leading_factors(
 
 
 def _eigenpairs(
-    series: DataFrame, calendar: np.ndarray, count: int, max_basis_size: int
+    series: DataFrame, calendar: np.ndarray, count: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `count` positive eigenvalues of X'X, greatest first, and their vectors as columns."""
+    """Up to `count` positive eigenvalues of X'X, greatest first, and their vectors as columns.
+
+    A restarted block Krylov method: the best vectors so far are extended by their residuals.
+    """
     dates = len(calendar)
     if not dates:
         return np.empty(0), np.empty((0, 0))
-    width = min(dates, max(2 * count, max_basis_size // dates))
-    image = np.random.default_rng(0).standard_normal((dates, width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image)[0]
-        image = _gram_product(series, calendar, basis)
+    basis = image = np.empty((dates, 0))
+    residuals = np.random.default_rng(0).standard_normal((dates, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack((basis, residuals)))[0][:, basis.shape[1] :]
+        basis = np.hstack((basis, fresh))
+        image = np.hstack((image, _gram_product(series, calendar, fresh)))
         values, vectors = np.linalg.eigh(basis.T @ image)
-        leading = np.flatnonzero(values > _NOISE * values[-1])[::-1][:count]
-        values, vectors = values[leading], vectors[:, leading]
-        residuals = np.linalg.norm(image @ vectors - basis @ vectors * values, axis=0)
-        if (residuals <= _TOLERANCE * values).all():
-            break
-    else:
-        logger.warning("The factors had not settled after %d passes", _MAX_PASSES)
-    return values, basis @ vectors
+        best = np.argsort(-values)[: _KEPT_BLOCKS * width]
+        values, basis, image = values[best], basis @ vectors[:, best], image @ vectors[:, best]
+        residuals = (image - basis * values)[:, :width]
+        leading = np.flatnonzero(values > _NOISE * values[0])[:count]
+        errors = np.linalg.norm(residuals[:, leading], axis=0)
+        if (errors <= _TOLERANCE * values[leading] + _NOISE * values[0]).all():
+            return values[leading], basis[:, leading]
 
 
 def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

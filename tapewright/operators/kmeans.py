@@ -1,17 +1,19 @@
 """K-means clustering that gives the same split on every run and every partitioning."""
 
-import logging
-from collections.abc import Iterator
+import math
+from itertools import count, islice
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.operators.latest import top_rows
 from tapewright.scratch import materialise
 
-logger = logging.getLogger(__name__)
+_POINTS_PER_TASK = 200_000
 
 
 class Clustering(NamedTuple):
@@ -22,153 +24,51 @@ class Clustering(NamedTuple):
 
 
 def fit_kmeans(
-    rows: DataFrame,
-    vector: str,
-    clusters: int,
-    seed_points: int = 2_000,
-    tolerance: float = 0.002,
-    max_passes: int = 100,
+    rows: DataFrame, vector: str, clusters: int, starts: int = 3, tolerance: float = 0.002
 ) -> Clustering:
     """Cluster all rows by the array column `vector`; clusters are numbered from the largest.
 
-    Lloyd's method passes over all rows until at most `tolerance` of them are nearer to another
-    cluster's mean than to their own. It only finds the optimum next to its start, so the start is
-    the best of many tries on `seed_points` weighted points. MLlib's KMeans tries one start, which
-    depends on how the rows are partitioned.
+    MLlib seeds from all distinct points and iterates until no centre moves by more than `tolerance`
+    of their spread. It only finds the optimum next to its start, so the best of `starts` runs that
+    leave no cluster empty is taken. With too few distinct points, each is a cluster.
     """
     rows = materialise(rows)
-    points = rows.select(F.col(vector).alias("point"))
-    borders = _starting_centres(points, clusters, seed_points)
-    sizes, means, _ = _lloyd_pass(points, borders, borders)
-    for _ in range(max_passes):
-        next_sizes, next_means, moved = _lloyd_pass(points, means, borders)
-        if moved <= tolerance * sizes.sum() or not next_sizes.all():
-            break
-        borders, sizes, means = means, next_sizes, next_means
+    points = materialise(rows.groupBy(vector).agg(F.count("*").alias("_weight")))
+    distinct = points.count()
+    if min(distinct, clusters) < 2:
+        labelled = rows.withColumn("_label", F.lit(0))
     else:
-        logger.warning("K-means had not settled after %d passes", max_passes)
-
-    largest_first = np.argsort(-sizes, kind="stable")
-    numbers = np.argsort(largest_first).astype(np.int32)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = _matrix(batch[vector])
-            own = _nearest(matrix, borders)
-            distances = ((matrix - means[own]) ** 2).sum(axis=1)
-            yield batch.append_column("cluster", pa.array(numbers[own])).append_column(
-                "squared_distance", pa.array(distances)
-            )
-
-    schema = f"{rows.schema.toDDL()}, cluster int, squared_distance double"
-    summary = pa.table(
-        {
-            "cluster": pa.array(numbers),
-            "size": pa.array(sizes, pa.int64()),
-            "mean": pa.array(means.tolist(), pa.list_(pa.float64())),
-        }
+        model = _best_model(points, vector, distinct, min(clusters, distinct), starts, tolerance)
+        labelled = model.transform(rows.withColumn("_point", array_to_vector(F.col(vector))))
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col(vector))))
+    groups = labelled.groupBy("_label").agg((-F.count("*")).alias("_order"), mean.alias("mean"))
+    ranked = materialise(top_rows(groups, ["_order", "_label"], clusters, "_rank"))
+    means = ranked.selectExpr("_label", "_rank - 1 AS cluster", "-_order AS size", "mean")
+    squares = F.zip_with(vector, means["mean"], lambda own, centre: (own - centre) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    members = labelled.join(F.broadcast(means), "_label").select(
+        *(rows[name] for name in rows.columns), "cluster", distance.alias("squared_distance")
     )
-    return Clustering(rows.mapInArrow(label, schema), rows.sparkSession.createDataFrame(summary))
-
-
-def _lloyd_pass(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sizes and means of the clusters around `centres`, and the points that changed cluster."""
-    sizes, means = np.zeros(len(centres), dtype=np.int64), centres.copy()
-    if not len(centres):
-        return sizes, means, 0
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = _matrix(batch["point"])
-            own = _nearest(matrix, centres)
-            members = own == np.arange(len(centres))[:, None]
-            yield pa.record_batch(
-                {
-                    "cluster": np.arange(len(centres)),
-                    "size": members.sum(axis=1),
-                    "moved": (members & (own != _nearest(matrix, previous))).sum(axis=1),
-                    "total": list(members @ matrix),
-                }
-            )
-
-    mean = ", ".join(f"sum(total[{axis}]) / sum(size)" for axis in range(centres.shape[1]))
-    found = (
-        points.mapInArrow(partial_sums, "cluster long, size long, moved long, total array<double>")
-        .where("size > 0")
-        .groupBy("cluster")
-        .agg(F.sum("size"), F.sum("moved"), F.expr(f"array({mean})"))
-        .collect()
+    return Clustering(members, means.drop("_label"))
+
+
+def _best_model(
+    points: DataFrame, vector: str, distinct: int, clusters: int, starts: int, tolerance: float
+) -> KMeansModel:
+    """MLlib draws by partition and position, so both are made to follow from the points alone."""
+    laid_out = points.repartition(math.ceil(distinct / _POINTS_PER_TASK), vector)
+    point = array_to_vector(F.col(vector)).alias("_point")
+    points = materialise(laid_out.sortWithinPartitions(vector).select(point, "_weight"))
+    variances = points.select(Summarizer.variance(F.col("_point"))).first()[0]
+    method = KMeans(
+        featuresCol="_point",
+        weightCol="_weight",
+        predictionCol="_label",
+        k=clusters,
+        tol=tolerance * math.sqrt(sum(variances)),
+        maxIter=2**31 - 1,
     )
-    for cluster, size, _, centre in found:
-        sizes[cluster], means[cluster] = size, centre
-    return sizes, means, sum(row[2] for row in found)
-
-
-def _starting_centres(points: DataFrame, clusters: int, seed_points: int) -> np.ndarray:
-    """The best centres for a small weighted summary of the points.
-
-    Points far from the overall mean are favoured and weighted down to match, so that a few remote
-    ones are not overlooked (Bachem, Lucic and Krause, 'Scalable k-Means Clustering via Lightweight
-    Coresets', 2018). Hashes stand in for random draws.
-    """
-    # Single precision hides the order in which the tasks' sums were added.
-    axes = sorted(
-        points.selectExpr("posexplode(point) AS (axis, value)")
-        .groupBy("axis")
-        .agg(F.expr("float(avg(value))"), F.expr("float(var_pop(value))"))
-        .collect()
-    )
-    if not axes:
-        return np.empty((0, 0))
-    distance = " + ".join(f"pow(point[{axis}] - ({mean!r}D), 2)" for axis, mean, _ in axes)
-    spread = sum(variance for _, _, variance in axes) or 1.0
-    uniform = "(pmod(xxhash64(point), 1L << 52) + 1) / (1L << 52)"
-    drawn = (
-        points.groupBy("point")
-        .count()
-        .withColumn("mass", F.expr(f"count * (1 + ({distance}) / {spread!r}D)"))
-        .withColumn("priority", F.expr(f"mass / ({uniform})"))
-        .orderBy(F.desc("priority"), "point")
-        .limit(seed_points + 1)
-        .collect()
-    )
-    threshold = drawn.pop().priority if len(drawn) > seed_points else 0.0
-    matrix = np.array([row.point for row in drawn])
-    weights = np.array([row["count"] * max(1.0, threshold / row.mass) for row in drawn])
-    if len(matrix) <= clusters:
-        return matrix
-    tries = (_try_start(matrix, weights, clusters, seed) for seed in range(24))
-    return min(tries, key=lambda result: result[0])[1]
-
-
-def _try_start(
-    matrix: np.ndarray, weights: np.ndarray, clusters: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on the weighted summary."""
-    generator = np.random.default_rng(seed)
-    centres, odds = matrix[:0], weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, generator.choice(matrix, p=odds / odds.sum())])
-        odds = weights * _squared_distances(matrix, centres).min(axis=0)
-    for _ in range(50):
-        members = (_nearest(matrix, centres) == np.arange(clusters)[:, None]) * weights
-        means = members @ matrix / members.sum(axis=1, keepdims=True)
-        if np.array_equal(means, centres) or len(set(_nearest(matrix, means))) < clusters:
-            break
-        centres = means
-    return weights @ _squared_distances(matrix, centres).min(axis=0), centres
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = (matrix - centre for centre in centres)
-    return np.array([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
-
-
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(matrix, centres).argmin(axis=0)
+    models = (method.setSeed(seed).fit(points) for seed in count())
+    complete = (model for model in models if all(model.summary.clusterSizes))
+    return min(islice(complete, starts), key=lambda model: model.summary.trainingCost)

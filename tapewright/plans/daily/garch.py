@@ -20,7 +20,8 @@ _FIGURES = ("alpha", "beta", "log_likelihood", "next_volatility")
 _RETURNS_AT_ONCE = 32_000
 _GRID_POINTS = 21
 _STARTS = 4
-_CLIMBS = 14
+# A climb ends where the log likelihood differs by less than this all around.
+_FLAT = 0.01
 _NEIGHBOURS = np.array([(across, up) for across in (0, -1, 1) for up in (0, -1, 1)])
 
 
@@ -46,7 +47,7 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 
 
 def _maximise(squares: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
-    """Search a grid, then climb from each symbol's best few peaks with ever shorter steps.
+    """Search a grid, then climb from each symbol's best few peaks until they stop rising.
 
     Splits and suspensions give the likelihood several peaks, so one climb would not do.
     """
@@ -56,13 +57,15 @@ def _maximise(squares: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
     heights, _ = _likelihood(squares, present, *_parameters(grid[None]))
     points = grid[_highest_peaks(heights)]
 
-    step = axis[1] / 2
-    for _ in range(_CLIMBS):
-        trials = (points[:, :, None] + step * _NEIGHBOURS).clip(0, 1)
-        heights, _ = _likelihood(squares, present, *_parameters(trials.reshape(len(points), -1, 2)))
-        uphill = heights.reshape(trials.shape[:3]).argmax(axis=2)
-        points = trials[symbols, np.arange(_STARTS), uphill]
-        step *= 0.75
+    steps = np.full(points.shape[:2], axis[1] / 2)
+    while len(active := np.flatnonzero(steps.any(axis=1))):
+        trials = (points[active, :, None] + steps[active, :, None, None] * _NEIGHBOURS).clip(0, 1)
+        tried = _parameters(trials.reshape(len(active), -1, 2))
+        heights = _likelihood(squares[active], present[active], *tried)[0].reshape(trials.shape[:3])
+        rises = heights.max(axis=2) - heights[..., 0] > _FLAT / 10
+        uphill = heights.argmax(axis=2) * rises
+        points[active] = trials[symbols[: len(active)], np.arange(_STARTS), uphill]
+        steps[active] *= np.where(rises, 1, 0.5 * (np.ptp(heights, axis=2) > _FLAT))
 
     alpha, beta = _parameters(points)
     heights, next_variance = _likelihood(squares, present, alpha, beta)

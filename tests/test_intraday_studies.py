@@ -152,7 +152,7 @@ def test_clusters_find_a_few_remote_points_on_any_partitioning(spark):
     points = np.random.default_rng(2).standard_normal((400, 3))
     points[:3] += 200
     rows = table(spark, "id int, point array<double>", enumerate(points.tolist()))
-    fits = (fit_kmeans(rows.repartition(tasks), "point", 3, seed_points=60) for tasks in (1, 5))
+    fits = (fit_kmeans(rows.repartition(tasks), "point", 3) for tasks in (1, 5))
     first, second = (tuples(fit.members.drop("point")) for fit in fits)
     _, own, reported = zip(*first)
     assert [row[:2] for row in first] == [row[:2] for row in second]
