@@ -28,27 +28,34 @@ def salted_join(
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out to many tasks.
+    """An inner or left join that deals the rows of each hot key out to many tasks."""
+    return Salted(rows, keys, hot_key_rows).join(lookup, how)
+
+
+class Salted:
+    """Rows whose hot keys have been found, to be joined with one lookup or several.
 
     Every key with more than `hot_key_rows` is cut into pieces of about that size, and its lookup
-    rows are copied once per piece. `rows` must be stored: they are read twice, and a task that is
-    run again has to deal them in the same order.
+    rows are copied once per piece. `rows` must be stored: they are read more than once, and a task
+    that is run again has to deal them in the same order.
     """
-    key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("_key")).agg(
-        F.ceil(F.count("*") / hot_key_rows).alias("_pieces")
-    )
-    hot = materialise(counts.where("_pieces > 1"))
-    if hot.isEmpty():
-        return rows.join(lookup, list(keys), how)
-    hot = broadcast_if_small(hot)
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    numbered = rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
-    dealt = salted(numbered, F.pmod("_salt", pieces))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS):
+        self._rows, self._keys = rows, list(keys)
+        pieces = F.ceil(F.count("*") / hot_key_rows).alias("_pieces")
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(pieces)
+        hot = materialise(counts.where("_pieces > 1"))
+        self._hot = None if hot.isEmpty() else broadcast_if_small(hot)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if self._hot is None:
+            return self._rows.join(lookup, self._keys, how)
+        pieces = F.coalesce("_pieces", F.lit(1))
+        numbered = self._rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+        dealt = self._with_salt(numbered, F.pmod("_salt", pieces))
+        copied = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*self._keys)).join(self._hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_pieces")
