@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.cli.arguments import Argument, Commands, argument
+from tapewright.sources.database import Database
 from tapewright.sources.tables import read_as, stream_as
 from tapewright.sources.topics import KafkaTopic
 from tapewright.sources.trade_files import stream_trade_files
@@ -16,6 +17,10 @@ commands = Commands()
 _SYMBOLS = argument("--symbols", "the subscribed symbols", nargs="+", required=True)
 _ENDPOINT = argument("--endpoint", "the feed of those symbols", default="crypto")
 _KAFKA = argument("--kafka", "bootstrap servers; the source is then the topic's name")
+_LOOKUP = (
+    argument("lookup", "Parquet file or folder of the message types"),
+    argument("--from-database", "the lookup is a table of the database", action="store_true"),
+)
 
 
 def _stream_of(table: str) -> tuple[Argument, ...]:
@@ -76,14 +81,22 @@ def track_sessions(spark: SparkSession, options: Namespace) -> None:
     run(query, seconds=options.seconds)
 
 
-@commands.taking(*_stream_of("order_messages"), argument("lookup", "the message types"), _KAFKA)
+@commands.taking(*_stream_of("order_messages"), *_LOOKUP, _KAFKA)
 def ingest_orders(spark: SparkSession, options: Namespace) -> None:
     """Add each order event once, with its effect on the book, to a table."""
-    lookup = read_as(spark, options.lookup, "message_types")
+    lookup = _lookup(spark, options)
     query = orders.ingest_events(_records(spark, options), lookup, options.folder, options.every)
     run(query, seconds=options.seconds)
 
 
+@commands.taking(*_stream_of("order_messages"), *_LOOKUP, _KAFKA)
+def track_orders(spark: SparkSession, options: Namespace) -> None:
+    """Follow every order from its placement through fills and cancellations."""
+    records, lookup = _records(spark, options), _lookup(spark, options)
+    queries = orders.keep_lifecycles(records, lookup, options.folder, options.every)
+    run(*queries, seconds=options.seconds)
+
+
 @commands.taking(*_stream_of("order_messages"), _KAFKA)
 def track_order_imbalance(spark: SparkSession, options: Namespace) -> None:
     """Keep buying against selling pressure per stock and five-minute period."""
@@ -112,6 +125,12 @@ def _prices(spark: SparkSession, options: Namespace) -> DataFrame:
     return prices.subscribed_prices(_frames(spark, options), options.symbols, options.endpoint)
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.from_database:
+        return Database.of_session(spark).read(spark, options.lookup)
+    return read_as(spark, options.lookup, "message_types")
+
+
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
         return KafkaTopic(options.kafka, options.source).stream(spark)

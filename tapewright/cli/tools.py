@@ -9,6 +9,7 @@ from tapewright.cli.arguments import OUTPUT, WAREHOUSE, Commands, argument, open
 from tapewright.sources import synthetic
 from tapewright.sources.database import Database
 from tapewright.sources.datasets import file_inventory, write_dataset
+from tapewright.streaming.watch import newest_rows, open_table
 from tapewright.views import register_views
 
 commands = Commands()
@@ -68,6 +69,24 @@ def show_tables(spark: SparkSession, options: Namespace) -> None:
         table.show(options.rows, truncate=False)
 
 
+@commands.taking(
+    argument("dataset", "a table in a stream's folder, such as FOLDER/price_samples"),
+    argument("--newest-by", "time column; show only the latest rows of each key"),
+    argument("--per", "the columns of that key (default: none)", nargs="+", default=()),
+    argument("--count", "latest rows of each key", type=int, default=5),
+    *_RESULT,
+)
+def show_live_table(spark: SparkSession, options: Namespace) -> None:
+    """Show the size and the rows of a table that a stream keeps, running or stopped."""
+    table = open_table(spark, options.dataset)
+    print(f"{options.dataset}: {table.count() if table else 0} rows")
+    if table and options.newest_by:
+        newest = newest_rows(table, options.per, options.newest_by, options.count)
+        _deliver(newest.orderBy(*options.per, "recency"), options)
+    elif table:
+        _deliver(table, options)
+
+
 @commands.taking(argument("dataset", "Parquet file or folder"), _ROWS)
 def show_files(spark: SparkSession, options: Namespace) -> None:
     """Show the sizes and row counts of the files of a data set."""

@@ -10,27 +10,26 @@ slice before it closes.
 """
 
 import math
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
-from itertools import batched
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import from_instant, to_instant
-from tapewright.operators.ranking import SLICE, ordered_slices
-from tapewright.operators.running import slice_rows
-from tapewright.scratch import materialise
+from tapewright.operators.ranking import SLICE
+from tapewright.scratch import materialise, passing_folder
 
 # Prices are compared as decimals of this many places, so that binary noise halts nothing.
 _DECIMALS = 8
 _TICK = Decimal(10) ** -_DECIMALS
-_ROWS_PER_BATCH = 10_000
+_ORDER = ("symbol", "is_trade", "since", "msg_id")
 _PHASE_SCHEMA = """
     symbol string, since bigint, msg_id bigint, price double, level double,
     reference_price double, blocked_trades bigint"""
@@ -80,9 +79,9 @@ def follow_phases(trades: DataFrame, present: DataFrame, rule: BreakerRule) -> D
 
     A phase is (symbol, since, msg_id, price, reference_price, blocked_trades), of the trade that
     began it. In a halt `reference_price` is the reference that was broken; while the stock is
-    trading it is null, and `price` is the reference.
+    trading it is null, and `price` is the reference. `trades` should be stored.
     """
-    trades = materialise(trades.selectExpr("symbol", "received_at AS since", "msg_id", "price"))
+    trades = trades.selectExpr("symbol", "received_at AS since", "msg_id", "price")
     rows = (
         present.join(trades.select("symbol").distinct(), "symbol", "left_semi")
         .unionByName(trades, allowMissingColumns=True)
@@ -94,16 +93,20 @@ def follow_phases(trades: DataFrame, present: DataFrame, rule: BreakerRule) -> D
             }
         )
         .fillna(0, ["reference_price", "blocked_trades"])
+        .select("is_trade", *_Phase._fields)
     )
-    slices = ordered_slices(rows, ["symbol", "is_trade", "since", "msg_id"])
-    phases = _walk_slices(slices, _opening_phases(slices, rule), rule)
-    # A phase that spans several slices comes from each, with the trades that it has blocked so far.
-    return (
-        phases.groupBy("symbol", "since", "msg_id", "price", "reference_price")
-        .agg(F.expr("max(blocked_trades) AS blocked_trades"))
-        .withColumn("since", from_instant(F.timestamp_micros("since")))
-        .withColumn("reference_price", F.expr("nullif(reference_price, 0)"))
-    )
+    with passing_folder(trades.sparkSession, "halts") as folder:
+        arranged = rows.repartitionByRange(*_ORDER).withColumn(SLICE, F.spark_partition_id())
+        arranged.write.parquet(f"{folder}/slices", partitionBy=SLICE)
+        slices = trades.sparkSession.read.schema(arranged.schema).parquet(f"{folder}/slices")
+        # A phase that spans several slices comes from each, with the trades blocked so far.
+        return materialise(
+            _walk_slices(slices, _opening_phases(slices, rule), rule)
+            .groupBy("symbol", "since", "msg_id", "price", "reference_price")
+            .agg(F.expr("max(blocked_trades) AS blocked_trades"))
+            .withColumn("since", from_instant(F.timestamp_micros("since")))
+            .withColumn("reference_price", F.expr("nullif(reference_price, 0)"))
+        )
 
 
 def halts_among(phases: DataFrame) -> DataFrame:
@@ -122,8 +125,8 @@ def halts_among(phases: DataFrame) -> DataFrame:
 def _opening_phases(slices: DataFrame, rule: BreakerRule) -> dict[int, _Phase | None]:
     """The phase in which each slice opens; None if it opens with a new stock.
 
-    One pass settles all borders but those inside a stock that spans several slices. That stock
-    takes one more pass, over a single slice, for each of its slices in which its phase changes.
+    A slice whose price range and last arrival cannot end its opening phase is passed over unread.
+    Every other is walked once, as soon as its opening is known, and a pass reads only those slices.
     """
     # One row per partition of the sort, however many rows were sorted.
     outlines = sorted(
@@ -143,7 +146,7 @@ def _opening_phases(slices: DataFrame, rule: BreakerRule) -> dict[int, _Phase |
         openings, due = _chain(outlines, closings, rule)
         if len(openings) == len(outlines):
             return openings
-        walked = _walk_slices(slices.where(F.col(SLICE).isin(due)), openings, rule, keep=1)
+        walked = _walk_slices(slices.where(F.col(SLICE).isin(due)), openings, rule, only_last=True)
         closings |= {number: _Phase(*phase) for *phase, number in walked.collect()}
 
 
@@ -179,32 +182,50 @@ def _walk_slices(
     slices: DataFrame,
     openings: Mapping[int, _Phase | None],
     rule: BreakerRule,
-    keep: int | None = None,
+    only_last: bool = False,
 ) -> DataFrame:
-    """The phases of each slice, or only its last `keep` ones."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, trades in slice_rows(batches, _Phase._fields):
-            phases = deque(_phases(openings.get(number), trades, rule), keep)
-            for part in batched(phases, _ROWS_PER_BATCH):
-                columns = [*map(pa.array, zip(*part)), pa.repeat(number, len(part))]
-                yield pa.record_batch(columns, names=[*_Phase._fields, SLICE])
-
-    return slices.mapInArrow(walk, f"{_PHASE_SCHEMA}, {SLICE} bigint")
-
-
-def _phases(phase: _Phase | None, trades: Iterable[tuple], rule: BreakerRule) -> Iterator[_Phase]:
-    """Walk sorted trades, each of which has the layout of the phase that it could begin."""
-    trades = iter(trades)
-    phase = phase or _Phase(*next(trades))
-    (floor, ceiling, deadline), passed = phase.limits(rule), 0
-    for trade in map(_Phase._make, trades):
-        same_stock = trade.symbol == phase.symbol
-        if same_stock and floor < trade.level < ceiling and trade.since < deadline:
-            passed += 1
-            continue
-        yield phase.after(passed)
-        starts_halt = same_stock and not phase.halted
-        phase = trade._replace(reference_price=phase.price) if starts_halt else trade
-        (floor, ceiling, deadline), passed = phase.limits(rule), 0
-    yield phase.after(passed)
+    """The phases of each slice, or only the one in which it closes."""
+
+    def walk(trades: pa.Table) -> pa.Table:
+        number = trades[SLICE][0].as_py()
+        trades = trades.sort_by([(name, "ascending") for name in _ORDER])
+        phases = [*_phases(openings.get(number), trades, rule)][-1 if only_last else 0 :]
+        columns = [*map(pa.array, zip(*phases)), pa.repeat(number, len(phases))]
+        return pa.table(columns, names=[*_Phase._fields, SLICE])
+
+    return slices.groupBy(SLICE).applyInArrow(walk, f"{_PHASE_SCHEMA}, {SLICE} bigint")
+
+
+def _phases(phase: _Phase | None, trades: pa.Table, rule: BreakerRule) -> Iterator[_Phase]:
+    """Leap from phase to phase. Each sorted trade has the layout of the phase it could begin."""
+    columns = [trades[name].combine_chunks() for name in _Phase._fields]
+    times, levels = trades["since"].to_numpy(), trades["level"].to_numpy()
+    stocks = columns[0].dictionary_encode().indices.to_numpy()
+
+    def begun_by(place: int) -> _Phase:
+        return _Phase(*(column[place].as_py() for column in columns))
+
+    for place, stop in pairwise([0, *(np.flatnonzero(np.diff(stocks)) + 1).tolist(), len(stocks)]):
+        if phase is None or phase.symbol != columns[0][place].as_py():
+            phase, place = begun_by(place), place + 1
+        while True:
+            passed = _trades_within(phase.limits(rule), times[place:stop], levels[place:stop])
+            yield phase.after(passed)
+            if place + passed == stop:
+                break
+            broken = 0.0 if phase.halted else phase.price
+            phase = begun_by(place + passed)._replace(reference_price=broken)
+            place += passed + 1
+
+
+def _trades_within(limits: tuple[float, ...], times: np.ndarray, levels: np.ndarray) -> int:
+    """How many trades come before one reaches a limit. The search widens, so it stays linear."""
+    floor, ceiling, deadline = limits
+    start = 0
+    while start < len(times):
+        part = slice(start, 2 * start + 256)
+        ends = (levels[part] <= floor) | (levels[part] >= ceiling) | (times[part] >= deadline)
+        if ends.any():
+            return start + int(ends.argmax())
+        start = part.stop
+    return len(times)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `run_folder` that is removed on leaving, for steps that a stream repeats without end."""
+    folder = run_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove_temporary_folder(folder)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for plans that read them several times."""
     context = rows.sparkSession.sparkContext

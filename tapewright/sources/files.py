@@ -58,3 +58,8 @@ class FileSystem:
             raise FileExistsError(path)
         self.make_folder(path)
         self._hadoop.deleteOnExit(self._path(path))
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder early, if `make_temporary_folder` made it; any other path is left."""
+        if self._hadoop.cancelDeleteOnExit(self._path(path)):
+            self._hadoop.delete(self._path(path), True)

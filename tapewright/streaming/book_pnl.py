@@ -12,7 +12,8 @@ def book_pnl_table(folder: str) -> LiveTable:
     schema = """
         portfolio_id bigint, business_date date, row_count bigint, total_pnl decimal(38,2),
         worst_pnl decimal(38,2)"""
-    return LiveTable(folder, "book_pnl", ["portfolio_id", "business_date"], schema)
+    months = "coalesce(string(trunc(business_date, 'month')), 'undated')"
+    return LiveTable(folder, "book_pnl", ["portfolio_id", "business_date"], schema, months)
 
 
 def keep_book_pnl(trade_rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

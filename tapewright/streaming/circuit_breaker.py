@@ -1,45 +1,75 @@
 """Halting stocks as their trades arrive.
 
 A stateful function would get all trades of a busy stock in one task, so each stock's phase is kept
-in a table instead, and every batch is walked in slices. Batches must come in order of arrival.
+in a table instead, and every batch is walked in slices. Files may land in any order: all trades are
+logged, and a stock is replayed from that log when a batch reaches back behind its last trade.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewright.operators.joins import broadcast_if_small
 from tapewright.operators.latest import latest_per_key
 from tapewright.plans.feeds.frames import stock_trades
 from tapewright.plans.feeds.halts import BreakerRule, follow_phases, halts_among
 from tapewright.scratch import materialise
-from tapewright.streaming.live_table import LiveTable
+from tapewright.streaming.live_table import LiveTable, by_key, by_period, merge_together
+
+_ARRIVAL = "struct(received_at, msg_id)"
 
 
 def phase_table(folder: str) -> LiveTable:
-    """Each stock's present phase: its reference price, or the halt that it is in."""
+    """Each stock's present phase, its reference price or its halt, and its `last_trade`."""
     schema = """
         symbol string, since timestamp_ntz, msg_id bigint, price double, reference_price double,
-        blocked_trades bigint"""
-    return LiveTable(folder, "phases", ["symbol"], schema)
+        blocked_trades bigint, last_trade struct<received_at: timestamp_ntz, msg_id: bigint>"""
+    return LiveTable(folder, "phases", ["symbol"], schema, by_key(["symbol"]))
 
 
 def halt_table(folder: str) -> LiveTable:
-    """The alerts: a halt is written in the batch that starts it, and revised while it lasts."""
+    """The alerts: a halt is written in the batch that starts it, and revised while it lasts.
+
+    One that a late file shows never to have happened is withdrawn.
+    """
     schema = """
         msg_id bigint, symbol string, halted_at timestamp_ntz, price double,
         reference_price double, direction string, blocked_trades bigint"""
-    return LiveTable(folder, "halts", ["msg_id"], schema)
+    days = by_period("halted_at", 24 * 60)
+    return LiveTable(folder, "halts", ["msg_id"], schema, days, withdrawn="blocked_trades < 0")
 
 
 def keep_halts(
     messages: DataFrame, folder: str, rule: BreakerRule = BreakerRule(), every: str | None = None
 ) -> StreamingQuery:
     """Keep `halt_table` and `phase_table` current."""
-    halts, phases = halt_table(folder), phase_table(folder)
+    halts, phases, log = halt_table(folder), phase_table(folder), f"{folder}/trade_log"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        passed = materialise(follow_phases(batch, phases.read(batch.sparkSession, batch_id), rule))
-        halts.merge(halts_among(passed), batch_id)
-        phases.merge(latest_per_key(passed, ["symbol"], ["since", "msg_id"]), batch_id)
+        spark, logged = batch.sparkSession, f"{log}/batch_{batch_id}"
+        batch.write.parquet(logged, "overwrite")
+        trades, present = spark.read.schema(batch.schema).parquet(logged), phases.read(spark)
+        outdated = halts.read(spark).limit(0)
+
+        firsts = trades.groupBy("symbol").agg(F.expr(f"min({_ARRIVAL}) AS first_trade"))
+        reached_back = present.join(firsts, "symbol").where("first_trade < last_trade")
+        if not reached_back.isEmpty():
+            replayed = broadcast_if_small(materialise(reached_back.select("symbol")))
+            history = spark.read.schema(batch.schema).parquet(log, recursiveFileLookup=True)
+            trades = trades.join(replayed, "symbol", "left_anti").unionByName(
+                history.join(replayed, "symbol", "left_semi")
+            )
+            present = present.join(replayed, "symbol", "left_anti")
+            outdated = halts.read(spark).join(replayed, "symbol", "left_semi")
+
+        passed = follow_phases(trades, present, rule)
+        lasts = trades.groupBy("symbol").agg(F.expr(f"max({_ARRIVAL}) AS last_trade"))
+        withdrawn = outdated.withColumn("blocked_trades", F.lit(-1))
+        changes = {
+            halts: halts_among(passed).unionByName(withdrawn),
+            phases: latest_per_key(passed, ["symbol"], ["since", "msg_id"]).join(lasts, "symbol"),
+        }
+        merge_together(changes, batch_id)
 
     trades = stock_trades(messages).select("symbol", "received_at", "msg_id", "price")
     return halts.follow(trades, every, write_batch)

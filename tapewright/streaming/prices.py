@@ -11,9 +11,10 @@ from tapewright.functions.payloads import Field, Kind
 from tapewright.functions.times import from_epoch_millis, from_instant, second_text, to_instant
 from tapewright.operators.latest import latest_per_key
 from tapewright.plans.feeds.frames import EVENT_TIME, SYMBOL, decode_frames
-from tapewright.streaming.live_table import LiveTable
+from tapewright.streaming.live_table import LiveTable, by_key, by_period
+
+ARRIVAL = ("received_at", "msg_id")
 
-_ARRIVAL = ("received_at", "msg_id")
 _PRICE_SCHEMA = "symbol string, price double, timestamp_ms bigint, datetime string"
 
 
@@ -33,38 +34,31 @@ def subscribed_prices(
     return (
         decode_frames(messages.where(F.col("endpoint") == endpoint), fields)
         .where(wanted & F.isnotnull("price") & F.isnotnull("timestamp_ms"))
-        .select("symbol", "price", "timestamp_ms", *_ARRIVAL)
+        .select("symbol", "price", "timestamp_ms", *ARRIVAL)
     )
 
 
 def last_prices(prices: DataFrame) -> DataFrame:
     """Each symbol's price that arrived last, even if an earlier frame had a later event time."""
-    return _presented(latest_per_key(prices, ["symbol"], _ARRIVAL))
+    return latest_per_key(prices, ["symbol"], ARRIVAL).select(*_presented())
 
 
-def price_samples(
-    prices: DataFrame, interval: str = "1 second", max_disorder: str = "1 hour"
-) -> DataFrame:
-    """Each symbol's last price in every `interval` of arrival in which it had one.
-
-    Frames land in order of arrival, give or take `max_disorder`; a stream forgets older intervals.
-    """
-    windowed = (
-        prices.withColumn("arrived", to_instant(F.col("received_at")))
-        .withWatermark("arrived", max_disorder)
-        .select(F.window("arrived", interval), *prices.columns)
-    )
-    latest = latest_per_key(windowed, ["window", "symbol"], _ARRIVAL)
-    return _presented(latest, from_instant(F.col("window.start")).alias("sample_start"))
+def in_intervals(prices: DataFrame, interval: str = "1 second") -> DataFrame:
+    """Each price as a candidate for the sample of the `interval` in which it arrived."""
+    windowed = prices.select(F.window(to_instant(F.col("received_at")), interval), "*")
+    start = from_instant(F.col("window.start")).alias("sample_start")
+    return windowed.select(start, *_presented(), *ARRIVAL)
 
 
 def last_price_table(folder: str) -> LiveTable:
-    return LiveTable(folder, "last_prices", ["symbol"], _PRICE_SCHEMA)
+    return LiveTable(folder, "last_prices", ["symbol"], _PRICE_SCHEMA, by_key(["symbol"]))
 
 
 def sample_table(folder: str) -> LiveTable:
-    schema = f"sample_start timestamp_ntz, {_PRICE_SCHEMA}"
-    return LiveTable(folder, "price_samples", ["symbol", "sample_start"], schema)
+    """A sample keeps its frame's `ARRIVAL`, so the last one wins in whatever order files land."""
+    schema = f"sample_start timestamp_ntz, {_PRICE_SCHEMA}, received_at timestamp_ntz, msg_id bigint"
+    keys, periods = ["symbol", "sample_start"], by_period("sample_start", 30)
+    return LiveTable(folder, "price_samples", keys, schema, periods, order=ARRIVAL)
 
 
 def keep_last_prices(prices: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -73,14 +67,13 @@ def keep_last_prices(prices: DataFrame, folder: str, every: str | None = None) -
 
 
 def keep_price_samples(
-    prices: DataFrame,
-    folder: str,
-    interval: str = "1 second",
-    every: str | None = None,
-    max_disorder: str = "1 hour",
+    prices: DataFrame, folder: str, interval: str = "1 second", every: str | None = None
 ) -> StreamingQuery:
-    """Grow `sample_table` from a stream of `subscribed_prices`; the open interval is in it too."""
-    return sample_table(folder).follow(price_samples(prices, interval, max_disorder), every)
+    """Grow `sample_table` by each symbol's last price in every `interval` in which it had one.
+
+    The open interval is in the table too. The stream has no state but the table itself.
+    """
+    return sample_table(folder).follow(in_intervals(prices, interval), every)
 
 
 def _to_cents(text: Column) -> Column:
@@ -88,6 +81,6 @@ def _to_cents(text: Column) -> Column:
     return F.coalesce(to_decimal(text, "decimal(38,2)").cast("double"), to_double(text))
 
 
-def _presented(latest: DataFrame, *leading: Column) -> DataFrame:
+def _presented() -> list[Column | str]:
     event_time = second_text(from_epoch_millis(F.col("timestamp_ms")))
-    return latest.select(*leading, "symbol", "price", "timestamp_ms", event_time.alias("datetime"))
+    return ["symbol", "price", "timestamp_ms", event_time.alias("datetime")]

@@ -13,7 +13,7 @@ def stream_price_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per second for every coin that is quoted in dollars."""
     folder = run_folder(spark, "stream")
     run(prices.keep_price_samples(_dollar_prices(spark, data_dir), folder))
-    return prices.sample_table(folder).read(spark)
+    return prices.sample_table(folder).read(spark).drop(*prices.ARRIVAL)
 
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Starting and awaiting streaming queries."""
 
-import logging
 import math
 import time
 from collections.abc import Iterator
@@ -11,8 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewright.session import runs_on_one_machine
 
-logger = logging.getLogger(__name__)
-
 _STREAM_SETTINGS = {
     # State that may revise rows of any age outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,32 +47,15 @@ def append_to(
 def run(*queries: StreamingQuery, seconds: float | None = None) -> None:
     """Wait until the queries end, or stop them after `seconds`. A failure stops them all."""
     deadline = math.inf if seconds is None else time.monotonic() + seconds
-    checked, ended = [-1] * len(queries), False
+    ended = False
     try:
         while not ended and time.monotonic() < deadline:
             ended = all([query.awaitTermination(1) for query in queries])
-            checked = list(map(_warn_of_forgotten_periods, queries, checked))
     finally:
         for query in queries:
             query.stop()
 
 
-def _warn_of_forgotten_periods(query: StreamingQuery, checked: int) -> int:
-    """Report rows behind a watermark since the batch `checked`; returns the latest batch."""
-    latest = query.lastProgress
-    if latest is None or latest.batchId == checked:
-        return checked
-    for progress in query.recentProgress:
-        missed = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        if missed and progress.batchId > checked:
-            logger.warning(
-                "Batch %d left out %d rows that landed further out of order than max_disorder",
-                progress.batchId,
-                missed,
-            )
-    return latest.batchId
-
-
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts; those already chosen are respected."""

@@ -10,7 +10,7 @@ from tapewright.functions.numbers import floor_to
 from tapewright.functions.times import to_instant
 from tapewright.operators.latest import latest_per_key
 from tapewright.scratch import materialise
-from tapewright.streaming.live_table import LiveTable
+from tapewright.streaming.live_table import LiveTable, by_key, by_period, merge_together
 
 MAX_SILENCE = timedelta(seconds=120)
 
@@ -67,13 +67,13 @@ def merge_spans(spans: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataF
 
 def session_table(folder: str) -> LiveTable:
     """All sessions. One that has become part of another is withdrawn."""
-    keys = [*_SOURCE, "session_start"]
-    return LiveTable(folder, "sessions", keys, _SCHEMA, withdrawn="message_count = 0")
+    keys, days = [*_SOURCE, "session_start"], by_period("session_start", 24 * 60)
+    return LiveTable(folder, "sessions", keys, _SCHEMA, days, withdrawn="message_count = 0")
 
 
 def last_session_table(folder: str) -> LiveTable:
     """Each symbol's last session; its end tells since when the symbol has been silent."""
-    return LiveTable(folder, "last_sessions", _SOURCE, _SCHEMA)
+    return LiveTable(folder, "last_sessions", _SOURCE, _SCHEMA, by_key(_SOURCE))
 
 
 def keep_sessions(
@@ -90,14 +90,17 @@ def keep_sessions(
         spark = batch.sparkSession
         spans = materialise(activity_spans(batch, max_silence))
         arrivals = spans.groupBy(*_SOURCE).agg(F.min("session_start").alias("earliest"))
-        touched = last.read(spark, batch_id).join(arrivals, _SOURCE)
+        touched = last.read(spark).join(arrivals, _SOURCE)
         reopened = touched.where("earliest >= session_start").drop("earliest")
         reaching_back = touched.where("earliest < session_start")
         if not reaching_back.isEmpty():
-            older = history.read(spark, batch_id).join(reaching_back, _SOURCE, "left_semi")
+            older = history.read(spark).join(reaching_back, _SOURCE, "left_semi")
             reopened = reopened.unionByName(older)
         merged = merge_spans(reopened.unionByName(spans, allowMissingColumns=True), max_silence)
-        history.merge(merged.unionByName(reopened.withColumn("message_count", F.lit(0))), batch_id)
-        last.merge(latest_per_key(merged, _SOURCE, ["session_start"]), batch_id)
+        changes = {
+            history: merged.unionByName(reopened.withColumn("message_count", F.lit(0))),
+            last: latest_per_key(merged, _SOURCE, ["session_start"]),
+        }
+        merge_together(changes, batch_id)
 
     return history.follow(messages.select(*_SOURCE, "received_at"), every, write_batch)

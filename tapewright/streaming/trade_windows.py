@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewright.functions.times import from_epoch_millis, from_instant, to_instant
 from tapewright.plans.feeds.frames import stock_trades
 from tapewright.streaming.copies import without_nearby_copies
-from tapewright.streaming.live_table import LiveTable
+from tapewright.streaming.live_table import LiveTable, by_period
 from tapewright.streaming.running import append_to
 
 LATE_TRADES = "late_trades"
 MAX_LATENESS = timedelta(minutes=10)
-MAX_DISORDER = timedelta(hours=1)
 
 # One absurd frame must not stop a stream: a total that overflows is null, and weights are doubles.
 _VOLUME = "try_sum(volume)"
@@ -22,34 +21,17 @@ _WEIGHT = "sum(double(volume))"
 _VWAP = f"sum(price * volume) / {_WEIGHT}"
 
 
-def minute_bars(
-    messages: DataFrame,
-    max_lateness: timedelta = MAX_LATENESS,
-    max_disorder: timedelta = MAX_DISORDER,
-) -> DataFrame:
+def minute_bars(messages: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> DataFrame:
     """One-minute bars of the trades that arrived in time, with repeated trades counted once.
 
-    Lateness follows from each trade's own two times, so the bars do not depend on how a
-    stream is cut into batches. Frames land in order of arrival, give or take `max_disorder`, and a
-    stream forgets the minutes that no such frame can reach any more.
+    Lateness follows from each trade's own two times and from nothing else. A file may land at any
+    time, so a stream never forgets a minute, and the bars do not depend on how it is cut up.
     """
-    memory = f"{(max_lateness + max_disorder).total_seconds():.0f} seconds"
-    trades = (
+    return (
         _timed(stock_trades(messages))
         .where(~_is_late(max_lateness))
         .select("symbol", "event_time", "price", "volume")
         .transform(without_nearby_copies)
-        .withWatermark("event_time", memory)
-    )
-    # This branch has no rows, but Spark follows the slower of two watermarks. It keeps one frame
-    # that is stamped far in the future from making all honest frames look late.
-    arrival_clock = (
-        messages.select(to_instant(F.col("received_at")).alias("event_time"))
-        .withWatermark("event_time", memory)
-        .where("event_time IS NULL")
-    )
-    return (
-        trades.unionByName(arrival_clock, allowMissingColumns=True)
         .dropDuplicates()
         .groupBy("symbol", F.window("event_time", "1 minute"))
         .agg(
@@ -96,14 +78,16 @@ def minute_bar_table(folder: str) -> LiveTable:
     schema = """
         symbol string, minute_start timestamp_ntz, open double, high double, low double,
         close double, volume bigint, trade_count bigint, vwap double"""
-    return LiveTable(folder, "minute_bars", ["symbol", "minute_start"], schema)
+    hours = by_period("minute_start", 60)
+    return LiveTable(folder, "minute_bars", ["symbol", "minute_start"], schema, hours)
 
 
 def feature_table(folder: str) -> LiveTable:
     schema = """
         symbol string, period_start timestamp_ntz, trade_count bigint, volume bigint, vwap double,
         price_range double, dark_share double, max_trade bigint"""
-    return LiveTable(folder, "features", ["symbol", "period_start"], schema)
+    hours = by_period("period_start", 60)
+    return LiveTable(folder, "features", ["symbol", "period_start"], schema, hours)
 
 
 def keep_minute_bars(
@@ -111,11 +95,10 @@ def keep_minute_bars(
     folder: str,
     every: str | None = None,
     max_lateness: timedelta = MAX_LATENESS,
-    max_disorder: timedelta = MAX_DISORDER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep `minute_bar_table` current, and add late trades to the table `LATE_TRADES`."""
     return (
-        minute_bar_table(folder).follow(minute_bars(messages, max_lateness, max_disorder), every),
+        minute_bar_table(folder).follow(minute_bars(messages, max_lateness), every),
         append_to(late_trades(messages, max_lateness), folder, LATE_TRADES, every),
     )
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tapewright.plans.orders import book, events
 from tapewright.plans.trades import cleaning, pnl
+from tapewright.sources.database import Database
 from tapewright.sources.tables import read_as, stream_as, table_path
 from tapewright.sources.trade_files import stream_trade_files
 from tapewright.sql_specs import load_sql
@@ -18,6 +19,7 @@ from tapewright.streaming import book_pnl, circuit_breaker, orders, prices, sess
 from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable
 from tapewright.streaming.running import run
+from tapewright.streaming.watch import open_table
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.faults import stop_at_call
 from tests.support.rows import NOON_MS, arrow_table, frame, order_message, table, topic_rows, tuples
@@ -47,7 +49,7 @@ class Landing:
 
 def run_with_a_stop(start, merges: int = 2) -> None:
     """Stop a job when it has written a batch but not yet recorded that, then run it again."""
-    stop = stop_at_call(LiveTable, "merge", merges, after=True)
+    stop = stop_at_call(LiveTable, "publish", merges, after=True)
     with stop, pytest.raises(StreamingQueryException):
         run(start())
     run(start())
@@ -59,20 +61,29 @@ def assert_same(stored, expected) -> None:
     assert_same_rows(stored.toArrow(), wanted)
 
 
-def test_a_live_table_merges_its_batches_in_tiers(spark, folder):
+def test_a_live_table_is_plain_parquet_and_rewrites_only_what_a_batch_touches(spark, folder):
     schema = "key int, value int"
-    live, expected, states = LiveTable(folder, "items", ["key"], schema, fan_in=2), {}, []
-    assert tuples(live.read(spark)) == []
-    for batch_id in range(7):
-        changes = {batch_id % 3 or None: batch_id, 10 + batch_id: 0}
-        live.merge(table(spark, schema, changes.items()), batch_id)
-        expected |= changes
-        states.append(dict(expected))
-    live.merge(table(spark, schema, [(None, -1)]), 6)
+    live = LiveTable(folder, "items", ["key"], schema, "coalesce(key, 0) div 10", (), "value < 0")
+    assert tuples(live.read(spark)) == [] and open_table(spark, live.path) is None
+    live.merge(table(spark, schema, [(None, 0), (1, 0), (10, 0), (20, 0)]), 0)
+    untouched = {file for file in live.read(spark).inputFiles() if "part=1/" in file}
+    live.merge(table(spark, schema, [(None, 1), (2, 1), (20, -1)]), 1)
+    live.merge(table(spark, schema, [(None, 99)]), 1)
 
-    assert dict(tuples(live.read(spark))) == expected
-    assert [dict(tuples(live.read(spark, before))) for before in range(1, 8)] == states
-    assert {int(file.split("/")[-3]) for file in live.read(spark).inputFiles()} == {3, 5, 6}
+    expected = [(None, 1), (1, 0), (2, 1), (10, 0)]
+    assert tuples(spark.read.parquet(live.path), "key", "value") == expected
+    assert tuples(open_table(spark, live.path)) == expected
+    assert untouched and untouched < set(live.read(spark).inputFiles())
+
+
+def test_a_partition_that_a_stop_left_empty_is_restored(spark, folder):
+    schema = "key int, value int"
+    live = LiveTable(folder, "items", ["key"], schema, "0")
+    live.merge(table(spark, schema, [(1, 0)]), 0)
+    live.stage(table(spark, schema, [(2, 1)]), 1)
+    table(spark, schema, []).write.parquet(f"{live.path}/part=0", "overwrite")
+    live.merge(table(spark, schema, [(2, 1)]), 1)
+    assert tuples(live.read(spark)) == [(1, 0), (2, 1)]
 
 
 @pytest.fixture
@@ -107,11 +118,17 @@ def test_last_prices_outlive_silence_and_restarts(spark, coin_frames, folder):
     ]
 
 
-def test_frames_that_land_too_far_out_of_order_are_reported(spark, folder, caplog):
+def test_files_that_land_hours_out_of_order_lose_nothing(spark, folder):
     landing = Landing(spark, folder, "feed_messages")
-    landing.add(*([frame(1, "crypto", second, s="A", p=1)] for second in (9_000, 9_001, 0)))
-    run(prices.keep_price_samples(prices.subscribed_prices(landing.stream(), ["A"]), folder))
-    assert "Batch 2 left out 1 rows" in caplog.text
+    for number, second in enumerate((9_000, 9_001, 0)):
+        landing.add([frame(number, "crypto", second, s="A-USD", p=1), trade(9 + number, second, 5)])
+    run(prices.keep_price_samples(prices.subscribed_prices(landing.stream(), ["A-USD"]), folder))
+    run(*trade_windows.keep_minute_bars(landing.stream(), folder))
+    samples = open_table(spark, f"{folder}/price_samples").drop(*prices.ARRIVAL).toArrow()
+    bars = open_table(spark, f"{folder}/minute_bars").toArrow()
+    assert samples.num_rows == sum(bars["trade_count"].to_pylist()) == 3
+    assert_same_rows(samples, run_sql(load_sql("stream_price_samples"), folder))
+    assert_same_rows(bars, run_sql(load_sql("stream_minute_bars"), folder))
 
 
 def test_a_run_length_stops_a_live_query(coin_frames, folder):
@@ -169,6 +186,17 @@ def test_halts_do_not_depend_on_batches_or_on_a_stop_between_the_two_tables(spar
     assert tuples(circuit_breaker.halt_table(folder).read(spark)) == expected_halts(rows)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 2, 0)])
+def test_halts_do_not_depend_on_the_order_in_which_files_land(spark, folder, order):
+    rises = [trade(at, at, price) for at, price in enumerate((100, 106, 107))]
+    swings = [trade(3 + at, at, price, symbol="B") for at, price in enumerate((100, 97, 103))]
+    landing = Landing(spark, folder, "feed_messages")
+    landing.add(*([rises[at], swings[at]] for at in order))
+    run_with_a_stop(lambda: circuit_breaker.keep_halts(landing.stream(), folder), merges=5)
+    found = open_table(spark, f"{folder}/halts").drop("halted_at")
+    assert tuples(found) == [(1, "A", 106, 100, "up", 1)]
+
+
 def test_a_late_frame_joins_the_sessions_around_it(spark, folder):
     landing = Landing(spark, folder, "feed_messages")
     arrivals = [(0, 240), (360.0019, 360.0019), (120,)]
@@ -221,6 +249,19 @@ def test_order_imbalance_revises_old_periods(spark, order_records, folder):
     assert_same(orders.imbalance_table(folder).read(spark), expected)
 
 
+def test_orders_are_followed_with_a_lookup_in_a_database(spark, order_records, folder):
+    database, lookup = Database.embedded("lookups"), table(spark, "message_types", [("X", "cuts")])
+    database.create(spark, "steps", lookup.schema)
+    database.append("steps", lookup)
+    steps = database.read(spark, "steps")
+    run(*orders.keep_lifecycles(order_records.stream(), steps, folder))
+    order_records.add(topic_rows([order_message("A", -9), order_message("X", 9_000)], 500))
+    run(*orders.keep_lifecycles(order_records.stream(), steps, folder))
+    (expected,) = tuples(book.order_lifecycles(events.distinct_events(order_records.table())))
+    assert tuples(orders.lifecycle_table(folder).read(spark)) == [(*expected, "cuts")]
+    assert spark.read.parquet(f"{folder}/{orders.UNDECODABLE}").count() == 4
+
+
 def test_book_pnl_counts_each_file_once(spark, folder):
     landing = Landing(spark, folder, "trade_rows")
     rows = [("T", "1", "1/2/2024", "0.1"), (None,) * 4, ("T", "01", "2-1-2024", "-5")]
@@ -234,7 +275,7 @@ def test_book_pnl_follows_landed_csv_files(spark, tmp_path):
     landed, folder = tmp_path / "landed", str(tmp_path)
     landed.mkdir()
     for name in ("first.csv", "second.csv"):
-        text = 'TradeID,PortfolioId,businessDate,PnL\r\n"T\r\n1",7,1/2/2024,-1.5\r\n'
+        text = 'TradeID,PortfolioId,businessDate,PnL\r\n"T\r\n1",7,1/2/2024,-1.5\r\n\r\n'
         (landed / name).write_bytes(text.encode("utf-8-sig"))
         run(book_pnl.keep_book_pnl(stream_trade_files(spark, str(landed)), folder))
     found = book_pnl.book_pnl_table(folder).read(spark)
