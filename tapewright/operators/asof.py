@@ -5,43 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.operators.joins import salted_join
+from tapewright.operators.ranking import SLICE, ordered_slices
 from tapewright.operators.running import with_running
 
-MAX_CHUNK_ROWS = 100_000
-
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    match: str,
-    chunk_size: int,
-    max_chunk_rows: int = MAX_CHUNK_ROWS,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, match: str
 ) -> DataFrame:
     """Give each left row the latest right row of its key that is not after it, however old.
 
     The result is `left` plus the struct column `match`, null where there is no such row. Right
     rows of equal time are ranked by their other columns, in order; the greatest wins.
 
-    `time` is a whole number, and a key's rows are searched in chunks of `chunk_size` instants, so
-    both sides are shuffled once and a busy key is spread over many tasks. If a chunk has more than
-    `max_chunk_rows`, the search runs on one row per instant, and a salted join brings the left rows
-    back. Both inputs are read more than once, and should be stored.
+    Both sides are sorted together into slices of like size, which may part even the rows of one
+    instant, and each slice hands its last right row on to the next. The sort samples its input, so
+    both sides should be stored.
     """
     instant = [*keys, time]
     details = [name for name in right.columns if name not in instant]
     offers = right.dropna(subset=instant).select(*instant, F.struct(time, *details).alias(match))
     rows = left.withColumn("_is_left", F.lit(True)).unionByName(offers, allowMissingColumns=True)
-    chunk = F.expr(f"{time} div {chunk_size}")
-
-    def with_latest_offer(searched: DataFrame, *order: str) -> DataFrame:
-        return with_running(searched, keys, order, chunk, F.max, {match: F.col(match)})
-
-    largest_chunk = rows.groupBy(*keys, chunk).count().agg(F.max("count")).first()[0] or 0
-    if largest_chunk <= max_chunk_rows:
-        return with_latest_offer(rows, time, "_is_left").where("_is_left").drop("_is_left")
-    instants = rows.groupBy(*instant).agg(F.max(match).alias(match))
-    joined = salted_join(left, with_latest_offer(instants, time), instant, "left")
-    return joined.select(*left.columns, match)
+    slices = ordered_slices(rows, [*instant, "_is_left", F.xxhash64(*rows.columns)])
+    order, latest = [time, "_is_left"], {match: F.col(match)}
+    matched = with_running(slices, keys, order, F.col(SLICE), F.max, latest)
+    return matched.where("_is_left").select(*left.columns, match)

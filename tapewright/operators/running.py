@@ -1,9 +1,8 @@
 """Running figures over a key's history that is too long for one task."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,16 +61,14 @@ def with_bounded_sum(
     """
     slices = ordered_slices(rows, [key, *order])
 
-    def clip(level: int) -> int:
-        return max(-limit, min(limit, level))
-
     def summarise_last_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, steps in slice_rows(batches, [key, step]):
-            for name, own_steps in groupby(steps, itemgetter(0)):
-                total, floor, ceiling = 0, -limit, limit
-                for size in filter(None, map(itemgetter(1), own_steps)):
-                    total, floor, ceiling = total + size, clip(floor + size), clip(ceiling + size)
-            effect = [total, floor, ceiling]
+        name = effect = None
+        for batch in batches:
+            last = _effects(batch[key], batch[step], limit)[:, -1]
+            goes_on = effect is not None and batch[key][-1].as_py() == name
+            name, effect = batch[key][-1].as_py(), _then(effect, last) if goes_on else last
+        if effect is not None:
+            number = batch[SLICE][0].as_py()
             yield pa.record_batch({"number": [number], "name": [name], "effect": [effect]})
 
     summaries = slices.select(SLICE, key, step).mapInArrow(
@@ -89,26 +86,38 @@ def with_bounded_sum(
         for batch in batches:
             if level is None:
                 current, level = openings[batch[SLICE][0].as_py()]
-            levels = []
-            for name, size in batch_rows(batch, [key, step]):
-                if name != current:
-                    current, level = name, 0
-                levels.append(level)
-                level = clip(level + size)
+            level = level if batch[key][0].as_py() == current else 0
+            total, floor, ceiling = _effects(batch[key], batch[step], limit)
+            after = np.clip(level + total, floor, ceiling)
+            levels = np.where(_starts_key(batch[key]), 0, np.append(level, after[:-1]))
+            current, level = batch[key][-1].as_py(), after[-1]
             yield batch.append_column(before, pa.array(levels, pa.int64()))
 
     schema = slices.withColumn(before, F.lit(None).cast("bigint")).schema
     return slices.mapInArrow(replay, schema).drop(SLICE)
 
 
-def slice_rows(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
-) -> Iterator[tuple[int, Iterator[tuple]]]:
-    """Inside a task over `ordered_slices`: the slice's number and its rows, which have no nulls."""
-    for number, parts in groupby(batches, lambda batch: batch[SLICE][0].as_py()):
-        yield number, (row for batch in parts for row in batch_rows(batch, columns))
+def _effects(keys: pa.Array, steps: pa.Array, limit: int) -> np.ndarray:
+    """The (sum, floor, ceiling) of the steps up to each row, by a doubling scan.
+
+    The first step of a new key leads to one level, whatever came before.
+    """
+    sizes, restarts = steps.to_numpy().clip(-2 * limit, 2 * limit), _starts_key(keys)
+    bounds = (np.where(restarts, sizes.clip(-limit, limit), bound) for bound in (-limit, limit))
+    effects, reach = np.stack((sizes, *bounds)).astype(np.int64), 1
+    while reach < len(sizes):
+        effects[:, reach:] = _then(effects[:, :-reach], effects[:, reach:])
+        reach *= 2
+    return effects
+
+
+def _then(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The effect of one stretch of steps followed by another."""
+    moved = first + second[0]
+    moved[1:] = np.clip(moved[1:], second[1], second[2])
+    return moved
 
 
-def batch_rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
-    """Some columns of a batch, which have no nulls, as a tuple per row."""
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
+def _starts_key(keys: pa.Array) -> np.ndarray:
+    """Which rows, the first apart, have another key than the row before."""
+    return np.diff(keys.dictionary_encode().indices.to_numpy(), prepend=0) != 0

@@ -17,7 +17,7 @@ def match_trades_to_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     A trade above the middle of the quote was started by a buyer, and one below it by a seller.
     """
     matched = asof_join(
-        materialise(trades), materialise(quotes), ["symbol"], "timestamp_ms", "quote", 5 * MINUTE_MS
+        materialise(trades), materialise(quotes), ["symbol"], "timestamp_ms", "quote"
     )
     price, bid, ask = F.col("price"), F.col("quote.bid_price"), F.col("quote.ask_price")
     lean = F.coalesce(

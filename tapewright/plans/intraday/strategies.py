@@ -1,26 +1,19 @@
 """Day-trading patterns and their backtests, on the bars of `clean_bars`. Days are independent."""
 
-from collections.abc import Iterator
 from datetime import date, time
 from decimal import Decimal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.functions.numbers import price_ticks
 from tapewright.functions.times import MARKET_OPEN, clock, minute_of_day_text, time_of_day
-from tapewright.operators.running import batch_rows
 from tapewright.plans.intraday.stored import on_grid
 
-_TRIP = {
-    "ticker": "string",
-    "entry_time": "timestamp_ntz",
-    "entry_ticks": "bigint",
-    "exit_time": "timestamp_ntz",
-    "exit_ticks": "bigint",
-    "stopped": "boolean",
-}
+_TRIP = """struct<entry_time: timestamp_ntz, entry_ticks: bigint, exit_time: timestamp_ntz,
+                  exit_ticks: bigint, stopped: boolean>"""
+_POSITION = f"""struct<entry_time: timestamp_ntz, entry_ticks: bigint, peak: bigint,
+                       high_before: bigint, trips: array<{_TRIP}>>"""
 
 
 def opening_range_breakouts(bars: DataFrame, range_end: time = time(10, 0)) -> DataFrame:
@@ -65,40 +58,37 @@ def trailing_stop_trips(bars: DataFrame, stop_ratio: Decimal = Decimal("0.99"))
 
     It buys a close above the previous bar's high, and sells once a close has fallen to
     `stop_ratio` of the best close since, or at the day's last bar. Whether a bar may buy depends on
-    the trips before it, so a task walks through its sorted bars. Every day ends without a position,
-    so the walk needs no more memory than the open trip.
+    the trips before it, so each day's sorted bars are folded; every day ends without a position.
     """
     kept, whole = stop_ratio.as_integer_ratio()
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = None
-        for batch in batches:
-            trips = []
-            for ticker, moment, close, breaks_out, is_last in batch_rows(batch, batch.schema.names):
-                if entry is None:
-                    if breaks_out and not is_last:
-                        entry, peak = (moment, close), close
-                    continue
-                peak = max(peak, close)
-                stopped = close * whole <= peak * kept
-                if stopped or is_last:
-                    trips.append((ticker, *entry, moment, close, stopped))
-                    entry = None
-            if trips:
-                yield pa.record_batch(list(map(pa.array, zip(*trips))), names=list(_TRIP))
-
-    in_day = Window.partitionBy("ticker", "date").orderBy("datetime")
+    def position(*fields: Column | None) -> Column:
+        return F.struct(*map(F.lit, fields)).cast(_POSITION)
+
+    def after_bar(held: Column, bar: Column) -> Column:
+        close, high, trips = bar["close"], bar["high"], held["trips"]
+        entry, is_flat = (held["entry_time"], held["entry_ticks"]), held["entry_time"].isNull()
+        is_last = bar["datetime"] == F.col("last_start")
+        peak = F.greatest(held["peak"], close)
+        stopped = close * whole <= peak * kept
+        trip = F.struct(*entry, bar["datetime"], close, stopped).cast(_TRIP)
+        buys = is_flat & (close > held["high_before"]) & ~is_last
+        return (
+            F.when(buys, position(bar["datetime"], close, close, high, trips))
+            .when(is_flat, position(None, None, None, high, trips))
+            .when(stopped | is_last, position(None, None, None, high, F.array_append(trips, trip)))
+            .otherwise(position(*entry, peak, high, trips))
+        )
+
+    ticks = (price_ticks(F.col(name)).alias(name) for name in ("close", "high"))
+    day_end = F.aggregate("bars", position(None, None, None, None, F.array()), after_bar)
     return (
-        bars.withColumns(
-            {
-                "ticks": price_ticks(F.col("close")),
-                "breaks_out": (F.col("close") > F.lag("high").over(in_day)).eqNullSafe(True),
-                "is_last": F.lead("datetime").over(in_day).isNull(),
-            }
+        bars.groupBy("ticker", "date")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("datetime", *ticks))).alias("bars"),
+            F.max("datetime").alias("last_start"),
         )
-        .sortWithinPartitions("ticker", "date", "datetime")
-        .select("ticker", "datetime", "ticks", "breaks_out", "is_last")
-        .mapInArrow(walk, ", ".join(map(" ".join, _TRIP.items())))
+        .select("ticker", F.inline(day_end["trips"]))
         .selectExpr(
             "ticker",
             "entry_time",

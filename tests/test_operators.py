@@ -67,7 +67,8 @@ def test_running_sums_carry_across_chunks(skewed, include_current):
 
 
 @pytest.mark.parametrize("limit", [5, 60])
-def test_bounded_sums_follow_the_whole_path(skewed, limit):
+def test_bounded_sums_follow_the_whole_path(skewed, configure, limit):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     found = running.with_bounded_sum(skewed, "key", ["number"], "step", limit, "before")
     expected = []
     for rows in by_key(skewed_rows()).values():
@@ -78,8 +79,9 @@ def test_bounded_sums_follow_the_whole_path(skewed, limit):
     assert tuples(found) == expected
 
 
-@pytest.mark.parametrize("max_chunk_rows", [2, 1_000])
-def test_asof_join_finds_the_latest_row_however_old(spark, max_chunk_rows):
+@pytest.mark.parametrize("slices", [1, 40])
+def test_asof_join_finds_the_latest_row_however_old(spark, configure, slices):
+    configure("spark.sql.shuffle.partitions", str(slices))
     left = [(key, number // 3 - 50) for key, number, _ in skewed_rows()] + [("alone", 5)]
     right = [(key, number * 5 % 90 - 20, step) for key, number, step in skewed_rows(40, seed=1)]
     found = asof.asof_join(
@@ -88,8 +90,6 @@ def test_asof_join_finds_the_latest_row_however_old(spark, max_chunk_rows):
         ["key"],
         "time",
         "found",
-        chunk_size=7,
-        max_chunk_rows=max_chunk_rows,
     )
 
     def latest_offer(key: str, time: int) -> tuple:
@@ -148,6 +148,11 @@ def random_pairs(seed: int) -> list[list[int]]:
         pytest.param(random_pairs(2), id="sparse again"),
         pytest.param([*pairwise(range(900)), (899, 300)], id="long chain into an even ring"),
         pytest.param([(0, 1), (1, 2), (2, 0), (5, 6), (6, 7), (7, 5)], id="ring out of reach"),
+        pytest.param([(0, 1), *((1, leaf) for leaf in range(2, 21_000))], id="star on a hot hub"),
+        pytest.param(
+            [(rung, rung + 1) for rung in range(0, 10, 2)] + [(rail, rail + 2) for rail in range(8)],
+            id="ladder",
+        ),
         pytest.param([(1, 2)], id="root without links"),
     ],
 )
