@@ -21,10 +21,11 @@ from tapewright.plans.balances import datasets as balances
 from tapewright.plans.balances.warehouse_load import load_warehouse_table
 from tapewright.plans.compliance import job as compliance_job
 from tapewright.plans.compliance.audit import verify_against_log
-from tapewright.plans.daily.history import merge_fetched
+from tapewright.plans.daily import event_study
+from tapewright.plans.daily.history import clean_bars, daily_returns, merge_fetched
 from tapewright.plans.feeds import frames
 from tapewright.plans.intraday import loading
-from tapewright.plans.intraday.database_load import load_database_table
+from tapewright.plans.intraday.database_load import load_database_table, load_new_days_into_database
 from tapewright.plans.intraday.payloads import series_entries
 from tapewright.plans.orders import events, topic
 from tapewright.plans.responses import bars, quotes
@@ -107,6 +108,20 @@ def append_new_days(spark: SparkSession, options: Namespace) -> None:
     loading.load_new_days(payloads, options.stored, options.refused, run_time(options))
 
 
+@commands.taking(
+    source("series_payloads"),
+    _DATABASE_TABLE,
+    argument("refused", "Parquet folder to replace by the bars that the table refuses"),
+    RUN_TIME,
+)
+def publish_new_days(spark: SparkSession, options: Namespace) -> None:
+    """Append the days that each ticker does not have yet to a database table, all or nothing."""
+    payloads = read_as(spark, options.source, "series_payloads")
+    load_new_days_into_database(
+        payloads, Database.of_session(spark), options.table, options.refused, run_time(options)
+    )
+
+
 @commands.taking(source("series_payloads"), argument("stored", "the stored bars"), OUTPUT, RUN_TIME)
 def merge_intraday_bars(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the stored bars with all fetched bars and revisions merged in."""
@@ -124,6 +139,21 @@ def merge_daily_bars(spark: SparkSession, options: Namespace) -> None:
     store_tallied(merged, options.output, "action", ACTIONS)
 
 
+@commands.taking(
+    source("company_events"),
+    argument("stored", "the daily history"),
+    OUTPUT,
+    argument("--types", "kinds of event to study", nargs="+", default=("earnings", "dividend")),
+    argument("--reach", "trading days either side of an event", type=int, default=5),
+)
+def study_events(spark: SparkSession, options: Namespace) -> None:
+    """Measure the mean abnormal returns around the events of a calendar."""
+    returns = daily_returns(clean_bars(read_as(spark, options.stored, "daily_bars")))
+    calendar = read_as(spark, options.source, "company_events")
+    study = event_study.study_events(returns, calendar, options.types, options.reach)
+    write_dataset(study, options.output)
+
+
 @commands.taking(source("stored_bars"), _DATABASE_TABLE)
 def publish_bars(spark: SparkSession, options: Namespace) -> None:
     """Replace a database table by the stored bars."""

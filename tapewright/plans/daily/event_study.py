@@ -1,15 +1,51 @@
 """Abnormal returns around company events such as earnings and dividends."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.plans.daily.comovement import with_market_return
 from tapewright.plans.daily.history import in_date_order
+from tapewright.scratch import materialise
+
+logger = logging.getLogger(__name__)
 
 # An event whose symbol does not trade within this many days of it is not studied.
 MAX_DAYS_TO_TRADING = 7
 
 
+def study_events(
+    returns: DataFrame,
+    calendar: DataFrame,
+    event_types: Sequence[str],
+    reach: int = 5,
+    estimation_days: int = 60,
+) -> DataFrame:
+    """`summarise_events` for the `event_types` of a calendar, whatever their case and padding.
+
+    An event that was loaded again counts once. `left_out_events` counts those of the type that have
+    no date, no prices or too few trading days around them; the log has these counts too.
+    """
+    events = (
+        calendar.select("symbol", "event_date", F.lower(F.trim("event_type")).alias("event_type"))
+        .where(F.col("event_type").isin([name.lower() for name in event_types]))
+        .distinct()
+    )
+    abnormal = abnormal_returns(returns, events, reach, estimation_days)
+    summary = materialise(summarise_events(abnormal))
+    studied = summary.where("event_day = 0").select("event_type", "event_count")
+    left_out = materialise(
+        events.groupBy("event_type")
+        .count()
+        .join(studied, "event_type", "left")
+        .selectExpr("event_type", "count - coalesce(event_count, 0) AS left_out_events")
+    )
+    logger.info("Events left out of the study: %s", dict(left_out.collect()))
+    return summary.join(left_out, "event_type")
+
+
 def abnormal_returns(
     returns: DataFrame, events: DataFrame, reach: int = 5, estimation_days: int = 60
 ) -> DataFrame:

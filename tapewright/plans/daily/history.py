@@ -69,7 +69,8 @@ def resample(bars: DataFrame, periods: Sequence[str] = tuple(PERIODS)) -> DataFr
 def merge_fetched(history: DataFrame, fetched: DataFrame) -> DataFrame:
     """The history after the newest fetched bar of each symbol and date has replaced the stored one.
 
-    Fetched bars without a close, or with a price too large for the table, are ignored.
+    Fetched bars without a close, or with a price too large for the table, are ignored. The result
+    is itself a history, with an `action` added: new and changed bars get a greater `bar_id`.
     """
     recency = ["fetched_at", "response_id", "position"]
     fits = " AND ".join(
@@ -78,4 +79,8 @@ def merge_fetched(history: DataFrame, fetched: DataFrame) -> DataFrame:
     usable = fetched.where(f"close IS NOT NULL AND {fits}").select(
         *KEY, *(F.col(name).cast(PRICE_TYPE) for name in PRICES), "volume", *recency
     )
-    return upsert(current_bars(history), latest_per_key(usable, KEY, recency).drop(*recency), KEY)
+    newest = latest_per_key(usable, KEY, recency).drop(*recency)
+    merged = upsert(latest_per_key(history, KEY, ["bar_id"]), newest, KEY)
+    new_id = F.monotonically_increasing_id() + (history.agg(F.max("bar_id")).first()[0] or 0) + 1
+    bar_id = F.when(F.col("action") == "kept", F.col("bar_id")).otherwise(new_id)
+    return merged.select(bar_id.alias("bar_id"), *KEY, *OHLCV, "action")

@@ -9,6 +9,8 @@ from tapewright.plans.daily import (
     backtests,
     comovement,
     direction_model,
+    dividends,
+    event_study,
     garch,
     history,
     indicators,
@@ -32,7 +34,7 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = daily_bars(read_raw_table(spark, data_dir, "market_responses"), *DAILY_RANGE)
     merged = history.merge_fetched(read_table(spark, data_dir, "daily_bars"), fetched)
     table, _ = store_tallied(merged, f"{run_folder(spark, 'upsert')}/bars", "action", ACTIONS)
-    return table
+    return table.drop("bar_id")
 
 
 def daily_bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,18 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return garch.fit_garch(_bars(spark, data_dir))
 
 
+def earnings_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean abnormal returns on the five trading days either side of earnings and dividends."""
+    calendar = read_table(spark, data_dir, "company_events")
+    return event_study.study_events(_returns(spark, data_dir), calendar, ["earnings", "dividend"])
+
+
+def dividend_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns and growth with dividends reinvested, and the trailing dividend yield."""
+    paid = dividends.current_dividends(read_table(spark, data_dir, "company_events"))
+    return dividends.total_returns(_bars(spark, data_dir), paid)
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.clean_bars(read_table(spark, data_dir, "daily_bars"))
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.operators.merge import ACTIONS
 from tapewright.plans import QUERY_RUN_TIME
+from tapewright.plans.daily import history
 from tapewright.plans.intraday import loading, payloads, stored, strategies, studies, volume_models
 from tapewright.plans.intraday.database_load import load_database_table
+from tapewright.plans.intraday.reconcile import STATUSES, reconcile_days
 from tapewright.scratch import run_folder
 from tapewright.sources.database import Database
 from tapewright.sources.datasets import store_tallied, write_dataset
@@ -41,6 +43,13 @@ def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_database_table(bars, database, "intraday_bars", cut_off=datetime(2025, 6, 1))
 
 
+def bar_sources_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's day of bars beside its daily bar, and whether the two services agree."""
+    daily = history.current_bars(read_table(spark, data_dir, "daily_bars"))
+    days = reconcile_days(_bars(spark, data_dir), daily)
+    return store_tallied(days, f"{run_folder(spark, 'reconcile')}/days", "status", STATUSES)[0]
+
+
 def stored_dates_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored days of every ticker, and how complete each is."""
     return stored.day_completeness(_stored(spark, data_dir))

@@ -24,8 +24,11 @@ def user_reach(transactions: DataFrame) -> DataFrame:
                     'product', product_name, NULL,
                     'all', NULL, NULL)""",
     ).toDF("user_hash", "amount_gbp", *_GROUP)
-    estimates = levelled.groupBy(*_GROUP).agg(
-        F.expr("count(*) AS row_count"),
+    # A row that counts for nothing, so that even an empty table has its overall figures.
+    overall = transactions.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS level")
+    counted = levelled.withColumn("is_row", F.lit(True))
+    estimates = counted.unionByName(overall, allowMissingColumns=True).groupBy(*_GROUP).agg(
+        F.expr("count(is_row) AS row_count"),
         F.expr("coalesce(sum(amount_gbp), 0) AS total_amount"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_hash", _SKETCH_BITS)).alias("users"),
         F.expr(f"percentile_approx(double(amount_gbp), 0.5, {_MEDIAN_ACCURACY}) AS median_amount"),

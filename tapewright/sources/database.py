@@ -1,12 +1,13 @@
 """Tables of a relational database, read and written over JDBC by many tasks at once."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tapewright.session import runs_on_one_machine
 from tapewright.sources.datasets import no_rows
 
 # The prefix of the session settings `url` (a JDBC URL), `user` and `password`.
@@ -38,7 +39,7 @@ class Database:
         if url := spark.conf.get(f"{SETTINGS}.url", None):
             login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
             return cls(url, {key: value for key, value in login.items() if value is not None})
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {SETTINGS}.url to a database that all executors can reach.")
         return cls.embedded()
 
@@ -50,7 +51,12 @@ class Database:
         reader = self._reader(spark).option("dbtable", table)
         if split_on is None:
             return reader.load()
-        low, high = reader.load().agg(F.min(split_on), F.max(split_on)).first()
+        spelled = {name.lower(): name for name in reader.load().columns}
+        if split_on.lower() not in spelled:
+            raise ValueError(f"Table {table} has no column {split_on}.")
+        column = self._quoted(spark, spelled[split_on.lower()])
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        low, high = self._ask(spark, bounds)
         if low is None:
             return reader.load()
         return reader.options(
@@ -63,7 +69,7 @@ class Database:
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's number of rows, counted by the database."""
         query = f"SELECT CAST(COUNT(*) AS DECIMAL(19)) AS row_count FROM {table}"
-        return int(self._reader(spark).option("query", query).load().first()[0])
+        return int(self._ask(spark, query)[0])
 
     def create(
         self, spark: SparkSession, table: str, schema: StructType, column_types: str | None = None
@@ -84,6 +90,46 @@ class Database:
             mode="append", batchsize=self.batch_size, numPartitions=self.connections
         )
 
+    def append_atomically(
+        self, table: str, rows: DataFrame, column_types: str | None = None, attempts: int = 3
+    ) -> int:
+        """Insert all of the stored `rows` exactly once, or none of them; returns their number.
+
+        Tasks fill a new table beside `table`, and one statement moves its rows over. A task that
+        is run again just after its commit shows in that table's count, and the filling starts over.
+        """
+        spark, sent = rows.sparkSession, rows.count()
+        schema, dot, _ = table.rpartition(".")
+        staging = f"{schema}{dot}incoming_{uuid.uuid4().hex[:16]}"
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        for _ in range(attempts):
+            self.create(spark, staging, rows.schema, column_types)
+            try:
+                self.append(staging, rows)
+                if self.count(spark, staging) == sent:
+                    move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                    self._execute(spark, move)
+                    return sent
+            finally:
+                self._execute(spark, f"DROP TABLE {staging}")
+        raise RuntimeError(f"Could not stage the rows for {table} exactly in {attempts} attempts.")
+
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        return self._reader(spark).option("query", query).load().collect()[0]
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(), fetchsize=self.batch_size)
 

@@ -31,6 +31,21 @@ SCHEMAS = {
     "bank_transactions": """
         transaction_id bigint, user_id string, product_name string, transaction_date date,
         amount_gbp decimal(35,2)""",
+    "company_events": """
+        event_id bigint, symbol string, event_date date, event_type string, amount decimal(14,4)""",
+}
+
+# The columns by which rows are told apart and ordered. Jobs rely on them not being null.
+REQUIRED = {
+    "pii_records": ("id",),
+    "series_payloads": ("fetch_id", "ticker", "fetched_at"),
+    "stored_bars": ("ticker", "datetime", "open", "high", "low", "close", "volume", "inserted_at"),
+    "market_responses": ("response_id", "endpoint", "symbol", "fetched_at"),
+    "daily_bars": ("bar_id", "symbol", "date"),
+    "feed_messages": ("msg_id", "endpoint", "received_at"),
+    "order_messages": ("topic_partition", "topic_offset", "appended_at"),
+    "message_types": ("message_type", "order_book_impact"),
+    "company_events": ("event_id", "symbol"),
 }
 
 
@@ -39,12 +54,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at `path`, under the declared schema of the table `name`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """The Parquet file or folder at `path`, under the declared schema of the table `name`.
+
+    Spark reads a column that the files lack as nulls. That is refused for the `REQUIRED` ones.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in REQUIRED and rows.inputFiles():
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+        if missing := [column for column in REQUIRED[name] if column not in present]:
+            raise ValueError(f"{path} lacks the columns {missing} of the table {name}.")
+    return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+    """The table `name` of `data_dir`, under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A schema of catalog tables that jobs replace, read and list."""
 
+import atexit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.scratch import run_folder
@@ -38,9 +40,16 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """A new, empty schema in the shared working space."""
+        """A new, empty schema in the shared working space. It is dropped when Python exits."""
         folder = run_folder(spark, label)
-        return cls(spark, folder.rpartition("/")[2], folder)
+        warehouse = cls(spark, folder.rpartition("/")[2], folder)
+
+        @atexit.register
+        def drop_schema() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP SCHEMA IF EXISTS {warehouse._namespace} CASCADE")
+
+        return warehouse
 
     def tables(self) -> list[str]:
         """The sorted names of the schema's tables."""

@@ -54,6 +54,8 @@ def command(spark, data, folder):
         "track-minute-bars @feed_messages {out}/result",
         "track-sessions @feed_messages {out}/result",
         "ingest-orders @order_messages {out}/result @message_types",
+        "track-orders @order_messages {out}/result @message_types",
+        "study-events @company_events @daily_bars {out}/result --reach 2",
         "track-book-pnl @trade_rows {out}/result",
     ],
     ids=lambda line: line.split()[0],
@@ -100,6 +102,23 @@ def test_price_commands_take_their_symbols_and_interval(spark, command, folder):
     command("track-last-prices {out}/frames {out} --endpoint us --symbols B")
     assert tuples(prices.sample_table(folder).read(spark), "price") == [(1,), (3,)]
     assert tuples(prices.last_price_table(folder).read(spark), "symbol", "price") == [("B", 3)]
+    newest = "--per symbol --newest-by sample_start --count 1"
+    command(f"show-live-table {{out}}/price_samples {newest} --output {{out}}/look")
+    assert tuples(spark.read.parquet(f"{folder}/look"), "price", "table_rows") == [(3, 2)]
+
+
+def test_a_merged_history_can_be_merged_into_and_studied(spark, command, folder):
+    command("merge-daily-bars @market_responses @daily_bars {out}/first")
+    command("merge-daily-bars @market_responses {out}/first {out}/daily_bars.parquet")
+    first, second = map(spark.read.parquet, (f"{folder}/first", f"{folder}/daily_bars.parquet"))
+    assert tuples(second.drop("action")) == tuples(first.drop("action"))
+    assert set(tuples(second, "action")) == {("kept",)} < set(tuples(first, "action"))
+    assert second.select("bar_id").dropna().distinct().count() == second.count()
+    assert QUERIES["daily_bars_tail"](spark, folder).where("close > 0").count() > 0
+
+    first.drop("bar_id").write.parquet(f"{folder}/keyless")
+    with pytest.raises(ValueError, match="bar_id"):
+        command("merge-daily-bars @market_responses {out}/keyless {out}/third")
 
 
 def test_invented_events_can_be_published(spark, command, folder, capsys):
@@ -119,6 +138,8 @@ def test_sql_joins_files_with_a_database_table(spark, command, data, folder):
     command(f"sql '{statement}' {{data}} --from-database published --output {{out}}/result")
     bars = spark.read.parquet(f"{data}/stored_bars.parquet").count()
     assert tuples(spark.read.parquet(f"{folder}/result")) == [(bars, True)]
+    command("publish-new-days @series_payloads published {out}/refused")
+    assert Database.of_session(spark).count(spark, "published") > bars
 
 
 def test_an_output_must_not_hold_an_input(spark, command, folder):

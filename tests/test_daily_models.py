@@ -56,8 +56,8 @@ def test_a_flat_symbol_has_a_beta_but_no_fit(spark):
     assert flat == ("S03", 40, 0, 0, None)
 
 
-@pytest.mark.parametrize("block_size", [3, 1_024])
-def test_peers_are_exact_however_the_series_are_blocked(spark, block_size):
+@pytest.mark.parametrize("sizes", [(3, 1_024), (1_024, 2), (1_024, 1_024)])
+def test_peers_are_exact_however_the_series_are_blocked(spark, sizes):
     returns = with_odd_symbols(random_returns(14, 130))
     pairs = []
     for symbol, peer in permutations(returns.index, 2):
@@ -67,7 +67,7 @@ def test_peers_are_exact_however_the_series_are_blocked(spark, block_size):
     best = pd.DataFrame(sorted(pairs)).groupby(0).head(5)
 
     series = pack_series(as_rows(spark, returns), "symbol", "date", "simple_return")
-    found = tuples(top_correlated(series, 5, 60, block_size))
+    found = tuples(top_correlated(series, 5, 60, *sizes))
     assert [[row[0], row[2], row[4]] for row in found] == best[[0, 2, 3]].values.tolist()
     assert [-row[3] for row in found] == pytest.approx(best[1].tolist(), abs=1e-9)
 
@@ -98,7 +98,7 @@ def test_factors_are_the_leading_eigenvectors_of_standardised_returns(spark):
 def test_a_narrow_basis_finds_the_same_factors(spark, symbols, factors):
     returns = random_returns(symbols, 50)
     series = pack_series(as_rows(spark, returns), "symbol", "date", "simple_return")
-    found = leading_factors(series, 3, max_basis_size=500)
+    found = leading_factors(series, 3, block_width=6)
     assert_leading_eigenvectors(tuples(found), returns, factors)
 
 
@@ -190,3 +190,8 @@ def test_an_event_study_matches_a_market_model_fitted_by_hand(spark):
     assert sums == pytest.approx(abnormal.cumsum().tolist())
     summary = tuples(event_study.summarise_events(found), "event_day", "mean_abnormal_return")
     assert [mean for _, mean in summary] == pytest.approx(singles)
+    calendar = [(0, *event[:2], " Earnings", None) for event in [*events, ("S00", None)]]
+    study = event_study.study_events(
+        as_rows(spark, returns), table(spark, "company_events", calendar), ["earnings"], 2, 30
+    )
+    assert tuples(study, "event_count", "left_out_events") == [(1, 3)] * 5

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapewright.plans.intraday import loading, payloads, stored
-from tapewright.plans.intraday.database_load import load_database_table
+from tapewright.plans.intraday.database_load import load_database_table, load_new_days_into_database
 from tapewright.sources.database import Database
 from tapewright.sources.files import FileSystem
 from tests.support.faults import Stopped, stop_at_call
@@ -153,3 +153,22 @@ def test_a_database_returns_bars_unchanged_however_often_they_are_loaded(spark):
         assert tuples(loaded) == rows
     with pytest.raises(Exception, match="NULL"):
         database.append("bars", bars.replace(100, None, "volume"))
+
+
+def test_the_daily_load_adds_whole_days_to_a_database_once(spark, folder):
+    database, name = Database.embedded("daily_load"), "market.bars"
+    old = table(spark, "stored_bars", [stored_bar("A", june(2, 10), 1)])
+    load_database_table(old, database, name, datetime.max)
+    entries = [("02 11:00:00", bar("2")), ("03 10:00:00", bar("3")), ("03 10:15:00", bar("4"))]
+    fetches = [payload(1, "A", *entries), payload(2, "A ", entries[0])]
+    landed = table(spark, "series_payloads", fetches)
+
+    def load() -> int:
+        return load_new_days_into_database(landed, database, name, folder, RUN_TIME).appended_rows
+
+    with stop_at_call(Database, "append", 1, after=True), pytest.raises(Stopped):
+        load()
+    assert database.count(spark, name) == 1
+    assert (load(), load()) == (3, 0)
+    found = tuples(database.read(spark, name), "ticker", "close")
+    assert found == [("A", 1), ("A", 3), ("A", 4), ("A ", 2)]
