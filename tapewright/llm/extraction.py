@@ -2,8 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +31,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+_LEAST_NOVELTY = 0.05
+_SHORT_CHARS = 300
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:/)?/*(?:[^/?#@]*@)?([^/?#:]*)"
 _LABEL_WORD = re.compile(r"[a-z0-9]+")
 _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
@@ -107,24 +109,24 @@ class _Site:
         self._places: dict[Element, _Place] = {}
         self._containers: Counter[int] = Counter()
         fillings: dict[tuple | None, list[Block]] = defaultdict(list)
-        for event in (event for page in pages for event in page):
+        for event in chain.from_iterable(pages):
             if isinstance(event, Element):
                 self._places[event] = self._place(event)
             elif isinstance(event, Block):
                 fillings[template.slots.get(event)].append(event)
 
+        self._posts = self._find_posts(chain.from_iterable(fillings.values()))
         self._merits: Counter[int] = Counter()
         self._stock_slots, self._link_slots = set(), set()
         for slot, blocks in fillings.items():
             uses = Counter(block.text for block in blocks)
             for block in blocks:
-                container, record, furniture = self._places[block.element]
-                novelty = max(1 / uses[block.text], 0.05) if slot else 0.05
-                weight = novelty * 0.1**furniture * (0.1 if record else 1)
-                self._merits[template.roles[container]] += weight * (len(block.text) - block.link_chars)
+                container = template.roles[self._places[block.element].container]
+                novelty = max(1 / uses[block.text] if slot else 0, _LEAST_NOVELTY)
+                self._merits[container] += novelty * self._weight(block)
             if len(blocks) >= max(MIN_SUPPORT, 2 * len(uses)):
                 self._stock_slots.add(slot)
-            if sum(3 * block.link_chars - 2 * len(block.text) for block in blocks) > 0:
+            if 3 * sum(block.link_chars for block in blocks) > 2 * _length(blocks):
                 self._link_slots.add(slot)
 
     def article(self, page: list) -> list[str]:
@@ -147,7 +149,7 @@ class _Site:
         ]
         filled = [block for block in inside if block in self._template.slots]
         # Where most of the article seems fixed, the pages are copies of one article.
-        if 2 * _length(filled) >= _length(inside) or _length(inside) < 300:
+        if 2 * _length(filled) >= _length(inside) or _length(inside) < _SHORT_CHARS:
             inside = [block for block in filled if not self._is_filler(block, body)] or inside
         kept = self._without_comments(inside, body)
         if not any(block.element.tag == "h1" for block in kept):
@@ -166,6 +168,26 @@ class _Site:
             self._containers[role] += 1
         return _Place(container, record, furniture)
 
+    def _find_posts(self, blocks: Iterable[Block]) -> set[Block]:
+        """The blocks of records with several fields, such as name and message, but no heading."""
+        roles, by_record = self._template.roles, defaultdict(list)
+        for block in blocks:
+            if record := self._places[block.element].record:
+                by_record[roles[record]].append(block)
+        return {
+            block
+            for own in by_record.values()
+            if len({roles[block.element] for block in own}) > 1
+            if not any(block.element.tag in ("h2", "h3") and not block.link_chars for block in own)
+            for block in own
+        }
+
+    def _weight(self, block: Block) -> float:
+        """How much a block speaks for its container being the article."""
+        _, record, furniture = self._places[block.element]
+        kind = 0.1 if block in self._posts else 0.5 if record else 1
+        return kind * 0.1**furniture * (len(block.text) - block.link_chars)
+
     def _merit(self, container: Element) -> float:
         role = self._template.roles[container]
         declared = any(above.tag in ("article", "main") for above in _upwards(container, 3))
@@ -191,22 +213,17 @@ class _Site:
         return event in self._template.slots and (is_compared or not is_marked)
 
     def _without_comments(self, blocks: list[Block], body: Element) -> list[Block]:
-        """Comments are records of several fields, such as name and message, after the prose."""
-        fields = defaultdict(set)
-        end_of_prose = len(blocks)
-        for at, block in enumerate(blocks):
-            container, record, _ = self._places[block.element]
-            if record:
-                fields[record].add(self._template.roles[block.element])
-            elif container is body and block.element.tag in ("p", body.tag):
-                end_of_prose = at + 1
-        after = [self._places[block.element] for block in blocks[end_of_prose:]]
-        threads = {place.container for place in after if len(fields[place.record]) > 1}
-        return blocks[:end_of_prose] + [
-            block
-            for block, place in zip(blocks[end_of_prose:], after)
-            if place.container not in threads
+        """Drop the containers of posts that follow the last of the prose."""
+        containers = [self._places[block.element].container for block in blocks]
+        prose = [
+            at
+            for at, block in enumerate(blocks)
+            if containers[at] is body and block not in self._posts
+            if block.element.tag in ("p", "div", body.tag)
         ]
+        after = range(prose[-1] + 1 if prose else len(blocks), len(blocks))
+        threads = {containers[at] for at in after if blocks[at] in self._posts}
+        return blocks[: after.start] + [blocks[at] for at in after if containers[at] not in threads]
 
 
 def _upwards(element: Element | None, levels: int = 8) -> Iterator[Element]:

@@ -2,8 +2,8 @@
 
 A token is a start tag, an end tag or a block of text, together with its role: the path of elements
 above it. Tokens that one part of a template writes occur equally often on every page, so they share
-their vector of counts. Such a class is valid if its tokens always come in the same order and nest
-with the other classes. Valid classes are the template; the gaps between their tokens are its slots.
+their vector of counts. Such a class is valid if its tags always come in the same order and nest with
+the other classes. Valid classes are the template; the gaps between their tags are its slots.
 """
 
 import re
@@ -25,7 +25,7 @@ class Template(NamedTuple):
     """What a set of pages has in common.
 
     `roles` numbers the elements by their paths, and `repeating` has the roles that occur more than
-    once on some page. `slots` has, for each block that the template did not write, the token of the
+    once on some page. `slots` has, for each block that the template did not write, the tag of the
     innermost enclosing class that it follows.
     """
 
@@ -47,10 +47,10 @@ def deduce_template(pages: Sequence[list]) -> Template:
 
     tokens = [[_token(event, roles) for event in page] for page in pages]
     vectors = _vectors(tokens)
-    members = _ordered(tokens, _equivalence_classes(vectors))
+    classes, fixed_texts = _equivalence_classes(vectors)
     slots = {}
-    for page, gaps in zip(pages, _nest(tokens, members, vectors)):
-        slots.update((page[place], gap) for place, gap in gaps if isinstance(page[place], Block))
+    for page, own, gaps in zip(pages, tokens, _nest(tokens, _ordered(tokens, classes), vectors)):
+        slots.update((page[place], gap) for place, gap in gaps if own[place] not in fixed_texts)
     repeating = {
         role
         for (role, kind), vector in vectors.items()
@@ -92,24 +92,22 @@ def _vectors(pages: Sequence[list]) -> dict:
     return vectors
 
 
-def _equivalence_classes(vectors: dict) -> list[tuple]:
-    """Tokens with equal vectors, in the order in which they first occur.
+def _equivalence_classes(vectors: dict) -> tuple[list[tuple], set[tuple]]:
+    """The tags of each class, in the order in which they first occur, and the texts of all classes.
 
     Text that shares its vector with no tag is content that was copied, not template.
     """
-    classes = defaultdict(list)
+    tags, texts = defaultdict(list), defaultdict(list)
     for token, vector in vectors.items():
-        if len(vector) >= MIN_SUPPORT or token[1] in (_START, _END):
-            classes[tuple(vector)].append(token)
-    return [tuple(tokens) for tokens in classes.values() if _has_tag(tokens)]
-
-
-def _has_tag(tokens: Sequence[tuple]) -> bool:
-    return any(kind == _START for _, kind in tokens)
+        if token[1] in (_START, _END):
+            tags[tuple(vector)].append(token)
+        elif len(vector) >= MIN_SUPPORT:
+            texts[tuple(vector)].append(token)
+    return [*map(tuple, tags.values())], {text for vector in tags for text in texts[vector]}
 
 
 def _ordered(pages: Sequence[list], classes: list[tuple]) -> dict[tuple, tuple]:
-    """Each token's class, after dissolving those whose tokens do not always keep their order."""
+    """Each tag's class, after dissolving those whose tags do not always keep their order."""
     members = {token: tokens for tokens in classes for token in tokens}
     for page in pages:
         seen: Counter[int] = Counter()
@@ -122,15 +120,10 @@ def _ordered(pages: Sequence[list], classes: list[tuple]) -> dict[tuple, tuple]:
 
 
 def _dissolve(tokens: tuple, members: dict[tuple, tuple]) -> None:
-    """An invalid class falls apart into its elements, each with the text that is all its own."""
-    by_role = defaultdict(list)
-    for token in tokens:
-        del members[token]
-        by_role[token[0]].append(token)
-    for role, own in by_role.items():
-        if _has_tag(own):
-            kept = tuple(own) if len(by_role) > 1 and len(own) == 3 else ((role, _START), (role, _END))
-            members.update(dict.fromkeys(kept, kept))
+    """An invalid class falls apart into its elements, which are always valid."""
+    for role in {role for role, _ in tokens}:
+        element = (role, _START), (role, _END)
+        members.update(dict.fromkeys(element, element))
 
 
 def _nest(pages: Sequence[list], members: dict[tuple, tuple], vectors: dict) -> list[list]:
@@ -148,7 +141,7 @@ def _nest(pages: Sequence[list], members: dict[tuple, tuple], vectors: dict) ->
 
 
 def _gaps(page: list, members: dict[tuple, tuple]) -> tuple[list, list[tuple]]:
-    """The places of the tokens outside the template, with their gaps; and classes that clash."""
+    """The places of the page's texts, with the gaps that they lie in; and two classes that clash."""
     gaps, entered = [], []
     for place, token in enumerate(page):
         tokens = members.get(token)
