@@ -66,11 +66,6 @@ class Words(NamedTuple):
         )
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
-    def joined(self) -> pa.Array:
-        """One string per text: its words with single spaces between them."""
-        lists = pa.LargeListArray.from_arrays(self.bounds, self.strings())
-        return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
-
 
 def split_at_spaces(texts: pa.Array) -> Words:
     """The stretches between ASCII white space, unchanged. A null text has none."""
