@@ -33,7 +33,7 @@ def _messages(emissions: np.ndarray, is_first: np.ndarray, onward: np.ndarray) -
     lanes = (length + spare) // _LANE_LENGTH
     padded = np.pad(emissions, ((0, 0), (0, spare)), constant_values=1)
     by_step = padded.reshape(labels, lanes, _LANE_LENGTH).transpose(2, 0, 1).copy()
-    resets = np.pad(is_first, (0, spare), constant_values=True).reshape(lanes, _LANE_LENGTH).T.copy()
+    resets = np.append(is_first, np.ones(spare, bool)).reshape(lanes, _LANE_LENGTH).T.copy()
     messages = np.zeros_like(by_step)
     message = np.ones_like(by_step[0])
     precision = 100 * np.finfo(emissions.dtype).eps

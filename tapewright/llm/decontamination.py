@@ -45,10 +45,12 @@ def find_leaks(
     give repeated rows, while repeated items count once. Other columns are ignored. If either table
     is empty, there are no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
+    items = items.distinct()
     blocks = parts_for(items, block_bytes)
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    texts = documents.select(_document(), text_or_empty().alias("text")).select("document.*", "text")
+    texts = documents.select(_document(), text_or_empty().alias("text"))
+    texts = texts.select("document.*", "text")
     found = (
         _search(texts, items.where(block_of_item == block).toArrow(), edit_percent, recall, seed)
         for block in range(blocks)

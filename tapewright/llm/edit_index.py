@@ -82,7 +82,7 @@ class EditIndex:
         self.tables = [self._table(size, by_size[size], recall, random) for size in sorted(by_size)]
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, edit distance, word after the match) for each item's best match in a text."""
+        """(text, item, edit distance, word after the match) of each item's best match per text."""
         known = bounds_of(self._known_pairs[self._pair_slots(words)])
         found = [hits for table in self.tables for hits in self._hits(table, words, bounds, known)]
         if not found:
@@ -123,7 +123,8 @@ class EditIndex:
         which no item has is close to none, and is not embedded.
         """
         ahead = np.pad(known, (0, table.size), "edge")[table.size - 1 :][: len(words)]
-        windows = np.flatnonzero(ahead - known[: len(words)] >= table.size - 1 - 2 * table.max_edits)
+        needed = table.size - 1 - 2 * table.max_edits
+        windows = np.flatnonzero(ahead - known[: len(words)] >= needed)
         at_once = _WORKING_CELLS // table.walks.coins.size + 1
         for first in range(0, len(windows), at_once):
             starts = windows[first : first + at_once]
@@ -139,7 +140,12 @@ class EditIndex:
             yield np.stack((items, texts[columns], begins))[:, once]
 
     def _verify(
-        self, number: int, texts: np.ndarray, starts: np.ndarray, words: np.ndarray, bounds: np.ndarray
+        self,
+        number: int,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        words: np.ndarray,
+        bounds: np.ndarray,
     ) -> Iterator[tuple[int, int, int, int]]:
         item = self._items[number]
         edits = self._max_edits(item)

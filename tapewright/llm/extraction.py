@@ -93,7 +93,7 @@ def extract_main_text(
 
 
 def main_texts(sources: Sequence[str | None]) -> list[str]:
-    """The articles of one cohort. Copies of a page are no evidence of a template, and count once."""
+    """The articles of one cohort. Copies of a page prove no template, and count once."""
     distinct = list(dict.fromkeys(sources))
     pages = [read_page(source) for source in distinct]
     site = _Site(pages, deduce_template(pages))

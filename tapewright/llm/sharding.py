@@ -92,11 +92,12 @@ def _spread_floods(
     counted = records.join(floods, "key", "left_semi").groupBy(*records.columns).count()
     step = F.ceil(flood_bytes / F.col("size"))
     last = F.col("count") - 1
+    numbers = F.sequence("first", F.least(F.col("first") + step - 1, last))
     copies = (
         store(counted, "shard_floods")
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
         .repartition("key", "first")
-        .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + step - 1, last))))
+        .withColumn("copy", F.explode(numbers))
         .select("record", F.xxhash64("key", "copy").alias("key"), "size")
     )
     return (

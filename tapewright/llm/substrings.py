@@ -50,7 +50,8 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     `start` to `stop`, which may overlap, and as `text` the other words, joined by single spaces. A
     null text is empty. Rows with the same id and text are one document and get the same result;
     different texts under one id are taken in the order of their hashes, and null ids last. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. `documents` should be stored: it is read
+    three times, and a task that is run again must meet its rows in the same order.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

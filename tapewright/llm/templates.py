@@ -2,8 +2,8 @@
 
 A token is a start tag, an end tag or a block of text, together with its role: the path of elements
 above it. Tokens that one part of a template writes occur equally often on every page, so they share
-their vector of counts. Such a class is valid if its tags always come in the same order and nest with
-the other classes. Valid classes are the template; the gaps between their tags are its slots.
+their vector of counts. Such a class is valid if its tags always come in the same order and nest
+with the other classes. Valid classes are the template; the gaps between their tags are its slots.
 """
 
 import re
@@ -141,7 +141,7 @@ def _nest(pages: Sequence[list], members: dict[tuple, tuple], vectors: dict) ->
 
 
 def _gaps(page: list, members: dict[tuple, tuple]) -> tuple[list, list[tuple]]:
-    """The places of the page's texts, with the gaps that they lie in; and two classes that clash."""
+    """The places of the page's texts with their gaps, and two classes that clash, if any."""
     gaps, entered = [], []
     for place, token in enumerate(page):
         tokens = members.get(token)

@@ -102,12 +102,13 @@ def grades_from_flags(examples: Examples, levels: int = 2) -> Examples:
     if flagged.any():
         model = fit_severity(examples._replace(grades=grades))
         scores = examples.scores(model.coefficients)[flagged]
-        grades[flagged] += np.searchsorted(np.quantile(scores, np.arange(1, levels) / levels), scores)
+        borders = np.quantile(scores, np.arange(1, levels) / levels)
+        grades[flagged] += np.searchsorted(borders, scores)
     return examples._replace(grades=grades)
 
 
 def fit_severity(examples: Examples) -> SeverityModel:
-    """The penalised maximum-likelihood fit. With one grade or none, it always predicts that or 0."""
+    """The penalised maximum-likelihood fit. Given one grade or none, it predicts that or 0."""
     grades, ranks = np.unique(examples.grades, return_inverse=True)
     size = len(examples.features)
     if len(grades) < 2:

@@ -46,7 +46,7 @@ class Words(NamedTuple):
         return Words(self.data, self.starts[examples], self.ends[examples], bounds), places
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of every `size` consecutive words of one text: their hash, the text, their place in it."""
+        """Of every `size` consecutive words of one text: their hash, text and place there."""
         hashes = self.hashes()
         rolled = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
         for shift in range(size):

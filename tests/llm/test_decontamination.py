@@ -24,10 +24,8 @@ def least_distance(item: list[str], text: list[str]) -> int:
 def test_recall_at_the_greatest_distance_and_exact_distances():
     items = [prose(size, size) for size in (8, 14, 20, 29, 40, 55, 150)]
     sources = [number % len(items) for number in range(420)]
-    texts = [
-        f"{prose(('a', n), n % 9)} {edited(items[of], len(items[of].split()) // 5, n)} {prose(-n, 3)}"
-        for n, of in enumerate(sources)
-    ]
+    copies = [edited(items[of], len(items[of].split()) // 5, n) for n, of in enumerate(sources)]
+    texts = [f"{prose(('a', n), n % 9)} {copy} {prose(-n, 3)}" for n, copy in enumerate(copies)]
     terms, words = split_terms(pa.array(items)), split_terms(pa.array(texts))
     index = EditIndex(np.split(terms.hashes(), terms.bounds[1:-1]), 20, 0.95, seed=0)
     found = list(index.search(words.hashes(), words.bounds))

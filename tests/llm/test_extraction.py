@@ -21,8 +21,8 @@ LAYOUTS = {
     "meaningless classes": """<div class="q"><ul>{links}</ul></div><div class="w"><div class="e">
         <h1>{title}</h1><div class="r">{paragraphs}<div class="t">{advert}</div>
         <p>We use biscuits; by reading on you agree.</p><ul>{links}</ul></div>
-        <div class="y"><h3>What you say</h3>{comments}</div></div><div class="u">{teaser}</div></div>
-        <div class="i">All rights reserved</div>""",
+        <div class="y"><h3>What you say</h3>{comments}</div></div>
+        <div class="u">{teaser}</div></div><div class="i">All rights reserved</div>""",
     "comments inside": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{paragraphs}
         <section>{comments}</section></div><div>{teaser}</div>""",
     "no paragraph tags": """<div id="a">{advert}</div><div id="b"><h1>{title}</h1>{boxes}

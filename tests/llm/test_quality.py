@@ -42,7 +42,8 @@ def test_each_rule_has_its_bit_and_policies_read_only_bits(spark, folder):
     rows = [*enumerate(JUNK.values()), (8, GOOD), (9, None)]
     ledger = quality.write_ledger(documents(spark, rows), f"{folder}/ledger")
     assert [rule.name for rule in quality.RULES] == list(JUNK)
-    assert tuples(ledger, "doc_id", "failures") == [*((n, 1 << n) for n in range(7)), (8, 0), (9, 1)]
+    single_bits = [(number, 1 << number) for number in range(7)]
+    assert tuples(ledger, "doc_id", "failures") == [*single_bits, (8, 0), (9, 1)]
     assert tuples(quality.apply_policy(ledger).where("kept"), "doc_id") == [(8,)]
 
     effects = {row[:2]: row[2:] for row in tuples(quality.ablations(ledger))}

@@ -49,7 +49,8 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     rows, columns = np.indices(values.shape).reshape(2, -1)
     made = toxicity.Examples(np.arange(2), rows, columns, values.ravel(), grades, np.ones(20_000))
     model = toxicity.fit_severity(made)
-    assert [*model.coefficients, *model.thresholds] == pytest.approx([1.5, -0.7, -1, 0.5, 2], abs=0.06)
+    assert model.coefficients == pytest.approx([1.5, -0.7], abs=0.06)
+    assert model.thresholds == pytest.approx([-1, 0.5, 2], abs=0.06)
 
 
 def test_no_labels_and_no_documents(spark):
