@@ -18,7 +18,7 @@ def sample_by_label(
     """About `rows_per_label` rows of each label, and each label's sampling rate.
 
     The sample never has more than that many rows times the number of labels. `draw` is the 64-bit
-    hash that decides. Rows with a null label are left out.
+    hash that decides. Rows with a null label are left out, and equal rows count once.
     """
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
@@ -28,7 +28,8 @@ def sample_by_label(
         return rows.limit(0), rates
     rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col(label)]
     position = F.shiftrightunsigned(draw, 11) / 2.0**53 / rate
-    return rows.where(position < 1).orderBy(position).limit(rows_per_label * len(rates)), rates
+    drawn = rows.where(position < 1).distinct()
+    return drawn.orderBy(position).limit(rows_per_label * len(rates)), rates
 
 
 def minimise(

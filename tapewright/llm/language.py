@@ -5,6 +5,7 @@ lexicon entries. Learned transitions say how readily a text switches language, a
 gives every word a probability for each. A document has the language with the most expected words.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,13 @@ from tapewright.llm.fitting import minimise, sample_by_label
 from tapewright.llm.tables import text_or_empty
 from tapewright.llm.words import Words, over_texts, span_hashes, split_terms
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 400
 PASSAGE_CHARS = 600
 
+_LETTER = r"\p{L}"
 _FEATURES = 1 << 16
 _AFFIX_BYTES = (1, 2, 3, 4)
 _NGRAM_BYTES = (2, 3)
@@ -67,11 +71,10 @@ def fit_languages(
     """
     draw = F.xxhash64(F.lit(seed), "text")
     rows = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
-    rows = rows.where(F.col("text").rlike(r"\p{L}"))
     sample, _ = sample_by_label(rows, "lang", rows_per_language, draw)
     start = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1).cast("int") + 1
     passage = F.substring("text", start, F.lit(passage_chars)).alias("passage")
-    passages = sample.select("lang", passage).toArrow()
+    passages = sample.where(F.col("text").rlike(_LETTER)).select("lang", passage).toArrow()
     passages = passages.sort_by([(name, "ascending") for name in passages.column_names])
 
     codes = passages["lang"].combine_chunks().dictionary_encode()
@@ -103,7 +106,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, in which one language has at least `min_score`."""
+    """The rows, with all their columns, in which one language has at least `min_score`.
+
+    A model that has learned no language can reject only the texts without a letter.
+    """
+    if not model.languages:
+        logger.warning("No language was learned, so every text with a letter is kept")
+        return documents.where(text_or_empty().rlike(_LETTER))
     found = language_of(documents.sparkSession, model)
     rows = documents.select(F.struct("*").alias("row"), found.alias("found"))
     is_clear = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)
@@ -213,7 +222,7 @@ def _potentials(scores: np.ndarray) -> np.ndarray:
 
 
 def _label(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     words = split_terms(texts, digits=False)
     words = words.where(np.repeat(has_letter & bool(model.languages), words.counts()))
     owners, counts = words.owners(), words.counts()

@@ -74,4 +74,6 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
     blank = language.fit_languages(documents(spark, [], LABELLED))
     found = language.identify_languages(documents(spark, [(1, "kata")]), blank)
     assert tuples(found) == [(1, "und", 0, [])]
+    kept = language.keep_identified(documents(spark, [(1, "kata"), (2, "42"), (3, None)]), blank)
+    assert tuples(kept, "doc_id") == [(1,)]
     assert tuples(language.identify_languages(documents(spark, []), model)) == []
