@@ -39,16 +39,17 @@ def similar_groups(
     any others; texts that share an id are linked only if they are similar; null ids come last, and
     ties go to the lesser digest. Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent.")
     sets = ranked_sets(documents, shingle_words, percent)
     hopeful = sets.where(F.size("prefix") > 0)
     borders = _fragment_borders(hopeful, fragments)
 
-    groups = connected_components(_links(_likely_pairs(hopeful, percent), hopeful, borders, percent))
-    more = store(_links(_open_pairs(hopeful, groups, percent), hopeful, borders, percent), "links")
+    first = _links(_likely_pairs(hopeful, percent), hopeful, borders, percent)
+    groups = connected_components(first)
+    placed = hopeful.drop("ranks").join(groups, "node", "left")
+    placed = store(placed.withColumn("component", F.coalesce("component", "node")), "placed_sets")
+    more = store(_links(_open_pairs(placed, percent), hopeful, borders, percent), "links")
     if not more.isEmpty():
-        groups = connected_components(more.union(groups))
+        groups = connected_components(more.select("left", "right").union(groups))
 
     rows = store(documents.select(F.col("doc_id").cast("long"), text_key()), "text_keys")
     component_id = F.when(F.col("size") > 0, F.col("leader_id")).otherwise(F.col("doc_id"))
@@ -61,6 +62,29 @@ def similar_groups(
     )
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, fragments: int = FRAGMENTS
+) -> DataFrame:
+    """Every link between two different texts, once: `left`, `right`, `overlap` and `similarity`.
+
+    Each side has the least `doc_id` with that text, and the `text_key` that all its copies share.
+    Odd rows are treated as in `similar_groups`. Prefer that if the groups will do: here, a group of
+    near copies gives rows in the square of its size.
+    """
+    sets = ranked_sets(documents, shingle_words, percent).where(F.size("prefix") > 0)
+    pairs = _open_pairs(sets.withColumn("component", F.col("node")), percent)
+    links = store(_links(pairs, sets, _fragment_borders(sets, fragments), percent), "links")
+    side = F.struct(F.col("first_id").alias("doc_id"), "text_key").alias("side")
+    ends = links.withColumn("node", F.explode(F.array("left", "right")))
+    return (
+        salted_join(ends, sets.select("node", side), ["node"])
+        .groupBy(*links.columns)
+        .agg(F.min("side").alias("lesser"), F.max("side").alias("greater"))
+        .selectExpr("lesser", "greater", "overlap", "overlap / (sizes - overlap)")
+        .toDF("left", "right", "overlap", "similarity")
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -90,7 +114,7 @@ def _fragment_borders(sets: DataFrame, fragments: int) -> list[int]:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, borders: list[int], percent: int) -> DataFrame:
-    """The pairs whose overlaps, summed over the fragments, reach the similarity."""
+    """The pairs whose `overlap`, summed over the fragments, is enough for their added `sizes`."""
     ends = store(pairs.distinct(), "pairs").withColumn("node", F.explode(F.array("left", "right")))
 
     def segment(low: int, high: int) -> Column:
@@ -108,7 +132,6 @@ def _links(pairs: DataFrame, sets: DataFrame, borders: list[int], percent: int)
         .groupBy("left", "right", "sizes")
         .agg(F.sum(F.size(common)).alias("overlap"))
         .where(_reaches(F.col("overlap"), F.col("sizes"), percent))
-        .select("left", "right")
     )
 
 
@@ -120,7 +143,7 @@ def _postings(sets: DataFrame) -> DataFrame:
     """A row per `rank` of each prefix, with the number of the set's shingles `before` it."""
     postings = sets.select("*", F.posexplode("prefix").alias("place", "rank"))
     postings = postings.withColumn("before", F.col("unshared") + F.col("place"))
-    return postings.drop("prefix", "ranks", "place")
+    return postings.drop("prefix", "ranks", "place", "text_key", "first_id")
 
 
 def _could_link(percent: int) -> Column:
@@ -152,15 +175,13 @@ def _likely_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return _unordered(best, "node", "hub")
 
 
-def _open_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different groups that pass the prefix, position and bitmap filters.
+def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that differ in `component` and pass the prefix, position and bitmap filters.
 
     The largest group under a rank is not compared with itself, and the rest is cut into tiles of
     `TILE_TEXTS` a side, so that a frequent rank is spread over many tasks.
     """
-    placed = sets.select("node", "size", "unshared", "prefix", "bitmap").join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    postings = _postings(store(placed, "placed_sets"))
+    postings = _postings(sets)
     lists = (
         postings.groupBy("rank", "component")
         .count()

@@ -14,12 +14,13 @@ from tests.support.rows import table, tuples
 RESULT = ("doc_id", "n_shingles", "component_id")
 
 
+def shingles(text: str | None, size: int) -> set[tuple]:
+    words = split_words(lower_ascii(text or ""))
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
+
+
 def groups_of_all_pairs(rows, size: int, percent: int) -> list[tuple]:
-    texts = [split_words(lower_ascii(text or "")) for _, text in rows]
-    sets = [
-        {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
-        for words in texts
-    ]
+    sets = [shingles(text, size) for _, text in rows]
     groups = list(range(len(rows)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and 100 * len(first & second) >= percent * len(first | second):
@@ -52,6 +53,20 @@ def test_groups_match_those_of_all_pairs(spark, size, percent, tile):
     assert tuples(found, *RESULT) == groups_of_all_pairs(rows, size, percent)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rows = near_copies()
+    firsts = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    sets = sorted((doc_id, shingles(text, 3)) for text, doc_id in firsts.items())
+    expected = [
+        (one, other, len(a & b), len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(sets, 2)
+        if 100 * len(a & b) >= 90 * len(a | b)
+    ]
+    with patch.object(jaccard, "TILE_TEXTS", 8):
+        found = jaccard.similar_pairs(documents(spark, rows), 3, 90, fragments=7)
+    assert tuples(found, "left.doc_id", "right.doc_id", "overlap", "similarity") == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 0)), (None, text), *odd_rows()]
