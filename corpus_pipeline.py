@@ -18,7 +18,8 @@ from tapewright.scratch import store
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in which no learned language has half the words.
 
-    The languages are learned from the rows whose `lang` is set; if there are none, all rows go.
+    The languages are learned from the rows whose `lang` is set; if there are none, every text with
+    a letter stays.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
