@@ -99,8 +99,9 @@ def parse_json(text: Column, data_type: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
     may_pose = text.contains("null") & text.rlike(r"null\s*\]")
     seal = F.xxhash64(text).cast("string")
-    keys = F.json_object_keys(F.concat(F.lit('{"items":['), text, F.lit('],"'), seal, F.lit('":0}')))
-    is_alone = F.when(may_pose, keys == F.array(F.lit("items"), seal)).otherwise(True)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit('],"'), seal, F.lit('":0}'))
+    has_no_more_keys = F.json_object_keys(sealed) == F.array(F.lit("items"), seal)
+    is_alone = F.when(may_pose, has_no_more_keys).otherwise(True)
 
     def content(envelope: Column) -> Column:
         items, intact = envelope["items"], envelope["closed"] & envelope["trouble"].isNull()
@@ -135,7 +136,7 @@ def parse_record(text: Column, fields: Sequence[Field]) -> Column:
         return F.from_json(text, record_type([field], loose=True), _OPTIONS)[field.key]
 
     def repaired(texts: Column) -> Column:
-        members = (field.kind.repair(loose_value(texts, field)).alias(field.key) for field in fields)
+        members = (each.kind.repair(loose_value(texts, each)).alias(each.key) for each in fields)
         return F.when(texts.isNotNull(), F.struct(*members))
 
     all_text = record_type(field._replace(kind=TEXT) for field in fields)

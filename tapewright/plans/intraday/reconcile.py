@@ -31,7 +31,7 @@ def reconcile_days(
         )
         .withColumn("symbol", qualify_symbol(F.col("ticker"), F.lit(None).cast("string")))
     )
-    daily = daily_bars.selectExpr("symbol", "date", "close AS daily_close", "volume AS daily_volume")
+    daily = daily_bars.withColumnsRenamed({"close": "daily_close", "volume": "daily_volume"})
     gap = F.abs(F.col("intraday_close") - F.col("daily_close"))
     status = (
         F.when(F.expr("daily_close IS NULL OR daily_close <= 0"), "no_daily")

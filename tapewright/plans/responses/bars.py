@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.functions.payloads import TEXT, Field
+from tapewright.functions.payloads import TEXT, Field, once_per_row
 from tapewright.functions.symbols import DEFAULT_EXCHANGE
 from tapewright.functions.times import from_epoch_seconds, parse_iso_date, parse_iso_time
 from tapewright.operators.ohlcv import OHLCV
@@ -29,16 +29,18 @@ def daily_bars(
     A record is dated by its `date`, or by its epoch `timestamp` if it has none.
     """
     day = F.when(F.isnull("date_text"), F.to_date(from_epoch_seconds(F.col("timestamp"))))
-    bars = (
-        response_records(responses, "eod", DAILY_FIELDS, default_exchange)
-        .withColumn("date", day.otherwise(parse_iso_date(F.col("date_text"))))
-        .where("date IS NOT NULL")
-    )
-    if from_date:
-        bars = bars.where(F.col("date") >= from_date)
-    if to_date:
-        bars = bars.where(F.col("date") <= to_date)
-    return bars.select(*_ORIGIN, "symbol", "date", *OHLCV, "fetched_at")
+    day = day.otherwise(parse_iso_date(F.col("date_text")))
+
+    def in_range(records: DataFrame) -> DataFrame:
+        bars = records.withColumn("date", once_per_row(day))
+        bars = bars.where("date IS NOT NULL")
+        if from_date:
+            bars = bars.where(F.col("date") >= from_date)
+        if to_date:
+            bars = bars.where(F.col("date") <= to_date)
+        return bars.select(*_ORIGIN, "symbol", "date", *OHLCV, "fetched_at")
+
+    return response_records(responses, "eod", DAILY_FIELDS, default_exchange, in_range)
 
 
 def intraday_bars(
@@ -48,13 +50,17 @@ def intraday_bars(
 ) -> DataFrame:
     """The intraday bars, in UTC, from `look_back` before each fetch up to the fetch itself."""
     moment = F.when(F.isnull("time_text"), from_epoch_seconds(F.col("timestamp")))
+    moment = moment.otherwise(parse_iso_time(F.col("time_text")))
     fetched_at = F.col("fetched_at")
-    return (
-        response_records(responses, "intraday", INTRADAY_FIELDS, default_exchange)
-        .withColumn("datetime", moment.otherwise(parse_iso_time(F.col("time_text"))))
-        .where(F.col("datetime").between(fetched_at - F.lit(look_back), fetched_at))
-        .select(*_ORIGIN, "symbol", "datetime", *OHLCV, "fetched_at")
-    )
+
+    def recent(records: DataFrame) -> DataFrame:
+        return (
+            records.withColumn("datetime", once_per_row(moment))
+            .where(F.col("datetime").between(fetched_at - F.lit(look_back), fetched_at))
+            .select(*_ORIGIN, "symbol", "datetime", *OHLCV, "fetched_at")
+        )
+
+    return response_records(responses, "intraday", INTRADAY_FIELDS, default_exchange, recent)
 
 
 def store_in_time_order(bars: DataFrame, time: str, path: str) -> DataFrame:

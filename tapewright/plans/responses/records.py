@@ -1,7 +1,7 @@
 """Turning response bodies into records."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -35,11 +35,12 @@ def response_records(
     endpoint: str,
     fields: Sequence[Field],
     default_exchange: str = DEFAULT_EXCHANGE,
+    narrow: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     """One typed row per record of the endpoint's responses, with its `position` in the body.
 
     A body is a list of records or a single one. Any other body is counted in a warning and
-    skipped. Bodies are parsed here and now, once for all later steps.
+    skipped. Bodies are parsed here and now, and what `narrow` leaves is stored for later steps.
     """
     symbol = qualify_symbol(F.col("symbol"), F.col("exchange"), default_exchange)
     seen = Observation()
@@ -57,7 +58,7 @@ def response_records(
         .select("*", *typed_columns(F.col("record"), fields))
         .drop("record")
     )
-    stored = materialise(records)
+    stored = materialise(narrow(records))
     if unreadable := seen.get["unreadable"]:
         logger.warning("Skipped %d unreadable '%s' responses", unreadable, endpoint)
     return stored

@@ -56,7 +56,8 @@ def last_price_table(folder: str) -> LiveTable:
 
 def sample_table(folder: str) -> LiveTable:
     """A sample keeps its frame's `ARRIVAL`, so the last one wins in whatever order files land."""
-    schema = f"sample_start timestamp_ntz, {_PRICE_SCHEMA}, received_at timestamp_ntz, msg_id bigint"
+    schema = f"""
+        sample_start timestamp_ntz, {_PRICE_SCHEMA}, received_at timestamp_ntz, msg_id bigint"""
     keys, periods = ["symbol", "sample_start"], by_period("sample_start", 30)
     return LiveTable(folder, "price_samples", keys, schema, periods, order=ARRIVAL)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewright.functions.times import from_epoch_millis, from_instant, to_instant
+from tapewright.functions.times import from_epoch_millis, from_instant
 from tapewright.plans.feeds.frames import stock_trades
 from tapewright.streaming.copies import without_nearby_copies
 from tapewright.streaming.live_table import LiveTable, by_period

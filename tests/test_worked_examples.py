@@ -56,7 +56,8 @@ def test_date_forms_are_counted_with_their_ambiguous_dates(spark):
 
 
 def test_daily_and_book_figures(spark):
-    rows = [("a", 1, day(0), 5), ("a", 1, day(0), -7), ("A", 2, day(0), None), (None, 1, day(2), 10)]
+    rows = [("a", 1, day(0), 5), ("a", 1, day(0), -7), ("A", 2, day(0), None)]
+    rows.append((None, 1, day(2), 10))
     trades = table(spark, CLEAN, [*rows, ("b", 1, None, 100)])
     assert tuples(pnl.daily_pnl(trades)) == [
         (None, 1, 1, 100, None),
