@@ -1,52 +1,26 @@
 """The main text of web pages: what fills the article's slots in each site's deduced template."""
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.llm.html_blocks import Block, Element, End, read_page
+from tapewright.llm.articles import Site
+from tapewright.llm.html_blocks import read_page
 from tapewright.llm.tables import text_or_empty
-from tapewright.llm.templates import MIN_SUPPORT, Template, deduce_template
+from tapewright.llm.templates import deduce_template
 from tapewright.operators.joins import broadcast_if_small
 from tapewright.scratch import store
 
 COHORT_PAGES = 128
 COHORT_BYTES = 8 << 20
 
-# Elements that hold paragraphs, and the tags and class words by which authors mark what is not
-# the article.
-_CONTAINER_TAGS = frozenset(
-    "article aside body center div footer form header html main nav section td".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
-)
-_LEAST_NOVELTY = 0.05
-_SHORT_CHARS = 300
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:/)?/*(?:[^/?#@]*@)?([^/?#:]*)"
-_LABEL_WORD = re.compile(r"[a-z0-9]+")
 _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
 
-class _Place(NamedTuple):
-    """Where an element lies: in which `container` that occurs once per page, in which repeated
-    `record` there, such as a comment, and under how many elements marked as `furniture`."""
-
-    container: Element
-    record: Element | None
-    furniture: int
-
-
 def extract_main_text(
     pages: DataFrame, cohort_pages: int = COHORT_PAGES, cohort_bytes: int = COHORT_BYTES
 ) -> DataFrame:
@@ -96,141 +70,6 @@ def main_texts(sources: Sequence[str | None]) -> list[str]:
     """The articles of one cohort. Copies of a page prove no template, and count once."""
     distinct = list(dict.fromkeys(sources))
     pages = [read_page(source) for source in distinct]
-    site = _Site(pages, deduce_template(pages))
+    site = Site(pages, deduce_template(pages))
     texts = {source: "\n".join(site.article(page)) for source, page in zip(distinct, pages)}
     return [texts[source] for source in sources]
-
-
-class _Site:
-    """Tells the article's slots from those of adverts, link lists and comments."""
-
-    def __init__(self, pages: Sequence[list], template: Template):
-        self._template = template
-        self._places: dict[Element, _Place] = {}
-        self._containers: Counter[int] = Counter()
-        fillings: dict[tuple | None, list[Block]] = defaultdict(list)
-        for event in chain.from_iterable(pages):
-            if isinstance(event, Element):
-                self._places[event] = self._place(event)
-            elif isinstance(event, Block):
-                fillings[template.slots.get(event)].append(event)
-
-        self._posts = self._find_posts(chain.from_iterable(fillings.values()))
-        self._merits: Counter[int] = Counter()
-        self._stock_slots, self._link_slots = set(), set()
-        for slot, blocks in fillings.items():
-            uses = Counter(block.text for block in blocks)
-            for block in blocks:
-                container = template.roles[self._places[block.element].container]
-                novelty = max(1 / uses[block.text] if slot else 0, _LEAST_NOVELTY)
-                self._merits[container] += novelty * self._weight(block)
-            if len(blocks) >= max(MIN_SUPPORT, 2 * len(uses)):
-                self._stock_slots.add(slot)
-            if 3 * sum(block.link_chars for block in blocks) > 2 * _length(blocks):
-                self._link_slots.add(slot)
-
-    def article(self, page: list) -> list[str]:
-        """The headline, and the slots of the container that has the most fresh prose site-wide."""
-        blocks = [event for event in page if isinstance(event, Block)]
-        if not blocks:
-            return []
-        body = max((self._places[block.element].container for block in blocks), key=self._merit)
-        if body.tag in _FURNITURE_TAGS - {"form"}:
-            return []
-        scope = next((above for above in _upwards(body) if above.tag == "article"), body)
-        first = page.index(scope)
-        last = next(
-            at for at, event in enumerate(page) if isinstance(event, End) and event.element is scope
-        )
-        inside = [
-            event
-            for event in page[first:last]
-            if isinstance(event, Block) and not self._is_furniture(event, body)
-        ]
-        filled = [block for block in inside if block in self._template.slots]
-        # Where most of the article seems fixed, the pages are copies of one article.
-        if 2 * _length(filled) >= _length(inside) or _length(inside) < _SHORT_CHARS:
-            inside = [block for block in filled if not self._is_filler(block, body)] or inside
-        kept = self._without_comments(inside, body)
-        if not any(block.element.tag == "h1" for block in kept):
-            kept = [event for event in page[:first] if self._is_headline(event, body)][-1:] + kept
-        return [block.text for block in kept]
-
-    def _place(self, element: Element) -> _Place:
-        container, record, furniture = self._places.get(element.parent, (element, None, 0))
-        role = self._template.roles[element]
-        words = _LABEL_WORD.findall(element.label) if element.tag != "body" else ()
-        furniture += element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        if role in self._template.repeating:
-            record = record or (element if element.tag in ("article", "div", "li") else None)
-        elif element.tag in _CONTAINER_TAGS and not record:
-            container = element
-            self._containers[role] += 1
-        return _Place(container, record, furniture)
-
-    def _find_posts(self, blocks: Iterable[Block]) -> set[Block]:
-        """The blocks of records with several fields, such as name and message, but no heading."""
-        roles, by_record = self._template.roles, defaultdict(list)
-        for block in blocks:
-            if record := self._places[block.element].record:
-                by_record[roles[record]].append(block)
-        return {
-            block
-            for own in by_record.values()
-            if len({roles[block.element] for block in own}) > 1
-            if not any(block.element.tag in ("h2", "h3") and not block.link_chars for block in own)
-            for block in own
-        }
-
-    def _weight(self, block: Block) -> float:
-        """How much a block speaks for its container being the article."""
-        _, record, furniture = self._places[block.element]
-        kind = 0.1 if block in self._posts else 0.5 if record else 1
-        return kind * 0.1**furniture * (len(block.text) - block.link_chars)
-
-    def _merit(self, container: Element) -> float:
-        role = self._template.roles[container]
-        declared = any(above.tag in ("article", "main") for above in _upwards(container, 3))
-        return self._merits[role] / (self._containers[role] + 1) * (4 if declared else 1)
-
-    def _is_furniture(self, block: Block, body: Element) -> bool:
-        deeper = self._places[block.element].furniture > self._places[body].furniture
-        return deeper and block.element.tag != "h1"
-
-    def _is_filler(self, block: Block, body: Element) -> bool:
-        """Link lists and rotating stock text. The body's plain paragraphs are never either."""
-        element, slot = block.element, self._template.slots[block]
-        is_plain = not element.label and self._places[element].container is body
-        if element is body or element.tag == "h1" or is_plain and element.parent is body:
-            return False
-        return slot in self._link_slots or slot in self._stock_slots and not is_plain
-
-    def _is_headline(self, event: object, body: Element) -> bool:
-        if not isinstance(event, Block) or event.element.tag != "h1":
-            return False
-        is_compared = self._containers[self._template.roles[body]] >= MIN_SUPPORT
-        is_marked = self._places[event.element].furniture > self._places[body].furniture
-        return event in self._template.slots and (is_compared or not is_marked)
-
-    def _without_comments(self, blocks: list[Block], body: Element) -> list[Block]:
-        """Drop the containers of posts that follow the last of the prose."""
-        containers = [self._places[block.element].container for block in blocks]
-        prose = [
-            at
-            for at, block in enumerate(blocks)
-            if containers[at] is body and block not in self._posts
-            if block.element.tag in ("p", "div", body.tag)
-        ]
-        after = range(prose[-1] + 1 if prose else len(blocks), len(blocks))
-        threads = {containers[at] for at in after if blocks[at] in self._posts}
-        return blocks[: after.start] + [blocks[at] for at in after if containers[at] not in threads]
-
-
-def _upwards(element: Element | None, levels: int = 8) -> Iterator[Element]:
-    while element and levels:
-        yield element
-        element, levels = element.parent, levels - 1
-
-
-def _length(blocks: Sequence[Block]) -> int:
-    return sum(len(block.text) for block in blocks)

@@ -4,7 +4,7 @@ The global order of the shingles is cut into fragments of equal weight, and so i
 pair's overlap is counted in each fragment on its own, and the counts are summed.
 
 A group of near copies has links in the square of its size, of which few are needed to hold it
-together. So pairs are counted in two rounds. The first tries a few likely partners for each text.
+together. So pairs are counted in two passes. The first tries a few likely partners for each text.
 The second takes every pair that lossless filters leave and that the first has not yet connected.
 """
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from tapewright.llm.html_blocks import Block, Element, End
 
 # Text counts as part of the template only if at least this many pages agree on it.
-MIN_SUPPORT = 3
+MIN_SUPPORT = 5
 
 _START, _END = 0, 1
 _LAYOUT_TAGS = ("div", "section", "table", "td", "tr")

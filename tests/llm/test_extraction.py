@@ -1,6 +1,7 @@
 """Articles put into templates and taken out again. The sites and comments are made up."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -27,6 +28,9 @@ LAYOUTS = {
         <section>{comments}</section></div><div>{teaser}</div>""",
     "no paragraph tags": """<div id="a">{advert}</div><div id="b"><h1>{title}</h1>{boxes}
         <div id="c">{comments}</div></div><div id="d">{teaser}</div>""",
+    "two parts": """<div class="a"><h1>{title}</h1><div class="b">{opening}</div>
+        <div class="c">{advert}</div><div class="d">{rest}</div>
+        <div class="e">{comments}</div></div><div class="f">{teaser}</div>""",
     "table": """<TABLE><TR><TD colspan=2>The Site<TR><TD><UL>{links}</UL>{advert}
         <TD><H1>{title}</H1>{lines}<TR><TD>All rights reserved</TABLE>""",
 }
@@ -46,6 +50,8 @@ def page(layout: str, number: int, story: int | None = None) -> tuple[str, str]:
         title=title,
         paragraphs="".join(f"<p>{text}</p>" for text in paragraphs),
         boxes="".join(f"<div>{text}</div>" for text in paragraphs),
+        opening=f"<p class='x'>{paragraphs[0]}</p>",
+        rest="".join(f"<p class='x'>{text}</p>" for text in paragraphs[1:]),
         lines="<BR><BR>".join(paragraphs),
         links="".join(f"<li><a href='/{n}'>{prose((n, number), 4, 'bb')}</a>" for n in range(5)),
         advert=prose(generator.randrange(3), 12, "bb"),
@@ -83,6 +89,17 @@ def test_lone_pages_and_copies_of_one_article_keep_it(count):
     assert main_texts(sources) == list(articles)
 
 
+def test_a_page_without_an_article_gives_no_advert():
+    sources = [page("semantic", number)[0] for number in range(8)]
+    sources[0] = re.sub("<article>.*</article>", "<article></article>", sources[0])
+    assert main_texts(sources)[0] == main_texts(['<div class="ad">Buy now</div>'])[0] == ""
+
+
+def test_an_article_that_most_pages_of_a_host_copy_is_no_stock_text():
+    sources, articles = zip(*(page("two parts", n, story=max(n, 15)) for n in range(22)))
+    assert main_texts(sources) == list(articles)
+
+
 PIECES = "<div> </div> <p> </p> <li> <td> </table> <a> <h1> <article> <nav> <br> a b < &#x".split()
 
 
