@@ -1,5 +1,6 @@
-"""Approximate quantiles of money that are still actual amounts."""
+"""Quantiles that are amounts which really occurred."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,43 @@ def exceeds_double(amount: Column) -> Column:
     return (amount >= _SAFE_SIZE) | (amount <= -_SAFE_SIZE)
 
 
+def exact_quantiles(
+    rows: DataFrame, amount: str, wanted: Sequence[tuple[Column, float]], ranges: int = 1_024
+) -> list:
+    """For each (condition, share): the amount at position floor(share * n) of its n sorted rows.
+
+    That is None if there is no such row. Nothing is sorted or shuffled but counts: each pass counts
+    the stored `rows` in `ranges` ranges and goes on in the one that holds the position, until all
+    of its amounts are equal. Amounts must not be null.
+    """
+    value = F.col(amount)
+
+    def tally(cells: Sequence[Column]) -> list:
+        placed = rows.select(value, F.posexplode(F.array(*cells))).where("col IS NOT NULL")
+        extents = placed.groupBy("pos", "col").agg(F.count("*"), F.min(value), F.max(value))
+        return sorted(extents.collect())
+
+    def cell(search: int) -> Column:
+        low, high = bounds[search]
+        if low == high:
+            return F.lit(None)
+        along = (value - F.lit(low)).cast("double") / float(high - low)
+        return F.when(wanted[search][0] & value.between(low, high), F.floor(along * ranges))
+
+    bounds, positions = [(None, None)] * len(wanted), {}
+    for search, _, count, low, high in tally([F.when(condition, 0) for condition, _ in wanted]):
+        positions[search] = math.floor(wanted[search][1] * count)
+        if 0 <= positions[search] < count:
+            bounds[search] = low, high
+    while any(low != high for low, high in bounds):
+        left = dict(positions)
+        for search, _, count, low, high in tally([*map(cell, range(len(wanted)))]):
+            if 0 <= left[search] < count:
+                positions[search], bounds[search] = left[search], (low, high)
+            left[search] -= count
+    return [low for low, _ in bounds]
+
+
 def restore_amounts(
     estimates: DataFrame, estimate: str, rows: DataFrame, amount: str, keys: Sequence[str] = ()
 ) -> DataFrame:

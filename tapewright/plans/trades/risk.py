@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.operators.latest import top_rows
-from tapewright.operators.quantiles import restore_amounts
-from tapewright.operators.ranking import with_group_position
+from tapewright.operators.quantiles import exact_quantiles, restore_amounts
 from tapewright.plans.trades.pnl import TOTAL_PNL, book_days
 from tapewright.scratch import materialise
 
@@ -38,24 +37,21 @@ HEADLINE_FIGURES = (
 def headline_var(trades: DataFrame, figures: Sequence[VarFigure] = HEADLINE_FIGURES) -> DataFrame:
     """One exact (var_type, value) row per figure; the value is null if there are no trades.
 
-    One pass totals by all keys, and one distributed sort ranks the totals.
+    One pass totals by all keys, and a few counting passes over the totals find the figures.
     """
     keys = list(dict.fromkeys(figure.key for figure in figures))
     grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     totals = (
         trades.groupingSets([[key] for key in keys], *keys)
         .agg(grouped_by.alias("key"), F.expr(TOTAL_PNL))
-        .select("key", "total_pnl", F.hash(*keys).alias("tie_break"))
+        .select("key", "total_pnl")
     )
-    ranked = with_group_position(totals, ["key"], ["total_pnl", "tie_break"], "position", "n")
-
-    def value_of(figure: VarFigure) -> Column:
-        position = F.floor((1 - figure.confidence) * F.col("n"))
-        found = (F.col("key") == figure.key) & (F.col("position") == position)
-        value = F.max(F.when(found, F.col("total_pnl"))).cast("double")
-        return F.struct(F.lit(figure.label).alias("var_type"), value.alias("value"))
-
-    return ranked.agg(F.array(*map(value_of, figures)).alias("rows")).select(F.inline("rows"))
+    wanted = [(F.col("key") == figure.key, 1 - figure.confidence) for figure in figures]
+    rows = (
+        F.struct(F.lit(figure.label).alias("var_type"), F.lit(value).cast("double").alias("value"))
+        for figure, value in zip(figures, exact_quantiles(materialise(totals), "total_pnl", wanted))
+    )
+    return trades.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def approximate_var(

@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
+from tapewright.operators.running import with_running
 from tapewright.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
@@ -145,10 +144,7 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 def rows_before_files(spark: SparkSession, path: str) -> DataFrame:
     """For each `file` of a flat data set, the `rows_before` it when the files are taken by name."""
-    # One row per file, which is no more than the listing that Spark holds to read them.
-    sizes = sorted(spark.read.parquet(path).groupBy("_metadata.file_name").count().collect())
-    offsets = list(accumulate((size for _, size in sizes), initial=0))[:-1]
-    names = pa.array([name for name, _ in sizes], pa.string())
-    return spark.createDataFrame(
-        pa.table({"file": names, "rows_before": pa.array(offsets, pa.int64())})
-    )
+    sizes = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).count()
+    hundreds = F.left("file", F.lit(len("part-000")))
+    running = with_running(sizes, [], ["file"], hundreds, F.sum, {"rows": F.col("count")})
+    return running.selectExpr("file", "rows - count AS rows_before")

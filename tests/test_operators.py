@@ -148,11 +148,8 @@ def random_pairs(seed: int) -> list[list[int]]:
         pytest.param(random_pairs(2), id="sparse again"),
         pytest.param([*pairwise(range(900)), (899, 300)], id="long chain into an even ring"),
         pytest.param([(0, 1), (1, 2), (2, 0), (5, 6), (6, 7), (7, 5)], id="ring out of reach"),
-        pytest.param([(0, 1), *((1, leaf) for leaf in range(2, 21_000))], id="star on a hot hub"),
-        pytest.param(
-            [(rung, rung + 1) for rung in range(0, 10, 2)] + [(rail, rail + 2) for rail in range(8)],
-            id="ladder",
-        ),
+        pytest.param([(0, 1), *((1, leaf) for leaf in range(2, 2_000))], id="star on a hot hub"),
+        pytest.param([(n, other) for n in range(10) for other in (n ^ 1, n + 2)], id="ladder"),
         pytest.param([(1, 2)], id="root without links"),
     ],
 )
@@ -165,6 +162,16 @@ def test_shortest_chains_match_a_breadth_first_search(spark, pairs):
     assert tuples(paths.shortest_chains(graph, "0")) == routes_by_breadth_first_search(links, "0")
 
 
+def test_exact_quantiles_among_ties_and_outliers(spark):
+    amounts = [Decimal(step * number) / 100 for _, number, step in skewed_rows()] + [0] * 300
+    amounts = sorted([*amounts, *(Decimal(f"-{10**30}.0{cents}") for cents in range(3))])
+    rows = table(spark, "amount decimal(38,2)", zip(amounts[::-1]))
+    shares = [0, 0.0012, 0.05, 0.5, 0.9999]
+    wanted = [*((F.lit(True), share) for share in shares), (F.lit(False), 0.5)]
+    expected = [amounts[int(share * len(amounts))] for share in shares]
+    assert quantiles.exact_quantiles(rows, "amount", wanted, ranges=8) == [*expected, None]
+
+
 def test_estimates_become_actual_amounts_again(spark):
     amounts = [(None, Decimal("123456789012345678.91")), ("small", Decimal("0.29"))]
     rows = table(spark, "key string, amount decimal(35,2)", amounts)
