@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.scratch import materialise
-
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 200
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -35,17 +33,21 @@ def salted_join(
 class Salted:
     """Rows whose hot keys have been found, to be joined with one lookup or several.
 
-    Every key with more than `hot_key_rows` is cut into pieces of about that size, and its lookup
-    rows are copied once per piece. `rows` must be stored: they are read more than once, and a task
-    that is run again has to deal them in the same order.
+    A key is hot if it has more rows than half an average task, and than `hot_key_rows`. It is cut
+    into pieces of that size, and its lookup rows are copied once per piece. So there are at most
+    two hot keys per shuffle partition. `rows` must be stored: they are read more than once, and a
+    task that is run again has to deal them in the same order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS):
-        self._rows, self._keys = rows, list(keys)
-        pieces = F.ceil(F.count("*") / hot_key_rows).alias("_pieces")
-        counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(pieces)
-        hot = materialise(counts.where("_pieces > 1"))
-        self._hot = None if hot.isEmpty() else broadcast_if_small(hot)
+        self._rows, self._keys, self._hot = rows, list(keys), None
+        spark, total = rows.sparkSession, rows.count()
+        if total > hot_key_rows:
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            pieces = F.ceil(F.count("*") / max(total / (2 * tasks), hot_key_rows))
+            counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(pieces.alias("_pieces"))
+            hot = counts.where("_pieces > 1").toArrow()
+            self._hot = F.broadcast(spark.createDataFrame(hot)) if len(hot) else None
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
