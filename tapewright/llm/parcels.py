@@ -6,6 +6,7 @@ the text; packed byte plane by byte plane and compressed, they take less than th
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from tapewright.llm.arrays import runs
 
@@ -38,6 +39,11 @@ def pack(parts: np.ndarray, records: np.ndarray, sender: int = 0) -> pa.Table:
     return pa.table([parts[starts], np.full(len(starts), sender), sizes, parcels], _SCHEMA)
 
 
+def deliver(rows: DataFrame, parts: int, address: str = "part") -> GroupedData:
+    """Give every part a task of its own. Hashing the addresses would give some tasks several."""
+    return rows.repartitionById(parts, address).groupBy(address)
+
+
 def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of all `parcels`, one parcel after the other."""
     width = dtype.itemsize

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import GOLDEN, bounds_of, expand, mix, runs
-from tapewright.llm.parcels import PARCELS, as_records, pack, route, unpack
+from tapewright.llm.parcels import PARCELS, as_records, deliver, pack, route, unpack
 from tapewright.llm.tables import ids_and_texts, parts_for, text_or_empty
 from tapewright.llm.words import split_at_spaces
 from tapewright.scratch import store
@@ -39,6 +39,8 @@ def ranked_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataF
     Texts are dealt to blocks. Each block asks how frequent its shingles are and is answered with
     one byte for each, so that neither ids nor whole hashes travel.
     """
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent.")
     cores = documents.sparkSession.sparkContext.defaultParallelism
     parts = max(parts_for(documents, BLOCK_BYTES), cores)
     keyed = ids_and_texts(documents).withColumn("text_key", text_key())
@@ -58,10 +60,11 @@ def ranked_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataF
         return _arrange(_first_of_each_text(block), grades, shingle_words, percent)
 
     blocks = keyed.mapInArrow(drop_copies, keyed.schema.toNullable())
-    questions = blocks.groupBy("block").applyInArrow(ask, PARCELS)
-    answers = questions.groupBy("part").applyInArrow(_grade_frequencies, PARCELS)
-    again = blocks.toDF(*blocks.columns)
-    sets = again.groupBy("block").cogroup(answers.groupBy("part")).applyInArrow(arrange, _SETS)
+    questions = deliver(blocks, parts, "block").applyInArrow(ask, PARCELS)
+    answers = deliver(questions, parts).applyInArrow(_grade_frequencies, PARCELS)
+    # This is the same shuffle as the first, so Spark does not repeat it.
+    again = deliver(blocks.toDF(*blocks.columns), parts, "block")
+    sets = again.cogroup(deliver(answers, parts)).applyInArrow(arrange, _SETS)
     return store(sets.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
 
 
