@@ -21,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.payloads import once_per_row
 from tapewright.llm.arrays import mix, runs
-from tapewright.llm.parcels import PARCELS, as_records, pack, route, unpack
-from tapewright.llm.tables import ids_and_texts, parts_for
+from tapewright.llm.parcels import PARCELS, as_records, deliver, pack, route, unpack
+from tapewright.llm.tables import between_spaces, ids_and_texts, parts_for
 from tapewright.llm.words import slices, split_at_spaces
 from tapewright.operators.joins import salted_join
 from tapewright.scratch import store
@@ -81,14 +82,10 @@ def _repeated_walks(texts: DataFrame, window: int) -> DataFrame:
             for piece in slices(batch["text"], PART_BYTES):
                 yield from _edge_parcels(batch[piece], window, parts).to_batches()
 
-    return (
-        texts.select(_order_id().alias("id"), F.col("text_hash").alias("variant"), "text")
-        .mapInArrow(edges, PARCELS)
-        .groupBy("part")
-        .applyInArrow(lambda parcels: _find_sources(parcels, parts), PARCELS)
-        .groupBy("part")
-        .applyInArrow(_fuse_steps, _WALKS)
-    )
+    ordered = texts.select(_order_id().alias("id"), F.col("text_hash").alias("variant"), "text")
+    by_edge = deliver(ordered.mapInArrow(edges, PARCELS), parts)
+    steps = by_edge.applyInArrow(lambda parcels: _find_sources(parcels, parts), PARCELS)
+    return deliver(steps, parts).applyInArrow(_fuse_steps, _WALKS)
 
 
 def _edge_parcels(rows: pa.RecordBatch, window: int, parts: int) -> pa.Table:
@@ -211,7 +208,7 @@ def _with_words(texts: DataFrame, per_document: DataFrame, how: str) -> DataFram
     """Both uses shuffle the same columns by the same keys, so Spark moves the texts only once."""
     same = (_order_id() == F.col("id")) & (F.col("text_hash") == F.col("variant"))
     joined = texts.join(per_document, same, how)
-    return joined.withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+    return joined.withColumn("words", once_per_row(F.array_remove(between_spaces("text"), "")))
 
 
 def _cut(rows: DataFrame) -> DataFrame:

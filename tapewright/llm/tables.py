@@ -21,6 +21,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def between_spaces(text: str) -> Column:
+    """The pieces between ASCII white space, empty ones included. A pattern would be much slower."""
+    spaced = F.col(text)
+    for gap in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
+    return F.split(spaced, " ")
+
+
 def parts_for(documents: DataFrame, part_bytes: int, row_bytes: int = 64) -> int:
     """Into how many parts `documents` must be cut for each to hold about `part_bytes`.
 
