@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.llm.tables import ids_and_texts
+from tapewright.llm.tables import between_spaces, ids_and_texts
 
-REPEAT_WINDOW = 8
+_WINDOW = 8
 
 
 class Rule(NamedTuple):
@@ -74,22 +74,28 @@ def measure(documents: DataFrame) -> DataFrame:
     Every row gives one row, be its id null or repeated. A null or empty text measures 0
     throughout. Other columns are ignored. Time grows with n log n in the length of a text.
     """
-    text = F.col("text")
+    # Regular expressions cost most here, so only one reads the whole text, and the others read the
+    # few characters that it finds: those that are neither white space nor a to z.
+    unusual = F.regexp_extract_all("text", F.lit(r"[^a-z\x20\t-\r]+"), 0)
     parsed = ids_and_texts(documents).select(
         "*",
-        F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
-        .alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        between_spaces("text").alias("pieces"),
+        F.concat_ws("", unusual).alias("unusual"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+    )
+    hashes = F.transform(F.array_remove("pieces", ""), lambda word: F.xxhash64(word))
+    parsed = parsed.withColumns(
+        {"words": hashes, "word_chars": F.length("text") - (F.size("pieces") - 1)}
     )
     measurements = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.regexp_replace(text, r"\s+", "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_letters": F.col("word_chars") - F.regexp_count("unusual", F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
     }
     return parsed.select(
         "doc_id", *(value.cast("long").alias(name) for name, value in measurements.items())
@@ -151,14 +157,23 @@ def ablations(
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    windows = F.slice(reduce(_doubled, (1, 2, 4), words), 1, F.size(words) - (_WINDOW - 1))
 
     def covered(hashes: Column) -> Column:
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, _once(_repeated_places(hashes), _covered_words)).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, _once(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > _WINDOW, _once(windows, covered)).otherwise(0)
+
+
+def _doubled(windows: Column, length: int) -> Column:
+    """From the hashes of all windows of `length` words, those of the windows twice as long."""
+
+    def with_next(hashes: Column) -> Column:
+        following = F.slice(hashes, length + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, length)))
+
+    return _once(windows, with_next)
 
 
 def _repeated_places(values: Column) -> Column:
@@ -178,7 +193,7 @@ def _repeated_places(values: Column) -> Column:
 def _covered_words(starts: Column) -> Column:
     """Each window adds the words up to the start of the next one, at most all of its own."""
     gains = F.transform(
-        starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW))
+        starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(_WINDOW))
     )
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
