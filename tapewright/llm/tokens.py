@@ -6,14 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tapewright.llm.arrays import bounds_of
 from tapewright.llm.words import split_at_spaces
 
-CACHE_BYTES = 256 << 20
+CACHE_BYTES = 64 << 20
 
-_ENTRY_BYTES = 130
+_ENTRIES = pa.schema([("word", pa.large_string()), ("ids", pa.large_list(pa.uint32()))])
 _WORDS_PER_CALL = 128
 _SEPARATOR = "\x01"
 _PROBE = " It's  one\tword,\r\nor 22 (Übung). "
@@ -28,8 +29,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _ENTRIES.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between them. A null text has none."""
@@ -37,10 +37,8 @@ class Encoder:
             return self._encode_each([text or "" for text in texts.to_pylist()])
         words = split_at_spaces(texts)
         distinct = words.strings().dictionary_encode()
-        known = pa.array(self._look_up(distinct.dictionary.to_numpy(False)), pa.large_binary())
-        _, offsets, ids = known.take(distinct.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
-        return np.frombuffer(ids or b"", "<u4", bounds[-1]), bounds
+        ids = self._look_up(distinct.dictionary).take(distinct.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,19 +57,18 @@ class Encoder:
         lists = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), "<u4"), bounds_of([*map(len, lists)])
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = np.fromiter(map(self._cache.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(found, None))
-        new = words[missing].tolist()
-        encoded = self._encode_words(new)
-        found[missing] = np.fromiter(encoded, object, len(encoded))
-        self._cache.update(zip(new, encoded))
-        self._cached_bytes += sum(map(len, new + encoded)) + _ENTRY_BYTES * len(new)
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._cache.nbytes > CACHE_BYTES:
+            self._cache = _ENTRIES.empty_table()
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+        learned = pa.table([new, self._encode_words(new.to_pylist())], _ENTRIES)
+        self._cache = pa.concat_tables([self._cache, learned])
+        entries = pa.concat_tables([known, learned])
+        places = pc.index_in(words, entries["word"].combine_chunks())
+        return entries["ids"].combine_chunks().take(places)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         """A call costs as much as a word, so many words go into one, with a mark after each."""
         mark = f" {_SEPARATOR} "
         texts = [mark.join(group) + mark for group in batched(words, _WORDS_PER_CALL)]
@@ -81,5 +78,4 @@ class Encoder:
             ids, bounds = np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))
         else:
             ids, bounds = self._encode_each(words)
-        data, offsets = ids.tobytes(), (4 * bounds).tolist()
-        return [data[start:end] for start, end in zip(offsets, offsets[1:])]
+        return pa.LargeListArray.from_arrays(bounds, ids)
