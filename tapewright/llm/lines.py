@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewright.functions.payloads import once_per_row
 from tapewright.llm.tables import text_or_empty
 from tapewright.scratch import run_folder
 from tapewright.sources.files import FileSystem
@@ -199,4 +200,4 @@ def _rebuild(documents: DataFrame, claimed: DataFrame, min_chars: int) -> DataFr
         "n_dropped": (F.size("lines") - F.size("kept")).cast("long"),
     }
     row = reduce(lambda row, name: row.withField(name, results[name]), results, F.col("row"))
-    return rows.withColumn("kept", kept).select(row.alias("row")).select("row.*")
+    return rows.withColumn("kept", kept).select(once_per_row(row).alias("new")).select("new.*")
