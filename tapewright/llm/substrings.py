@@ -33,6 +33,8 @@ PART_BYTES = 8 << 20
 # Paths also end at every multiple of this many words of their source, which bounds each join row.
 STRETCH = 512
 
+# Working arrays take some twenty times the text that is hashed at once.
+_SLICE_BYTES = 2 << 20
 _PLACE = np.dtype([("id", "<i8"), ("variant", "<i4"), ("at", "<i4")])
 _EDGE = np.dtype([("hash", "<u8"), ("place", _PLACE)])
 _STEP = np.dtype([("place", _PLACE), ("source", _PLACE)])
@@ -79,7 +81,7 @@ def _repeated_walks(texts: DataFrame, window: int) -> DataFrame:
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch["text"], PART_BYTES):
+            for piece in slices(batch["text"], _SLICE_BYTES):
                 yield from _edge_parcels(batch[piece], window, parts).to_batches()
 
     ordered = texts.select(_order_id().alias("id"), F.col("text_hash").alias("variant"), "text")
