@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.llm.broadcasts import broadcast_with_code
 from tapewright.llm.edit_index import EditIndex
 from tapewright.llm.tables import parts_for, text_or_empty
 from tapewright.llm.words import slices, split_terms
@@ -93,7 +94,7 @@ def _search(
     terms = split_terms(items["text"].combine_chunks())
     index = EditIndex(np.split(terms.hashes(), terms.bounds[1:-1]), edit_percent, recall, seed)
     block = index, items["item_id"].combine_chunks(), terms.counts()
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+    shared = broadcast_with_code(texts.sparkSession, block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, item_ids, item_words = shared.value

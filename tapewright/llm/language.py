@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import bounds_of, expand, find, mix, runs
+from tapewright.llm.broadcasts import broadcast_with_code
 from tapewright.llm.chains import forward_backward
 from tapewright.llm.fitting import minimise, sample_by_label
 from tapewright.llm.tables import text_or_empty
@@ -90,7 +91,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Column:
     spans are the stretches of words with the same likeliest language. A text that is null or has no
     letter is `und`, with score 0. Of languages that tie, the first in sort order wins.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_with_code(spark, model)
     return over_texts(lambda texts: _label(shared.value, texts), _LABELS)
 
 

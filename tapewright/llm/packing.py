@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewright.llm.broadcasts import broadcast_with_code
 from tapewright.llm.tables import parts_for, text_or_empty
 from tapewright.llm.tokens import Encoder
 from tapewright.llm.words import slices
@@ -66,7 +67,7 @@ def cut_into_pieces(
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = broadcast_with_code(documents.sparkSession, Encoder(tokenizer_path))
     end = np.array([end_id], "<u4")
 
     def cut(rows: pa.RecordBatch) -> Iterator[tuple]:
