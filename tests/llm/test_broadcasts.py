@@ -1,8 +1,8 @@
 """Broadcast objects must work where this package is not installed."""
 
-import pickle
 import subprocess
 import sys
+from pathlib import Path
 
 import numpy as np
 
@@ -12,6 +12,6 @@ from tapewright.llm.edit_index import EditIndex
 
 def test_a_broadcast_index_loads_without_the_package(spark, folder):
     index = EditIndex([np.arange(1, 4, dtype=np.uint64)], 20, 0.9, seed=0)
-    sent = pickle.dumps(broadcast_with_code(spark, index).value)
+    sent = Path(broadcast_with_code(spark, index)._path).read_bytes()
     script = "import pickle, sys; assert len(pickle.load(sys.stdin.buffer).tables) == 1"
     subprocess.run([sys.executable, "-I", "-c", script], input=sent, cwd=folder, check=True)
