@@ -25,7 +25,7 @@ MIN_KEY_CHARS = 10
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HASH = ["hash_high", "hash_low"]
-_RUN_FOLDER = re.compile(r"level(\d+)_batches(\d+)-(\d+)_buckets(\d+)/_SUCCESS$")
+_RUN_FOLDER = re.compile(r"level(\d+)_batches(\d+)-(\d+)_buckets(\d+)_\w+/_SUCCESS$")
 
 
 class Run(NamedTuple):
@@ -44,7 +44,8 @@ class SeenLines:
     """The runs in a shared `folder`, which a later session can take up again.
 
     Runs are bucketed Parquet, so a join shuffles only the new batch and never the history. They
-    keep the number of buckets that the session's shuffle partitions gave the first of them.
+    keep the number of buckets that the session's shuffle partitions gave the first of them. Every
+    attempt at a run writes a new folder, so nothing that `folder` holds is ever replaced.
     """
 
     def __init__(
@@ -95,9 +96,13 @@ class SeenLines:
             self._write(merged, reduce(DataFrame.union, (self._read(run, like) for run in newest)))
             self._compact([*live[: -self._fan_in], merged], like)
 
-    def _finished_runs(self) -> list[Run]:
+    def _finished_runs(self) -> dict[Run, str]:
+        """Each run that was written to the end, with the folder of that attempt."""
         markers = FileSystem(self._spark, self._folder).find(self._folder, "level*/_SUCCESS")
-        return [Run(*map(int, _RUN_FOLDER.search(path).groups())) for path in markers]
+        return {
+            Run(*map(int, match.groups())): f"{self._folder}/{match[0].removesuffix('/_SUCCESS')}"
+            for match in map(_RUN_FOLDER.search, markers)
+        }
 
     def _write(self, run: Run, hashes: DataFrame) -> None:
         if run in self._finished_runs():
@@ -105,11 +110,11 @@ class SeenLines:
         writer = hashes.repartition(run.buckets, *_HASH).write.format("parquet")
         with self._table_name() as table:
             writer.bucketBy(run.buckets, *_HASH).sortBy(*_HASH).saveAsTable(
-                table, mode="overwrite", path=f"{self._folder}/{run.name()}"
+                table, path=f"{self._folder}/{run.name()}_{uuid.uuid4().hex}"
             )
 
     def _read(self, run: Run, like: DataFrame) -> DataFrame:
-        location = f"{self._folder}/{run.name()}".replace("\\", "\\\\").replace("'", "\\'")
+        location = self._finished_runs()[run].replace("\\", "\\\\").replace("'", "\\'")
         key = ", ".join(_HASH)
         with self._table_name() as table:
             self._spark.sql(

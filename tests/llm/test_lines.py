@@ -1,10 +1,11 @@
 """Line dedup against a dictionary of first holders."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from tapewright.llm.lines import SeenLines, drop_repeated_lines
+from tapewright.llm.lines import Run, SeenLines, drop_repeated_lines
 from tests.llm.corpus import documents, in_order, lower_ascii, odd_rows, prose
 from tests.support.faults import Stopped, stop_at_call
 from tests.support.rows import tuples
@@ -58,5 +59,17 @@ def test_runs_are_compacted_and_outlive_a_stop(spark, folder):
         seen.add_batch(batches[0], 6)
 
 
+def test_a_half_written_run_is_neither_read_nor_removed(spark, folder):
+    run = Run(0, 0, 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Made up for the test: the broken file that a crashed attempt might leave.
+    leftover = Path(folder, f"{run.name()}_crashed", "part-0.parquet")
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("cut off")
+    rows = overlapping_rows(6)
+    found = SeenLines(spark, folder).add_batch(documents(spark, rows), 0)
+    assert tuples(found, *RESULT) == cleaned_in_turn(rows)
+    assert leftover.exists()
+
+
 def test_an_empty_table(spark):
     assert tuples(drop_repeated_lines(documents(spark, [])), *RESULT) == []
