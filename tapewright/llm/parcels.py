@@ -2,58 +2,128 @@
 
 There is a record for every word of a corpus. As rows they would take several times the space of
 the text; packed byte plane by byte plane and compressed, they take less than the text does.
+
+A task that wrote to a million parts would have hardly a record for each. So it writes to a few
+hundred at most, which pass the records on, as in a butterfly network. Every hop is a shuffle that
+settles one more digit of the address: parcels stay full, and every part handles a like share.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
-from tapewright.llm.arrays import runs
+from tapewright.llm.arrays import bounds_of, runs
+from tapewright.llm.tables import parts_for
 
-PARCELS = "part int, sender int, records int, parcel binary"
+FAN_OUT = 512
+PARCELS = "part int, width int, lots int, records int, parcel binary"
 
 _SCHEMA = pa.schema(
-    [("part", pa.int32()), ("sender", pa.int32()), ("records", pa.int32()), ("parcel", pa.binary())]
+    [(name, pa.int32()) for name in ("part", "width", "lots", "records")]
+    + [("parcel", pa.binary())]
 )
+# A lot is all that one sender has for one target. It travels whole and keeps its order.
+_LOT = np.dtype([("target", "<i4"), ("sender", "<i4"), ("records", "<i4")])
 _RESIDUE_BITS = 40
 
 
-def route(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's part, and 40 more of its bits to tell it apart there. Order is preserved."""
-    width = np.uint64((2**64 - 1) // parts)
-    part = np.minimum(hashes // width, np.uint64(parts - 1))
-    spare_bits = max(int(width).bit_length() - _RESIDUE_BITS, 0)
-    return part, (hashes - part * width) >> np.uint64(spare_bits)
+class Network(NamedTuple):
+    """The ways between `parts` parts, on which no task writes to more than `fan_out` of them."""
+
+    parts: int
+    fan_out: int
+
+    def route(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's part, and 40 more of its bits to tell it apart there. Order is preserved."""
+        width = np.uint64((2**64 - 1) // self.parts)
+        part = np.minimum(hashes // width, np.uint64(self.parts - 1))
+        spare_bits = max(int(width).bit_length() - _RESIDUE_BITS, 0)
+        return part, (hashes - part * width) >> np.uint64(spare_bits)
+
+    def pack(self, targets: np.ndarray, records: np.ndarray, sender: int) -> pa.Table:
+        """The parcels in which `records` set out for their `targets`. Senders should differ."""
+        senders = np.full(len(records), sender, np.int32)
+        return self._pack(targets, senders, records, sender, self._strides()[0])
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Take the records over all hops, and group them by their targets."""
+        for stride in self._strides()[1:]:
+            parcels = self._relay(parcels, stride)
+        return self.by_part(parcels)
+
+    def by_part(self, rows: DataFrame, address: str = "part") -> GroupedData:
+        """Give every part a task of its own. Hashing the addresses would give some several."""
+        return rows.repartitionById(self.parts, address).groupBy(address)
 
+    def _strides(self) -> list[int]:
+        """After each hop, a record is within a range of this many parts that has its target."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.parts)
+        base = next(base for base in count(1) if base**hops >= self.parts)
+        return [base**left for left in reversed(range(hops))]
 
-def pack(parts: np.ndarray, records: np.ndarray, sender: int = 0) -> pa.Table:
-    """One parcel per part, with its `records` in their order."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    parts = parts[order]
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0).T
-    starts, sizes = runs(parts)
-    parcels = [
-        pa.compress(planes[:, start : start + size].copy(), "zstd", asbytes=True)
-        for start, size in zip(starts, sizes)
-    ]
-    return pa.table([parts[starts], np.full(len(starts), sender), sizes, parcels], _SCHEMA)
+    def _relay(self, parcels: DataFrame, stride: int) -> DataFrame:
+        def pass_on(arrived: pa.Table) -> pa.Table:
+            here, onward = arrived["part"][0].as_py(), []
+            for width in arrived["width"].unique().to_pylist():
+                records, lots = unpack(arrived, np.dtype((np.void, width)))
+                labels = (np.repeat(lots[name], lots["records"]) for name in ("target", "sender"))
+                onward.append(self._pack(*labels, records, here, stride))
+            return pa.concat_tables(onward)
 
+        return self.by_part(parcels).applyInArrow(pass_on, PARCELS)
 
-def deliver(rows: DataFrame, parts: int, address: str = "part") -> GroupedData:
-    """Give every part a task of its own. Hashing the addresses would give some tasks several."""
-    return rows.repartitionById(parts, address).groupBy(address)
+    def _pack(
+        self, targets: np.ndarray, senders: np.ndarray, records: np.ndarray, here: int, stride: int
+    ) -> pa.Table:
+        targets = targets.astype(np.min_scalar_type(self.parts))
+        order = np.argsort(targets, kind="stable")
+        starts, sizes = runs(targets[order], senders[order])
+        lots = as_records(_LOT, targets[order[starts]], senders[order[starts]], sizes)
+        ranges = lots["target"] // stride * stride
+        stops = ranges + here % np.minimum(stride, self.parts - ranges)
 
+        firsts, counts = runs(stops)
+        lows, highs = bounds_of(sizes)[[firsts, firsts + counts]]
+        labels, planes = _bytes_of(lots).T, _bytes_of(records).take(order, axis=0).T
+        contents = (
+            np.concatenate((labels[:, first:last], planes[:, low:high]), axis=None)
+            for first, last, low, high in zip(firsts, firsts + counts, lows, highs)
+        )
+        parcels = [pa.compress(content, "zstd", asbytes=True) for content in contents]
+        widths = np.full(len(firsts), records.itemsize)
+        return pa.table([stops[firsts], widths, counts, highs - lows, parcels], _SCHEMA)
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The records of all `parcels`, one parcel after the other."""
-    width = dtype.itemsize
-    counts = parcels["records"].to_pylist()
-    records, filled = np.empty((sum(counts), width), np.uint8), 0
-    for count, parcel in zip(counts, parcels["parcel"]):
-        planes = pa.decompress(parcel.as_buffer(), count * width, "zstd")
-        records[filled : filled + count] = np.frombuffer(planes, np.uint8).reshape(width, count).T
-        filled += count
-    return records.reshape(-1).view(dtype)
+
+def network_for(documents: DataFrame, part_bytes: int) -> Network:
+    """A part for every `part_bytes` of text, and at least one for every core."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return Network(max(parts_for(documents, part_bytes), cores), FAN_OUT)
+
+
+def holding(parcels: pa.Table, dtype: np.dtype) -> pa.Table:
+    """The parcels with records of this type. Types that share a shuffle must differ in width."""
+    return parcels.filter(pc.equal(parcels["width"], dtype.itemsize))
+
+
+def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of this type, lot after lot, and each lot's `target`, `sender` and `records`."""
+    parcels = holding(parcels, dtype)
+    lot_bounds, bounds = (bounds_of(parcels[name].to_numpy()) for name in ("lots", "records"))
+    lots, records = np.empty(lot_bounds[-1], _LOT), np.empty(bounds[-1], dtype)
+    for parcel, labels, rows in zip(
+        parcels["parcel"],
+        np.split(_bytes_of(lots), lot_bounds[1:-1]),
+        np.split(_bytes_of(records), bounds[1:-1]),
+    ):
+        content = pa.decompress(parcel.as_buffer(), labels.size + rows.size, "zstd")
+        planes = np.frombuffer(content, np.uint8)
+        labels[:] = planes[: labels.size].reshape(labels.T.shape).T
+        rows[:] = planes[labels.size :].reshape(rows.T.shape).T
+    return records, lots
 
 
 def as_records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
@@ -61,3 +131,7 @@ def as_records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
     for name, column in zip(dtype.names, columns, strict=True):
         records[name] = column
     return records
+
+
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(-1, records.itemsize)

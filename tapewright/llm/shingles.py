@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import GOLDEN, bounds_of, expand, mix, runs
-from tapewright.llm.parcels import PARCELS, as_records, deliver, pack, route, unpack
-from tapewright.llm.tables import ids_and_texts, parts_for, text_or_empty
+from tapewright.llm.parcels import PARCELS, Network, as_records, network_for, unpack
+from tapewright.llm.tables import ids_and_texts, text_or_empty
 from tapewright.llm.words import split_at_spaces
 from tapewright.scratch import store
 
@@ -41,30 +41,33 @@ def ranked_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataF
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be 1 to 100 percent.")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    parts = max(parts_for(documents, BLOCK_BYTES), cores)
+    network = network_for(documents, BLOCK_BYTES)
     keyed = ids_and_texts(documents).withColumn("text_key", text_key())
-    keyed = keyed.withColumn("block", F.pmod(F.hash("text_key"), F.lit(parts)))
+    keyed = keyed.withColumn("block", F.pmod(F.hash("text_key"), F.lit(network.parts)))
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_first_of_each_text, batches)
 
     def ask(block: pa.Table) -> pa.Table:
         shingles, _, members = _sets(_first_of_each_text(block)["text"], shingle_words)
-        targets, residues = route(shingles, parts)
+        targets, residues = network.route(shingles)
         counts = as_records(_COUNT, residues >> np.uint64(8), np.bincount(members))
-        return pack(targets, counts, block["block"][0].as_py())
+        return network.pack(targets, counts, block["block"][0].as_py())
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return _grade_frequencies(questions, network)
 
     def arrange(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grades = unpack(answers.sort_by("sender"), np.dtype(np.uint8))
+        grades, lots = unpack(answers, np.dtype(np.uint8))
+        grades = grades[np.argsort(np.repeat(lots["sender"], lots["records"]), kind="stable")]
         return _arrange(_first_of_each_text(block), grades, shingle_words, percent)
 
     blocks = keyed.mapInArrow(drop_copies, keyed.schema.toNullable())
-    questions = deliver(blocks, parts, "block").applyInArrow(ask, PARCELS)
-    answers = deliver(questions, parts).applyInArrow(_grade_frequencies, PARCELS)
+    questions = network.by_part(blocks, "block").applyInArrow(ask, PARCELS)
+    answers = network.deliver(questions).applyInArrow(answer, PARCELS)
     # This is the same shuffle as the first, so Spark does not repeat it.
-    again = deliver(blocks.toDF(*blocks.columns), parts, "block")
-    sets = again.cogroup(deliver(answers, parts)).applyInArrow(arrange, _SETS)
+    again = network.by_part(blocks.toDF(*blocks.columns), "block")
+    sets = again.cogroup(network.deliver(answers)).applyInArrow(arrange, _SETS)
     return store(sets.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
 
 
@@ -92,16 +95,16 @@ def _sets(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _grade_frequencies(questions: pa.Table) -> pa.Table:
+def _grade_frequencies(questions: pa.Table, network: Network) -> pa.Table:
     """Answer with the logarithm of each count, so that 0 means a shingle of a single text.
 
     Shingles whose shortened hashes collide seem more frequent, which changes only their order.
     """
-    counts = unpack(questions, _COUNT)
+    counts, lots = unpack(questions, _COUNT)
     _, which = np.unique(counts["shingle"], return_inverse=True)
     grades = np.ceil(3 * np.log2(np.bincount(which, counts["texts"]))).astype(np.uint8)
-    blocks = np.repeat(questions["sender"].to_numpy(), questions["records"].to_numpy())
-    return pack(blocks, grades[which], questions["part"][0].as_py())
+    blocks = np.repeat(lots["sender"], lots["records"])
+    return network.pack(blocks, grades[which], questions["part"][0].as_py())
 
 
 def _arrange(block: pa.Table, grades: np.ndarray, shingle_words: int, percent: int) -> pa.Table:

@@ -13,18 +13,18 @@ last k - 1, and a document is a walk along such edges.
    truly occur earlier is removed, so colliding edge hashes cost time, not text.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.payloads import once_per_row
 from tapewright.llm.arrays import mix, runs
-from tapewright.llm.parcels import PARCELS, as_records, deliver, pack, route, unpack
-from tapewright.llm.tables import between_spaces, ids_and_texts, parts_for
+from tapewright.llm.parcels import PARCELS, Network, as_records, holding, network_for, unpack
+from tapewright.llm.tables import between_spaces, ids_and_texts
 from tapewright.llm.words import slices, split_at_spaces
 from tapewright.operators.joins import salted_join
 from tapewright.scratch import store
@@ -38,7 +38,6 @@ _SLICE_BYTES = 2 << 20
 _PLACE = np.dtype([("id", "<i8"), ("variant", "<i4"), ("at", "<i4")])
 _EDGE = np.dtype([("hash", "<u8"), ("place", _PLACE)])
 _STEP = np.dtype([("place", _PLACE), ("source", _PLACE)])
-_EDGES, _STEPS = 0, 1
 _WALKS = "id long, variant int, at int, source_id long, source_variant int, enters int, leaves int"
 _DOCUMENT = ["id", "variant"]
 
@@ -76,21 +75,20 @@ def _order_id() -> Column:
 
 def _repeated_walks(texts: DataFrame, window: int) -> DataFrame:
     """Steps 1 and 2: from word `at` on, a text follows its source from `enters` to `leaves`."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    parts = max(parts_for(texts, PART_BYTES), cores)
+    network = network_for(texts, PART_BYTES)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch["text"], _SLICE_BYTES):
-                yield from _edge_parcels(batch[piece], window, parts).to_batches()
+                yield from _edge_parcels(batch[piece], window, network).to_batches()
 
     ordered = texts.select(_order_id().alias("id"), F.col("text_hash").alias("variant"), "text")
-    by_edge = deliver(ordered.mapInArrow(edges, PARCELS), parts)
-    steps = by_edge.applyInArrow(lambda parcels: _find_sources(parcels, parts), PARCELS)
-    return deliver(steps, parts).applyInArrow(_fuse_steps, _WALKS)
+    by_edge = network.deliver(ordered.mapInArrow(edges, PARCELS))
+    steps = by_edge.applyInArrow(lambda parcels: _find_sources(parcels, network), PARCELS)
+    return network.deliver(steps).applyInArrow(_fuse_steps, _WALKS)
 
 
-def _edge_parcels(rows: pa.RecordBatch, window: int, parts: int) -> pa.Table:
+def _edge_parcels(rows: pa.RecordBatch, window: int, network: Network) -> pa.Table:
     """Repeats within these rows find their source here, so even a hot edge is sent only once."""
     rows = rows.sort_by([(name, "ascending") for name in _DOCUMENT])
     rows = rows.take(runs(*(rows[name].to_numpy() for name in _DOCUMENT))[0])
@@ -102,34 +100,36 @@ def _edge_parcels(rows: pa.RecordBatch, window: int, parts: int) -> pa.Table:
     follows = hashes[repeats[1:]] == hashes[repeats[:-1]]
     later, earlier = repeats[1:][follows], repeats[:-1][follows]
     first = np.delete(np.arange(len(hashes)), later)
-    targets, residues = route(hashes[first], parts)
-    edges = pack(targets, as_records(_EDGE, residues, places.take(first)), _EDGES)
-    return pa.concat_tables([edges, _step_parcels(places, later, earlier, parts)])
+    targets, residues = network.route(hashes[first])
+    sender = zlib.crc32(places[:1].tobytes()) >> 1
+    edges = network.pack(targets, as_records(_EDGE, residues, places.take(first)), sender)
+    return pa.concat_tables([edges, _step_parcels(places, later, earlier, network, sender)])
 
 
-def _find_sources(parcels: pa.Table, parts: int) -> pa.Table:
-    edges = unpack(parcels.filter(pc.field("sender") == _EDGES), _EDGE)
+def _find_sources(parcels: pa.Table, network: Network) -> pa.Table:
+    edges, _ = unpack(parcels, _EDGE)
     edges = edges.take(_not_unique(edges["hash"]))
     places = edges["place"]
     order = np.lexsort((places["at"], places["variant"], places["id"], edges["hash"]))
     earliest = order[np.repeat(*runs(edges["hash"][order]))]
     is_later = places.take(order) != places.take(earliest)
-    found = _step_parcels(places, order[is_later], earliest[is_later], parts)
-    return pa.concat_tables([parcels.filter(pc.field("sender") == _STEPS), found])
+    sender = parcels["part"][0].as_py()
+    found = _step_parcels(places, order[is_later], earliest[is_later], network, sender)
+    return pa.concat_tables([holding(parcels, _STEP), found])
 
 
 def _step_parcels(
-    places: np.ndarray, later: np.ndarray, earlier: np.ndarray, parts: int
+    places: np.ndarray, later: np.ndarray, earlier: np.ndarray, network: Network, sender: int
 ) -> pa.Table:
     """Address each repeated edge to its document, in the order of the text, which packs best."""
     order = np.argsort(later)
     steps = as_records(_STEP, places.take(later[order]), places.take(earlier[order]))
     documents = steps["place"]["id"] ^ steps["place"]["variant"]
-    return pack(route(mix(documents.view(np.uint64)), parts)[0], steps, _STEPS)
+    return network.pack(network.route(mix(documents.view(np.uint64)))[0], steps, sender)
 
 
 def _fuse_steps(parcels: pa.Table) -> pa.Table:
-    steps = unpack(parcels, _STEP)
+    steps, _ = unpack(parcels, _STEP)
     columns = [steps[end][name] for end in _STEP.names for name in _PLACE.names]
     order = np.lexsort(columns[2::-1])
     order = order[runs(*(column[order] for column in columns[:3]))[0]]

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tapewright.llm import jaccard
+from tapewright.llm import jaccard, parcels
 from tapewright.llm.components import connected_components
 from tests.llm.corpus import documents, edited, in_order, lower_ascii, odd_rows, prose, split_words
 from tests.support.rows import table, tuples
@@ -45,10 +45,10 @@ def near_copies() -> list[tuple]:
     return list(zip(generator.sample(range(800), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("size", "percent", "tile"), [(3, 90, 256), (5, 80, 4)])
-def test_groups_match_those_of_all_pairs(spark, size, percent, tile):
+@pytest.mark.parametrize("size, percent, tile, fan_out", [(3, 90, 256, 512), (5, 80, 4, 2)])
+def test_groups_match_those_of_all_pairs(spark, size, percent, tile, fan_out):
     rows = [*near_copies(), *odd_rows()]
-    with patch.object(jaccard, "TILE_TEXTS", tile):
+    with patch.object(jaccard, "TILE_TEXTS", tile), patch.object(parcels, "FAN_OUT", fan_out):
         found = jaccard.similar_groups(documents(spark, rows), size, percent)
     assert tuples(found, *RESULT) == groups_of_all_pairs(rows, size, percent)
 

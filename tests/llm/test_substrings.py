@@ -3,7 +3,6 @@
 import random
 from unittest.mock import patch
 
-import numpy as np
 import pytest
 
 from tapewright.llm import parcels, substrings
@@ -48,13 +47,16 @@ def test_a_graph_full_of_branches(spark, configure, window):
     assert tuples(found, *RESULT) == without_repeats(rows * 2, window)
 
 
-def test_colliding_edges_remove_nothing_that_is_not_repeated(spark):
-    def few_bits(hashes, parts):
-        targets, residues = parcels.route(hashes, parts)
-        return targets, residues & np.uint64(0x3FF)
+def test_edges_that_take_several_hops(spark):
+    rows = [(number, edited(prose(0, 200), number, number)) for number in range(12)] + odd_rows()
+    with patch.object(parcels, "FAN_OUT", 2):
+        found = substrings.remove_repeated_spans(documents(spark, rows))
+    assert tuples(found, *RESULT) == without_repeats(rows, 20)
 
+
+def test_colliding_edges_remove_nothing_that_is_not_repeated(spark):
     rows = [(number, prose(number, 300)) for number in range(10)]
-    with patch.object(substrings, "route", few_bits):
+    with patch.object(parcels, "_RESIDUE_BITS", 10):
         found = substrings.remove_repeated_spans(documents(spark, rows))
     assert tuples(found, "n_removed") == [(0,)] * 10
 
