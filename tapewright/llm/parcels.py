@@ -4,7 +4,7 @@ There is a record for every word of a corpus. As rows they would take several ti
 the text; packed byte plane by byte plane and compressed, they take less than the text does.
 
 A task that wrote to a million parts would have hardly a record for each. So it writes to a few
-hundred at most, which pass the records on, as in a butterfly network. Every hop is a shuffle that
+thousand at most, which pass the records on, as in a butterfly network. Every hop is a shuffle that
 settles one more digit of the address: parcels stay full, and every part handles a like share.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, GroupedData
 from tapewright.llm.arrays import bounds_of, runs
 from tapewright.llm.tables import parts_for
 
-FAN_OUT = 512
+# Down to some thirty records a parcel, thinner parcels take less space than a further hop would.
+FAN_OUT = 8192
 PARCELS = "part int, width int, lots int, records int, parcel binary"
 
 _SCHEMA = pa.schema(
