@@ -6,13 +6,18 @@ columns of `docs`. Nulls, repeated rows and further columns are handled as its o
 and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.llm import decontamination, jaccard, language, lines, packing
 from tapewright.llm.queries import END_OF_DOCUMENT, default_tokenizer
 from tapewright.llm.tables import read_corpus_table
-from tapewright.scratch import store
+from tapewright.scratch import run_folder
+from tapewright.session import build_session
+from tapewright.sources.appends import finished_attempt, write_attempt
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +68,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    *_, last = write_stages(spark, sf_dir, run_folder(spark, "pipeline")).values()
+    return spark.read.parquet(last)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Write each stage below the shared `folder`, and return the stages' paths by name.
+
+    A stage that `folder` already holds in full is not run again, so a stopped job goes on where it
+    was; a half-written one is neither read nor removed. Give each corpus a folder of its own.
+    """
+    docs, paths = read_corpus_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+        attempts = f"{folder}/{name}"
+        if not finished_attempt(spark, attempts):
+            write_attempt(stage(spark, docs, sf_dir), attempts)
+        paths[name] = finished_attempt(spark, attempts)
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's row count and path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds the tables as <table>.parquet")
+    parser.add_argument("folder", help="folder that keeps the stages; repeat it on a retry")
+    options = parser.parse_args(argv)
+    spark = spark or build_session("tapewright corpus pipeline")
+    for name, path in write_stages(spark, options.data_dir, options.folder).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
