@@ -1,10 +1,15 @@
 """The pipeline on a made-up corpus in which every stage has something to remove."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tapewright.llm import jaccard, language
 from tapewright.scratch import store
 from tests.llm.corpus import SYLLABLES, documents, edited, odd_rows, prose
+from tests.support.faults import Stopped, stop_at_call
 from tests.support.rows import arrow_table, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -44,3 +49,24 @@ def test_an_empty_corpus(spark, folder):
     write_benchmark(folder)
     pq.write_table(arrow_table(SCHEMA, []), f"{folder}/documents.parquet")
     assert tuples(corpus_pipeline.run(spark, folder)) == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, capsys):
+    rows = [(n, prose(n % 8, 60), "aa", None, None) for n in range(10)]
+    write_benchmark(folder)
+    pq.write_table(arrow_table(SCHEMA, rows), f"{folder}/documents.parquet")
+    arguments = [folder, f"{folder}/stages"]
+    with stop_at_call(jaccard, "drop_near_duplicates", 1), pytest.raises(Stopped):
+        corpus_pipeline.main(arguments, spark)
+    # Made up for the test: the broken file that a crashed attempt might leave.
+    leftover = Path(folder, "stages", "near_duplicates", "crashed", "part-0.parquet")
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("cut off")
+
+    with stop_at_call(language, "fit_languages", 1):
+        corpus_pipeline.main(arguments, spark)
+    names, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert list(names) == [name for name, _ in corpus_pipeline.STAGES]
+    assert counts == ("10", "8", "8", "8", "8")
+    assert tuples(spark.read.parquet(paths[-1]), "doc_id") == list(zip(range(8)))
+    assert leftover.exists()
