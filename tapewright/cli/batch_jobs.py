@@ -22,7 +22,12 @@ from tapewright.plans.balances.warehouse_load import load_warehouse_table
 from tapewright.plans.compliance import job as compliance_job
 from tapewright.plans.compliance.audit import verify_against_log
 from tapewright.plans.daily import event_study
-from tapewright.plans.daily.history import clean_bars, daily_returns, merge_fetched
+from tapewright.plans.daily.history import (
+    append_revisions,
+    clean_bars,
+    daily_returns,
+    merge_fetched,
+)
 from tapewright.plans.feeds import frames
 from tapewright.plans.intraday import loading
 from tapewright.plans.intraday.database_load import load_database_table, load_new_days_into_database
@@ -32,7 +37,7 @@ from tapewright.plans.responses import bars, quotes
 from tapewright.plans.trades import medallion
 from tapewright.plans.transactions import export
 from tapewright.sources.database import Database
-from tapewright.sources.datasets import store_tallied, write_dataset
+from tapewright.sources.datasets import report_shape, store_tallied, write_dataset
 from tapewright.sources.tables import read_as
 from tapewright.sources.topics import FolderTopic, KafkaTopic
 
@@ -139,6 +144,24 @@ def merge_daily_bars(spark: SparkSession, options: Namespace) -> None:
     store_tallied(merged, options.output, "action", ACTIONS)
 
 
+@commands.taking(
+    source("series_payloads"), argument("stored", "Parquet folder of the stored bars"), RUN_TIME
+)
+def revise_intraday_bars(spark: SparkSession, options: Namespace) -> None:
+    """Append only the new and revised bars to the stored ones, which they then supersede."""
+    entries = series_entries(read_as(spark, options.source, "series_payloads"))
+    added = loading.append_revisions(entries, options.stored, run_time(options))
+    report_shape(added.count(), added, options.stored)
+
+
+@commands.taking(source("market_responses"), argument("stored", "Parquet folder of the history"))
+def revise_daily_bars(spark: SparkSession, options: Namespace) -> None:
+    """Append only the new and corrected bars to the daily history, under greater ids."""
+    fetched = bars.daily_bars(read_as(spark, options.source, "market_responses"))
+    added = append_revisions(fetched, options.stored)
+    report_shape(added.count(), added, options.stored)
+
+
 @commands.taking(
     source("company_events"),
     argument("stored", "the daily history"),

@@ -28,6 +28,19 @@ def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def within_days_of(old: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """The rows of `old` from the first to the last day that `new` has in a date or time `column`.
+
+    The bounds are constants, so the source skips the rest of `old`. An empty `new` leaves no rows.
+    """
+    day = F.unix_date(F.to_date(column))
+    start, end = (
+        F.date_from_unix_date(F.lit(bound).cast("int")).cast(old.schema[column].dataType)
+        for bound in new.agg(F.min(day), F.max(day) + 1).first()
+    )
+    return old.where((F.col(column) >= start) & (F.col(column) < end))
+
+
 def copy_counts(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
     """Each distinct row of two keyless tables, with its number of copies on either side."""
     stacked = left.withColumn("_is_left", F.lit(True)).unionByName(

@@ -4,6 +4,7 @@ Repeated loads are reduced to one bar per symbol and date before anything else.
 calendar bounds a symbol's rows, which is why the windows of this package may span a symbol.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.numbers import price_ticks
 from tapewright.operators.latest import latest_per_key, top_per_key
-from tapewright.operators.merge import upsert
+from tapewright.operators.merge import upsert, within_days_of
 from tapewright.operators.ohlcv import OHLCV, PRICES, roll_up
+from tapewright.sources.appends import append_once, read_before_append
 
 KEY = ("symbol", "date")
 PRICE_TYPE = "decimal(14,4)"
@@ -72,6 +74,23 @@ def merge_fetched(history: DataFrame, fetched: DataFrame) -> DataFrame:
     Fetched bars without a close, or with a price too large for the table, are ignored. The result
     is itself a history, with an `action` added: new and changed bars get a greater `bar_id`.
     """
+    return _numbered_merge(history, _newest_usable(fetched), _last_id(history))
+
+
+def append_revisions(fetched: DataFrame, table_path: str) -> DataFrame:
+    """Add the new and changed bars of `merge_fetched` to the history folder, and return them.
+
+    Their ids supersede the stored bars, so no file is rewritten, and a second run adds nothing.
+    Outside the fetched dates, only `bar_id` is read.
+    """
+    history = read_before_append(fetched.sparkSession, table_path, "daily_bars")
+    newest = _newest_usable(fetched)
+    merged = _numbered_merge(within_days_of(history, newest, "date"), newest, _last_id(history))
+    changes = merged.where("action != 'kept'").drop("action")
+    return append_once(changes, table_path, uuid.uuid4().hex)
+
+
+def _newest_usable(fetched: DataFrame) -> DataFrame:
     recency = ["fetched_at", "response_id", "position"]
     fits = " AND ".join(
         f"({name} IS NULL OR try_cast({name} AS {PRICE_TYPE}) IS NOT NULL)" for name in PRICES
@@ -79,8 +98,15 @@ def merge_fetched(history: DataFrame, fetched: DataFrame) -> DataFrame:
     usable = fetched.where(f"close IS NOT NULL AND {fits}").select(
         *KEY, *(F.col(name).cast(PRICE_TYPE) for name in PRICES), "volume", *recency
     )
-    newest = latest_per_key(usable, KEY, recency).drop(*recency)
+    return latest_per_key(usable, KEY, recency).drop(*recency)
+
+
+def _last_id(history: DataFrame) -> int:
+    return history.agg(F.max("bar_id")).first()[0] or 0
+
+
+def _numbered_merge(history: DataFrame, newest: DataFrame, last_id: int) -> DataFrame:
     merged = upsert(latest_per_key(history, KEY, ["bar_id"]), newest, KEY)
-    new_id = F.monotonically_increasing_id() + (history.agg(F.max("bar_id")).first()[0] or 0) + 1
+    new_id = F.monotonically_increasing_id() + last_id + 1
     bar_id = F.when(F.col("action") == "kept", F.col("bar_id")).otherwise(new_id)
     return merged.select(bar_id.alias("bar_id"), *KEY, *OHLCV, "action")

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.sources.files import FileSystem
+from tapewright.sources.tables import read_as
 
 _STAGING = "_appends"
 _FINISHED = "_SUCCESS"
@@ -52,6 +53,13 @@ def append_once(
     return spark.read.schema(rows.schema).parquet(path, pathGlobFilter=f"{append_id}.part-*")
 
 
+def read_before_append(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The table `name` at `path`, empty if it is new, with what a stopped run left half added."""
+    FileSystem(spark, path).make_folder(path)
+    finish_appends(spark, path)
+    return read_as(spark, path, name)
+
+
 def finish_appends(spark: SparkSession, path: str) -> None:
     """Move in the remaining files of every append that was written in full."""
     files = FileSystem(spark, path)
