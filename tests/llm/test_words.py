@@ -41,8 +41,9 @@ def test_slices_cover_a_batch():
 
 def test_parcels_bring_every_record_to_its_part_in_order():
     hashes = np.sort(np.random.default_rng(0).integers(2**64, size=999, dtype=np.uint64))
-    parts, residues = parcels.route(hashes, 7)
+    network = parcels.Network(7, parcels.FAN_OUT)
+    parts, residues = network.route(hashes)
     records = parcels.as_records(np.dtype([("a", "<u8"), ("b", "<i4")]), residues, np.arange(999))
-    packed = parcels.pack(parts, records)
+    packed = network.pack(parts, records, sender=0)
     assert packed["part"].to_pylist() == list(range(7)) and residues.max() < 2**40
-    assert (parcels.unpack(packed, records.dtype) == records).all()
+    assert (parcels.unpack(packed, records.dtype)[0] == records).all()
