@@ -1,15 +1,16 @@
-"""Finding documents that contain a benchmark's items, word for word or lightly edited."""
+"""Finding documents that contain a benchmark's items or parts of them, even lightly edited."""
 
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.broadcasts import broadcast_with_code
-from tapewright.llm.edit_index import EditIndex
+from tapewright.llm.edit_index import EditIndex, excerpts_of
 from tapewright.llm.tables import parts_for, text_or_empty
 from tapewright.llm.words import slices, split_terms
 from tapewright.operators.joins import broadcast_if_small
@@ -19,7 +20,10 @@ EDIT_PERCENT = 20
 RECALL = 0.95
 BLOCK_BYTES = 1 << 20
 
-_LEAKS = "doc_id long, text_hash long, item_id long, item_words long, distance long, end_word long"
+_LEAKS = (
+    "doc_id long, text_hash long, item_id long, item_words long, matched_words long, "
+    "distance long, end_word long"
+)
 
 
 def find_leaks(
@@ -34,13 +38,16 @@ def find_leaks(
 
     Texts are compared as lower-cased runs of letters and digits. A document contains an item if a
     stretch of it becomes the item by replacing, inserting or deleting at most `edit_percent` of the
-    item's words. Every row is checked exactly; `recall` is the chance of finding a copy at that
-    very limit, and unedited copies are always found.
+    item's words, or becomes an excerpt of it in the same way. The excerpts are the item's lines and
+    any 13 or 8 consecutive words; each needs 8 words more than it has edits. Every row is checked
+    exactly; `recall` is the chance of finding a copy at that very limit. An unedited item, and any
+    8 consecutive words of one, are always found.
 
     A row has `doc_id` and `text_hash`, which together name the document, the `item_id`, its
-    `item_words`, the least edit `distance`, and `end_word`, the count of words up to the end of the
-    first match at that distance. The benchmark is broadcast in blocks of about `block_bytes`, and
-    each block takes one scan of the documents, which are never shuffled.
+    `item_words`, and `matched_words`: as many if the whole item matches, or else those of its
+    longest matching excerpt. Of that match it has the least edit `distance`, and `end_word`, the
+    count of words up to its first end at that distance. The benchmark is broadcast in blocks of
+    about `block_bytes`, and each block takes one scan of the documents, which are never shuffled.
 
     Null texts and texts without words match nothing. Null ids are passed on, and repeated documents
     give repeated rows, while repeated items count once. Other columns are ignored. If either table
@@ -92,7 +99,9 @@ def _search(
 ) -> DataFrame:
     items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
     terms = split_terms(items["text"].combine_chunks())
-    index = EditIndex(np.split(terms.hashes(), terms.bounds[1:-1]), edit_percent, recall, seed)
+    lines = split_terms(pc.split_pattern(items["text"].combine_chunks(), "\n").flatten())
+    hashes = np.split(terms.hashes(), terms.bounds[1:-1])
+    index = EditIndex(hashes, edit_percent, recall, seed, excerpts_of(terms.bounds, lines.bounds))
     block = index, items["item_id"].combine_chunks(), terms.counts()
     shared = broadcast_with_code(texts.sparkSession, block)
 
@@ -102,11 +111,17 @@ def _search(
             for part in slices(batch["text"]):
                 words = split_terms(batch["text"][part])
                 matches = np.array([*index.search(words.hashes(), words.bounds)], np.int64)
-                rows, found, distances, ends = matches.reshape(-1, 4).T
-                named = batch[part].select(["doc_id", "text_hash"]).take(rows)
+                rows, spans, distances, ends = matches.reshape(-1, 4).T
                 yield pa.record_batch(
-                    [*named.columns, item_ids.take(found), item_words[found], distances, ends],
-                    [*named.column_names, "item_id", "item_words", "distance", "end_word"],
+                    {
+                        "doc_id": batch["doc_id"][part].take(rows),
+                        "text_hash": batch["text_hash"][part].take(rows),
+                        "item_id": item_ids.take(index.owners[spans]),
+                        "item_words": item_words[index.owners[spans]],
+                        "matched_words": index.sizes[spans],
+                        "distance": distances,
+                        "end_word": ends,
+                    }
                 )
 
     leaks = store(texts.mapInArrow(search, _LEAKS), "leaks")

@@ -11,11 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tapewright.llm.arrays import GOLDEN, bounds_of, expand, mix, runs
+from tapewright.llm.arrays import GOLDEN, bounds_of, expand, find, mix, runs
 
 MAX_WINDOW = 64
 SAMPLES_PER_WALK = 6
 STEPS_PER_SAMPLE = 3
+# Unrelated texts share shorter phrases, so an excerpt must have this many words beyond its edits.
+MIN_EXCERPT = 8
+SLIDING_EXCERPTS = (13, MIN_EXCERPT)
 
 _WINDOW_SIZES = np.unique((1.25 ** np.arange(19)).astype(int))
 _TRIALS = 500
@@ -41,67 +44,124 @@ class Walks(NamedTuple):
         return (sampled * self.salts[..., None]).sum(axis=0).reshape(-1, len(starts))
 
 
+class Spans(NamedTuple):
+    """Stretches of `sizes` words from `starts` on, among the words of all items laid end to end."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 class Table(NamedTuple):
     """The sorted `keys` of the passages that are sought with windows of `size` words.
 
-    Each key leads to an item, and to the place in it at which the passage starts.
+    Each key leads to a span, and to the place in it at which the passage starts.
     """
 
     size: int
     max_edits: int
     walks: Walks
     keys: np.ndarray
-    items: np.ndarray
+    spans: np.ndarray
     shifts: np.ndarray
 
 
+def excerpts_of(item_bounds: np.ndarray, line_bounds: np.ndarray) -> list[Spans]:
+    """The parts that give an item away, by kind: its lines, and its sliding windows."""
+    lines = np.flatnonzero(np.diff(line_bounds) >= MIN_EXCERPT)
+    is_border = np.isin(line_bounds, item_bounds)
+    lines = lines[~(is_border[lines] & is_border[lines + 1])]
+    kinds = [Spans(line_bounds[lines], np.diff(line_bounds)[lines])]
+    for size in SLIDING_EXCERPTS:
+        items, places = expand(np.maximum(np.diff(item_bounds) - size + 1, 0))
+        kinds.append(Spans(item_bounds[items] + places, np.full(len(items), size)))
+    return kinds
+
+
 class EditIndex:
     """Items, as arrays of word hashes, to be found with up to `edit_percent` of their words edited.
 
-    Walks are added until simulated copies with that many edits collide with their item at the rate
-    `recall`. Copies with fewer edits are found more often, and exact ones always. An item of more
+    Each of the `excerpts` is sought and checked on its own in the same way. Spans are numbered with
+    the whole items first; span i has `sizes[i]` words of the item `owners[i]`.
+
+    Walks are added until simulated copies with that many edits collide with their span at the rate
+    `recall`. Copies with fewer edits are found more often, and exact ones always. A span of more
     than `MAX_WINDOW` words is sought by equal passages, one of which has no more than its share of
     the edits, and is then checked whole.
     """
 
-    def __init__(self, items: Sequence[np.ndarray], edit_percent: int, recall: float, seed: int):
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        edit_percent: int,
+        recall: float,
+        seed: int,
+        excerpts: Sequence[Spans] = (),
+    ):
         if not (0 <= edit_percent <= 30 and 0 < recall < 1):
             raise ValueError("Edits must be 0 to 30 percent, and the recall between 0 and 1.")
-        self._items, self._edit_percent = list(items), edit_percent
-        words = np.concatenate([np.zeros(0, np.uint64), *items])
-        self._known_pairs = np.zeros(128 << len(words).bit_length(), bool)
-        self._known_pairs[self._pair_slots(words)] = True
-
-        by_size: dict[int, list[tuple[int, int, np.ndarray]]] = {}
-        for number, item in enumerate(items):
-            borders = np.linspace(0, len(item), 1 - (-len(item) // MAX_WINDOW)).astype(int)
-            for start, stop in zip(borders, borders[1:]):
-                size = _WINDOW_SIZES[_WINDOW_SIZES <= stop - start][-1]
-                by_size.setdefault(size, []).append((number, start, item[start:stop]))
+        self._item_count, self._edit_percent = len(items), edit_percent
+        self._words = np.concatenate([np.zeros(0, np.uint64), *items])
+        self._known_pairs = np.zeros(128 << len(self._words).bit_length(), bool)
+        self._known_pairs[self._pair_slots(self._words)] = True
+
+        bounds = bounds_of([len(item) for item in items])
+        kinds = [Spans(bounds[:-1], np.diff(bounds)), *excerpts]
+        self._starts, self.sizes = np.hstack(kinds)
+        self.owners = np.searchsorted(bounds, self._starts, "right") - 1
+        # Each kind has its own tables, or the many easy windows would set the recall for all.
+        borders = bounds_of([len(kind.starts) for kind in kinds])
         random = np.random.default_rng(seed)
-        self.tables = [self._table(size, by_size[size], recall, random) for size in sorted(by_size)]
+        self.tables = [
+            self._table(size, entries, recall, random)
+            for first, last in zip(borders, borders[1:])
+            for size, entries in self._passages(np.arange(first, last))
+        ]
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, edit distance, word after the match) of each item's best match per text."""
-        known = bounds_of(self._known_pairs[self._pair_slots(words)])
-        found = [hits for table in self.tables for hits in self._hits(table, words, bounds, known)]
-        if not found:
-            return
-        items, texts, starts = np.unique(np.hstack(found), axis=1)
-        for first, count in zip(*runs(items)):
-            part = slice(first, first + count)
-            yield from self._verify(items[first], texts[part], starts[part], words, bounds)
+        """(text, span, edit distance, word after the match) of each item's best match per text.
 
-    def _max_edits(self, words: np.ndarray) -> int:
-        return len(words) * self._edit_percent // 100
+        The best match is that of the longest span, then the closest, then the first.
+        """
+        known = bounds_of(self._known_pairs[self._pair_slots(words)])
+        best = np.zeros((4, 0), np.int64)
+        for table in self.tables:
+            for hits in self._hits(table, words, bounds, known):
+                earlier = find(self._text_and_item(best), self._text_and_item(hits))
+                hopeful = self.sizes[hits[1]] >= np.append(self.sizes[best[1]], 0)[earlier]
+                found = np.hstack([best, *self._verify(hits[:, hopeful], words, bounds)])
+                pairs = self._text_and_item(found)
+                order = np.lexsort((found[3], found[2], -self.sizes[found[1]], pairs))
+                best = found[:, order[runs(pairs[order])[0]]]
+        return zip(*best)
+
+    def _text_and_item(self, matches: np.ndarray) -> np.ndarray:
+        return matches[0] * self._item_count + self.owners[matches[1]]
+
+    def _max_edits(self, spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        edits = sizes * self._edit_percent // 100
+        return np.where(spans < self._item_count, edits, np.minimum(edits, sizes - MIN_EXCERPT))
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         return (words[:-1] * GOLDEN + words[1:]).view(np.int64) & (len(self._known_pairs) - 1)
 
-    def _table(self, size: int, entries: list, recall: float, random: np.random.Generator) -> Table:
-        items, shifts, passages = zip(*entries)
-        originals = [passages[pick] for pick in random.integers(len(passages), size=_TRIALS)]
-        copies = [_edited(words, self._max_edits(words), random) for words in originals]
+    def _passages(self, spans: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Per window size, rows of span, start in it and length, for the passages of `spans`."""
+        counts = -(-self.sizes[spans] // MAX_WINDOW)
+        which, places = expand(counts)
+        starts, stops = self.sizes[spans[which]] * np.stack((places, places + 1)) // counts[which]
+        entries = np.stack((spans[which], starts, stops - starts))
+        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, stops - starts, "right") - 1]
+        return ((size, entries[:, sizes == size]) for size in np.unique(sizes))
+
+    def _table(
+        self, size: int, entries: np.ndarray, recall: float, random: np.random.Generator
+    ) -> Table:
+        spans, shifts, lengths = entries
+        starts, edits = self._starts[spans] + shifts, self._max_edits(spans, lengths)
+        passages = [self._words[start:stop] for start, stop in zip(starts, starts + lengths)]
+        picks = random.integers(len(passages), size=_TRIALS)
+        originals = [passages[pick] for pick in picks]
+        copies = [_edited(passages[pick], edits[pick], random) for pick in picks]
         count = 1
         while True:
             walks = _draw_walks(size, count, random)
@@ -111,13 +171,13 @@ class EditIndex:
             count += (count + 1) // 2
         keys = _own_keys(walks, passages, size).ravel()
         order = np.argsort(keys)
-        items, shifts = np.array([items, shifts], np.int32)[:, order % len(passages)]
-        return Table(size, max(map(self._max_edits, passages)), walks, keys[order], items, shifts)
+        spans, shifts = np.array([spans, shifts], np.int32)[:, order % len(passages)]
+        return Table(size, edits.max(), walks, keys[order], spans, shifts)
 
     def _hits(
         self, table: Table, words: np.ndarray, bounds: np.ndarray, known: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Rows of item, text and the item's likely start, for the windows that share a key with it.
+        """Rows of text, span and the span's likely start, for windows that share a key with it.
 
         An edit spoils at most two pairs of neighbouring words. A window with more pairs than that
         which no item has is close to none, and is not embedded.
@@ -135,39 +195,40 @@ class EditIndex:
             met = np.flatnonzero(table.keys.take(lows, mode="clip") == keys)
             which, places = expand(np.searchsorted(table.keys, keys[met], "right") - lows[met])
             entries, columns = lows[met][which] + places, met[which] % len(starts)
-            items, begins = table.items[entries], starts[columns] - table.shifts[entries]
-            _, once = np.unique(mix(begins.view(np.uint64)) + items.astype(np.uint64), True)
-            yield np.stack((items, texts[columns], begins))[:, once]
+            spans, begins = table.spans[entries], starts[columns] - table.shifts[entries]
+            hits = np.stack((texts[columns], spans, begins))
+            pairs = (hits[0] << 32 | spans).view(np.uint64)
+            _, once = np.unique(mix(begins.view(np.uint64)) + pairs, True)
+            yield hits[:, once]
 
     def _verify(
-        self,
-        number: int,
-        texts: np.ndarray,
-        starts: np.ndarray,
-        words: np.ndarray,
-        bounds: np.ndarray,
-    ) -> Iterator[tuple[int, int, int, int]]:
-        item = self._items[number]
-        edits = self._max_edits(item)
-        reach = np.arange(-2 * edits, len(item) + 2 * edits)
-        best: dict[int, tuple[int, int]] = {}
-        at_once = _WORKING_CELLS // len(reach) + 1
-        for first in range(0, len(starts), at_once):
-            owners = texts[first : first + at_once]
-            places = starts[first : first + at_once, None] + reach
-            inside = (places >= bounds[owners, None]) & (places < bounds[owners + 1, None])
-            distances = edit_distances(item, words.take(places, mode="clip") * inside)
-            for row, column in np.argwhere((distances <= edits) & inside):
-                match = distances[row, column], places[row, column] + 1 - bounds[owners[row]]
-                best[owners[row]] = min(best.get(owners[row], match), match)
-        return ((text, number, *match) for text, match in best.items())
-
-
-def edit_distances(item: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """For each word of each row, the fewest edits that turn `item` into a stretch ending there."""
+        self, hits: np.ndarray, words: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows of text, span, edit distance and word after the match, for the hits that hold."""
+        sizes = self.sizes[hits[1]]
+        for size in np.unique(sizes):
+            alike = hits[:, sizes == size]
+            slack = 2 * self._max_edits(alike[1], size).max()
+            reach = np.arange(-slack, size + slack)
+            at_once = _WORKING_CELLS // len(reach) + 1
+            for first in range(0, alike.shape[1], at_once):
+                texts, spans, starts = alike[:, first : first + at_once]
+                places = starts[:, None] + reach
+                inside = (places >= bounds[texts, None]) & (places < bounds[texts + 1, None])
+                sought = self._words[self._starts[spans, None] + np.arange(size)]
+                distances = edit_distances(sought, words.take(places, mode="clip") * inside)
+                distances[~inside] = size
+                least = distances.min(axis=1)
+                ends = starts + reach[distances.argmin(axis=1)] + 1 - bounds[texts]
+                close = least <= self._max_edits(spans, size)
+                yield np.stack((texts, spans, least, ends))[:, close]
+
+
+def edit_distances(sought: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """For each word of each row, the fewest edits that make that row of `sought` end there."""
     ramp = np.arange(stretches.shape[1] + 1, dtype=np.int32)
     costs = np.zeros((len(stretches), len(ramp)), np.int32)
-    for done, word in enumerate(item, 1):
+    for done, word in enumerate(sought.T[..., None], 1):
         costs[:, 1:] = np.minimum(costs[:, :-1] + (stretches != word), costs[:, 1:] + 1)
         costs[:, 0] = done
         costs = np.minimum.accumulate(costs - ramp, axis=1) + ramp

@@ -44,8 +44,10 @@ def test_leaks_are_found_in_any_case_and_punctuation_and_nothing_else(spark):
         (1, first.upper().replace(" ", ",\n")),
         (2, f"{prose(2, 20_000)} “{altered}”"),
         (None, f"{second} {first}"),
+        (4, half),
+        (5, first[len(half) :]),
     ]
-    clean = [(4, half), (5, first[len(half) :]), (1, prose(5, 40)), *odd_rows()]
+    clean = [(6, " ".join(first.split()[:7])), (1, prose(5, 40)), *odd_rows()]
     given = documents(spark, leaking + clean)
     leaks = decontamination.find_leaks(given, documents(spark, items, BENCHMARK), block_bytes=300)
     assert tuples(leaks, "doc_id", "item_id", "distance") == [
@@ -53,14 +55,35 @@ def test_leaks_are_found_in_any_case_and_punctuation_and_nothing_else(spark):
         (None, 1, 0),
         (1, 1, 0),
         (2, 1, 2),
+        (4, 1, 0),
+        (5, 1, 0),
     ]
     report = decontamination.contamination_report(given, leaks)
     assert report.count() == len(leaking + clean)
-    assert tuples(report.where("contaminated")) == [(n, True, [1]) for n in (None, 1, 2)]
+    assert tuples(report.where("contaminated")) == [(n, True, [1]) for n in (None, 1, 2, 4, 5)]
     kept = decontamination.drop_contaminated(given, leaks)
     assert kept.columns == given.columns and tuples(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_every_excerpt_is_a_leak_of_its_item(spark):
+    words = [f"w{n}" for n in range(90)]
+    item = "\n".join(" ".join(line) for line in (words[:40], words[40:50], [], words[50:]))
+    cases = [(words[at : at + 8], {8, 10}) for at in range(83)]
+    cases += [
+        ([*words[5:11], "x", *words[12:18]], {13}),
+        ([*words[40:45], "x", *words[46:50]], {10}),
+        (words[50:], {40}),
+        (words, {90}),
+    ]
+    rows = [(n, " ".join([prose(n, n % 4), *part])) for n, (part, _) in enumerate(cases)]
+    rows += [(-1 - at, " ".join(words[at : at + 7])) for at in range(84)]
+    benchmark = documents(spark, [(0, ""), (1, item)], BENCHMARK)
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark)
+    found = tuples(leaks, "doc_id", "item_id", "item_words", "matched_words")
+    assert [row[:3] for row in found] == [(n, 1, 90) for n in range(len(cases))]
+    assert all(row[3] in sizes for row, (_, sizes) in zip(found, cases))
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 30))]
     for rows, items in ((some, []), ([], some)):

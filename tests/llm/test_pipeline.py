@@ -16,8 +16,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 ITEM = prose("item", 25)
 
 
-def write_benchmark(folder: str) -> None:
-    items = arrow_table("item_id bigint, text string", [(0, ITEM)])
+def write_benchmark(folder: str, item: str = ITEM) -> None:
+    items = arrow_table("item_id bigint, text string", [(0, item)])
     pq.write_table(items, f"{folder}/benchmark.parquet")
 
 
@@ -45,6 +45,19 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, folde
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, folder):
+    first, middle, last = prose("first", 9), prose("middle", 30), prose("last", 20)
+    item = f"{first}\n{middle}\n{last}"
+    write_benchmark(folder, item)
+    texts = [item, f"{prose(1, 40)} {item}", f"{item} {prose(2, 40)}", prose(3, 40)]
+    rows = [(n, text, "aa", None, None) for n, text in enumerate(texts)]
+    docs = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows, SCHEMA), folder)
+    docs = store(docs, "line_dedup")
+    left = [item, f"{prose(1, 40)} {first}", f"{last} {prose(2, 40)}", prose(3, 40)]
+    assert tuples(docs, "doc_id", "text") == list(enumerate(left))
+    assert tuples(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder), "doc_id") == [(3,)]
+
+
 def test_an_empty_corpus(spark, folder):
     write_benchmark(folder)
     pq.write_table(arrow_table(SCHEMA, []), f"{folder}/documents.parquet")
