@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tapewright.llm.arrays import bounds_of, find, runs
 from tapewright.llm.fitting import minimise, sample_by_label
 from tapewright.llm.tables import ids_and_texts
-from tapewright.llm.words import Words, over_texts, slices, span_hashes, split_terms
-from tapewright.scratch import store
+from tapewright.llm.words import Words, over_texts, span_hashes, split_terms
 
 ROWS_PER_GRADE = 6000
-MAX_FEATURES = 2048
 
 _STEM_BYTES = (5, 6, 7)
-# The log-likelihood ratio that a feature needs; chance reaches it once in some 100,000 features.
-_MIN_EVIDENCE = 9.0
+# Wide enough that a harmless word hardly ever takes on the weight of an insult.
+_FEATURE = np.int32
 _PENALTY = 0.02
+_LASSO = 1.0
+# The working set starts with this many features and may double with every pass, without limit.
+_FIRST_FEATURES = 256
 
 
 class Examples(NamedTuple):
@@ -43,6 +44,21 @@ class Examples(NamedTuple):
     def scores(self, coefficients: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * coefficients[self.columns], len(self.grades))
 
+    def sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
+        """Per feature, the sum of its values to the `power`, each times the factor of its text."""
+        terms = factors[self.rows]
+        terms *= self.values**power
+        return np.bincount(self.columns, terms, len(self.features))
+
+    def with_features(self, keep: np.ndarray) -> "Examples":
+        cells = np.flatnonzero(keep[self.columns])
+        return self._replace(
+            features=self.features[keep],
+            rows=self.rows[cells].astype(np.intp),
+            columns=bounds_of(keep)[self.columns[cells]],
+            values=self.values[cells],
+        )
+
 
 class SeverityModel(NamedTuple):
     """`thresholds` lie between the ascending `grades`."""
@@ -54,18 +70,13 @@ class SeverityModel(NamedTuple):
 
 
 def sample_examples(
-    documents: DataFrame,
-    labels: DataFrame,
-    rows_per_grade: int = ROWS_PER_GRADE,
-    max_features: int = MAX_FEATURES,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, rows_per_grade: int = ROWS_PER_GRADE, seed: int = 0
 ) -> Examples:
     """The whole texts of a sample of `rows_per_grade` documents of each grade, as features.
 
-    `labels` has a `doc_id` and an integer `grade`, 0 for harmless. Features are words and their
-    stems: the `max_features` that most clearly go with grades above 0. These two numbers bound what
-    is collected. Labels with a null are ignored, and of several grades or texts under one id the
-    greatest counts.
+    `labels` has a `doc_id` and an integer `grade`, 0 for harmless. Features are all words and their
+    stems, hashed to 32 bits; eight bytes are collected for each feature of each text. Labels with a
+    null are ignored, and of several grades or texts under one id the greatest counts.
     """
     graded = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("grade").cast("int")).alias("grade")
@@ -73,23 +84,24 @@ def sample_examples(
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen, rates = sample_by_label(graded, "grade", rows_per_grade, draw)
     joined = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
-    sample = store(joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "graded")
-    features = _telling_features(sample, max_features)
+    sample = joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 
     def as_rows(texts: pa.Array) -> pa.Array:
-        rows, columns, values = _feature_matrix(texts, features)
+        features, rows, columns, values = _feature_matrix(texts)
         offsets = bounds_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-        cells = pa.StructArray.from_arrays([columns, values], ["column", "value"])
-        return pa.ListArray.from_arrays(offsets, cells)
+        fields = {"feature": features[columns], "value": values.astype(np.float32)}
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
-    cells = over_texts(as_rows, "array<struct<column: long, value: double>>")
+    cells = over_texts(as_rows, "array<struct<feature: int, value: float>>")
     table = sample.select("doc_id", "grade", cells.alias("cells")).toArrow().sort_by("doc_id")
     matrix, grades = table["cells"].combine_chunks(), table["grade"].to_numpy()
-    columns, values = (field.to_numpy() for field in matrix.flatten().flatten())
+    hashes, values = matrix.flatten().flatten()
+    encoded = hashes.dictionary_encode()
+    features, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), matrix.value_lengths().to_numpy())
+    columns = places.astype(np.int32)[encoded.indices.to_numpy()]
     weights = np.array([1 / rates[grade] for grade in grades])
-    return Examples(
-        features, matrix.value_parent_indices().to_numpy(), columns, values, grades, weights
-    )
+    return Examples(features, rows, columns, values.to_numpy(), grades, weights)
 
 
 def grades_from_flags(examples: Examples, levels: int = 2) -> Examples:
@@ -101,42 +113,42 @@ def grades_from_flags(examples: Examples, levels: int = 2) -> Examples:
     grades = flagged.astype(int)
     if flagged.any():
         model = fit_severity(examples._replace(grades=grades))
-        scores = examples.scores(model.coefficients)[flagged]
+        weighted = examples.with_features(find(model.features, examples.features) >= 0)
+        scores = weighted.scores(model.coefficients)[flagged]
         borders = np.quantile(scores, np.arange(1, levels) / levels)
         grades[flagged] += np.searchsorted(borders, scores)
     return examples._replace(grades=grades)
 
 
 def fit_severity(examples: Examples) -> SeverityModel:
-    """The penalised maximum-likelihood fit. Given one grade or none, it predicts that or 0."""
+    """The maximum-likelihood fit over all features, under an elastic-net penalty.
+
+    Each feature has its own lasso cost, and most weights are best left at 0. The fit therefore
+    moves a working set, and widens it until no feature outside has a slope above its cost. As the
+    lasso also shrinks true weights, a last fit lowers each cost by the weight that was found.
+
+    Given one grade or none, the model predicts that or 0.
+    """
     grades, ranks = np.unique(examples.grades, return_inverse=True)
-    size = len(examples.features)
     if len(grades) < 2:
         only = np.array([grades.max(initial=0)])
-        return SeverityModel(examples.features, np.zeros(size), only, np.zeros(0))
-    weights = examples.weights / examples.weights.mean()
-
-    def thresholds_at(point: np.ndarray) -> np.ndarray:
-        """The first threshold, then the logarithms of the gaps, which keeps them in order."""
-        return np.cumsum(np.append(point[size], np.exp(point[size + 1 :])))
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        coefficients, borders = point[:size], np.r_[-np.inf, thresholds_at(point), np.inf]
-        scores = examples.scores(coefficients)
-        low, high = borders[ranks] - scores, borders[ranks + 1] - scores
-        gap = -np.expm1(low - high)
-        loss = weights @ (np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(gap))
-        by_high = weights * (-_logistic(-high) - (1 - gap) / gap)
-        by_low = weights * (_logistic(low) + (1 - gap) / gap)
-        by_score = -(by_high + by_low)[examples.rows]
-        by_coefficient = np.bincount(examples.columns, by_score * examples.values, size)
-        by_threshold = np.bincount(ranks, by_high)[:-1] + np.bincount(ranks, by_low)[1:]
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(point[size + 1 :]))
-        penalty = _PENALTY * (coefficients @ coefficients)
-        return loss + penalty, np.append(by_coefficient + 2 * _PENALTY * coefficients, by_gap)
-
-    best = minimise(objective, np.zeros(size + len(grades) - 1), 1e-5)
-    return SeverityModel(examples.features, best[:size], grades, thresholds_at(best))
+        return SeverityModel(examples.features[:0], np.zeros(0), only, np.zeros(0))
+    ranked = examples._replace(grades=ranks, weights=examples.weights / examples.weights.mean())
+    costs = _costs(ranked)
+    coefficients, spacing = np.zeros(len(costs)), np.zeros(len(grades) - 1)
+    working = np.zeros(len(costs), bool)
+    while True:
+        part = ranked.with_features(working)
+        coefficients[working], spacing = _fit(part, costs[working], coefficients[working], spacing)
+        _, by_score, _ = _loss(part, coefficients[working], spacing)
+        pull = np.abs(ranked.sums(by_score)) / costs
+        wanted = np.flatnonzero((pull > 1) & ~working)
+        if not len(wanted):
+            break
+        working[wanted[np.argsort(-pull[wanted])[: max(working.sum(), _FIRST_FEATURES)]]] = True
+    found = coefficients[working]
+    found, spacing = _fit(part, costs[working] / (1 + np.abs(found)), found, spacing)
+    return SeverityModel(part.features, found, grades, _thresholds(spacing))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -148,7 +160,7 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """
 
     def predict(texts: pa.Array) -> pa.Array:
-        rows, columns, values = _feature_matrix(texts, model.features)
+        _, rows, columns, values = _feature_matrix(texts, model.features)
         scores = np.bincount(rows, values * model.coefficients[columns], len(texts))
         at_most = _logistic(np.append(model.thresholds, np.inf) - scores[:, None])
         chances = np.diff(at_most, prepend=0)
@@ -164,6 +176,70 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
+def _costs(ranked: Examples) -> np.ndarray:
+    """What a unit of each feature's weight costs: little for an insult, much for an everyday word.
+
+    The cost grows with the feature's use in the mildest texts, and falls with the log-likelihood
+    ratio of its over-use in the others. It is always finite, so any feature can earn a weight.
+    """
+    toxic = ranked.grades > 0
+    in_toxic, in_mild = ranked.sums(1.0 * toxic, 0), ranked.sums(1.0 - toxic, 0)
+    share, texts = toxic.mean(), np.maximum(in_toxic + in_mild, 1)
+    evidence = (in_toxic > texts * share) * sum(
+        seen * np.log(np.maximum(seen, 1) / (texts * expected))
+        for seen, expected in ((in_toxic, share), (in_mild, 1 - share))
+    )
+    return _LASSO * np.sqrt(1 + ranked.sums(ranked.weights * ~toxic, 2)) / (1 + evidence)
+
+
+def _fit(
+    ranked: Examples, costs: np.ndarray, coefficients: np.ndarray, spacing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best coefficients and spacing, sought from near the given ones.
+
+    Each coefficient is a product of two factors. Half the sum of their squares is at best its
+    absolute value, which makes the lasso smooth.
+    """
+    size = len(coefficients)
+    scale = 1 / np.sqrt(costs)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        factors = point[: 2 * size].reshape(2, size) * scale
+        products = factors.prod(axis=0)
+        loss, by_score, by_spacing = _loss(ranked, products, point[2 * size :])
+        penalty = _PENALTY * (products @ products) + (costs * factors**2).sum() / 2
+        by_product = ranked.sums(by_score) + 2 * _PENALTY * products
+        by_factor = by_product * factors[::-1] + costs * factors
+        return loss + penalty, np.append(by_factor * scale, by_spacing)
+
+    # Two factors of 0 would have no slope, so one starts away from it.
+    first = np.sqrt(np.abs(coefficients) + 0.1 * _LASSO / costs)
+    start = np.concatenate((first / scale, coefficients / first / scale, spacing))
+    best = minimise(objective, start, 1e-7)
+    return best[:size] * best[size : 2 * size] / costs, best[2 * size :]
+
+
+def _loss(
+    ranked: Examples, coefficients: np.ndarray, spacing: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Minus the log-likelihood of grades 0, 1, ..., and its slopes by score and by `spacing`."""
+    ranks, weights, scores = ranked.grades, ranked.weights, ranked.scores(coefficients)
+    borders = np.r_[-np.inf, _thresholds(spacing), np.inf]
+    low, high = borders[ranks] - scores, borders[ranks + 1] - scores
+    gap = -np.expm1(low - high)
+    loss = weights @ (np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(gap))
+    by_high = weights * (-_logistic(-high) - (1 - gap) / gap)
+    by_low = weights * (_logistic(low) + (1 - gap) / gap)
+    by_threshold = np.bincount(ranks, by_high)[:-1] + np.bincount(ranks, by_low)[1:]
+    by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
+    return loss, -(by_high + by_low), by_spacing
+
+
+def _thresholds(spacing: np.ndarray) -> np.ndarray:
+    """`spacing` has the first threshold, then the logarithms of the gaps, which keeps the order."""
+    return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -171,10 +247,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _word_features(vocabulary: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per kind of feature, the words that have one, and its hash."""
     data, starts, ends, _ = vocabulary
-    yield np.arange(len(starts)), vocabulary.hashes().view(np.int64)
+    yield np.arange(len(starts)), vocabulary.hashes().astype(_FEATURE)
     for size in _STEM_BYTES:
         longer = np.flatnonzero(ends - starts > size)
-        yield longer, ~span_hashes(data, starts[longer], starts[longer] + size).view(np.int64)
+        yield longer, ~span_hashes(data, starts[longer], starts[longer] + size).astype(_FEATURE)
 
 
 def _occurrences(
@@ -194,45 +270,17 @@ def _occurrences(
 
 
 def _feature_matrix(
-    texts: pa.Array, features: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts over the root of the length: a stray word does not condemn a long text."""
+    texts: pa.Array, features: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The `features`, by default all that occur, and the rows, columns and values of the cells.
+
+    Values are counts over the root of the length: a stray word does not condemn a long text.
+    """
     words = split_terms(texts)
     vocabulary, entries = words.vocabulary()
-    rows, columns, counts = _occurrences(words, entries, [*_word_features(vocabulary)], features)
-    return rows, columns, counts / np.sqrt(1 + words.counts()[rows] / 100)
-
-
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes of the features that a G-test finds most over-used by toxic texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = split_terms(batch["text"][part])
-                vocabulary, entries = words.vocabulary()
-                kinds = [*_word_features(vocabulary)]
-                features = np.sort(np.concatenate([hashes for _, hashes in kinds]))
-                features = features[runs(features)[0]]
-                rows, columns, _ = _occurrences(words, entries, kinds, features)
-                is_toxic = batch["grade"][part].to_numpy()[rows] > 0
-                tallies = np.bincount(columns), np.bincount(columns, is_toxic).astype(np.int64)
-                yield pa.record_batch([features, *tallies], ["feature", "texts", "toxic"])
-
-    share = sample.select(F.avg((F.col("grade") > 0).cast("double"))).first()[0]
-    if share in (None, 0, 1):
-        return np.zeros(0, np.int64)
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (texts * expected))).otherwise(0)
-        for seen, expected in ((toxic, share), (texts - toxic, 1 - share))
-    )
-    telling = (
-        sample.mapInArrow(count, "feature long, texts long, toxic long")
-        .groupBy("feature")
-        .agg(F.when(toxic > texts * share, evidence).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
-    )
-    return np.sort(telling.toArrow()["feature"].to_numpy())
+    kinds = [*_word_features(vocabulary)]
+    if features is None:
+        features = np.sort(np.concatenate([hashes for _, hashes in kinds]))
+        features = features[runs(features)[0]]
+    rows, columns, counts = _occurrences(words, entries, kinds, features)
+    return features, rows, columns, counts / np.sqrt(1 + words.counts()[rows] / 100)

@@ -53,6 +53,30 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert model.thresholds == pytest.approx([-1, 0.5, 2], abs=0.06)
 
 
+def test_a_language_with_few_toxic_labels_is_learned(spark):
+    def text(number: int, language: str, insult: str = "") -> str:
+        return f"{prose(number, 60, language)} {insult} {insult}"
+
+    cases = [("aa", "")] * 200 + [("aa", "zorkface")] * 40 + [("bb", "")] * 40
+    cases += [("bb", "grummelpilz")] * 3
+    rows = [(n, text(n, *case)) for n, case in enumerate(cases)]
+    labels = table(spark, GRADES, [(n, int(bool(insult))) for n, (_, insult) in enumerate(cases)])
+    model = toxicity.fit_severity(toxicity.sample_examples(documents(spark, rows), labels))
+    unseen = list(enumerate(sorted(set(cases)) * 10, 1_000))
+    found = toxicity.score_severity(documents(spark, [(n, text(n, *c)) for n, c in unseen]), model)
+    assert tuples(found, "doc_id", "toxic") == [(n, bool(insult)) for n, (_, insult) in unseen]
+
+
+def test_thousands_of_insults_all_keep_their_weight(spark):
+    insults = [f"z{n}" for n in range(2_200)]
+    rows = [(n, f"{insults[n % 2_200]} {prose(n, 3)}") for n in range(33_000)]
+    rows += [(-1 - n, prose(-1 - n, 4)) for n in range(33_000)]
+    labels = table(spark, GRADES, [(n, int(n >= 0)) for n, _ in rows])
+    model = toxicity.fit_severity(toxicity.sample_examples(documents(spark, rows), labels, 33_000))
+    found = toxicity.score_severity(documents(spark, list(enumerate(insults))), model)
+    assert tuples(found, "toxic") == [(True,)] * len(insults)
+
+
 def test_no_labels_and_no_documents(spark):
     given = documents(spark, [(1, graded_text(3))])
     nothing = toxicity.sample_examples(given, table(spark, GRADES, []))
