@@ -16,6 +16,7 @@ from tapewright.llm.arrays import bounds_of, find, runs
 from tapewright.llm.fitting import minimise, sample_by_label
 from tapewright.llm.tables import ids_and_texts
 from tapewright.llm.words import Words, over_texts, span_hashes, split_terms
+from tapewright.scratch import store
 
 ROWS_PER_GRADE = 6000
 
@@ -72,19 +73,24 @@ class SeverityModel(NamedTuple):
 def sample_examples(
     documents: DataFrame, labels: DataFrame, rows_per_grade: int = ROWS_PER_GRADE, seed: int = 0
 ) -> Examples:
-    """The whole texts of a sample of `rows_per_grade` documents of each grade, as features.
+    """A sample of `rows_per_grade` distinct, whole texts of each grade, as features.
 
     `labels` has a `doc_id` and an integer `grade`, 0 for harmless. Features are all words and their
     stems, hashed to 32 bits; eight bytes are collected for each feature of each text. Labels with a
-    null are ignored, and of several grades or texts under one id the greatest counts.
+    null are ignored. A label holds for every text under its id, and equal texts count once, with
+    the greatest of their grades.
     """
-    graded = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.max(F.col("grade").cast("int")).alias("grade")
+    graded = labels.select(F.col("doc_id").cast("long"), F.col("grade").cast("int")).dropna()
+    keyed = ids_and_texts(documents).withColumn("text_key", F.xxhash64("text"))
+    distinct = (
+        keyed.join(graded, "doc_id")
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
     )
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen, rates = sample_by_label(graded, "grade", rows_per_grade, draw)
-    joined = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
-    sample = joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    draw = F.xxhash64(F.lit(seed), "text_key")
+    chosen, rates = sample_by_label(store(distinct, "graded"), "grade", rows_per_grade, draw)
+    joined = keyed.join(F.broadcast(chosen), ["doc_id", "text_key"])
+    sample = joined.groupBy("text_key", "grade").agg(F.max("text").alias("text"))
 
     def as_rows(texts: pa.Array) -> pa.Array:
         features, rows, columns, values = _feature_matrix(texts)
@@ -93,7 +99,7 @@ def sample_examples(
         return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
     cells = over_texts(as_rows, "array<struct<feature: int, value: float>>")
-    table = sample.select("doc_id", "grade", cells.alias("cells")).toArrow().sort_by("doc_id")
+    table = sample.select("text_key", "grade", cells.alias("cells")).toArrow().sort_by("text_key")
     matrix, grades = table["cells"].combine_chunks(), table["grade"].to_numpy()
     hashes, values = matrix.flatten().flatten()
     encoded = hashes.dictionary_encode()

@@ -77,6 +77,19 @@ def test_thousands_of_insults_all_keep_their_weight(spark):
     assert tuples(found, "toxic") == [(True,)] * len(insults)
 
 
+def test_copies_of_a_text_change_neither_the_sample_nor_the_model(spark):
+    def learn(rows):
+        labels = table(spark, GRADES, [(n, grade) for n, _, grade in rows])
+        sample = toxicity.sample_examples(documents(spark, [row[:2] for row in rows]), labels, 30)
+        return [*sample, *toxicity.fit_severity(sample)]
+
+    rant = f"{prose('rant', 3_000, 'cc')} zorkface"
+    rows = [(n, graded_text(n), n % 4) for n in range(160)] + [(500, rant, 3)]
+    copies = [(n, rant, 3) for n in range(400, 600)] + [(600, rant, 0), (601, rant, None)]
+    for alone, with_copies in zip(learn(rows), learn(rows + copies)):
+        assert np.array_equal(alone, with_copies)
+
+
 def test_no_labels_and_no_documents(spark):
     given = documents(spark, [(1, graded_text(3))])
     nothing = toxicity.sample_examples(given, table(spark, GRADES, []))
