Shuffle whole order events once in order_book_rebuild

Symptom: order_book_rebuild wrote and read 60 MB of shuffle for 22 MB of messages.
Evidence: Events crossed once to drop repeats (29 MB); adds and replaces then crossed twice more with their tracking numbers (12 MB each), as the join and the union each recomputed them.
Fix: One aggregation keeps each order's last statement or delete and every distinct fill, and Spark folds the removal of repeats into it. Only narrow live orders and fills are stored, and one salted outer join replaces the join and union.
Effect: at 1 GB of input CPU 312 -> 334 s, shuffle 0.63 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 169 -> 75 MB; at 6 GB of input CPU 899 -> 759 s, shuffle 3.84 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 348 -> 348 s, shuffle 0.63 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 169 -> 75 MB.

@@ -26,7 +26,10 @@ def salted_join(
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out to many tasks."""
+    """An inner or left join that deals the rows of each hot key out to many tasks.
+
+    A right join may add unmatched copies of a hot key's lookup rows, so group by key after it.
+    """
     return Salted(rows, keys, hot_key_rows).join(lookup, how)
 
 

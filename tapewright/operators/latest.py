@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that is greatest in the columns `order`, which must not be null.
+    """For each key, the row that is greatest in the columns `order`.
+
+    A single such column must not be null. Among several, a null is less than any value.
 
     This is an aggregation, so each task drops its own superseded rows before the shuffle, and it
     works on streams too.

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ def records(spark, *messages):
     return table(spark, "order_messages", topic_rows(messages))
 
 
+def resting(spark, *messages):
+    return book.resting_orders(events.distinct_events(records(spark, *messages)))
+
+
 def test_a_field_against_its_rule_is_null(spark):
     messages = (
         order_message("A", 0, "100", price="1.5", attribution=2**31, stock=" a "),
@@ -98,6 +103,65 @@ def test_the_book_follows_event_time_and_counts_repeats_once(spark):
     assert open_shares == {"replaced": 40, "reused": 7} and found.count() == 2
 
 
+def test_whole_events_are_shuffled_once_on_the_way_to_the_book(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(book, "materialise", storing := Mock(wraps=book.materialise))
+    replay = physical_plan(resting(spark, order_message("A", 0), order_message("E", 1, 10)))
+    first_pass = physical_plan(*storing.call_args.args).partition("Initial Plan")[0]
+    assert storing.call_count == 1 and first_pass.count("Exchange") == 1
+    assert replay.count("Exchange") == 2 and "tracking_number" not in replay
+    assert "HashAggregate" not in replay and "Broadcast" not in replay
+
+
+def test_fills_that_differ_in_any_one_field_all_count(spark):
+    differences = [
+        {},
+        {"tracking_number": "other"},
+        {"timestamp": "2025-06-30 12:00:02.000"},
+        {"buy_sell_indicator": None},
+        {"shares": 2},
+        {"price": None},
+        {"price": 0.0},
+        {"attribution": None},
+    ]
+    fills = [order_message("E", 1, **{"shares": 1} | fields) for fields in differences]
+    fills.append(order_message("C", 1, 1, tracking_number="E1"))
+    repeats = [*fills, order_message("E", 1, 1, price=-0.0)]
+    assert tuples(resting(spark, order_message("A", 0), *fills, *repeats), "open_shares") == [(90,)]
+
+
+def test_statements_of_one_time_are_ranked_by_their_other_fields(spark):
+    ranked = [("a", 9, 9.0, "S"), ("b", 1, 9.0, "S"), ("b", 2, 1.0, "S"), ("b", 2, 2.0, "B")]
+    messages = (
+        order_message("U", 1, shares, tracking_number=number, price=price, buy_sell_indicator=side)
+        for number, shares, price, side in [*ranked, ("b", 2, 2.0, "S")]
+    )
+    found = resting(spark, *messages, order_message("D", 0, tracking_number="z"))
+    assert tuples(found) == [("AAA", "R1", "S", 2, 2, NOON + timedelta(seconds=1))]
+
+
+def test_incomplete_events_leave_the_book_alone_but_a_bare_delete_acts(spark):
+    nameless = [
+        order_message(message_type, 1, 5, **{field: None})
+        for message_type in "ADE"
+        for field in ("stock", "order_reference_number", "timestamp", "tracking_number")
+    ]
+    blanks = dict.fromkeys(("shares", "price", "buy_sell_indicator"))
+    idle = [*nameless, *(order_message("U", 2, **{field: None}) for field in blanks), None, "{}"]
+    placed = [*idle, order_message("E", 3, None), order_message("A", 0)]
+    assert tuples(resting(spark, *placed)) == [("AAA", "R1", "B", 10, 100, NOON)]
+    assert resting(spark, *placed, order_message("D", 0, tracking_number="", **blanks)).isEmpty()
+    assert resting(spark, *idle).isEmpty() and resting(spark).isEmpty()
+
+
+def test_an_order_with_most_of_the_fills_is_salted_and_rests_once(spark):
+    fills = (order_message("E", second, 1) for second in range(1_000))
+    quiet = order_message("A", 0, order_reference_number="R2")
+    found = resting(spark, order_message("A", 400, 700), quiet, *fills)
+    assert "_salt" in physical_plan(found)
+    assert tuples(found, "order_reference_number", "open_shares") == [("R1", 100), ("R2", 100)]
+
+
 def test_depth_counts_from_the_best_price_of_each_side(spark):
     rows = [("A", side, float(price), price) for side in "BS" for price in (1, 2, 2, 3)]
     orders = table(spark, "stock string, side string, price double, open_shares bigint", rows)
