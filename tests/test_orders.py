@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewright.plans.orders import book, events, queries, topic
 from tapewright.sources import synthetic
-from tapewright.sources.tables import read_table
+from tapewright.sources.tables import read_table, table_path
 from tapewright.sources.topics import FolderTopic
 from tests.support.rows import NOON, order_message, physical_plan, table, topic_rows, tuples
 
@@ -173,6 +173,22 @@ def test_depth_counts_from_the_best_price_of_each_side(spark):
     ]
 
 
+def test_depth_shuffles_only_bases_reductions_and_levels(spark, configure, folder):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = {"R1": 10.0, "R2": 10.0, "R3": 9.0, "R4": 11.0, None: 12.0}
+    messages = [
+        *(order_message("A", 0, order_reference_number=at, price=prices[at]) for at in prices),
+        order_message("X", 1, 30),
+        order_message("D", 1, order_reference_number="R4"),
+        None,
+    ]
+    records(spark, *messages, *messages).write.parquet(table_path(folder, "order_messages"))
+    found = queries.order_book_depth(spark, folder)
+    plan = physical_plan(found)
+    assert tuples(found) == [("AAA", "B", 1, 10, 2, 170, 170), ("AAA", "B", 2, 9, 1, 100, 270)]
+    assert plan.count("Exchange") == 4 and "tracking_number" not in plan
+
+
 def test_rare_json_keeps_its_spelling_and_cannot_pose_as_an_object(spark):
     messages = [
         '{"stock": 1.50, "shares": 1}',
