@@ -87,7 +87,8 @@ def time_of_day_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accumulation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulation/distribution line and on-balance volume of every ticker."""
-    return studies.volume_pressure(_bars(spark, data_dir))
+    busy_tickers = stored.busy_tickers(_stored(spark, data_dir))
+    return studies.volume_pressure(_bars(spark, data_dir), busy_tickers)
 
 
 def opening_range_breakout(spark: SparkSession, data_dir: str) -> DataFrame:

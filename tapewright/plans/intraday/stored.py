@@ -13,6 +13,8 @@ from tapewright.operators.latest import latest_per_key
 BAR_MINUTES = 15
 # The quarter hours from 09:30 to 16:00, both included.
 BARS_PER_DAY = 27
+# Spark holds a window of this many rows in a plain list, without a buffer that can spill.
+SMALL_WINDOW_ROWS = 4_096
 
 # The table has no key. The latest insert wins, and the values settle ties repeatably.
 _PRECEDENCE = ("inserted_at", "volume", "close", "open", "high", "low")
@@ -41,6 +43,17 @@ def clean_bars(stored: DataFrame) -> DataFrame:
     )
 
 
+def busy_tickers(stored: DataFrame, min_rows: int = SMALL_WINDOW_ROWS) -> list[str]:
+    """The tickers with more rows than a tenth of an average task, and than `min_rows`.
+
+    So there are fewer than ten per shuffle partition. Only the column `ticker` is read.
+    """
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = stored.where("ticker IS NOT NULL").groupBy("ticker").count()
+    limit = counts.select(F.greatest(F.sum("count") / (10 * tasks), F.lit(min_rows))).scalar()
+    return [row.ticker for row in counts.where(F.col("count") > limit).collect()]
+
+
 def stored_days(stored: DataFrame) -> DataFrame:
     """The distinct (ticker, date) pairs with at least one row."""
     return stored.select("ticker", F.to_date("datetime").alias("date")).distinct()

@@ -1,5 +1,6 @@
 """Price and volume through the trading day. Unless noted, `bars` are those of `clean_bars`."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,8 @@ from tapewright.functions.times import (
 )
 from tapewright.operators.ohlcv import roll_up
 
+_SIGNED_VOLUME = "coalesce(bigint(sign(close - before)) * volume, 0)"
+
 
 def resample(bars: DataFrame, minutes: int, start: str = "period_start") -> DataFrame:
     """Longer bars of `minutes`, counted from midnight; `start` names their time column."""
@@ -92,17 +95,55 @@ def session_summary(bars: DataFrame) -> DataFrame:
     )
 
 
-def volume_pressure(bars: DataFrame) -> DataFrame:
+def volume_pressure(bars: DataFrame, busy_tickers: Sequence[str] | None = None) -> DataFrame:
     """The accumulation/distribution line and on-balance volume, over each ticker's whole history.
 
-    Sums run within each day, and a summary row per day carries them on, so a ticker's bars never
-    meet in one task.
+    The bars of `busy_tickers` are spread over the tasks by day, at the cost of a second pass and a
+    join. Without that list, every ticker is taken to be busy. It has no effect on the result.
     """
-    in_day = Window.partitionBy("ticker", "date").orderBy("datetime")
     money_flow = "if(high > low, volume * double(2 * close - high - low) / double(high - low), 0)"
+    flows = bars.where("ticker IS NOT NULL AND date IS NOT NULL").selectExpr(
+        "ticker", "date", "datetime", "close", "volume", f"{money_flow} AS money_flow"
+    )
+    if busy_tickers is None:
+        return _pressure_by_day(flows)
+    is_busy = F.col("ticker").isin(*busy_tickers)
+    busy = _pressure_by_day(flows.where(is_busy))
+    return _pressure_by_ticker(flows.where(~is_busy)).unionByName(busy)
+
+
+def _pressure_by_ticker(flows: DataFrame) -> DataFrame:
+    """One task takes a ticker's whole history, and all windows share one shuffle and one sort.
+
+    The line adds up whole days first, so that it rounds exactly as in `_pressure_by_day`.
+    """
+    history = Window.partitionBy("ticker").orderBy("date", "datetime")
+    in_day = Window.partitionBy("ticker", "date").orderBy("datetime")
+    earlier_bars = history.rowsBetween(Window.unboundedPreceding, -1)
+    ends_day = F.lead("date").over(history) > F.col("date")
+    carried_flow = F.sum(F.when(F.col("ends_day"), F.col("day_flow"))).over(earlier_bars)
+    return (
+        flows.withColumns({"before": F.lag("close").over(history), "ends_day": ends_day})
+        .withColumn("day_flow", F.sum("money_flow").over(in_day))
+        .select(
+            "ticker",
+            "datetime",
+            "money_flow",
+            (F.coalesce(carried_flow, F.lit(0)) + F.col("day_flow")).alias("ad_line"),
+            F.sum(F.expr(_SIGNED_VOLUME)).over(history).alias("on_balance_volume"),
+        )
+    )
+
+
+def _pressure_by_day(flows: DataFrame) -> DataFrame:
+    """Sums run within each day, and a summary row per day carries them on.
+
+    A ticker's bars thus never meet in one task.
+    """
+    in_day = Window.partitionBy("ticker", "date").orderBy("datetime")
     within_days = (
-        bars.withColumns({"money_flow": F.expr(money_flow), "before": F.lag("close").over(in_day)})
-        .withColumn("signed_volume", F.expr("coalesce(bigint(sign(close - before)) * volume, 0)"))
+        flows.withColumn("before", F.lag("close").over(in_day))
+        .withColumn("signed_volume", F.expr(_SIGNED_VOLUME))
         .withColumns(
             {
                 "day_flow": F.sum("money_flow").over(in_day),

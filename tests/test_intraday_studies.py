@@ -1,15 +1,17 @@
 """Studies, strategies and models on 15-minute bars."""
 
 import math
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapewright.operators.kmeans import fit_kmeans
-from tapewright.plans.intraday import stored, strategies, studies, volume_models
-from tapewright.sources.tables import read_table
-from tests.support.rows import NOON, money, stored_bar, table, tuples
+from tapewright.plans.intraday import queries, stored, strategies, studies, volume_models
+from tapewright.sources.tables import read_table, table_path
+from tests.support.rows import NOON, money, physical_plan, stored_bar, table, tuples
 
 
 def quarter(number: int, day: int = 2) -> datetime:
@@ -24,6 +26,11 @@ def day_of_closes(*closes, ticker: str = "A", day: int = 2) -> list[tuple]:
     return [stored_bar(ticker, quarter(at, day), close) for at, close in enumerate(closes)]
 
 
+def pressure_of_stored(spark, folder, rows):
+    table(spark, "stored_bars", rows).write.parquet(table_path(folder, "stored_bars"))
+    return queries.accumulation_distribution(spark, folder)
+
+
 def test_a_correction_to_zero_removes_the_bar(spark):
     corrections = [
         stored_bar("A", quarter(0), 0, inserted_at=NOON + timedelta(days=1)),
@@ -63,6 +70,60 @@ def test_on_balance_volume_runs_across_days(spark):
     assert [row[-1] for row in tuples(studies.volume_pressure(bars))] == [0, 100, 100, 0, -100]
 
 
+def test_pressure_of_ordinary_tickers_takes_one_pass_and_no_join(spark, folder):
+    plan = physical_plan(pressure_of_stored(spark, folder, day_of_closes(5, 6)))
+    assert "Join" not in plan and plan.count("Exchange") == 2
+    assert plan.partition("Exchange")[0].count("Sort [") == 1
+
+
+def test_pressure_of_a_busy_ticker_is_spread_over_the_tasks(spark, folder, many_slices):
+    size = stored.SMALL_WINDOW_ROWS + 1
+    rising = [stored_bar(name, quarter(at), at + 1) for name in ("H", None) for at in range(size)]
+    found = pressure_of_stored(spark, folder, rising + day_of_closes(6, 5))
+    balances = [("A", -100), ("A", 0), *(("H", 100 * at) for at in range(size))]
+    assert tuples(found, "ticker", "on_balance_volume") == balances
+    tasks = Counter(row[-1] for row in found.select("*", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < size / 3
+
+
+def test_pressure_skips_repeats_and_bars_without_a_key(spark, folder):
+    bars = [
+        stored_bar("", quarter(0), 6, high=6, low=4),
+        stored_bar("", quarter(0, day=3), 0),
+        stored_bar("", quarter(0, day=4), 7, 10, high=6, low=8),
+        stored_bar("", quarter(1, day=4), 9, None),
+        stored_bar("", quarter(0, day=5), 4, 30, high=6, low=4),
+        stored_bar(None, quarter(0), 5),
+        ("", None, None, *[money(5)] * 4, 100, NOON),
+    ]
+    assert tuples(pressure_of_stored(spark, f"{folder}/odd", bars * 2).drop("ticker")) == [
+        (quarter(0), 100, 100, 0),
+        (quarter(0, day=4), 0, 100, 10),
+        (quarter(0, day=5), -30, 70, -20),
+    ]
+    assert pressure_of_stored(spark, f"{folder}/empty", []).isEmpty()
+
+
+@pytest.mark.parametrize("busy_tickers", [[], ["A"], ["A", "B"]])
+def test_the_list_of_busy_tickers_changes_no_digit_of_the_pressure(spark, busy_tickers):
+    rows = [
+        stored_bar(ticker, quarter(at, day), 2 + at * day % 5, 7**at + day, high=8, low=1)
+        for ticker in ("A", "B", None)
+        for day in (2, 3, 6, 9)
+        for at in range(day)
+    ]
+    bars = table(spark, "stored_bars", rows)
+    found = studies.volume_pressure(bars, busy_tickers)
+    assert tuples(found) == tuples(studies.volume_pressure(bars))
+
+
+def test_a_busy_ticker_is_large_both_in_itself_and_beside_a_task(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    rows = table(spark, "ticker string", zip("A" * 89 + "B" * 6 + "C" * 5))
+    assert sorted(stored.busy_tickers(rows, min_rows=0)) == ["A", "B"]
+    assert stored.busy_tickers(rows, min_rows=6) == ["A"]
+
+
 def test_only_a_close_strictly_outside_the_opening_range_breaks_out(spark):
     rows = day_of_closes(5, 6, 6, 4, 9) + day_of_closes(5, 6, 5, ticker="B")
     found = strategies.opening_range_breakouts(clean(spark, [*rows, stored_bar("C", NOON, 1)]))
